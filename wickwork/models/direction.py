@@ -9,7 +9,7 @@ from wickwork.functions.clock import epoch_micros, wall_clock
 from wickwork.functions.prices import price_ratio, to_units
 from wickwork.models.regression import fit_logistic, score_or_null
 from wickwork.operators.candles import series
-from wickwork.operators.slicing import Total, cut_into_slices
+from wickwork.operators.slicing import Frame, Total, cut_into_slices
 from wickwork.operators.trades import TRADE_ORDER, priced
 from wickwork.sources.workspace import materialize
 
@@ -66,10 +66,13 @@ def _with_clues(trades: DataFrame) -> DataFrame:
         return f"CASE {cases} END"
 
     quote = F.struct(epoch_micros("moment").alias("micros"), to_units("price").alias("units"))
-    slices = cut_into_slices(trades.withColumn("quote", quote), ["symbol"], [*TRADE_ORDER, "volume"])
-    change = "struct(moment, deal_id, price, quote.units > before_1.units AS rose)"
+    # The direction only puts otherwise equal trades in a fixed order, so that reruns agree.
+    order = [*TRADE_ORDER, "direction"]
+    slices = cut_into_slices(trades.withColumn("quote", quote), ["symbol"], order)
+    change = """if(quote.units != before_1.units,
+                   struct(moment, deal_id, price, quote.units > before_1.units AS rose), NULL)"""
     tape = slices.with_neighbours(_REACH, neighbours).with_totals(
-        last_change=Total("max", f"if(quote.units != before_1.units, {change}, NULL)")
+        last_change=Total("max", change, Frame.UP_TO_LAST_TIE)
     )
     differences = {
         "move_in": "quote.units - before_1.units",

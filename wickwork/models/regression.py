@@ -4,13 +4,14 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Features count as linearly dependent if their covariance is this close to singular.
 _SINGULAR = 1e-12
+_MAX_NEWTON_STEPS = 50
+# The error left after a step is about the square of that step.
+_LAST_NEWTON_STEP = 1e-6
 
 
 @dataclass(frozen=True)
@@ -54,7 +55,7 @@ def fit_least_squares(
         return None
     weights = np.linalg.solve(among_features, covariances[:, -1])
     intercept = summary.means[-1] - weights @ summary.means[:-1]
-    return LinearModel(float(intercept), dict(zip(features, weights.tolist(), strict=True)))
+    return _model(np.append(intercept, weights), features)
 
 
 def fit_logistic(
@@ -63,13 +64,35 @@ def fit_logistic(
     """Fit the log odds of a boolean; ``None`` unless both outcomes occur.
 
     It minimises the mean log loss plus ``penalty`` times the summed squared weights, with the
-    features unscaled. The rows are read several times.
+    features unscaled. Newton's method needs only a few passes, each summing a small gradient and
+    Hessian, where MLlib's quasi-Newton solver needs dozens for the same precision.
     """
-    if not rows.selectExpr(f"min({outcome}) != max({outcome})").first()[0]:
-        return None
-    training = rows.select(
-        F.expr(f"DOUBLE({outcome}) AS label"), array_to_vector(F.array(*features)).alias("features")
-    )
-    fitted = LogisticRegression(regParam=2 * penalty, standardization=False, tol=1e-12).fit(training)
-    weights = fitted.coefficients.toArray().tolist()
-    return LinearModel(fitted.intercept, dict(zip(features, weights, strict=True)))
+    terms = ["1", *features]
+    slopes = ", ".join(f"avg((chance - DOUBLE({outcome})) * {term})" for term in terms)
+    bends = ", ".join(f"avg(chance * (1 - chance) * {a} * {b})" for a in terms for b in terms)
+    stiffness = np.diag([0.0] + [2 * penalty] * len(features))
+    coefficients = np.zeros(len(terms))
+    for _ in range(_MAX_NEWTON_STEPS):
+        sums = (
+            rows.withColumn("log_odds", _model(coefficients, features).score())
+            .selectExpr("*", "1 / (1 + exp(-log_odds)) AS chance")
+            .selectExpr(
+                f"min({outcome}) != max({outcome}) AS has_both",
+                f"array({slopes}) AS gradient",
+                f"array({bends}) AS hessian",
+            )
+            .first()
+        )
+        if not sums.has_both:
+            return None
+        hessian = np.reshape(sums.hessian, stiffness.shape) + stiffness
+        step = np.linalg.solve(hessian, sums.gradient + stiffness @ coefficients)
+        coefficients -= step
+        if np.abs(step).max() < _LAST_NEWTON_STEP:
+            return _model(coefficients, features)
+    raise RuntimeError(f"the logistic fit did not settle in {_MAX_NEWTON_STEPS} steps")
+
+
+def _model(coefficients: np.ndarray, features: Sequence[str]) -> LinearModel:
+    intercept, *weights = coefficients.tolist()
+    return LinearModel(intercept, dict(zip(features, weights, strict=True)))

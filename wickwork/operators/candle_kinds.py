@@ -13,6 +13,7 @@ from wickwork.functions.clock import (
     FIVE_MINUTES_MS,
     HOUR_MS,
     MINUTE_MS,
+    bucket_start,
     calendar_periods,
     millis_of_day,
     parse_moment,
@@ -31,7 +32,6 @@ from wickwork.operators.trades import (
     minutes_since_midnight,
     priced,
     timed,
-    with_candle_start,
     with_trade_date,
     within_hours,
 )
@@ -102,7 +102,7 @@ def nested_candles(trades: DataFrame, widths_ms: Sequence[int] = CHART_WIDTHS_MS
         raise ValueError(f"each width must be a larger multiple of the one before: {widths_ms}")
     levels = [time_candles(priced(trades), widths_ms[0])]
     for width_ms in widths_ms[1:]:
-        regrouped = with_candle_start(levels[-1], width_ms, "candle_start")
+        regrouped = levels[-1].withColumn("candle_start", bucket_start("candle_start", width_ms))
         levels.append(merge_candles(regrouped, ["symbol", "candle_start"]))
     labelled = (
         level.selectExpr(f"{width_ms}L AS width_ms", "symbol", "candle_start", *OHLC, "n_trades")
@@ -120,10 +120,11 @@ def sliding_candles(
     """
     if length_ms % step_ms or DAY_MS % step_ms:
         raise ValueError("the step must divide both the length and a day")
-    window_start = F.expr(
-        f"window(candle_start, '{length_ms} milliseconds', '{step_ms} milliseconds').start"
+    steps = (
+        time_candles(priced(trades), step_ms)
+        .selectExpr("*", f"explode(sequence(0L, {length_ms - step_ms}, {step_ms})) AS back_ms")
+        .selectExpr("*", "candle_start - INTERVAL 1 MILLISECOND * back_ms AS window_start")
     )
-    steps = time_candles(priced(trades), step_ms).withColumn("window_start", window_start)
     windows = merge_candles(steps, ["symbol", "window_start"])
     return windows.selectExpr("symbol", "window_start", *OHLC, "n_trades")
 

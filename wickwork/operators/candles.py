@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import format_moment
 from wickwork.functions.prices import round_price
 from wickwork.operators.trades import (
-    TRADE_ORDER,
+    TRADE,
     TRADED_VOLUME,
     named,
     selected,
@@ -28,7 +28,8 @@ Keys = Sequence[str | Column]
 OHLC = ("open", "high", "low", "close")
 
 _TRADE_TYPE = "STRUCT<moment: TIMESTAMP_NTZ, deal_id: BIGINT, price: DECIMAL(15,4)>"
-# What must be stored of a candle for `merge_candles` to work on it later.
+# What must be kept of a candle for `merge_candles` to work on it later.
+MERGEABLE = ("opening", "high", "low", "closing", "n_trades")
 MERGEABLE_SCHEMA = f"""opening {_TRADE_TYPE}, high DECIMAL(15,4), low DECIMAL(15,4),
                        closing {_TRADE_TYPE}, n_trades BIGINT"""
 
@@ -40,8 +41,14 @@ def aggregate_candles(trades: DataFrame, keys: Keys, *measures: Column) -> DataF
     ``opening`` and ``closing`` trade; Spark computes only those that are used. A null price can be
     the open or the close but never the high or the low.
     """
-    trade = f"struct({', '.join(TRADE_ORDER)})"
-    return _reduce(trades, keys, (trade, "price", "price", trade, "count(*)"), measures)
+    return _reduce(trades, keys, (TRADE, "price", "price", TRADE, "count(*)"), measures)
+
+
+def single_trade_candles(trades: DataFrame) -> DataFrame:
+    """Each trade as a candle of its own, to be merged with other candles."""
+    values = (TRADE, "price", "price", TRADE, "1L")
+    columns = (f"{value} AS {name}" for name, value in zip(MERGEABLE, values, strict=True))
+    return with_open_and_close(trades.selectExpr("symbol", *columns))
 
 
 def merge_candles(parts: DataFrame, keys: Keys, *measures: Column) -> DataFrame:
@@ -91,6 +98,16 @@ def daily_candles(trades: DataFrame, *measures: Column) -> DataFrame:
     return aggregate_candles(with_trade_date(trades), ["symbol", "trade_date"], *measures)
 
 
+def spread_by_symbol(candles: DataFrame) -> DataFrame:
+    """Shuffle candles for work on each symbol's series.
+
+    Candles are few bytes but much work. Naming the number of partitions keeps Spark from merging
+    them by size.
+    """
+    n_partitions = int(candles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return candles.repartition(n_partitions, "symbol")
+
+
 def series(time_column: str = "candle_start") -> WindowSpec:
     """A symbol's candles in time order, across gaps and days."""
     return Window.partitionBy("symbol").orderBy(time_column)

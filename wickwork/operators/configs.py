@@ -1,15 +1,22 @@
 """Many parameter files at once, given as a table of ``config_name`` and ``config_xml``."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from wickwork.functions.clock import bucket_start, minute_of_day
-from wickwork.operators.candles import aggregate_candles, format_candles
-from wickwork.operators.trades import named, with_trade_date
+from wickwork.functions.clock import DAY_MS, MINUTE_MS, millis_of_day
+from wickwork.operators.candles import (
+    MERGEABLE,
+    format_candles,
+    merge_candles,
+    single_trade_candles,
+    time_candles,
+)
+from wickwork.operators.trades import named, with_trade_date, within_dates
 from wickwork.parameters import CandleParameters, InvalidParameters
 
 _RESOLVED_SCHEMA = pa.schema(
@@ -33,30 +40,46 @@ def resolve_configs(configs: DataFrame) -> DataFrame:
 
 
 def candles_per_config(trades: DataFrame, resolved: DataFrame) -> DataFrame:
-    """The published candles of every valid config, from one scan and one shuffle of the trades.
+    """The published candles of every valid config, labelled by ``config_name``.
 
-    A config is listed under each minute of the day that it covers, so matching trades to configs is
-    an equi-join.
+    Daily hours are whole minutes, so all configs whose width is too share one set of one-minute
+    candles. Only the other configs need every trade for themselves.
     """
-    start, end = (f"INT(left({t}, 2)) * 60 + INT(right({t}, 2))" for t in ("time_from", "time_to"))
-    minutes = resolved.where("is_valid AND time_from < time_to").selectExpr(
-        "config_name",
-        "width_ms",
-        "date_from",
-        "date_to",
-        f"explode(sequence({start}, {end} - 1)) AS minute",
+    configs = resolved.where("is_valid AND date_from < date_to AND time_from < time_to").selectExpr(
+        "*", f"least(width_ms, {DAY_MS}) % {MINUTE_MS} = 0 AS whole_minutes"
     )
-    matched = (
-        with_trade_date(named(trades))
-        .withColumn("minute", minute_of_day("moment"))
-        .join(minutes, "minute")
-        .where("date_from <= trade_date AND trade_date < date_to")
-        .withColumn("candle_start", bucket_start("moment", "width_ms"))
+    pieces = [_matched(single_trade_candles(trades), configs).limit(0)]
+    spans = configs.groupBy("whole_minutes").agg(F.min("date_from"), F.max("date_to")).collect()
+    for whole_minutes, date_from, date_to in spans:
+        used = within_dates(named(trades), date_from, date_to)
+        parts = time_candles(used, MINUTE_MS) if whole_minutes else single_trade_candles(used)
+        pieces.append(_matched(parts, configs.where(F.col("whole_minutes") == whole_minutes)))
+
+    keys = ["start_ms", "trade_date", "symbol", "config_name"]
+    candles = merge_candles(reduce(DataFrame.unionByName, pieces), keys).selectExpr(
+        "*", "CAST(trade_date AS TIMESTAMP_NTZ) + INTERVAL 1 MILLISECOND * start_ms AS candle_start"
     )
-    candles = aggregate_candles(matched, ["candle_start", "symbol", "config_name"])
     return format_candles(candles, "config_name")
 
 
+def _matched(parts: DataFrame, configs: DataFrame) -> DataFrame:
+    """Each part once for every config that selects it, with its bucket's offset from midnight.
+
+    A config is listed under each minute of the day that it covers, which makes this an equi-join.
+    """
+    start, end = (f"INT(left({t}, 2)) * 60 + INT(right({t}, 2))" for t in ("time_from", "time_to"))
+    minutes = configs.selectExpr("*", f"explode(sequence({start}, {end} - 1)) AS minute")
+    return (
+        with_trade_date(parts, "first_moment")
+        .withColumn("ms", millis_of_day("first_moment"))
+        .join(minutes, F.expr(f"minute = ms DIV {MINUTE_MS}"))
+        .where("date_from <= trade_date AND trade_date < date_to")
+        .selectExpr(
+            "config_name", "symbol", "trade_date", "ms - ms % width_ms AS start_ms", *MERGEABLE
+        )
+    )
+
+
 def _resolve_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [_resolve(row["config_name"], row["config_xml"]) for row in batch.to_pylist()]

@@ -56,7 +56,7 @@ def bars_by_range(trades: DataFrame, instruments: DataFrame, ticks_per_bar: int
         _with_starting_state(cut_into_slices(ticks, _DAY, _ORDER))
         .repartition(*_SLICE)
         .sortWithinPartitions(*_SLICE, *_ORDER)
-        .select(*_SLICE, "moment", "units", "span", "open_bar")
+        .select(*_SLICE, "moment", "units", "span", *_OpenBar._fields)
         .mapInArrow(
             _cut_bars,
             f"""{_SLICE_SCHEMA}, bar_no BIGINT, position BIGINT, first_moment TIMESTAMP_NTZ,
@@ -83,18 +83,19 @@ def bars_by_range(trades: DataFrame, instruments: DataFrame, ticks_per_bar: int
 
 
 def _with_starting_state(slices: Slices) -> DataFrame:
-    """Add ``open_bar``, the state in which the row's slice begins; null for a fresh start."""
+    """Add the fields of the bar that is open when the row's slice begins."""
+    fresh = _OpenBar()._asdict()
     if not slices.any_crowded:
-        return slices.rows.selectExpr("*", "CAST(NULL AS ARRAY<BIGINT>) AS open_bar")
+        return slices.rows.withColumns({name: F.lit(value) for name, value in fresh.items()})
     states = (
         slices.rows.where("crowded")
         .groupBy(*_SLICE)
         .applyInArrow(_list_outcomes, f"{_SLICE_SCHEMA}, span BIGINT, outcomes ARRAY<ARRAY<BIGINT>>")
         .repartition(*_DAY)
         .sortWithinPartitions(*_SLICE)
-        .mapInArrow(_chain, f"{_SLICE_SCHEMA}, open_bar ARRAY<BIGINT>")
+        .mapInArrow(_chain, f"{_SLICE_SCHEMA}, bar_no BIGINT, high BIGINT, low BIGINT")
     )
-    return slices.attach(states).rows
+    return slices.attach(states).rows.fillna(fresh)
 
 
 def _list_outcomes(trades: pa.Table) -> pa.Table:
@@ -146,9 +147,10 @@ def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for summary in batch.to_pylist():
             if (summary["symbol"], summary["trade_date"]) != day:
                 day, bar = (summary["symbol"], summary["trade_date"]), _OpenBar()
-            states.append(list(bar))
+            states.append(bar)
             bar = _after_slice(bar, summary["outcomes"], summary["span"])
-        yield batch.select(list(_SLICE)).append_column("open_bar", pa.array(states))
+        columns = [*(batch[name] for name in _SLICE), *np.transpose(states)]
+        yield pa.record_batch(columns, [*_SLICE, *_OpenBar._fields])
 
 
 def _after_slice(bar: _OpenBar, outcomes: list[list[int]], span: int) -> _OpenBar:
@@ -165,11 +167,11 @@ def _cut_bars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         prices, spans = batch["units"].to_numpy(), batch["span"].to_numpy()
         starts = run_starts(batch, *_SLICE)
-        heads = batch.select([*_SLICE, "open_bar"]).take(starts).to_pylist()
+        heads = batch.select([*_SLICE, *_OpenBar._fields]).take(starts).to_pylist()
         firsts, numbers = [], []
         for head, (start, stop) in zip(heads, pairwise([*starts, len(prices)]), strict=True):
             if head != current:
-                current, bar = head, _OpenBar(*(head["open_bar"] or ()))
+                current, bar = head, _OpenBar(*(head[name] for name in _OpenBar._fields))
             ends, after = _bar_ends(prices[start:stop].tolist(), int(spans[start]), bar)
             begun = [start + end for end in (0, *ends) if start + end < stop]
             firsts += begun

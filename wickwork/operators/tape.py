@@ -9,6 +9,7 @@ from wickwork.functions.clock import DAY_MS, HOUR_MS, epoch_micros
 from wickwork.functions.prices import UNITS_PER_POINT, sum_of_units, to_units
 from wickwork.operators.slicing import Frame, Total, cut_into_slices
 from wickwork.operators.trades import (
+    TRADE,
     TRADE_ORDER,
     TRADED_VOLUME,
     priced,
@@ -28,11 +29,10 @@ def tag_with_candle(
     differs from the trade's own price only for a deal sent again with a higher price.
     """
     bucketed = with_candle_start(selected(trades, parameters), parameters.width_ms)
-    trade = f"struct({', '.join(TRADE_ORDER)})"
     tagged = cut_into_slices(bucketed, ["symbol", "candle_start"], ["moment", "deal_id"]).with_totals(
-        opening=Total("min", trade, Frame.WHOLE_GROUP),
-        latest=Total("max", trade, Frame.UP_TO_LAST_TIE),
-        closing=Total("max", trade, Frame.WHOLE_GROUP),
+        opening=Total("min", TRADE, Frame.WHOLE_GROUP),
+        latest=Total("max", TRADE, Frame.UP_TO_LAST_TIE),
+        closing=Total("max", TRADE, Frame.WHOLE_GROUP),
     )
     return tagged.rows.selectExpr(
         "symbol",

@@ -10,6 +10,7 @@ from wickwork.parameters import CandleParameters
 
 # Trades follow one another in this order, nulls first. The price settles a deal sent twice.
 TRADE_ORDER = ("moment", "deal_id", "price")
+TRADE = f"struct({', '.join(TRADE_ORDER)})"
 
 # A missing or negative volume counts as none.
 TRADED_VOLUME = "greatest(volume, 0)"

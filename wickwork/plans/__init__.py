@@ -4,3 +4,33 @@ A plan is a function of ``(spark, data_dir)`` that returns a DataFrame. It holds
 own: it reads the tables and calls operators, models or jobs with the customary parameters. Where
 SQL can state a plan's result, that statement stands beside it as ``<NAME>_SQL``.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalog() -> dict[str, Plan]:
+    """All plans by name, module by module."""
+    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and _is_plan(member)
+    }
+
+
+def _is_plan(function: Callable) -> bool:
+    signature = inspect.signature(function)
+    required = [name for name, p in signature.parameters.items() if p.default is p.empty]
+    return (
+        not function.__name__.startswith("_")
+        and required == ["spark", "data_dir"]
+        and signature.return_annotation is DataFrame
+    )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.clock import FIVE_MINUTES_MS, HOUR_MS
 from wickwork.operators import indicators, signals
-from wickwork.operators.candles import time_candles
+from wickwork.operators.candles import spread_by_symbol, time_candles
 from wickwork.operators.trades import positively_priced, priced
 from wickwork.plans import sql_parts as sql
 from wickwork.sources.tables import read_trades
@@ -14,7 +14,7 @@ _NEXT_CANDLE = "walk w JOIN candles c ON c.symbol = w.symbol AND c.n = w.n + 1"
 
 def chart_candles(spark: SparkSession, data_dir: str, width_ms: int) -> DataFrame:
     """Candles of all priced trades, on every date and at every hour."""
-    return time_candles(priced(read_trades(spark, data_dir)), width_ms)
+    return spread_by_symbol(time_candles(priced(read_trades(spark, data_dir)), width_ms))
 
 
 def heikin_ashi_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,7 +138,7 @@ CANDLESTICK_PATTERNS_SQL = f"""
 def candle_sequence_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What prices did after each sequence of three rising, falling or flat five-minute candles."""
     trades = positively_priced(read_trades(spark, data_dir))
-    return signals.sequence_outcomes(time_candles(trades, FIVE_MINUTES_MS))
+    return signals.sequence_outcomes(spread_by_symbol(time_candles(trades, FIVE_MINUTES_MS)))
 
 
 CANDLE_SEQUENCE_OUTCOMES_SQL = f"""

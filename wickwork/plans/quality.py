@@ -47,10 +47,11 @@ def deal_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 DEAL_ID_GAPS_SQL = """
-    SELECT lag(deal_id) OVER by_id + 1 AS gap_from, deal_id - 1 AS gap_to,
-           lag(max(moment)) OVER by_id AS moment_before, min(moment) AS moment_after
-    FROM trades WHERE deal_id IS NOT NULL GROUP BY deal_id
-    WINDOW by_id AS (ORDER BY deal_id) QUALIFY gap_from <= gap_to"""
+    SELECT lower_id + 1 AS gap_from, deal_id - 1 AS gap_to, moment_before, moment_after
+    FROM (SELECT deal_id, lag(deal_id) OVER by_id AS lower_id,
+                 lag(max(moment)) OVER by_id AS moment_before, min(moment) AS moment_after
+          FROM trades WHERE deal_id IS NOT NULL GROUP BY deal_id WINDOW by_id AS (ORDER BY deal_id))
+    WHERE lower_id + 1 < deal_id"""
 
 
 def candles_without_spikes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wickwork.sources.location import Location
+from wickwork.sources.tables import PARQUET_OPTIONS
 from wickwork.sources.workspace import cached
 
 Partition = date | int | None
@@ -118,7 +119,8 @@ class StoredTable:
         revision = f"revision={version['number']}_{uuid.uuid4().hex[:12]}"
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = self._own_columns(rows).hint("rebalance", self.partition_by)
-        balanced.write.partitionBy(self.partition_by).parquet(f"{self.path}/{revision}")
+        writer = balanced.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
+        writer.parquet(f"{self.path}/{revision}")
 
         folders = version["folders"]
         for partition in emptied:

@@ -35,6 +35,13 @@ SCHEMAS = {
                  value DOUBLE, props STRING""",
 }
 
+# Times and deal ids hardly ever repeat, so building Parquet dictionaries for them is wasted work.
+PARQUET_OPTIONS = {
+    f"parquet.enable.dictionary#{owner}{column}": "false"
+    for owner in ("", "opening.", "closing.")
+    for column in ("moment", "deal_id", "received_at")
+}
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema, which saves the job that would infer it."""

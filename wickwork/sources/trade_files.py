@@ -55,8 +55,8 @@ def split_fields(line: str) -> Column:
 
 
 def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader that takes every file once, even one that arrives with a very old date."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every file under a folder once, even one with a very old date."""
+    reader = spark.readStream.options(maxFileAge="36500d", recursiveFileLookup=True)
     return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 

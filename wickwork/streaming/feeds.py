@@ -1,6 +1,6 @@
 """Feeds of typed rows that arrive as Parquet deliveries in a folder, and replays of history."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -8,13 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import wall_clock
-from wickwork.operators.trades import in_dates
 from wickwork.sources.location import Location, OwnFolder
-from wickwork.sources.tables import SCHEMAS
+from wickwork.sources.tables import PARQUET_OPTIONS, SCHEMAS
 from wickwork.sources.trade_files import watch_folder
 
-# Longer than any job waits for a late row.
-_END_OF_REPLAY = timedelta(days=30)
+# Longer than any job waits for a late row, or for the candle of a trade dated far ahead.
+_END_OF_TIME = datetime(9000, 1, 1)
 
 
 class Feed:
@@ -26,26 +25,44 @@ class Feed:
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, clock: str) -> None:
         self.spark = spark
-        self.folder = str(folder)
+        self.folder = Location(spark, folder)
         self.schema = schema
         self.clock = clock
 
+    def stream(self) -> DataFrame:
+        """The delivered rows and heartbeats."""
+        self.folder.make_folder()
+        reader = watch_folder(self.spark).schema(f"{self.schema}, heartbeat BOOLEAN")
+        return reader.parquet(str(self.folder))
+
     def deliver(self, rows: DataFrame, complete_until: datetime | None = None) -> None:
         """Add rows, which all become visible together."""
-        delivery = rows.withColumn("heartbeat", F.lit(False))
-        if complete_until is not None:
-            heartbeat = self.spark.range(1, numPartitions=1).select(
-                wall_clock(complete_until).alias(self.clock), F.lit(True).alias("heartbeat")
-            )
-            delivery = delivery.unionByName(heartbeat, allowMissingColumns=True)
         incoming = OwnFolder(self.spark, self.folder, "_delivery-")
-        delivery.write.mode("append").parquet(str(incoming))
-        incoming.move_to(Location(self.spark, f"{self.folder}/{incoming.name.lstrip('_')}"))
+        delivery = self._with_heartbeats(rows, [complete_until] if complete_until else [])
+        delivery.write.mode("append").options(**PARQUET_OPTIONS).parquet(str(incoming))
+        incoming.move_to(self.folder / incoming.name.lstrip("_"))
 
-    def stream(self) -> DataFrame:
-        """The delivered rows and heartbeats."""
-        reader = watch_folder(self.spark).schema(f"{self.schema}, heartbeat BOOLEAN")
-        return reader.parquet(self.folder, recursiveFileLookup=True)
+    def deliver_in_steps(self, rows: DataFrame, ends: Sequence[datetime]) -> Iterator[None]:
+        """Deliver the rows up to and including the next of the ascending ``ends`` at each step."""
+        step = sum(((F.col(self.clock) > wall_clock(end)).cast("int") for end in ends[:-1]), F.lit(0))
+        incoming = OwnFolder(self.spark, self.folder, "_delivery-")
+        try:
+            steps = self._with_heartbeats(rows, ends).withColumn("step", step)
+            steps.write.partitionBy("step").options(**PARQUET_OPTIONS).parquet(f"{incoming}/steps")
+            for number in range(len(ends)):
+                visible = self.folder / f"{incoming.name.lstrip('_')}-{number}"
+                (incoming / f"steps/step={number}").move_to(visible)
+                yield
+        finally:
+            incoming.discard()
+
+    def _with_heartbeats(self, rows: DataFrame, times: Sequence[datetime]) -> DataFrame:
+        clocks = F.array(*map(wall_clock, times)).cast("array<timestamp_ntz>")
+        heartbeats = self.spark.range(1, numPartitions=1).select(
+            F.explode(clocks).alias(self.clock), F.expr("true AS heartbeat")
+        )
+        marked = rows.selectExpr("*", "false AS heartbeat")
+        return marked.unionByName(heartbeats, allowMissingColumns=True)
 
 
 def trade_feed(spark: SparkSession, folder: str) -> Feed:
@@ -61,17 +78,15 @@ def correction_feed(spark: SparkSession, folder: str) -> Feed:
 def replay(
     history: Mapping[Feed, DataFrame], catch_up: Callable[[], object], deliveries: int = 2
 ) -> None:
-    """Play recorded rows through their feeds, to backfill or try out a streaming job.
+    """Play recorded rows through their feeds, to try out a streaming job, and then end the feeds.
 
-    The recorded time is cut into equal spans. After each delivery ``catch_up`` must run the job
-    until it has taken that in, so the job stops and resumes as it would in service.
+    The recorded days are shared out among the deliveries. After each one ``catch_up`` must run the
+    job until it has taken that in, so the job stops and resumes as it would in service.
     """
-    clocks = [rows.selectExpr(f"{feed.clock} AS clock") for feed, rows in history.items()]
-    first, last = reduce(DataFrame.union, clocks).selectExpr("min(clock)", "max(clock)").first()
-    if first is None:
-        first = last = datetime(2000, 1, 1)
-    starts = [first + (last - first) * number / deliveries for number in range(deliveries)]
-    for start, end in zip(starts, [*starts[1:], last + _END_OF_REPLAY], strict=True):
-        for feed, rows in history.items():
-            feed.deliver(rows.where(in_dates(start, end, feed.clock)), complete_until=end)
+    dates = [rows.selectExpr(f"DATE({feed.clock})") for feed, rows in history.items()]
+    days = sorted(row[0] for row in reduce(DataFrame.union, dates).distinct().collect())
+    # Deliveries end at noon, when there are open candles to carry over.
+    cuts = {days[len(days) * number // deliveries] for number in range(1, deliveries) if days}
+    ends = [*(datetime(day.year, day.month, day.day, 12) for day in sorted(cuts)), _END_OF_TIME]
+    for _ in zip(*(feed.deliver_in_steps(rows, ends) for feed, rows in history.items()), strict=True):
         catch_up()
