@@ -13,11 +13,30 @@ from wickwork.operators.slicing import Frame, Total, cut_into_slices
 from wickwork.operators.trades import TRADE_ORDER, priced
 from wickwork.sources.workspace import materialize
 
-_CLUES = ("tick", "move_in", "move_out", "in_burst", "burst_before", "burst_after", "level")
 _REACH = 3
 _BURST_MICROS = 1_000_000
-# The tick rule starts with this many votes, so that a few chance trades cannot overturn it.
-_TICK_RULE_VOTES = 8
+# The tick rule starts with this lead, so that a few chance trades cannot outvote it.
+_TICK_RULE_LEAD = 8.5
+
+
+def _burst_edge(side: str) -> str:
+    """The price of the farthest neighbour on one side that is in the trade's burst."""
+    cases = " ".join(
+        f"WHEN abs(micros_{side}_{step} - micros) < {_BURST_MICROS} THEN units_{side}_{step}"
+        for step in range(_REACH, 0, -1)
+    )
+    return f"CASE {cases} END"
+
+
+# Differences whose signs say something about who started a trade.
+_CLUES = (
+    "units - units_back_1",
+    "units_ahead_1 - units",
+    f"micros - micros_back_1 - {_BURST_MICROS}",
+    f"units - {_burst_edge('back')}",
+    f"{_burst_edge('ahead')} - units",
+    "4 * units - units_back_2 - units_back_1 - units_ahead_1 - units_ahead_2",
+)
 
 
 def predict_trade_sides(trades: DataFrame, holdout_from: date) -> DataFrame:
@@ -27,65 +46,47 @@ def predict_trade_sides(trades: DataFrame, holdout_from: date) -> DataFrame:
     with the moves just before and after, because one order often sweeps several price levels within
     a second. For each combination of those clues, the labelled trades vote on the side.
     """
-    described = _with_clues(priced(trades)).withColumn(
-        "teaches",
-        F.expr("(direction IN ('B', 'S')) IS TRUE") & (F.col("moment") < wall_clock(holdout_from)),
-    )
-    votes = (
-        described.where("teaches")
-        .groupBy(*_CLUES)
-        .agg(F.expr("sum(if(direction = 'B', 1, -1)) AS votes"))
+    side = F.expr("CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 END")
+    described = materialize(
+        _with_clues(priced(trades))
+        .withColumn("vote", F.when(F.col("moment") < wall_clock(holdout_from), side))
+        .selectExpr(
+            "tick",
+            "clues",
+            "vote",
+            "if(vote IS NULL, struct(symbol, moment, deal_id, price, direction), NULL) AS trade",
+        )
     )
-    # Seven clues of at most three values each make at most 2,187 rows to broadcast.
-    judged = described.where("NOT teaches").join(F.broadcast(votes), list(_CLUES), "left")
-    return judged.selectExpr(
-        "symbol",
-        *TRADE_ORDER,
-        "direction",
-        f"if(coalesce(votes, 0) + ({_TICK_RULE_VOTES} + 0.5) * tick > 0, 'B', 'S') AS predicted",
+    votes = described.groupBy("tick", "clues").agg(F.expr("coalesce(sum(vote), 0) AS votes"))
+    # Two ticks and three signs for each of six clues make at most 1,458 rows to broadcast.
+    return (
+        described.where("vote IS NULL")
+        .join(F.broadcast(votes), ["tick", "clues"])
+        .selectExpr("trade.*", f"if(votes + {_TICK_RULE_LEAD} * tick > 0, 'B', 'S') AS predicted")
     )
 
 
 def _with_clues(trades: DataFrame) -> DataFrame:
-    steps = range(_REACH, 0, -1)
+    """Add ``tick``, the sign of the last price change, and the signs of the clues as one number."""
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
         return {
-            f"{side}_{step}": shift("quote", step).over(window)
-            for side, shift in (("before", F.lag), ("after", F.lead))
-            for step in steps
+            f"{column}_{side}_{step}": shift(column, step).over(window)
+            for column in ("micros", "units")
+            for side, shift in (("back", F.lag), ("ahead", F.lead))
+            for step in range(1, _REACH + 1)
         }
 
-    def burst_edge(side: str) -> str:
-        """The price of the farthest neighbour on that side within the burst."""
-        cases = " ".join(
-            f"WHEN abs({side}_{step}.micros - quote.micros) < {_BURST_MICROS} "
-            f"THEN {side}_{step}.units"
-            for step in steps
-        )
-        return f"CASE {cases} END"
-
-    quote = F.struct(epoch_micros("moment").alias("micros"), to_units("price").alias("units"))
+    ticks = trades.withColumns({"micros": epoch_micros("moment"), "units": to_units("price")})
     # The direction only puts otherwise equal trades in a fixed order, so that reruns agree.
-    order = [*TRADE_ORDER, "direction"]
-    slices = cut_into_slices(trades.withColumn("quote", quote), ["symbol"], order)
-    change = """if(quote.units != before_1.units,
-                   struct(moment, deal_id, price, quote.units > before_1.units AS rose), NULL)"""
-    tape = slices.with_neighbours(_REACH, neighbours).with_totals(
-        last_change=Total("max", change, Frame.UP_TO_LAST_TIE)
+    tape = (
+        cut_into_slices(ticks, ["symbol"], [*TRADE_ORDER, "direction"])
+        .with_neighbours(_REACH, neighbours)
+        .with_totals(change=Total("last", "nullif(units - units_back_1, 0)", Frame.UP_TO_LAST_TIE))
     )
-    differences = {
-        "move_in": "quote.units - before_1.units",
-        "move_out": "after_1.units - quote.units",
-        "in_burst": f"{_BURST_MICROS} - (quote.micros - before_1.micros)",
-        "burst_before": f"quote.units - {burst_edge('before')}",
-        "burst_after": f"{burst_edge('after')} - quote.units",
-        "level": "4 * quote.units - before_2.units - before_1.units - after_1.units - after_2.units",
-    }
+    digits = (f"{3**place} * nvl(INT(sign({clue})), 0)" for place, clue in enumerate(_CLUES))
     return tape.rows.selectExpr(
-        *trades.columns,
-        "if(last_change.rose IS FALSE, -1, 1) AS tick",
-        *(f"coalesce(INT(sign({value})), 0) AS {name}" for name, value in differences.items()),
+        *trades.columns, "if(change < 0, -1, 1) AS tick", f"{' + '.join(digits)} AS clues"
     )
 
 

@@ -52,7 +52,9 @@ def principal_factors(
 
     scaled = varying.mapInArrow(partial(_scale, hours=hours), "symbol STRING, row ARRAY<DOUBLE>")
     n_factors = min(n_factors, n_symbols)
-    variances, directions = _leading_directions(scaled, n_factors, len(hours) <= hours_for_one_pass)
+    variances, directions = _leading_directions(
+        scaled, (n_symbols, len(hours)), n_factors, len(hours) <= hours_for_one_pass
+    )
     weights = np.zeros((len(hours), n_factors))
     weights[:, : len(variances)] = directions / np.sqrt(variances)
     shares = np.pad(variances, (0, n_factors - len(variances))) / n_symbols
@@ -61,15 +63,15 @@ def principal_factors(
 
 
 def _leading_directions(
-    scaled: DataFrame, count: int, in_one_pass: bool
+    scaled: DataFrame, shape: tuple[int, int], count: int, in_one_pass: bool
 ) -> tuple[np.ndarray, np.ndarray]:
     """The greatest eigenvalues of Z'Z that are not zero, and their eigenvectors as columns."""
     rows = MLUtils.convertVectorColumnsFromML(scaled.select(array_to_vector("row").alias("row")))
     if in_one_pass:
-        values, vectors = np.linalg.eigh(RowMatrix(rows).computeGramianMatrix().toArray())
+        values, vectors = np.linalg.eigh(RowMatrix(rows, *shape).computeGramianMatrix().toArray())
         values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
     else:
-        decomposition = RowMatrix(materialize(rows)).computeSVD(count)
+        decomposition = RowMatrix(materialize(rows), *shape).computeSVD(count)
         values, vectors = decomposition.s.toArray() ** 2, decomposition.V.toArray()
     real = values > _NEGLIGIBLE * values[0]
     # An eigenvector's sign is arbitrary; fixing it makes reruns agree.

@@ -36,6 +36,15 @@ def bars_by_volume(trades: DataFrame, volume_per_bar: int = 500) -> DataFrame:
     return bars.selectExpr(*_BAR_COLUMNS, "volume")
 
 
+def bars_by_turnover(trades: DataFrame, turnover_per_bar: int = 100_000) -> DataFrame:
+    """Like `bars_by_volume` for absolute price times volume, so bars stay alike as prices drift."""
+    amount = "abs(price) * volume"
+    turnover = F.expr(f"CAST(sum({amount}) AS DECIMAL(38,4)) AS turnover")
+    numbered = _numbered_by_amount(trades, amount, turnover_per_bar)
+    bars = aggregate_candles(numbered, ["symbol", "bar_no"], turnover)
+    return bars.selectExpr(*_BAR_COLUMNS, "turnover")
+
+
 def _numbered_by_amount(trades: DataFrame, amount: str, amount_per_bar: int) -> DataFrame:
     sized = priced(trades).where("volume > 0")
     summed = cut_into_slices(sized, ["symbol"], [*TRADE_ORDER, "volume"]).with_totals(

@@ -32,6 +32,7 @@ from wickwork.operators.trades import (
     minutes_since_midnight,
     priced,
     timed,
+    with_session,
     with_trade_date,
     within_hours,
 )
@@ -158,21 +159,9 @@ def gap_filled_candles(
 
 
 def session_candles(trades: DataFrame, sessions: DataFrame) -> DataFrame:
-    """One candle per symbol and calendar session; sessions may overlap and pass midnight.
-
-    A session is listed under each date it touches, which makes the range join an equi-join.
-    """
-    session_days = sessions.where("opens_at < closes_at").withColumn(
-        "day", F.expr("explode(sequence(unix_date(DATE(opens_at)), unix_date(DATE(closes_at))))")
-    )
-    in_session = (
-        priced(trades)
-        .withColumn("day", F.expr("unix_date(DATE(moment))"))
-        .join(session_days, "day")
-        .where("opens_at <= moment AND moment < closes_at")
-    )
+    """One candle per symbol and calendar session; sessions may overlap and pass midnight."""
     keys = ["symbol", "session_id", "trade_date", "session_name"]
-    candles = aggregate_candles(in_session, keys, total_volume())
+    candles = aggregate_candles(with_session(priced(trades), sessions), keys, total_volume())
     return candles.selectExpr(*keys, *OHLC, "n_trades", "volume")
 
 

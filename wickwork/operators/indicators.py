@@ -7,7 +7,7 @@ symbol's candles as one series, across gaps and days.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.functions.prices import UNITS_PER_POINT, to_units
+from wickwork.functions.prices import UNITS_PER_POINT, price_ratio, to_units
 from wickwork.operators.candles import series
 from wickwork.operators.smoothing import (
     with_decaying_sums,
@@ -73,6 +73,53 @@ def true_ranges(candles: DataFrame, period: int = 14) -> DataFrame:
     )
 
 
+def stochastic(candles: DataFrame, length: int = 14, smoothing: int = 3) -> DataFrame:
+    """Where the close lies in the range of the last candles, from 0 to 100, and a mean of that.
+
+    ``percent_k`` is null until there are ``length`` candles and while they have one price only.
+    ``percent_d`` needs ``smoothing`` values of it in a row.
+    """
+    recent, latest = (series().rowsBetween(1 - count, 0) for count in (length, smoothing))
+    ranged = with_step(candles).withColumns(
+        {"top": F.max("high").over(recent), "bottom": F.min("low").over(recent)}
+    )
+    position = 100 * price_ratio("close - bottom", "top - bottom")
+    placed = ranged.withColumn(
+        "percent_k", F.when(F.expr(f"step >= {length - 1} AND top > bottom"), position)
+    )
+    smoothed = F.when(F.count("percent_k").over(latest) == smoothing, F.avg("percent_k").over(latest))
+    return placed.select("symbol", "candle_start", "close", "percent_k", smoothed.alias("percent_d"))
+
+
+def money_flow(candles: DataFrame, length: int = 14) -> DataFrame:
+    """Whether volume comes with rising or with falling prices. The candles need their ``volume``.
+
+    ``on_balance_volume`` adds the volume of higher closes and subtracts that of lower ones.
+    ``money_flow_index`` is the percentage of the value traded in the last ``length`` moves of the
+    typical price, the mean of high, low and close, that went with rises.
+    """
+    recent = series().rowsBetween(1 - length, 0)
+    moves = (
+        with_step(candles)
+        .selectExpr("*", "high + low + close AS typical")
+        .withColumns(
+            {f"{name}_before": F.lag(name).over(series()) for name in ("close", "typical")}
+        )
+    )
+    balance = F.sum(F.expr("nvl(INT(sign(close - close_before)), 0) * volume")).over(series())
+    rising, moving = (
+        F.sum(F.expr(f"if(typical {test} typical_before, DOUBLE(abs(typical)) * volume, 0)"))
+        for test in (">", "!=")
+    )
+    index = 100 * F.try_divide(rising.over(recent), moving.over(recent))
+    return moves.select(
+        "symbol",
+        "candle_start",
+        balance.alias("on_balance_volume"),
+        F.when(F.col("step") >= length, index).alias("money_flow_index"),
+    )
+
+
 def heikin_ashi(candles: DataFrame) -> DataFrame:
     """Smoothed candles that close at the mean price and open in the middle of the last body."""
     closed = (

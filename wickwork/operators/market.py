@@ -1,13 +1,28 @@
 """Reports on the market as a whole. Trades are reduced per symbol before any join or ranking."""
 
+from datetime import time
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import MINUTE_MS
+from wickwork.functions.clock import FIVE_MINUTES_MS, MINUTE_MS
 from wickwork.functions.prices import price_ratio
-from wickwork.operators.candles import daily_candles, series, time_candles, total_volume
+from wickwork.operators.candles import (
+    daily_candles,
+    series,
+    spread_by_symbol,
+    time_candles,
+    total_volume,
+)
 from wickwork.operators.instruments import futures
-from wickwork.operators.trades import TRADED_VOLUME, positively_priced, priced
+from wickwork.operators.trades import (
+    TRADED_VOLUME,
+    in_hours,
+    positively_priced,
+    priced,
+    with_trade_date,
+    within_hours,
+)
 
 
 def top_movers(trades: DataFrame, places: int = 10) -> DataFrame:
@@ -27,6 +42,49 @@ def top_movers(trades: DataFrame, places: int = 10) -> DataFrame:
     )
 
 
+def gaps_at_open(trades: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> DataFrame:
+    """Days that open away from the previous daily close.
+
+    ``filled_at`` is the start of the day's first candle to reach that close again, or null.
+    """
+    candles = with_trade_date(time_candles(priced(trades), width_ms), "candle_start")
+    of_day = Window.partitionBy("symbol", "trade_date").orderBy("candle_start")
+    back = """if(start.open > start.previous_close,
+                 low <= start.previous_close, high >= start.previous_close)"""
+    return (
+        spread_by_symbol(candles)
+        .withColumn("previous_close", F.lag("close").over(series()))
+        .withColumn("start", F.first(F.struct("previous_close", "open")).over(of_day))
+        .where("start.open != start.previous_close")
+        .groupBy("symbol", "trade_date", "start")
+        .agg(F.expr(f"min(if({back}, candle_start, NULL)) AS filled_at"))
+        .selectExpr("symbol", "trade_date", "start.*", "filled_at")
+    )
+
+
+def settlement_prices(
+    trades: DataFrame, window_from: time = time(17, 30), window_to: time = time(18)
+) -> DataFrame:
+    """A daily price to mark positions to, which a single last trade cannot move at will.
+
+    It is the volume-weighted price in the closing window (``method`` is ``vwap``). Without volume
+    there, it is the day's last price before the window's end (``last``).
+    """
+    weight = F.when(in_hours(window_from, window_to), F.expr(TRADED_VOLUME)).otherwise(0)
+    days = daily_candles(
+        within_hours(priced(trades), time(0), window_to).withColumn("weight", weight),
+        F.expr("sum(weight) AS window_volume"),
+        F.expr("sum(if(weight > 0, price * weight, NULL)) AS turnover"),
+    )
+    return days.selectExpr(
+        "symbol",
+        "trade_date",
+        "if(window_volume > 0, DOUBLE(turnover) / window_volume, close) AS settlement",
+        "if(window_volume > 0, 'vwap', 'last') AS method",
+        "window_volume",
+    )
+
+
 def activity_rollup(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     """Daily trades, symbols, volume and traded value per underlying, sector and whole market.
 

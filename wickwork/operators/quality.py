@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickwork.functions.clock import parse_moment
+from wickwork.functions.clock import MINUTE_MS, parse_moment
 from wickwork.functions.prices import from_units, to_units
 from wickwork.operators.slicing import cut_into_slices
 from wickwork.operators.trades import (
@@ -14,6 +14,8 @@ from wickwork.operators.trades import (
     in_dates,
     in_hours,
     priced,
+    with_candle_start,
+    with_session,
     with_trade_date,
 )
 from wickwork.parameters import DEFAULT_PARAMETERS, CandleParameters
@@ -114,6 +116,30 @@ def missing_deal_ranges(trades: DataFrame) -> DataFrame:
     )
 
 
+def silences(trades: DataFrame, sessions: DataFrame, longer_than_ms: int = MINUTE_MS) -> DataFrame:
+    """Stretches of a session in which nothing arrived from the feed, for any symbol.
+
+    A long silence cannot lie inside a bucket of that length, so only each bucket's first and last
+    arrival are compared. A session's opening and close count as signs of life.
+    """
+    arrivals = with_candle_start(trades, longer_than_ms, "received_at")
+    heard = (
+        with_session(arrivals, sessions, "received_at")
+        .groupBy("session_id", "candle_start")
+        .agg(F.expr("min(received_at) AS silent_to"), F.expr("max(received_at) AS heard_until"))
+        .drop("candle_start")
+    )
+    edges = sessions.where("opens_at < closes_at").selectExpr(
+        "session_id", "stack(2, opens_at, opens_at, closes_at, closes_at) AS (silent_to, heard_until)"
+    )
+    in_order = Window.partitionBy("session_id").orderBy("silent_to", "heard_until")
+    return (
+        heard.unionByName(edges)
+        .select("session_id", F.lag("heard_until").over(in_order).alias("silent_from"), "silent_to")
+        .where(f"silent_to - silent_from > INTERVAL {longer_than_ms} MILLISECOND")
+    )
+
+
 def with_spikes_marked(trades: DataFrame, reach: int = 5, percent: int = 5) -> DataFrame:
     """Add ``median``, of a trade's price and ``reach`` prices on each side, and ``is_spike``.
 

@@ -38,32 +38,46 @@ class Frame(Enum):
 
 
 class Total(NamedTuple):
-    """The sum, least or greatest value of a SQL expression over a frame."""
+    """The sum or the least, greatest or last value of a SQL expression. Nulls are skipped."""
 
-    function: Literal["sum", "min", "max"]
+    function: Literal["sum", "min", "max", "last"]
     expression: str
     frame: Frame = Frame.UP_TO_ROW
 
+    def over(self, values: str, window: str) -> str:
+        """The total of ``values`` over a SQL window."""
+        skip_nulls = " IGNORE NULLS" if self.function == "last" else ""
+        return f"{self.function}({values}){skip_nulls} OVER ({window})"
 
-_COMBINE = {
-    "sum": "coalesce({0} + {1}, {0}, {1})",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
+    def grouped(self, place: str) -> str:
+        """The total as an aggregate of rows in no order, each knowing its ``place``."""
+        if self.function == "last":
+            return f"max_by({self.expression}, nvl2({self.expression}, {place}, NULL))"
+        return f"{self.function}({self.expression})"
+
+    def combined(self, earlier: str, later: str) -> str:
+        """The total of two consecutive totals."""
+        return {
+            "sum": f"coalesce({earlier} + {later}, {earlier}, {later})",
+            "min": f"least({earlier}, {later})",
+            "max": f"greatest({earlier}, {later})",
+            "last": f"coalesce({later}, {earlier})",
+        }[self.function]
 
 
 @dataclass(frozen=True)
 class Slices:
     """Rows with a ``slice`` number that never decreases along their group's order.
 
-    ``crowded`` marks the rows of groups with several slices, and `any_crowded` says whether there
-    are such groups at all.
+    The column ``crowded`` marks the rows of groups with several slices. `any_crowded` says whether
+    there are such groups at all, and `split_ties` whether rows that tie may lie in different slices.
     """
 
     rows: DataFrame
     keys: tuple[str, ...]
     order: tuple[str, ...]
-    any_crowded: bool
+    any_crowded: bool = False
+    split_ties: bool = False
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -82,44 +96,45 @@ class Slices:
     def with_totals(self, **totals: Total) -> Slices:
         """Add totals that run over the whole group, as if it had not been cut."""
         in_slice = f"PARTITION BY {', '.join(self.slice_keys)} ORDER BY {', '.join(self.order)}"
-        local = self.rows.selectExpr(
-            "*",
-            *(
-                f"{function}({expression}) OVER ({in_slice} {frame.value}) AS {name}"
-                for name, (function, expression, frame) in totals.items()
-            ),
+        windowed = (
+            f"{total.over(total.expression, f'{in_slice} {total.frame.value}')} AS {name}"
+            for name, total in totals.items()
         )
+        local = replace(self, rows=self.rows.selectExpr("*", *windowed))
         if not self.any_crowded:
-            return replace(self, rows=local)
+            return local
 
         results = []
-        for name, (function, _, frame) in totals.items():
-            running = _COMBINE[function].format(f"{name}_before", name)
-            result = {
-                Frame.UP_TO_ROW: running,
+        for name, total in totals.items():
+            result = total.combined(f"{name}_before", name)
+            if total.frame is Frame.WHOLE_GROUP:
+                result = f"if(crowded, {name}_at_end, {name})"
+            elif total.frame is Frame.UP_TO_LAST_TIE and self.split_ties:
                 # Only the last rows of a slice can have ties in later slices.
-                Frame.UP_TO_LAST_TIE: f"if({_place(self.order)} = slice_end, {name}_all, {running})",
-                Frame.WHOLE_GROUP: f"if(crowded, {name}_all, {name})",
-            }[frame]
+                result = f"if({_place(self.order)} = slice_end, {name}_at_end, {result})"
             results.append(f"{result} AS {name}")
-        informed = replace(self, rows=local).attach(self._totals_across_slices(totals))
+        informed = local.attach(self._totals_across_slices(totals))
         return replace(self, rows=informed.rows.selectExpr(*self.rows.columns, *results))
 
     def _totals_across_slices(self, totals: dict[str, Total]) -> DataFrame:
+        """Per slice of a crowded group, each total before its first row and at its last."""
+        place = _place(self.order)
         per_slice = (
             self.rows.where("crowded")
             .groupBy(*self.keys, "slice")
             .agg(
-                F.expr(f"max({_place(self.order)}) AS slice_end"),
-                *(F.expr(f"{t.function}({t.expression}) AS {name}") for name, t in totals.items()),
+                F.expr(f"max({place}) AS slice_end"),
+                *(F.expr(f"{total.grouped(place)} AS {name}") for name, total in totals.items()),
             )
         )
-        in_group = f"PARTITION BY {', '.join(self.keys)} ORDER BY slice_end"
-        earlier = f"{in_group}, slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        in_group = f"PARTITION BY {', '.join(self.keys)}"
+        earlier = f"{in_group} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         across = []
-        for name, (function, _, frame) in totals.items():
-            across.append(f"{function}({name}) OVER ({earlier}) AS {name}_before")
-            across.append(f"{function}({name}) OVER ({in_group} {frame.value}) AS {name}_all")
+        for name, total in totals.items():
+            by = "slice_end" if total.frame is Frame.UP_TO_LAST_TIE else "slice"
+            through = f"{in_group} ORDER BY {by} {total.frame.value}"
+            across.append(f"{total.over(name, earlier)} AS {name}_before")
+            across.append(f"{total.over(name, through)} AS {name}_at_end")
         return per_slice.selectExpr(*self.keys, "slice", "slice_end", *across)
 
     def with_neighbours(
@@ -127,12 +142,13 @@ class Slices:
     ) -> Slices:
         """Add ``columns(window)``, which may look up to ``reach`` rows back and ahead.
 
-        Rows that tie are taken in any order, so read only order columns from a neighbour.
+        Each slice borrows the rows just beyond its ends. Rows that tie are taken in any order, so
+        read from a neighbour only what the order columns determine.
         """
         if not self.any_crowded:
             return replace(self, rows=self.rows.withColumns(columns(self.window)))
 
-        own = self.rows.withColumn("home", F.col("slice"))
+        own = self.rows.selectExpr("*", "slice AS home")
         at_edge = (
             F.lag("slice", reach).over(self.window).isNull()
             | F.lead("slice", reach).over(self.window).isNull()
@@ -148,7 +164,7 @@ class Slices:
             .drop("at_edge", "borrowers")
         )
         widened = Window.partitionBy(*self.slice_keys).orderBy("home", *self.order)
-        rows = own.unionByName(lent).withColumns(columns(widened))
+        rows = own.unionByName(materialize(lent)).withColumns(columns(widened))
         return replace(self, rows=rows.where("slice = home").drop("home"))
 
 
@@ -164,12 +180,12 @@ def cut_into_slices(
     drawn = _draw_cuts(rows, keys, order, distinct)
     found = drawn.toArrow()
     if found.num_rows == 0:
-        return Slices(rows.selectExpr("*", "false AS crowded", "0 AS slice"), keys, order, False)
+        return Slices(rows.selectExpr("*", "false AS crowded", "0 AS slice"), keys, order)
 
     cuts = rows.sparkSession.createDataFrame(found, drawn.schema).drop("repeats")
     most_cuts = pc.max(pc.list_value_length(found["cuts"])).as_py()
     if not pc.any(found["repeats"]).as_py():
-        return Slices(_search(rows, cuts, keys, order, most_cuts), keys, order, True)
+        return Slices(_search(rows, cuts, keys, order, most_cuts), keys, order, any_crowded=True)
 
     # A cut drawn several times is a tie that fills several slices: a flood of copies, say. Its rows
     # are dealt out over those slices, and checkpointed so that every pass sees the same deal.
@@ -186,7 +202,8 @@ def cut_into_slices(
         "CAST(first_slice + pmod(hash(monotonically_increasing_id()), n_slices) AS INT) AS slice",
     )
     others = _search(_look_up(rows, ties, [*keys, *order], "anti"), cuts, keys, order, most_cuts)
-    return Slices(others.unionByName(materialize(dealt)), keys, order, True)
+    sliced = others.unionByName(materialize(dealt))
+    return Slices(sliced, keys, order, any_crowded=True, split_ties=True)
 
 
 def slice_rows(spark: SparkSession) -> int:
@@ -199,15 +216,15 @@ def _draw_cuts(
     rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], distinct: bool
 ) -> DataFrame:
     """Per crowded group, the ascending places at which its slices end."""
-    draw = f"pmod(xxhash64({', '.join(keys + order)}), {2**40}) / {2**40}" if distinct else "rand(0)"
+    by_value = f"pmod(xxhash64({', '.join(keys + order)}), {2**40}) / {2**40}"
     return (
-        rows.selectExpr(*keys, *order, f"{draw} AS draw")
+        rows.selectExpr(*keys, *order, f"{by_value if distinct else 'rand(0)'} AS draw")
         .where(f"draw < {_DRAWS_PER_SLICE} / {slice_rows(rows.sparkSession)}")
         .orderBy("draw")
         .limit(_MAX_CUTS * _DRAWS_PER_SLICE)
         .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list({_place(order)})) AS places"))
-        .where(f"size(places) > {_DRAWS_PER_SLICE}")
+        .where(f"size(places) >= {2 * _DRAWS_PER_SLICE}")
         .selectExpr(
             *keys,
             f"filter(places, (place, i) -> i > 0 AND i % {_DRAWS_PER_SLICE} = 0) AS cuts",
@@ -221,12 +238,12 @@ def _search(
 ) -> DataFrame:
     """Count the cuts before each row by a binary search, unrolled to stay in generated code."""
     searched = _look_up(rows, cuts, keys).selectExpr(
-        "*", "cuts IS NOT NULL AS crowded", "0 AS slice"
+        "*", "cuts IS NOT NULL AS crowded", f"nvl2(cuts, {_place(order)}, NULL) AS own", "0 AS slice"
     )
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
-        passed = f"get(cuts, slice + {step - 1}) < {_place(order)}"
+        passed = f"get(cuts, slice + {step - 1}) < own"
         searched = searched.withColumn("slice", F.expr(f"slice + if({passed}, {step}, 0)"))
-    return searched.drop("cuts")
+    return searched.drop("cuts", "own")
 
 
 def _look_up(rows: DataFrame, small: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:

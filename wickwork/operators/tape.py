@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY_MS, HOUR_MS, epoch_micros
@@ -79,12 +79,11 @@ def markouts(trades: DataFrame, horizons_seconds: Sequence[int] = (1, 60, 300))
         .selectExpr("*", f"explode(if(side IS NULL, array(0), array(0, {horizons}))) AS horizon")
         .withColumn("micros", F.expr("micros + horizon * 1000000L"))
     )
-    probed = cut_into_slices(tape, ["symbol"], ["micros", "horizon"]).with_totals(
-        latest=Total("max", "if(horizon = 0, struct(micros, deal_id, units), NULL)")
-    )
+    slices = cut_into_slices(tape, ["symbol"], ["micros", "horizon", "deal_id", "units"])
+    probed = slices.with_totals(latest=Total("last", "if(horizon = 0, units, NULL)"))
     return (
         probed.rows.where("horizon > 0")
-        .selectExpr("*", "horizon AS horizon_seconds", "side * (latest.units - units) AS markout")
+        .selectExpr("*", "horizon AS horizon_seconds", "side * (latest - units) AS markout")
         .groupBy("symbol", "trade_date", "horizon_seconds")
         .agg(
             F.expr("count(*) AS n_trades"),
@@ -144,6 +143,30 @@ def time_weighted_prices(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFram
     )
 
 
+def bounce_spreads(trades: DataFrame, min_pairs: int = 20) -> DataFrame:
+    """Roll's estimate of each day's bid-ask ``spread``, from trade prices alone.
+
+    Prices bounce between bid and ask, so consecutive changes tend to cancel. The spread is twice
+    the root of minus their mean product, and null where that mean is not negative.
+    """
+
+    def consecutive_changes(window: WindowSpec) -> dict[str, Column]:
+        return {"before": F.lag("units").over(window), "after": F.lead("units").over(window)}
+
+    ticks = with_trade_date(priced(trades)).withColumn("units", to_units("price"))
+    days = cut_into_slices(ticks, ["symbol", "trade_date"], TRADE_ORDER)
+    return (
+        days.with_neighbours(1, consecutive_changes)
+        .rows.selectExpr("*", "DOUBLE(units - before) * (after - units) AS product")
+        .groupBy("symbol", "trade_date")
+        .agg(F.expr("count(product) AS n_pairs"), F.expr("avg(product) AS mean"))
+        .where(f"n_pairs >= {min_pairs}")
+        .selectExpr(
+            "* EXCEPT (mean)", f"if(mean < 0, 2 * sqrt(-mean) / {UNITS_PER_POINT}, NULL) AS spread"
+        )
+    )
+
+
 def volume_by_price(trades: DataFrame) -> DataFrame:
     """Each day's volume per price level, its cumulative share, and the busiest (lowest) level."""
     levels = (

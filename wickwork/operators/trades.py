@@ -99,3 +99,18 @@ def with_candle_start(rows: DataFrame, width_ms: int, time_column: str = "moment
         start = bucket_start(time_column, width_ms)
         rows = rows.where(f"{time_column} IS NOT NULL")
     return rows.withColumn("candle_start", start)
+
+
+def with_session(rows: DataFrame, sessions: DataFrame, time_column: str = "moment") -> DataFrame:
+    """Each row once for every calendar session that its time lies in, with that session's columns.
+
+    A session is listed under each date it touches, which makes the range join an equi-join.
+    """
+    days = "sequence(unix_date(DATE(opens_at)), unix_date(DATE(closes_at)))"
+    session_days = sessions.where("opens_at < closes_at").selectExpr("*", f"explode({days}) AS day")
+    return (
+        rows.selectExpr("*", f"unix_date(DATE({time_column})) AS day")
+        .join(session_days, "day")
+        .where(f"opens_at <= {time_column} AND {time_column} < closes_at")
+        .drop("day")
+    )

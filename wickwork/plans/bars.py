@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wickwork.operators.bars import bars_by_trade_count, bars_by_volume, renko
+from wickwork.operators.bars import bars_by_trade_count, bars_by_turnover, bars_by_volume, renko
 from wickwork.operators.range_bars import bars_by_range
 from wickwork.plans import sql_parts as sql
 from wickwork.sources.tables import read_table, read_trades
@@ -37,6 +37,21 @@ VOLUME_BARS_SQL = f"""
     GROUP BY symbol, bar_no"""
 
 
+def turnover_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candles of about 100,000 in price times volume each."""
+    return bars_by_turnover(read_trades(spark, data_dir))
+
+
+TURNOVER_BARS_SQL = f"""
+    SELECT {_BAR}, sum(amount) AS turnover
+    FROM (SELECT *, abs(price)::DECIMAL(38,4) * volume AS amount,
+                 (floor(sum(amount) OVER so_far - amount)::HUGEINT // 100000 + 1)::BIGINT AS bar_no
+          FROM {sql.PRICED} WHERE volume > 0
+          WINDOW so_far AS (PARTITION BY symbol ORDER BY {sql.TRADE_ORDER}, volume
+                            ROWS UNBOUNDED PRECEDING))
+    GROUP BY symbol, bar_no"""
+
+
 def range_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles that each end once the price has covered 40 ticks."""
     return bars_by_range(read_trades(spark, data_dir), read_table(spark, data_dir, "instruments"))

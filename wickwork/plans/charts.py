@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.clock import FIVE_MINUTES_MS, HOUR_MS
 from wickwork.operators import indicators, signals
-from wickwork.operators.candles import spread_by_symbol, time_candles
+from wickwork.operators.candles import spread_by_symbol, time_candles, total_volume
 from wickwork.operators.trades import positively_priced, priced
 from wickwork.plans import sql_parts as sql
 from wickwork.sources.tables import read_trades
@@ -14,7 +14,8 @@ _NEXT_CANDLE = "walk w JOIN candles c ON c.symbol = w.symbol AND c.n = w.n + 1"
 
 def chart_candles(spark: SparkSession, data_dir: str, width_ms: int) -> DataFrame:
     """Candles of all priced trades, on every date and at every hour."""
-    return spread_by_symbol(time_candles(priced(read_trades(spark, data_dir)), width_ms))
+    trades = priced(read_trades(spark, data_dir))
+    return spread_by_symbol(time_candles(trades, width_ms, total_volume()))
 
 
 def heikin_ashi_candles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,6 +99,43 @@ AVERAGE_TRUE_RANGE_SQL = f"""
     SELECT symbol, candle_start, true_range, if(n >= 14, mean, NULL) AS atr FROM walk"""
 
 
+def stochastic_oscillator(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each hourly close lies in the range of the last fourteen candles."""
+    return indicators.stochastic(chart_candles(spark, data_dir, HOUR_MS))
+
+
+STOCHASTIC_OSCILLATOR_SQL = f"""
+    SELECT *, (percent_k + lag(percent_k) OVER w + lag(percent_k, 2) OVER w) / 3 AS percent_d
+    FROM (SELECT symbol, candle_start, close,
+                 if(n >= 14, 100, NULL) * ((close - min(low) OVER recent)
+                     / nullif(max(high) OVER recent - min(low) OVER recent, 0)) AS percent_k
+          FROM {sql.numbered(HOUR_MS)} WINDOW recent AS ({sql.SERIES} ROWS 13 PRECEDING))
+    WINDOW w AS ({sql.SERIES})"""
+
+
+def money_flow_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """On-balance volume and the fourteen-candle money flow index of hourly candles."""
+    return indicators.money_flow(chart_candles(spark, data_dir, HOUR_MS))
+
+
+MONEY_FLOW_LINES_SQL = f"""
+    WITH candles AS (
+        SELECT symbol, date_trunc('hour', moment) AS candle_start, {sql.OHLC},
+               sum({sql.VOLUME}) AS size
+        FROM {sql.PRICED} GROUP BY 1, 2),
+    moves AS (
+        SELECT *, sign(close - lag(close) OVER w) AS close_move,
+               sign(high + low + close - lag(high + low + close) OVER w) AS typical_move,
+               abs(high + low + close) / 3 * size AS flow
+        FROM candles WINDOW w AS ({sql.SERIES}))
+    SELECT symbol, candle_start,
+           coalesce(sum(close_move * size) OVER ({sql.SERIES}), 0)::BIGINT AS on_balance_volume,
+           if(count(typical_move) OVER recent = 14, 100, NULL)
+           * sum(flow * greatest(typical_move, 0)) OVER recent
+           / nullif(sum(flow * abs(typical_move)) OVER recent, 0) AS money_flow_index
+    FROM moves WINDOW recent AS ({sql.SERIES} ROWS 13 PRECEDING)"""
+
+
 def channel_breakouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-minute candles that close outside the range of the twenty before."""
     return signals.breakouts(chart_candles(spark, data_dir, FIVE_MINUTES_MS))

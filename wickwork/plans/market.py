@@ -62,6 +62,36 @@ DAILY_TOP_MOVERS_SQL = f"""
     WHERE change <> 0 QUALIFY place <= 10"""
 
 
+def opening_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that open away from the previous close, and when prices got back to it."""
+    return market.gaps_at_open(read_trades(spark, data_dir))
+
+
+OPENING_GAPS_SQL = f"""
+    SELECT d.symbol, trade_date, previous_close, open,
+           min({sql.bucket(300_000)})
+           FILTER (sign(price - previous_close) <> sign(open - previous_close)) AS filled_at
+    FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close
+          FROM {sql.days()} QUALIFY open <> previous_close) d
+    JOIN {sql.PRICED} t ON t.symbol = d.symbol AND moment::DATE = trade_date
+    GROUP BY 1, 2, 3, 4"""
+
+
+def daily_settlement_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily settlement price, from the trades of the half hour before 18:00."""
+    return market.settlement_prices(read_trades(spark, data_dir))
+
+
+DAILY_SETTLEMENT_PRICES_SQL = f"""
+    SELECT symbol, moment::DATE AS trade_date,
+           coalesce(sum(price::DECIMAL(38,4) * weight)::DOUBLE / nullif(sum(weight), 0),
+                    last(price ORDER BY {sql.TRADE_ORDER})) AS settlement,
+           if(sum(weight) > 0, 'vwap', 'last') AS method, sum(weight)::BIGINT AS window_volume
+    FROM (SELECT *, if(moment::TIME >= TIME '17:30', {sql.VOLUME}, 0) AS weight
+          FROM {sql.PRICED} WHERE hour(moment) < 18)
+    GROUP BY 1, 2"""
+
+
 def market_activity_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily trades, volume and traded value per underlying, with sector and market totals."""
     instruments = read_table(spark, data_dir, "instruments")

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wickwork.jobs.spike_filter import filter_spikes
 from wickwork.operators import quality
 from wickwork.plans import sql_parts as sql
-from wickwork.sources.tables import read_old_candles, read_trades
+from wickwork.sources.tables import read_old_candles, read_table, read_trades
 from wickwork.sources.workspace import scratch_folder
 
 
@@ -54,6 +54,24 @@ DEAL_ID_GAPS_SQL = """
     WHERE lower_id + 1 < deal_id"""
 
 
+def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stretches of over a minute in a session when no trade arrived, as in an outage."""
+    sessions = read_table(spark, data_dir, "trading_sessions")
+    return quality.silences(read_trades(spark, data_dir), sessions)
+
+
+FEED_SILENCES_SQL = """
+    WITH signs AS (
+        SELECT session_id, received_at AS heard
+        FROM trades JOIN trading_sessions ON opens_at <= received_at AND received_at < closes_at
+        UNION ALL
+        SELECT session_id, unnest([opens_at, closes_at])
+        FROM trading_sessions WHERE opens_at < closes_at)
+    SELECT session_id, lag(heard) OVER (PARTITION BY session_id ORDER BY heard) AS silent_from,
+           heard AS silent_to
+    FROM signs QUALIFY silent_to > silent_from + INTERVAL 1 MINUTE"""
+
+
 def candles_without_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly candles without the prices that lie far from their neighbours; those are set aside."""
     quarantine = f"{scratch_folder(spark, 'spikes')}/quarantine"

@@ -87,6 +87,21 @@ TIME_WEIGHTED_PRICE_SQL = f"""
     FROM shares GROUP BY symbol, candle_start"""
 
 
+def daily_spread_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each symbol's daily bid-ask spread, estimated from how trade prices bounce."""
+    return tape.bounce_spreads(read_trades(spark, data_dir))
+
+
+DAILY_SPREAD_ESTIMATE_SQL = f"""
+    SELECT symbol, moment::DATE AS trade_date, count(product) AS n_pairs,
+           2 * sqrt(nullif(greatest(-avg(product), 0), 0)) AS spread
+    FROM (SELECT *, (price - lag(price) OVER w)::DECIMAL(19,4) * (lead(price) OVER w - price)
+                    AS product
+          FROM {sql.PRICED}
+          WINDOW w AS (PARTITION BY symbol, moment::DATE ORDER BY {sql.TRADE_ORDER}))
+    GROUP BY 1, 2 HAVING n_pairs >= 20"""
+
+
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each day's volume spreads over price levels, with the busiest level marked."""
     return tape.volume_by_price(read_trades(spark, data_dir))
