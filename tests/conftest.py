@@ -20,7 +20,8 @@ def spark(tmp_path_factory) -> SparkSession:
         # Small batches make Python tasks carry their state from one batch to the next.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "700",
     }
-    session = SparkSession.builder.master("local[*]").config(map=settings).getOrCreate()
+    # As on a cluster, a failed task gets another attempt.
+    session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -133,7 +133,7 @@ def _trades(chance: random.Random) -> list[dict]:
         for row in chance.sample(trades[:3000], 150)
     ]
     trades += [{**trades[5], "deal_id": far} for far in (-(2**63), -5, 0, 2**50, 2**63 - 1)]
-    trades += [{**trades[60], "volume": 2**31 - 1, "open_pos": end} for end in (2**31 - 1, -(2**31))]
+    trades += [{**trades[60], "volume": 2**31 - 1, "open_pos": n} for n in (2**31 - 1, -(2**31))]
     trades.append(trade("2020-01-08 12:00", 7, "EARLY", received_at=at("10:00")))
     trades = [
         {name: None if name != "received_at" and chance.random() < 0.02 else value
@@ -149,7 +149,8 @@ def _trade_lines(chance: random.Random, trades: list[dict]) -> list[dict]:
         moment = row["moment"] and f"{row['moment']:%Y%m%d%H%M%S%f}"[:17]
         symbol = row["symbol"] and '"' + row["symbol"].replace('"', '""') + '"'
         rest = (row[name] for name in ("deal_id", "price", "volume", "open_pos", "direction"))
-        return ",".join("" if field is None else str(field) for field in (symbol, "F", moment, *rest))
+        fields = (symbol, "F", moment, *rest)
+        return ",".join("" if field is None else str(field) for field in fields)
 
     sound = ["X", "F", "20191210120000000", "1", "2.5", "3", "4", "B"]
     damage = {
@@ -166,7 +167,7 @@ def _trade_lines(chance: random.Random, trades: list[dict]) -> list[dict]:
     files = {
         "first.csv": [HEADER, *map(line, trades[:700]), "", HEADER, "   "],
         "second file+%.csv": ["", "  ", "any,names", *map(line, trades[600:1500])],
-        "_damaged.csv": [HEADER, *damaged, "X", ",,,,,,,", ",".join([*sound, "more"]), "no, " * 3000],
+        "_damaged.csv": [HEADER, *damaged, "X", ",,,,,,,", ",".join(sound * 2), "no, " * 3000],
         "header_only.csv": [HEADER],
         "blank.csv": [" "],
     }
@@ -199,7 +200,8 @@ def _corrections(chance: random.Random, trades: list[dict]) -> list[dict]:
 
 
 def _old_candles(chance: random.Random) -> list[dict]:
-    moments = [f"2019{day}10{minute:02}00000" for day in (1028, 1031, 1101, 1104) for minute in range(9)]
+    days = (1028, 1031, 1101, 1104)
+    moments = [f"2019{day}10{minute:02}00000" for day in days for minute in range(9)]
     moments += ["20191031100030000", "20191031100000001", "20191131100000000", "201910", "", "a,b"]
     return [
         {

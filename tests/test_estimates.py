@@ -21,7 +21,8 @@ def assert_quantile(values: np.ndarray, estimate: object, quantile: float, error
 
 
 def test_price_quantiles(spark, data_dir):
-    days = groups(data_dir, f"SELECT symbol, moment::DATE, list(price) FROM {sql.PRICED} GROUP BY 1, 2")
+    statement = f"SELECT symbol, moment::DATE, list(price) FROM {sql.PRICED} GROUP BY 1, 2"
+    days = groups(data_dir, statement)
     for row in plans.approx_price_quantiles(spark, data_dir).collect():
         prices = days.pop((row.symbol, row.trade_date))
         assert (row.n_trades, row.low, row.high) == (len(prices), prices.min(), prices.max())
@@ -48,7 +49,8 @@ def test_feed_delays(spark, data_dir):
 def test_large_trades(spark, data_dir):
     symbols = groups(
         data_dir,
-        "SELECT symbol, list(volume) FROM trades WHERE symbol IS NOT NULL AND volume > 0 GROUP BY 1",
+        """SELECT symbol, list(volume) FROM trades
+           WHERE symbol IS NOT NULL AND volume > 0 GROUP BY 1""",
     )
     for row in plans.approx_large_trades(spark, data_dir).collect():
         sizes = symbols.pop((row.symbol,))

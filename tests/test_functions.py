@@ -26,7 +26,8 @@ def test_a_moment_needs_seventeen_digits_that_name_a_real_time(evaluate):
         "20240310023000000": datetime(2024, 3, 10, 2, 30),
         **dict.fromkeys(["20190229000000000", "20190101240000000", "20190101100060000"]),
         **dict.fromkeys(["00000101000000000", "2019010110000000", "201901011000000000"]),
-        **dict.fromkeys(["20190101100000000\n", " 20190101100000000", "2019-01-01 10:00", "", None]),
+        **dict.fromkeys(["20190101100000000\n", " 20190101100000000", "2019-01-01 10:00"]),
+        **dict.fromkeys(["", None]),
     }
     assert evaluate(clock.parse_moment("x"), expected) == expected
 
@@ -78,12 +79,14 @@ def test_prices_round_halves_away_from_zero_and_must_fit(evaluate):
 
 
 def test_published_prices_round_halves_away_from_zero(evaluate):
-    expected = {"1.25": "1.3", "-1.25": "-1.3", "-0.04": "0.0", "99999999999.9999": "100000000000.0"}
+    expected = {"1.25": "1.3", "-1.25": "-1.3", "-0.04": "0.0"}
+    expected["99999999999.9999"] = "100000000000.0"
     assert evaluate(prices.round_price("x").cast("string"), expected, prices.PRICE_TYPE) == expected
 
 
 def test_equal_ratios_of_different_prices_are_equal(evaluate):
-    ratios = evaluate(prices.price_ratio("x * 1.1", "x"), ["0.1", "0.3", "110.7"], prices.PRICE_TYPE)
+    bases = ["0.1", "0.3", "110.7"]
+    ratios = evaluate(prices.price_ratio("x * 1.1", "x"), bases, prices.PRICE_TYPE)
     assert set(ratios.values()) == {1.1}
 
 

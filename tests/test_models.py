@@ -37,7 +37,8 @@ def returns_frame(spark, series: dict[str, np.ndarray]):
         for symbol, values in series.items()
         for hour, value in enumerate(values)
     ]
-    return spark.createDataFrame(rows, "symbol STRING, candle_start TIMESTAMP_NTZ, log_return DOUBLE")
+    schema = "symbol STRING, candle_start TIMESTAMP_NTZ, log_return DOUBLE"
+    return spark.createDataFrame(rows, schema)
 
 
 class TestTradeSides:
@@ -48,7 +49,8 @@ class TestTradeSides:
                     SELECT *, row_number() OVER w AS n, nullif(price - lag(price) OVER w, 0) AS move
                     FROM {sql.PRICED} WINDOW w AS (PARTITION BY symbol ORDER BY {sql.TRADE_ORDER}))
                 SELECT avg((direction = if(latest < 0, 'S', 'B'))::INT)
-                FROM (SELECT *, last(move IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY n) AS latest
+                FROM (SELECT *,
+                             last(move IGNORE NULLS) OVER (PARTITION BY symbol ORDER BY n) AS latest
                       FROM moves)
                 WHERE moment >= '{HOLDOUT}' AND direction IN ('B', 'S')""",
         ).to_numpy()
@@ -82,7 +84,8 @@ class TestRegressions:
             f"""SELECT candle_start, lead(candle_start) OVER ({sql.SERIES}) AS next_start,
                        (lead(close) OVER ({sql.SERIES}) > close)::DOUBLE AS went_up,
                        [1] || [coalesce(part / nullif(high - low, 0), 0) FOR part IN [
-                           close - open, high - greatest(open, close), least(open, close) - low]] AS x
+                           close - open, high - greatest(open, close), least(open, close) - low
+                       ]] AS x
                 FROM {sql.candles(300_000)} ORDER BY symbol, candle_start""",
         )
         training, holdout = cases[cases.next_start < HOLDOUT], cases[cases.candle_start >= HOLDOUT]
@@ -136,7 +139,8 @@ class TestVolumeForecast:
                            if(start < '{HOLDOUT}', actual, NULL) AS known
                     FROM trades WHERE symbol IS NOT NULL AND moment IS NOT NULL GROUP BY 1, 2)
                 SELECT actual,
-                       level + coalesce(avg(known - level) OVER (PARTITION BY hour(start)), 0) AS guess
+                       level + coalesce(avg(known - level) OVER (PARTITION BY hour(start)), 0)
+                       AS guess
                 FROM (SELECT *, avg(known) OVER (PARTITION BY symbol) AS level FROM hours)
                 QUALIFY known IS NULL AND level IS NOT NULL ORDER BY symbol, start""",
         )
@@ -150,8 +154,13 @@ class TestVolumeForecast:
         trades = read_trades(spark, sample_dir)
         changed = trades.withColumn("volume", F.expr(f"if(moment >= {hour}, 9999, volume)"))
         before, after = (
-            sorted(forecast.where(f"candle_start <= {hour}").drop("actual").collect())
-            for forecast in (forecasts.forecast_hourly_volumes(t, HOLDOUT) for t in (trades, changed))
+            sorted(
+                forecasts.forecast_hourly_volumes(rows, HOLDOUT)
+                .where(f"candle_start <= {hour}")
+                .drop("actual")
+                .collect()
+            )
+            for rows in (trades, changed)
         )
         assert before and before == after
 

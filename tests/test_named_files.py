@@ -1,6 +1,8 @@
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark import TaskContext
 
+from wickwork.sources import named_files
 from wickwork.sources.named_files import escape_name, write_named_files
 
 
@@ -18,6 +20,27 @@ def test_a_file_spread_over_many_tasks_is_put_together_in_order(spark, setting,
     assert busy == [f"ж{number}" for number in range(20_000) if number % 100]
 
 
+def test_tasks_that_die_half_way_and_run_again_do_no_harm(spark, monkeypatch, tmp_path):
+    def dying_once(step):
+        def attempt(*arguments):
+            result = step(*arguments)
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a made-up loss of the executor")
+            return result
+
+        return attempt
+
+    for name in ("run_starts", "publish_file"):
+        monkeypatch.setattr(named_files, name, dying_once(getattr(named_files, name)))
+    lines = spark.range(200).selectExpr(
+        "STRING(id % 20) AS name", "'' AS section", "id AS position", "STRING(id) AS line"
+    )
+    assert write_named_files(lines, tmp_path) == 20
+    assert {path.name: path.read_text().split() for path in tmp_path.iterdir()} == {
+        str(first): [str(number) for number in range(first, 200, 20)] for first in range(20)
+    }
+
+
 def test_the_folder_may_have_an_unusual_name(spark, tmp_path):
     folder = tmp_path / "50% [of] {all}*"
     lines = spark.sql("SELECT 'a/b' AS name, '' AS section, 0 AS position, 'text' AS line")

@@ -17,7 +17,9 @@ def test_all_five_properties_are_read():
     document = config_xml(
         width="\n 250 ", date_from=20110111, date_to=20110112, time_from="0930", time_to="2359"
     )
-    expected = CandleParameters(250, date(2011, 1, 11), date(2011, 1, 12), time(9, 30), time(23, 59))
+    expected = CandleParameters(
+        250, date(2011, 1, 11), date(2011, 1, 12), time(9, 30), time(23, 59)
+    )
     assert CandleParameters.from_xml(document) == expected
 
 

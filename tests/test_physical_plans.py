@@ -7,6 +7,7 @@ import re
 import pytest
 
 from wickwork import published_candles, read_trade_files
+from wickwork.operators.candle_kinds import nested_candles
 from wickwork.operators.corrections import corrected_trades
 from wickwork.plans import candles, charts, quality, stages
 from wickwork.sources.tables import read_table, read_trades
@@ -58,7 +59,7 @@ def test_series_work_adds_one_shuffle_of_candles_and_stays_in_the_jvm(spark, sam
 
 
 def test_layered_results_share_one_scan(spark, sample_dir):
-    widths = candles.candle_kinds.nested_candles(read_trades(spark, sample_dir))
+    widths = nested_candles(read_trades(spark, sample_dir))
     for rows in (widths, quality.deal_id_gaps(spark, sample_dir)):
         assert executed_plan(rows).count("FileScan") == 1
 
@@ -77,7 +78,9 @@ def test_a_flooded_deal_is_split_when_corrections_are_too_many_to_broadcast(
     setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
     trades = spark.range(90_000, numPartitions=9).selectExpr(
-        "if(id % 3 = 0, 7, id) AS deal_id", "CAST(id AS DECIMAL(15,4)) AS price", "hash(id) AS volume"
+        "if(id % 3 = 0, 7, id) AS deal_id",
+        "CAST(id AS DECIMAL(15,4)) AS price",
+        "hash(id) AS volume",
     )
     corrections = read_table(spark, sample_dir, "trade_corrections")
     assert "skew=true" in executed_plan(corrected_trades(trades, corrections))

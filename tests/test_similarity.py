@@ -59,7 +59,8 @@ def test_the_search_stays_exact_with_small_cells_and_a_flood_of_equal_shapes(spa
 
 
 def test_correlations_do_not_depend_on_the_blocks(spark, data_dir):
-    in_small_blocks = correlations(hourly_returns(read_trades(spark, data_dir)), symbols_per_block=4)
+    returns = hourly_returns(read_trades(spark, data_dir))
+    in_small_blocks = correlations(returns, symbols_per_block=4)
     assert_matches_sql(in_small_blocks, RETURN_CORRELATIONS_SQL, data_dir)
 
 

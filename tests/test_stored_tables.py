@@ -54,9 +54,18 @@ class TestStoredTable:
             table.append(spark.sql("VALUES (1, 'more') AS t(part, value)"), batch_id)
         assert bag(table.read([1])) == Counter([(1, "a"), (1, "more")])
 
+    def test_compacting_keeps_the_rows_and_the_last_batch(self, spark, table):
+        table.append(spark.sql("VALUES (1, 'more') AS t(part, value)"), batch_id=1)
+        before = bag(table.read())
+        table.compact(max_folders=1)
+        assert bag(table.read()) == before
+        assert len(table.read().inputFiles()) == 3
+        assert table.has_batch(1)
+
     def test_a_failed_update_changes_nothing(self, spark, table):
         before = bag(table.read())
-        failing = spark.range(9).selectExpr("1 AS part", "if(id < 8, 'x', raise_error('no')) AS value")
+        value = "if(id < 8, 'x', raise_error('no')) AS value"
+        failing = spark.range(9).selectExpr("1 AS part", value)
         with pytest.raises(SparkRuntimeException):
             table.replace(failing, batch_id=1)
         assert bag(table.read()) == before
@@ -100,7 +109,11 @@ class TestCandleStore:
         history = frame(spark, [*self.HISTORY, trade("2019-12-05 10:30", None, deal_id=5)])
         corrections = frame(
             spark,
-            [correction(1, 3, "amend", 2), correction(2, 4, "cancel"), correction(3, 5, "amend", 9)],
+            [
+                correction(1, 3, "amend", 2),
+                correction(2, 4, "cancel"),
+                correction(3, 5, "amend", 9),
+            ],
             "trade_corrections",
         )
         changes = store.restate(history, corrections, tmp_path / "first")
@@ -155,7 +168,8 @@ class TestIngest:
 
         resumed = TradeIngest(spark, tmp_path / "tables")
         resumed.load(inbox)
-        assert bag(resumed.counts(), "verdict", "n_lines") == Counter([("accepted", 1), ("bad_price", 1)])
+        counts = bag(resumed.counts(), "verdict", "n_lines")
+        assert counts == Counter([("accepted", 1), ("bad_price", 1)])
 
 
 def test_spikes_go_to_the_quarantine_with_their_medians(spark, tmp_path):

@@ -111,7 +111,8 @@ def _ingest(options: argparse.Namespace) -> None:
     """Load new trade files into a typed table and a quarantine."""
     ingest = TradeIngest(_session(), options.store)
     ingest.load(options.inbox)
-    ingest.counts().groupBy("verdict").sum("n_lines").toDF("verdict", "n_lines").sort("verdict").show()
+    totals = ingest.counts().groupBy("verdict").sum("n_lines")
+    totals.toDF("verdict", "n_lines").orderBy("verdict").show()
 
 
 def _follow(options: argparse.Namespace) -> None:

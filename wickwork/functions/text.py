@@ -33,9 +33,8 @@ def count_fields(line: str) -> Column:
 
 def csv_field(text: str) -> Column:
     """The text as a CSV field, in double quotes only where it needs them."""
-    return F.expr(
-        f"""if(({text}) RLIKE r'[",\\r\\n]', concat('"', replace({text}, '"', '""'), '"'), {text})"""
-    )
+    quoted = f"""concat('"', replace({text}, '"', '""'), '"')"""
+    return F.expr(f"""if(({text}) RLIKE r'[",\\r\\n]', {quoted}, {text})""")
 
 
 def percent_decode(text: str) -> Column:

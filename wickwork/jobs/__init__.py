@@ -1 +1 @@
-"""Batch jobs that write: candle files, stored tables and quarantines. All can be run again safely."""
+"""Batch jobs that write candle files, stored tables and quarantines."""

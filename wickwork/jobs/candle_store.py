@@ -95,7 +95,8 @@ def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
         with_open_and_close(candles).selectExpr(*_KEY, f"struct({', '.join(OHLC)}) AS {name}")
         for name, candles in (("old", before), ("new", after))
     )
-    change = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"
+    change = """CASE WHEN old IS NULL THEN 'inserted'
+                     WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"""
     return (
         old.join(new, _KEY, "full")
         .where("old IS DISTINCT FROM new")

@@ -31,7 +31,7 @@ class TradeIngest:
         )
 
     def load(self, folder: str, files_per_batch: int | None = None) -> None:
-        """Load the folder's files whose names are new. A load that was stopped is finished first."""
+        """Load the folder's files whose names are new, after finishing a load that was stopped."""
         lines = with_verdict(stream_trade_lines(self.spark, folder, files_per_batch))
         finish(start_batches(lines, self._store, self.accepted.progress_path))
 

@@ -22,8 +22,10 @@ def filter_spikes(trades: DataFrame, quarantine_path: str, width_ms: int = HOUR_
     groups = materialize(
         aggregate_candles(marked, ["symbol", "candle_start", "spike"]).drop("opening", "closing")
     )
-    spikes = groups.where("spike IS NOT NULL")
-    spikes.selectExpr("symbol", "spike.*", "n_trades AS n_copies").write.parquet(str(quarantine_path))
+    spikes = groups.where("spike IS NOT NULL").selectExpr(
+        "symbol", "spike.*", "n_trades AS n_copies"
+    )
+    spikes.write.parquet(str(quarantine_path))
     return (
         groups.groupBy("symbol", "candle_start")
         .agg(

@@ -30,9 +30,12 @@ def describe_candles(trades: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> Data
         width_ms,
         total_volume(),
         F.expr(f"sum({side} * {TRADED_VOLUME}) AS net_bought"),
-        F.expr("max(nvl2(open_pos, struct(moment, deal_id, open_pos), NULL)).open_pos AS positions"),
+        F.expr(
+            "max(nvl2(open_pos, struct(moment, deal_id, open_pos), NULL)).open_pos AS positions"
+        ),
     )
-    known_before = F.last("positions", True).over(series().rowsBetween(Window.unboundedPreceding, -1))
+    earlier = series().rowsBetween(Window.unboundedPreceding, -1)
+    known_before = F.last("positions", ignorenulls=True).over(earlier)
     return candles.withColumn("positions_before", known_before).selectExpr(
         "symbol",
         "candle_start",

@@ -21,7 +21,7 @@ _STILL = 1e-3
 
 
 def hourly_profiles(trades: DataFrame, min_trades: int = 50) -> DataFrame:
-    """Each active symbol's ``n_trades`` and ``profile``, the shares of its trades by hour of day."""
+    """Each active symbol's ``n_trades`` and ``profile``, their shares by hour of the day."""
     shares = ", ".join(f"sum(if(hour = {hour}, n, 0)) / sum(n)" for hour in _HOURS)
     return (
         timed(trades)

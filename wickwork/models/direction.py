@@ -90,7 +90,9 @@ def _with_clues(trades: DataFrame) -> DataFrame:
     )
 
 
-def predict_next_candles(candles: DataFrame, holdout_from: date, penalty: float = 0.005) -> DataFrame:
+def predict_next_candles(
+    candles: DataFrame, holdout_from: date, penalty: float = 0.005
+) -> DataFrame:
     """For each holdout candle, ``prob_up`` that the next one closes higher, and whether it did.
 
     One logistic model serves all symbols. It sees a candle's body and its two shadows, each as a
@@ -115,7 +117,8 @@ def predict_next_candles(candles: DataFrame, holdout_from: date, penalty: float
         )
     )
     holdout = wall_clock(holdout_from)
-    model = fit_logistic(cases.where(F.col("next_start") < holdout), "went_up", list(parts), penalty)
+    training = cases.where(F.col("next_start") < holdout)
+    model = fit_logistic(training, "went_up", list(parts), penalty)
     return (
         cases.where(F.col("candle_start") >= holdout)
         .withColumn("log_odds", score_or_null(model))

@@ -54,11 +54,13 @@ def forecast_hourly_volumes(trades: DataFrame, holdout_from: date) -> DataFrame:
     level = F.avg(F.expr("if(teaches, actual, NULL)")).over(Window.partitionBy("symbol"))
     hours = materialize(
         time_candles(timed(trades), HOUR_MS, total_volume())
-        .selectExpr("symbol", "candle_start", "hour(candle_start) AS hour", "ln(1 + volume) AS actual")
+        .selectExpr("symbol", "candle_start", "ln(1 + volume) AS actual")
+        .withColumn("hour", F.hour("candle_start"))
         .withColumn("teaches", F.col("candle_start") < wall_clock(holdout_from))
         .withColumn("level", level)
         .where("level IS NOT NULL")
     )
+    # At most 24 rows, so safe to broadcast.
     seasons = hours.where("teaches").groupBy("hour").agg(F.expr("avg(actual - level) AS season"))
 
     earlier = "PARTITION BY symbol ORDER BY candle_start"
@@ -72,8 +74,8 @@ def forecast_hourly_volumes(trades: DataFrame, holdout_from: date) -> DataFrame:
             f"""if(candle_start - lag(candle_start) OVER ({earlier}) = INTERVAL 1 HOUR,
                    lag(surprise) OVER ({earlier}), 0) AS last_hour""",
             *(
-                f"""coalesce(sum(surprise) OVER ({earlier} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING),
-                             0) / {n} AS {name}"""
+                f"""coalesce(sum(surprise / {n}) OVER (
+                        {earlier} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING), 0) AS {name}"""
                 for name, n in (("recent", 6), ("long_run", 36))
             ),
         )

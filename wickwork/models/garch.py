@@ -22,7 +22,7 @@ _SCHEMA = """symbol STRING, n_returns BIGINT, alpha DOUBLE, beta DOUBLE, log_lik
 
 
 def fit_garch(returns: DataFrame, min_returns: int = 50) -> DataFrame:
-    """The best pair and the volatility forecast of each symbol with enough, not all zero, returns."""
+    """The best pair and next volatility of each symbol with enough returns, not all zero."""
     # Few bytes but much work: a fixed number of partitions keeps Spark from merging them into one.
     n_tasks = returns.sparkSession.sparkContext.defaultParallelism
     return (

@@ -121,7 +121,8 @@ class _Model:
     def label(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trending = self.means[:, 1].argmax()
         calm, turbulent = (regime for regime in self.means[:, 0].argsort() if regime != trending)
-        names = pa.array(["calm", "trending", "turbulent"]).take(np.argsort([calm, trending, turbulent]))
+        meaning = {calm: "calm", trending: "trending", turbulent: "turbulent"}
+        names = pa.array([meaning[regime] for regime in sorted(meaning)])
         for batch in batches:
             features, filled = _padded(batch)
             regimes = self._posteriors(features, filled)[0][filled]
@@ -139,7 +140,9 @@ class _Model:
         moments = [np.ones_like(self.means), self.means, self.variances + self.means**2]
         return np.column_stack([self.start, self.transitions, *moments])
 
-    def _posteriors(self, features: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _posteriors(
+        self, features: np.ndarray, filled: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Forward-backward: regime probabilities by sequence and hour, and expected transitions."""
         misfit = (features[:, :, None] - self.means) ** 2 / self.variances + np.log(self.variances)
         misfit = np.nansum(misfit, axis=3)
@@ -148,7 +151,8 @@ class _Model:
         forward = np.empty_like(likelihood)
         forward[:, 0] = _normalised(self.start * likelihood[:, 0])
         for hour in range(1, forward.shape[1]):
-            forward[:, hour] = _normalised(forward[:, hour - 1] @ self.transitions * likelihood[:, hour])
+            expected = forward[:, hour - 1] @ self.transitions
+            forward[:, hour] = _normalised(expected * likelihood[:, hour])
 
         regimes, transitions = forward.copy(), np.zeros_like(self.transitions)
         for hour in range(forward.shape[1] - 1, 0, -1):

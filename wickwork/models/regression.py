@@ -41,7 +41,7 @@ def fit_least_squares(
     """
     columns = [*features, target]
     means = ", ".join(f"avg({column})" for column in columns)
-    products = ", ".join(f"covar_pop({feature}, {other})" for feature in features for other in columns)
+    products = ", ".join(f"covar_pop({one}, {other})" for one in features for other in columns)
     summary = rows.selectExpr(
         "count(*) AS n", f"array({means}) AS means", f"array({products}) AS covariances"
     ).first()

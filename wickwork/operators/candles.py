@@ -113,7 +113,9 @@ def series(time_column: str = "candle_start") -> WindowSpec:
     return Window.partitionBy("symbol").orderBy(time_column)
 
 
-def build_candles(trades: DataFrame, parameters: CandleParameters = DEFAULT_PARAMETERS) -> DataFrame:
+def build_candles(
+    trades: DataFrame, parameters: CandleParameters = DEFAULT_PARAMETERS
+) -> DataFrame:
     """Unrounded candles of the trades inside the parameters' dates and hours.
 
     Symbols compare exactly, and null is a symbol of its own.

@@ -20,6 +20,7 @@ from wickwork.sources.workspace import materialize
 SYMBOLS_PER_BLOCK = 128
 # A variance below this share of its sum of squares has lost digits and is computed again.
 _CANCELLATION = 1e-4
+_PAIR_SCHEMA = "one STRING, other STRING, n_hours BIGINT, correlation DOUBLE"
 
 
 def correlations(
@@ -70,9 +71,10 @@ def _correlate(
             f"pmod(xxhash64(symbol), {n_blocks}) AS block",
             f"explode(sequence(0, {n_blocks - 1})) AS partner",
         )
-        .selectExpr("*", "least(block, partner) AS row_block", "greatest(block, partner) AS col_block")
+        .withColumn("row_block", F.least("block", "partner"))
+        .withColumn("col_block", F.greatest("block", "partner"))
         .groupBy("row_block", "col_block")
-        .applyInArrow(correlate_tile, "one STRING, other STRING, n_hours BIGINT, correlation DOUBLE")
+        .applyInArrow(correlate_tile, _PAIR_SCHEMA)
         .selectExpr(
             "least(one, other) AS symbol_a",
             "greatest(one, other) AS symbol_b",
@@ -106,8 +108,9 @@ def _tile_pairs(tile: pa.Table, min_hours: int) -> tuple[np.ndarray, ...]:
     sum_x, sum_y = shared_sum(centred, present), shared_sum(present, centred)
     sum_xx, sum_yy = shared_sum(centred**2, present), shared_sum(present, centred**2)
     spread_x, spread_y = sum_xx - sum_x**2 / n, sum_yy - sum_y**2 / n
+    joint_spread = shared_sum(centred, centred) - sum_x * sum_y / n
     with np.errstate(divide="ignore", invalid="ignore"):
-        correlation = (shared_sum(centred, centred) - sum_x * sum_y / n) / np.sqrt(spread_x * spread_y)
+        correlation = joint_spread / np.sqrt(spread_x * spread_y)
     doubtful = (spread_x < _CANCELLATION * sum_xx) | (spread_y < _CANCELLATION * sum_yy)
     for pair in np.flatnonzero(doubtful):
         correlation[pair] = _two_pass_correlation(values[first[pair]], values[second[pair]])

@@ -22,7 +22,9 @@ def price_quantiles(trades: DataFrame) -> DataFrame:
         "trade_date",
         "n_trades",
         "low",
-        *(from_units(f"quantiles[{i}]").alias(name) for i, name in enumerate(("p05", "p50", "p95"))),
+        from_units("quantiles[0]").alias("p05"),
+        from_units("quantiles[1]").alias("p50"),
+        from_units("quantiles[2]").alias("p95"),
         "high",
     )
 

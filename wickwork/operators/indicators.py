@@ -87,8 +87,9 @@ def stochastic(candles: DataFrame, length: int = 14, smoothing: int = 3) -> Data
     placed = ranged.withColumn(
         "percent_k", F.when(F.expr(f"step >= {length - 1} AND top > bottom"), position)
     )
-    smoothed = F.when(F.count("percent_k").over(latest) == smoothing, F.avg("percent_k").over(latest))
-    return placed.select("symbol", "candle_start", "close", "percent_k", smoothed.alias("percent_d"))
+    unbroken = F.count("percent_k").over(latest) == smoothing
+    smoothed = F.when(unbroken, F.avg("percent_k").over(latest)).alias("percent_d")
+    return placed.select("symbol", "candle_start", "close", "percent_k", smoothed)
 
 
 def money_flow(candles: DataFrame, length: int = 14) -> DataFrame:

@@ -130,7 +130,8 @@ def silences(trades: DataFrame, sessions: DataFrame, longer_than_ms: int = MINUT
         .drop("candle_start")
     )
     edges = sessions.where("opens_at < closes_at").selectExpr(
-        "session_id", "stack(2, opens_at, opens_at, closes_at, closes_at) AS (silent_to, heard_until)"
+        "session_id",
+        "stack(2, opens_at, opens_at, closes_at, closes_at) AS (silent_to, heard_until)",
     )
     in_order = Window.partitionBy("session_id").orderBy("silent_to", "heard_until")
     return (

@@ -90,7 +90,9 @@ def _with_starting_state(slices: Slices) -> DataFrame:
     states = (
         slices.rows.where("crowded")
         .groupBy(*_SLICE)
-        .applyInArrow(_list_outcomes, f"{_SLICE_SCHEMA}, span BIGINT, outcomes ARRAY<ARRAY<BIGINT>>")
+        .applyInArrow(
+            _list_outcomes, f"{_SLICE_SCHEMA}, span BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
+        )
         .repartition(*_DAY)
         .sortWithinPartitions(*_SLICE)
         .mapInArrow(_chain, f"{_SLICE_SCHEMA}, bar_no BIGINT, high BIGINT, low BIGINT")
@@ -117,13 +119,13 @@ def _list_outcomes(trades: pa.Table) -> pa.Table:
     highs, lows = np.maximum.accumulate(head), np.minimum.accumulate(head)
     outcomes = []
     for row in np.flatnonzero(np.diff(highs - lows, prepend=-1)):
-        rest = last_start[row + 1]
-        outcomes.append([highs[row], lows[row], n_bars[row + 1] + 1, high_from[rest], low_from[rest]])
+        completed, rest = n_bars[row + 1] + 1, last_start[row + 1]
+        outcomes.append([highs[row], lows[row], completed, high_from[rest], low_from[rest]])
     return trades.select([*_SLICE, "span"])[:1].append_column("outcomes", pa.array([outcomes]))
 
 
 def _next_starts(prices: list[int], span: int) -> list[int]:
-    """Where the next bar starts after one started at each row, for as long as that one completes."""
+    """For a bar started at each row, where the next one starts; as far as such bars complete."""
     next_starts = []
     peaks, troughs = deque(), deque()
     for row, price in enumerate(prices):

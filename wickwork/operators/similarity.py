@@ -11,7 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from datetime import time
+from datetime import date, time
 from functools import partial
 
 import numpy as np
@@ -164,7 +164,9 @@ class _Tree:
             placed = batch.drop_columns("draw").append_column("position", from_matrix(positions))
             yield placed.append_column("cell", pa.array(cells))
 
-    def visit(self, batches: Iterable[pa.RecordBatch], first_dates: dict) -> Iterator[pa.RecordBatch]:
+    def visit(
+        self, batches: Iterable[pa.RecordBatch], first_dates: dict[int, date]
+    ) -> Iterator[pa.RecordBatch]:
         """Repeat each day for every cell within its radius that holds an earlier day."""
         for batch in batches:
             dates = batch["trade_date"].to_numpy(zero_copy_only=False)

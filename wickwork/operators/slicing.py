@@ -70,7 +70,7 @@ class Slices:
     """Rows with a ``slice`` number that never decreases along their group's order.
 
     The column ``crowded`` marks the rows of groups with several slices. `any_crowded` says whether
-    there are such groups at all, and `split_ties` whether rows that tie may lie in different slices.
+    there are such groups at all, and `split_ties` whether tied rows may lie in different slices.
     """
 
     rows: DataFrame
@@ -238,7 +238,10 @@ def _search(
 ) -> DataFrame:
     """Count the cuts before each row by a binary search, unrolled to stay in generated code."""
     searched = _look_up(rows, cuts, keys).selectExpr(
-        "*", "cuts IS NOT NULL AS crowded", f"nvl2(cuts, {_place(order)}, NULL) AS own", "0 AS slice"
+        "*",
+        "cuts IS NOT NULL AS crowded",
+        f"nvl2(cuts, {_place(order)}, NULL) AS own",
+        "0 AS slice",
     )
     for step in (1 << bit for bit in reversed(range(most_cuts.bit_length()))):
         passed = f"get(cuts, slice + {step - 1}) < own"

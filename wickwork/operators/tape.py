@@ -29,7 +29,8 @@ def tag_with_candle(
     differs from the trade's own price only for a deal sent again with a higher price.
     """
     bucketed = with_candle_start(selected(trades, parameters), parameters.width_ms)
-    tagged = cut_into_slices(bucketed, ["symbol", "candle_start"], ["moment", "deal_id"]).with_totals(
+    candles = cut_into_slices(bucketed, ["symbol", "candle_start"], ["moment", "deal_id"])
+    tagged = candles.with_totals(
         opening=Total("min", TRADE, Frame.WHOLE_GROUP),
         latest=Total("max", TRADE, Frame.UP_TO_LAST_TIE),
         closing=Total("max", TRADE, Frame.WHOLE_GROUP),
@@ -174,7 +175,8 @@ def volume_by_price(trades: DataFrame) -> DataFrame:
         .groupBy("symbol", "trade_date", "price")
         .agg(F.expr("count(*) AS n_trades"), F.expr("sum(volume) AS volume"))
     )
-    ladder = cut_into_slices(levels, ["symbol", "trade_date"], ["price"], distinct=True).with_totals(
+    days = cut_into_slices(levels, ["symbol", "trade_date"], ["price"], distinct=True)
+    ladder = days.with_totals(
         at_or_below=Total("sum", "volume"),
         day_volume=Total("sum", "volume", Frame.WHOLE_GROUP),
         peak=Total("min", "struct(-volume AS rank, price)", Frame.WHOLE_GROUP),

@@ -17,7 +17,8 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 def catalog() -> dict[str, Plan]:
     """All plans by name, module by module."""
-    modules = (importlib.import_module(m.name) for m in pkgutil.iter_modules(__path__, f"{__name__}."))
+    names = (module.name for module in pkgutil.iter_modules(__path__, f"{__name__}."))
+    modules = map(importlib.import_module, names)
     return {
         name: member
         for module in modules

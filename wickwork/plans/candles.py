@@ -46,7 +46,8 @@ def order_flow_candles(spark: SparkSession, data_dir: str) -> DataFrame:
 ORDER_FLOW_CANDLES_SQL = f"""
     SELECT *, buy_volume - sell_volume AS delta,
            (sum(buy_volume - sell_volume)
-            OVER (PARTITION BY symbol, candle_start::DATE ORDER BY candle_start))::BIGINT AS day_delta
+            OVER (PARTITION BY symbol, candle_start::DATE ORDER BY candle_start))::BIGINT
+           AS day_delta
     FROM (SELECT symbol, {sql.bucket(300_000)} AS candle_start,
                  sum(if(direction = 'B', {sql.VOLUME}, 0))::BIGINT AS buy_volume,
                  sum(if(direction = 'S', {sql.VOLUME}, 0))::BIGINT AS sell_volume,
@@ -126,7 +127,7 @@ CANDLES_SLIDING_SQL = f"""
 
 
 def continuous_contract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One daily series per underlying from its expiring futures, adjusted backwards at each roll."""
+    """One daily series per underlying from its expiring futures, back-adjusted at each roll."""
     listed = read_table(spark, data_dir, "instruments")
     return instruments.continuous_series(read_trades(spark, data_dir), listed)
 
@@ -137,7 +138,8 @@ CONTINUOUS_CONTRACT_SQL = f"""
         WHERE kind = 'future' AND expiry > trade_date),
     front AS (
         SELECT * FROM closes
-        QUALIFY row_number() OVER (PARTITION BY underlying, trade_date ORDER BY expiry, symbol) = 1),
+        QUALIFY row_number() OVER (PARTITION BY underlying, trade_date
+                                   ORDER BY expiry, symbol) = 1),
     chained AS (
         SELECT *, lag(trade_date) OVER by_date AS last_date, lag(close) OVER by_date AS last_close
         FROM front WINDOW by_date AS (PARTITION BY underlying ORDER BY trade_date)),

@@ -95,7 +95,8 @@ AVERAGE_TRUE_RANGE_SQL = f"""
         FROM {sql.numbered(HOUR_MS)}),
     walk AS (
         SELECT *, true_range::DOUBLE / 14 AS mean FROM candles WHERE n = 1
-        UNION ALL SELECT c.*, (if(c.n <= 14, 14, 13) * mean + c.true_range) / 14 FROM {_NEXT_CANDLE})
+        UNION ALL
+        SELECT c.*, (if(c.n <= 14, 14, 13) * mean + c.true_range) / 14 FROM {_NEXT_CANDLE})
     SELECT symbol, candle_start, true_range, if(n >= 14, mean, NULL) AS atr FROM walk"""
 
 

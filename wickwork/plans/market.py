@@ -53,7 +53,8 @@ def daily_top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DAILY_TOP_MOVERS_SQL = f"""
     SELECT trade_date, side,
-           (row_number() OVER (PARTITION BY trade_date, side ORDER BY abs(change) DESC, symbol))::INT
+           (row_number() OVER (PARTITION BY trade_date, side
+                               ORDER BY abs(change) DESC, symbol))::INT
            AS place, symbol, close, previous_close, change
     FROM (SELECT *, lag(close) OVER (PARTITION BY symbol ORDER BY trade_date) AS previous_close,
                  {sql.ratio("close", "previous_close")} - 1 AS change,
@@ -181,7 +182,8 @@ CORRELATION_GROUPS_SQL = f"""
     reached(symbol, member) AS (
         SELECT DISTINCT symbol, symbol FROM {sql.HOURLY_RETURNS}
         UNION SELECT symbol, there FROM reached JOIN links ON member = here)
-    SELECT symbol, min(member) AS group_symbol, count(*) AS group_size FROM reached GROUP BY symbol"""
+    SELECT symbol, min(member) AS group_symbol, count(*) AS group_size
+    FROM reached GROUP BY symbol"""
 
 
 def similar_trading_days(spark: SparkSession, data_dir: str) -> DataFrame:

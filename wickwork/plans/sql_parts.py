@@ -110,7 +110,8 @@ def _setting(name: str, default: str) -> str:
 
 
 def _date(text: str) -> str:
-    return f"if(regexp_full_match({text}, '[0-9]{{8}}'), try_strptime({text}, '%Y%m%d')::DATE, NULL)"
+    parsed = f"try_strptime({text}, '%Y%m%d')::DATE"
+    return f"if(regexp_full_match({text}, '[0-9]{{8}}'), {parsed}, NULL)"
 
 
 # SQL has no XML parser. This reads plainly laid out files and takes all others for invalid.

@@ -3,7 +3,6 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wickwork.functions import clock
 from wickwork.functions.prices import round_price
@@ -71,7 +70,8 @@ FILTER_DAILY_SESSION_SQL = f"SELECT * FROM trades WHERE {sql.DEFAULT_HOURS}"
 
 def millis_of_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every trade with its milliseconds since midnight on the wall clock."""
-    return project_trades(spark, data_dir).withColumn("millis_of_day", clock.millis_of_day("moment"))
+    trades = project_trades(spark, data_dir)
+    return trades.withColumn("millis_of_day", clock.millis_of_day("moment"))
 
 
 MILLIS_OF_DAY_SQL = f"""
@@ -135,7 +135,7 @@ ROUND_PRICES_SQL = f"""
 def trim_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each spelling of a symbol, the label it is published under, and its number of candles."""
     spellings = published_symbols(ohlc_candles(spark, data_dir))
-    return spellings.select(F.expr("symbol AS spelling"), F.trim("symbol").alias("symbol"), "n_candles")
+    return spellings.selectExpr("symbol AS spelling", "trim(symbol) AS symbol", "n_candles")
 
 
 TRIM_SYMBOL_SQL = f"""

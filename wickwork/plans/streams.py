@@ -23,7 +23,7 @@ from wickwork.streaming.correction_matches import CorrectionMatches
 from wickwork.streaming.distinct_trades import DistinctTrades
 from wickwork.streaming.feeds import correction_feed, replay, trade_feed
 from wickwork.streaming.live_candles import LiveCandles
-from wickwork.streaming.running import finish
+from wickwork.streaming.running import finish, stop_after_first_batch
 from wickwork.streaming.ticker_board import TickerBoard
 
 _FILE_BATCHES = 3
@@ -43,7 +43,9 @@ def stream_candle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = restored_trade_files(spark, data_dir)
     files_per_batch = math.ceil(len(Location(spark, inbox).names()) / _FILE_BATCHES)
     job = LiveCandles(spark, scratch_folder(spark, "live-candles"))
-    finish(job.start(stream_trade_files(spark, inbox, files_per_batch)))
+    trades = stream_trade_files(spark, inbox, files_per_batch)
+    stop_after_first_batch(job.start(trades, every="1 hour"))
+    finish(job.start(trades))
     return job.read()
 
 

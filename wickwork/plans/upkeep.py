@@ -1,4 +1,4 @@
-"""Keeping stored trade and candle tables current. Each plan builds its table in a scratch folder."""
+"""Keeping stored trade and candle tables current. Each plan builds its table in scratch space."""
 
 from datetime import date
 from itertools import pairwise
@@ -72,7 +72,7 @@ CANDLES_RESTATED_SQL = f"""
 
 
 def candles_date_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild twelve dates of a candle table that had missed late trades; leave the others alone."""
+    """Rebuild twelve dates of a candle table that missed late trades, and leave the rest alone."""
     store = CandleStore(spark, scratch_folder(spark, "candles"), HOUR_MS)
     trades = priced(read_trades(spark, data_dir))
     store.apply_batch(trades.where("DATE(received_at) <= DATE(moment)"), batch_id=1)

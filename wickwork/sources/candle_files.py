@@ -56,4 +56,5 @@ def write_candle_sets(candles: DataFrame, folder: str, label: str) -> None:
 def read_candle_sets(spark: SparkSession, folder: str, label: str) -> DataFrame:
     """The rows that `write_candle_sets` wrote. A filter on ``label`` skips whole subfolders."""
     reader = spark.read.schema(f"{_SCHEMA}, {label} STRING").options(**_DIALECT)
-    return reader.csv(str(folder), multiLine=True).select(label, "symbol", "moment", *_PRICES)
+    candles = reader.csv(str(folder), multiLine=True).fillna("", [label])
+    return candles.select(label, "symbol", "moment", *_PRICES)

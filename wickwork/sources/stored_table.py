@@ -66,11 +66,7 @@ class StoredTable:
         """The current rows of some or all partitions. Later updates do not affect the result."""
         folders = self._current()["folders"]
         wanted = folders if partitions is None else map(self._folder_name, partitions)
-        paths = [f"{self.path}/{part}/{name}" for name in wanted for part in folders.get(name, ())]
-        if not paths:
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return self._own_columns(reader.parquet(*paths))
+        return self._read_folders(folders, wanted)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their partitions."""
@@ -95,6 +91,12 @@ class StoredTable:
             stored = self.read(self.partitions_of(new))
             self.replace(merge(stored.unionByName(new)), batch_id=batch_id)
 
+    def compact(self, max_folders: int = 32) -> None:
+        """Rewrite the partitions that appends have scattered over more than so many folders."""
+        folders = self._current()["folders"]
+        if scattered := [name for name, parts in folders.items() if len(parts) > max_folders]:
+            self.replace(self._read_folders(folders, scattered))
+
     def superseded(self) -> list[str]:
         """Folders that the current version does not use, left by earlier or failed updates."""
         folders = self._current()["folders"]
@@ -131,6 +133,13 @@ class StoredTable:
             version["last_batch"] = batch_id
         (self._versions / f"{version['number']:010d}.json").create_text(json.dumps(version))
 
+    def _read_folders(self, folders: dict[str, list[str]], wanted: Iterable[str]) -> DataFrame:
+        paths = [f"{self.path}/{part}/{name}" for name in wanted for part in folders.get(name, ())]
+        if not paths:
+            return self.spark.createDataFrame([], self.schema).limit(0)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return self._own_columns(reader.parquet(*paths))
+
     def _current(self) -> dict:
         latest = self._versions.last_name("*.json")
         if latest is None:

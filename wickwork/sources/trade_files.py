@@ -35,7 +35,10 @@ def stream_trade_files(
 def stream_trade_lines(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Like `stream_trade_files`, with each trade's ``file_name``, ``line_text`` and ``n_fields``."""
+    """Like `stream_trade_files`, with ``file_name``, ``line_text`` and ``n_fields`` as well.
+
+    A file counts as read by its name alone, whichever folder it turns up in.
+    """
     # The CSV reader skips headers and blank lines. With no quoting and a separator that cannot
     # occur inside a line, it returns the other lines whole.
     reader = watch_folder(spark, files_per_batch).schema("line_text STRING")

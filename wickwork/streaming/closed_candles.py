@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwork.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, bucket_start, epoch_micros
+from wickwork.functions.clock import DAY_MS, MINUTE_MS, SECOND_MS, epoch_micros
 from wickwork.operators.candles import OHLC, aggregate_candles
-from wickwork.operators.trades import IS_PRICED
+from wickwork.operators.trades import IS_PRICED, with_candle_start
 from wickwork.sources.tables import TRADE_FIELDS
 from wickwork.streaming.running import start_appending
 
@@ -37,11 +37,15 @@ class ClosedCandles:
     def start(self, feed: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Start two queries: one appends finished candles, the other the late trades."""
         wait_micros = (self.width_ms + self.grace_ms) * 1000
-        trades = (
-            feed.where(f"heartbeat OR {IS_PRICED}")
-            .withColumn("candle_start", bucket_start("nvl(moment, received_at)", self.width_ms))
-            .withColumn("deadline", epoch_micros("candle_start") + wait_micros)
-            .withColumn("arrival", epoch_micros("received_at"))
+        # A heartbeat passes for an on-time trade without a price, so that it moves the watermark.
+        used = feed.where(f"heartbeat OR {IS_PRICED}").withColumn(
+            "moment", F.coalesce("moment", "received_at")
+        )
+        trades = with_candle_start(used, self.width_ms).withColumns(
+            {
+                "deadline": epoch_micros("candle_start") + wait_micros,
+                "arrival": epoch_micros("received_at"),
+            }
         )
         late = trades.where("arrival >= deadline").select(*TRADE_FIELDS, "received_at")
         candles = self._candles(trades.where("arrival < deadline"))
@@ -69,7 +73,7 @@ class ClosedCandles:
             .withColumn("arrived_at", F.timestamp_micros("arrival"))
             .withWatermark("arrived_at", "0 seconds")
         )
-        wait = F.expr("make_interval(0, 0, 0, 0, 0, 0, (deadline - arrival) * 0.000001)")
+        wait = F.expr("CAST('1 microsecond' AS INTERVAL) * (deadline - arrival)")
         keys = ["symbol", "candle_start", F.session_window("arrived_at", wait)]
         candles = aggregate_candles(waiting, keys).where("high IS NOT NULL")
         return candles.selectExpr("symbol", "candle_start", *OHLC, "n_trades")

@@ -38,3 +38,4 @@ class DistinctTrades:
             .agg(F.expr("bool_or(seen) AS seen"))
         )
         self.table.append(trades.where("NOT seen"), batch_id)
+        self.table.compact()

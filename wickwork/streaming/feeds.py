@@ -1,7 +1,7 @@
 """Feeds of typed rows that arrive as Parquet deliveries in a folder, and replays of history."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -44,7 +44,12 @@ class Feed:
 
     def deliver_in_steps(self, rows: DataFrame, ends: Sequence[datetime]) -> Iterator[None]:
         """Deliver the rows up to and including the next of the ascending ``ends`` at each step."""
-        step = sum(((F.col(self.clock) > wall_clock(end)).cast("int") for end in ends[:-1]), F.lit(0))
+        passed = ((F.col(self.clock) > wall_clock(end)).cast("int") for end in ends[:-1])
+        step = sum(passed, F.lit(0))
+        # A history in few splits would give deliveries of one file, which only one task can read.
+        cores = self.spark.sparkContext.defaultParallelism
+        if rows.rdd.getNumPartitions() < cores:
+            rows = rows.repartition(cores, self.clock)
         incoming = OwnFolder(self.spark, self.folder, "_delivery-")
         try:
             steps = self._with_heartbeats(rows, ends).withColumn("step", step)
@@ -88,5 +93,6 @@ def replay(
     # Deliveries end at noon, when there are open candles to carry over.
     cuts = {days[len(days) * number // deliveries] for number in range(1, deliveries) if days}
     ends = [*(datetime(day.year, day.month, day.day, 12) for day in sorted(cuts)), _END_OF_TIME]
-    for _ in zip(*(feed.deliver_in_steps(rows, ends) for feed, rows in history.items()), strict=True):
+    steps = [feed.deliver_in_steps(rows, ends) for feed, rows in history.items()]
+    for _ in zip(*steps, strict=True):
         catch_up()

@@ -12,7 +12,7 @@ def start_batches(
     progress_path: str,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Call ``apply(batch, batch_id)`` for each batch. After a stop it may see the last one again."""
+    """Call ``apply(batch, batch_id)`` for each batch. After a stop, the last may come again."""
     return _start(stream.writeStream.foreachBatch(apply), progress_path, every)
 
 
@@ -33,6 +33,15 @@ def finish(queries: StreamingQuery | list[StreamingQuery]) -> None:
             query.stop()
 
 
+def stop_after_first_batch(query: StreamingQuery) -> None:
+    """Stop a query as soon as it has saved some progress."""
+    try:
+        while query.lastProgress is None and not query.awaitTermination(timeout=0.05):
+            pass
+    finally:
+        query.stop()
+
+
 def _start(writer: DataStreamWriter, progress_path: str, every: str | None) -> StreamingQuery:
     timed = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     return timed.option("checkpointLocation", progress_path).start()
