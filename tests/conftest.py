@@ -19,6 +19,12 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Small batches make Python tasks carry their state from one batch to the next.
         "spark.sql.execution.arrow.maxRecordsPerBatch": "700",
+        # The rest only trims the fixed cost of hundreds of tiny queries.
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.sql.codegen.cache.maxEntries": "5000",
+        "spark.sql.artifact.isolation.enabled": "false",
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     }
     # As on a cluster, a failed task gets another attempt.
     session = SparkSession.builder.master("local[*,2]").config(map=settings).getOrCreate()

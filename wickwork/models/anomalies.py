@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import FIVE_MINUTES_MS
 from wickwork.operators.candles import series, time_candles, total_volume
-from wickwork.operators.trades import TRADED_VOLUME, priced
+from wickwork.operators.trades import SIDE, TRADED_VOLUME, priced
 
 FEATURES = ("price_range", "volume", "order_flow", "open_interest_change")
 
@@ -24,12 +24,11 @@ _MIN_SPREAD = 0.05
 
 def describe_candles(trades: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> DataFrame:
     """Each candle's range, volume, net bought share of the volume, and change in open positions."""
-    side = "CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 ELSE 0 END"
     candles = time_candles(
         priced(trades),
         width_ms,
         total_volume(),
-        F.expr(f"sum({side} * {TRADED_VOLUME}) AS net_bought"),
+        F.expr(f"sum({SIDE} * {TRADED_VOLUME}) AS net_bought"),
         F.expr(
             "max(nvl2(open_pos, struct(moment, deal_id, open_pos), NULL)).open_pos AS positions"
         ),

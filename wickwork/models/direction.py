@@ -10,7 +10,7 @@ from wickwork.functions.prices import price_ratio, to_units
 from wickwork.models.regression import fit_logistic, score_or_null
 from wickwork.operators.candles import series
 from wickwork.operators.slicing import Frame, Total, cut_into_slices
-from wickwork.operators.trades import TRADE_ORDER, priced
+from wickwork.operators.trades import SIDE, TRADE_ORDER, priced
 from wickwork.sources.workspace import materialize
 
 _REACH = 3
@@ -46,10 +46,9 @@ def predict_trade_sides(trades: DataFrame, holdout_from: date) -> DataFrame:
     with the moves just before and after, because one order often sweeps several price levels within
     a second. For each combination of those clues, the labelled trades vote on the side.
     """
-    side = F.expr("CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 END")
     described = materialize(
         _with_clues(priced(trades))
-        .withColumn("vote", F.when(F.col("moment") < wall_clock(holdout_from), side))
+        .withColumn("vote", F.when(F.col("moment") < wall_clock(holdout_from), F.expr(SIDE)))
         .selectExpr(
             "tick",
             "clues",

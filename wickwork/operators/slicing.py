@@ -177,7 +177,11 @@ def cut_into_slices(
     then sampled by their values, which Spark does before aggregating.
     """
     keys, order = tuple(keys), tuple(order)
-    drawn = _draw_cuts(rows, keys, order, distinct)
+    drawn = _sample_crowded(rows, keys, order, distinct).selectExpr(
+        *keys,
+        f"filter(places, (place, i) -> i > 0 AND i % {_DRAWS_PER_SLICE} = 0) AS cuts",
+        "size(filter(cuts, (cut, i) -> cut = get(cuts, i + 1))) > 0 AS repeats",
+    )
     found = drawn.toArrow()
     if found.num_rows == 0:
         return Slices(rows.selectExpr("*", "false AS crowded", "0 AS slice"), keys, order)
@@ -206,30 +210,36 @@ def cut_into_slices(
     return Slices(sliced, keys, order, any_crowded=True, split_ties=True)
 
 
+def set_apart_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of the groups that fit one task, and those of the crowded groups, if any."""
+    drawn = _sample_crowded(rows, keys, keys, distinct=False).drop("places")
+    found = drawn.toArrow()
+    if found.num_rows == 0:
+        return rows, None
+    crowded = rows.sparkSession.createDataFrame(found, drawn.schema)
+    return _look_up(rows, crowded, keys, "anti"), _look_up(rows, crowded, keys, "semi")
+
+
 def slice_rows(spark: SparkSession) -> int:
     """Rows per slice: the session's setting, or 100,000 to 8 million by the cluster's size."""
     by_cores = min(max(12_500 * spark.sparkContext.defaultParallelism, 100_000), 8_000_000)
     return int(spark.conf.get(SLICE_ROWS_SETTING, None) or by_cores)
 
 
-def _draw_cuts(
-    rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], distinct: bool
+def _sample_crowded(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool
 ) -> DataFrame:
-    """Per crowded group, the ascending places at which its slices end."""
-    by_value = f"pmod(xxhash64({', '.join(keys + order)}), {2**40}) / {2**40}"
+    """Each group that seems to fill two slices or more, with its sampled ``places`` in order."""
+    by_value = f"pmod(xxhash64({', '.join([*keys, *order])}), {2**40}) / {2**40}"
     return (
-        rows.selectExpr(*keys, *order, f"{by_value if distinct else 'rand(0)'} AS draw")
+        rows.selectExpr(*dict.fromkeys([*keys, *order]))
+        .withColumn("draw", F.expr(by_value) if distinct else F.rand(seed=0))
         .where(f"draw < {_DRAWS_PER_SLICE} / {slice_rows(rows.sparkSession)}")
         .orderBy("draw")
         .limit(_MAX_CUTS * _DRAWS_PER_SLICE)
         .groupBy(*keys)
         .agg(F.expr(f"sort_array(collect_list({_place(order)})) AS places"))
         .where(f"size(places) >= {2 * _DRAWS_PER_SLICE}")
-        .selectExpr(
-            *keys,
-            f"filter(places, (place, i) -> i > 0 AND i % {_DRAWS_PER_SLICE} = 0) AS cuts",
-            "size(filter(cuts, (cut, i) -> cut = get(cuts, i + 1))) > 0 AS repeats",
-        )
     )
 
 

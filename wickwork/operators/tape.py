@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.clock import DAY_MS, HOUR_MS, epoch_micros
 from wickwork.functions.prices import UNITS_PER_POINT, sum_of_units, to_units
-from wickwork.operators.slicing import Frame, Total, cut_into_slices
+from wickwork.operators.slicing import Frame, Total, cut_into_slices, set_apart_crowded
 from wickwork.operators.trades import (
+    SIDE,
     TRADE,
     TRADE_ORDER,
     TRADED_VOLUME,
@@ -19,6 +20,8 @@ from wickwork.operators.trades import (
 )
 from wickwork.parameters import DEFAULT_PARAMETERS, CandleParameters
 
+_MARKOUT = ("symbol", "trade_date", "horizon", "side * (later - units) AS markout")
+
 
 def tag_with_candle(
     trades: DataFrame, parameters: CandleParameters = DEFAULT_PARAMETERS
@@ -67,33 +70,57 @@ def tag_with_day_so_far(trades: DataFrame) -> DataFrame:
 def markouts(trades: DataFrame, horizons_seconds: Sequence[int] = (1, 60, 300)) -> DataFrame:
     """How far prices moved in favour of the side that started a trade, per symbol, day and horizon.
 
-    This is an as-of join done as one ordered pass: every trade puts a probe on the tape at each
-    horizon, and a probe picks up the last price before it.
+    A trade is compared with its symbol's last price at or before its moment plus the horizon.
     """
     if min(horizons_seconds) <= 0:
         raise ValueError("horizons must be above 0")
-    horizons = ", ".join(map(str, horizons_seconds))
-    tape = (
-        with_trade_date(priced(trades))
-        .withColumns({"micros": epoch_micros("moment"), "units": to_units("price")})
-        .selectExpr("*", "CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 END AS side")
-        .selectExpr("*", f"explode(if(side IS NULL, array(0), array(0, {horizons}))) AS horizon")
-        .withColumn("micros", F.expr("micros + horizon * 1000000L"))
+    quiet, crowded = set_apart_crowded(priced(trades), ["symbol"])
+    compared = _look_ahead(_signed_ticks(quiet), horizons_seconds)
+    if crowded is not None:
+        compared = compared.unionByName(_probe_ahead(_signed_ticks(crowded), horizons_seconds))
+    return compared.groupBy("symbol", "trade_date", F.expr("horizon AS horizon_seconds")).agg(
+        F.expr("count(*) AS n_trades"),
+        F.expr("count_if(markout > 0) AS n_favourable"),
+        sum_of_units("markout").alias("total_markout"),
+    )
+
+
+def _signed_ticks(trades: DataFrame) -> DataFrame:
+    columns = {"micros": epoch_micros("moment"), "units": to_units("price"), "side": F.expr(SIDE)}
+    return with_trade_date(trades).withColumns(columns)
+
+
+def _look_ahead(ticks: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Markouts by window frames that reach ahead in time, for symbols that fit one task."""
+    last_prices = ", ".join(
+        f"""{horizon}, (max(struct(micros, deal_id, units)) OVER (
+                PARTITION BY symbol ORDER BY micros
+                RANGE BETWEEN UNBOUNDED PRECEDING AND {horizon * 10**6} FOLLOWING)).units"""
+        for horizon in horizons
     )
-    slices = cut_into_slices(tape, ["symbol"], ["micros", "horizon", "deal_id", "units"])
-    probed = slices.with_totals(latest=Total("last", "if(horizon = 0, units, NULL)"))
     return (
-        probed.rows.where("horizon > 0")
-        .selectExpr("*", "horizon AS horizon_seconds", "side * (latest - units) AS markout")
-        .groupBy("symbol", "trade_date", "horizon_seconds")
-        .agg(
-            F.expr("count(*) AS n_trades"),
-            F.expr("count_if(markout > 0) AS n_favourable"),
-            sum_of_units("markout").alias("total_markout"),
-        )
+        ticks.selectExpr("*", f"map({last_prices}) AS ahead")
+        .where("side IS NOT NULL")
+        .selectExpr("*", "explode(ahead) AS (horizon, later)")
+        .selectExpr(*_MARKOUT)
     )
 
 
+def _probe_ahead(ticks: DataFrame, horizons: Sequence[int]) -> DataFrame:
+    """Markouts for symbols of any size.
+
+    No frame can reach into another slice. So every trade puts a probe on the tape at each horizon,
+    trades and probes are sliced together, and a probe picks up the last price before it.
+    """
+    own_and_later = f"if(side IS NULL, array(0), array(0, {', '.join(map(str, horizons))}))"
+    tape = ticks.selectExpr("*", f"explode({own_and_later}) AS horizon").withColumn(
+        "micros", F.expr("micros + horizon * 1000000L")
+    )
+    slices = cut_into_slices(tape, ["symbol"], ["micros", "horizon", "deal_id", "units"])
+    probed = slices.with_totals(later=Total("last", "if(horizon = 0, units, NULL)"))
+    return probed.rows.where("horizon > 0").selectExpr(*_MARKOUT)
+
+
 def time_weighted_prices(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
     """The mean of the price in force over each bucket with trades, weighted by duration.
 

@@ -15,6 +15,9 @@ TRADE = f"struct({', '.join(TRADE_ORDER)})"
 # A missing or negative volume counts as none.
 TRADED_VOLUME = "greatest(volume, 0)"
 
+# 1 if a buyer started the trade, -1 if a seller did, and null if that is not known.
+SIDE = "CASE direction WHEN 'B' THEN 1 WHEN 'S' THEN -1 END"
+
 IS_PRICED = "symbol IS NOT NULL AND moment IS NOT NULL AND price IS NOT NULL"
 
 

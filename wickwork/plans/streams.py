@@ -23,7 +23,7 @@ from wickwork.streaming.correction_matches import CorrectionMatches
 from wickwork.streaming.distinct_trades import DistinctTrades
 from wickwork.streaming.feeds import correction_feed, replay, trade_feed
 from wickwork.streaming.live_candles import LiveCandles
-from wickwork.streaming.running import finish, stop_after_first_batch
+from wickwork.streaming.running import finish, session_for_state, stop_after_first_batch
 from wickwork.streaming.ticker_board import TickerBoard
 
 _FILE_BATCHES = 3
@@ -55,7 +55,7 @@ STREAM_CANDLE_JOB_SQL = sql.published(sql.PARSED_LINES)
 def stream_closed_candles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish each one-minute candle once, after 30 seconds of grace; set later trades aside."""
     job = ClosedCandles(spark, scratch_folder(spark, "closed-candles"))
-    _replay_trades(spark, data_dir, job.start)
+    _replay_trades(session_for_state(spark), data_dir, job.start)
     return job.read()
 
 
@@ -129,11 +129,12 @@ STREAM_BURST_CANDLES_SQL = f"""
 def stream_correction_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match corrections with trades as both arrive, and report those that find no trade."""
     job = CorrectionMatches(spark, scratch_folder(spark, "correction-matches"))
-    trades = trade_feed(spark, scratch_folder(spark, "trade-feed"))
-    corrections = correction_feed(spark, scratch_folder(spark, "correction-feed"))
+    session = session_for_state(spark)
+    trades = trade_feed(session, scratch_folder(spark, "trade-feed"))
+    corrections = correction_feed(session, scratch_folder(spark, "correction-feed"))
     history = {
-        trades: read_trades(spark, data_dir),
-        corrections: read_table(spark, data_dir, "trade_corrections"),
+        trades: read_trades(session, data_dir),
+        corrections: read_table(session, data_dir, "trade_corrections"),
     }
     replay(history, lambda: finish(job.start(trades.stream(), corrections.stream())))
     return job.read()

@@ -1,9 +1,11 @@
 """Passing each trade on exactly once, however long after the first delivery a copy comes."""
 
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from wickwork.functions.clock import minute_of_day
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.tables import TRADE_FIELDS, TRADE_SCHEMA
@@ -13,7 +15,7 @@ from wickwork.streaming.running import start_batches
 class DistinctTrades:
     """Rows equal in all eight trade fields are one trade; null equals null.
 
-    Copies share their date, so a batch is checked against the stored trades of its dates only.
+    Copies share their moment, so a batch is checked against the stored trades of its minutes only.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -29,13 +31,22 @@ class DistinctTrades:
         return self.table.read().drop("trade_date")
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.table.read(self.table.partitions_of(batch))
         # Unlike an anti-join, grouping combines a flood of copies before the shuffle.
         trades = (
             batch.selectExpr("*", "false AS seen")
-            .unionByName(stored.selectExpr("*", "true AS seen"))
+            .unionByName(self._stored_near(batch).selectExpr("*", "true AS seen"))
             .groupBy(*batch.columns)
             .agg(F.expr("bool_or(seen) AS seen"))
         )
         self.table.append(trades.where("NOT seen"), batch_id)
         self.table.compact()
+
+    def _stored_near(self, batch: DataFrame) -> DataFrame:
+        if self.table.is_empty():
+            return self.table.read()
+        minute = F.struct("trade_date", minute_of_day("moment").alias("of_day"))
+        # No more rows than the calendar has minutes. Collecting them tells Spark their true size.
+        touched = batch.select(minute.alias("minute")).distinct().toArrow()
+        dates = pc.struct_field(touched["minute"], "trade_date").unique().to_pylist()
+        minutes = batch.sparkSession.createDataFrame(touched)
+        return self.table.read(dates).join(minutes, minute == F.col("minute"), "semi")

@@ -1,10 +1,26 @@
-"""Starting streaming queries."""
+"""Starting and stopping streaming queries."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
+
+def session_for_state(spark: SparkSession) -> SparkSession:
+    """A copy of the session with no more shuffle partitions than cores, to read streams with.
+
+    Spark never merges the partitions of a stateful query, and each one writes files in every batch.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(name):
+            session.conf.set(name, value)
+    configured = int(spark.conf.get(_PARTITIONS_SETTING))
+    session.conf.set(_PARTITIONS_SETTING, min(configured, spark.sparkContext.defaultParallelism))
+    return session
+
 
 def start_batches(
     stream: DataFrame,
