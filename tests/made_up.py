@@ -168,6 +168,7 @@ def _trade_lines(chance: random.Random, trades: list[dict]) -> list[dict]:
         "first.csv": [HEADER, *map(line, trades[:700]), "", HEADER, "   "],
         "second file+%.csv": ["", "  ", "any,names", *map(line, trades[600:1500])],
         "_damaged.csv": [HEADER, *damaged, "X", ",,,,,,,", ",".join(sound * 2), "no, " * 3000],
+        "endless.csv": [HEADER, ",".join(sound) + "," * 30_000, '"a",' * 30_000, '"' * 30_000],
         "header_only.csv": [HEADER],
         "blank.csv": [" "],
     }

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from tests.made_up import HEADER, config_xml
-from wickwork import CandleParameters, InvalidParameters, run_candle_job
+from wickwork import CandleParameters, InvalidParameters, read_candle_files, run_candle_job
 
 # Made-up trades, out of order, with ties at both ends of a candle and trades on every edge.
 CLEAN_TRADES = """
@@ -131,6 +131,17 @@ def test_damaged_fields_become_null_and_spoil_nothing_else(spark, tmp_path):
     ]
 
 
+def test_one_symbol_is_read_back_from_its_own_file(spark, tmp_path):
+    lines = [f"{symbol},F,20110111100000000,1,5,1,1,B" for symbol in ("A*", "AB", '"A,""B"')]
+    output = tmp_path / "output"
+    run_candle_job(spark, trade_file(tmp_path, lines), output_dir=output)
+    for symbol in ("A*", 'A,"B'):
+        candles = read_candle_files(spark, output, symbol)
+        assert candles.collect() == [(symbol, "20110111100000000", 5, 5, 5, 5)]
+        assert len(candles.inputFiles()) == 1
+    assert read_candle_files(spark, output, "never traded").isEmpty()
+
+
 def test_parameters_come_from_an_xml_file(spark, tmp_path, trades):
     config = tmp_path / "config.xml"
     config.write_text(config_xml(width=420_000))

@@ -2,6 +2,7 @@ from datetime import datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from wickwork.functions import clock, prices, text
 
@@ -92,4 +93,9 @@ def test_equal_ratios_of_different_prices_are_equal(evaluate):
 
 def test_commas_in_quoted_fields_do_not_count(evaluate):
     expected = {"a": 1, ",,": 3, '"a,b",c': 2, 'a,"b"",c",d': 3, 'a"b,c"d': 2, '"",""': 2}
-    assert evaluate(text.count_fields("x"), expected) == expected
+    assert evaluate(F.size(text.split_csv("x")), expected) == expected
+
+
+def test_a_field_loses_its_quotes_but_keeps_its_spaces(evaluate):
+    expected = {" a ": " a ", '" a,b"': " a,b", '""""': '"', '"': '"', '""': None, "": None}
+    assert evaluate(text.field_at("array(x)", 0), expected) == expected

@@ -47,7 +47,7 @@ def test_one_symbol_is_picked_in_the_scan(spark, sample_dir):
 def test_a_trade_time_is_parsed_once_and_unused_fields_never(spark, tmp_path):
     (tmp_path / "trades.csv").write_text("header\nA,F,20191202100000000,1,5,1,1,B\n")
     plan = executed_plan(published_candles(read_trade_files(spark, tmp_path)))
-    assert plan.count("make_timestamp") == 1
+    assert plan.count("make_timestamp") == plan.count("split(") == 1
     assert "open_pos" not in plan
 
 

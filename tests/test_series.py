@@ -53,14 +53,18 @@ def _random_walk(steps: list[int]) -> list[int]:
     ],
     ids=["bars longer than slices", "short bars", "ramp", "every second trade", "flat"],
 )
-def test_range_bars_of_a_sliced_day_equal_a_single_pass(spark, setting, instruments, prices):
+@pytest.mark.parametrize(("rows_per_slice", "rows_per_batch"), [(70, 700), (500, 37)])
+def test_range_bars_of_a_sliced_day_equal_a_single_pass(
+    spark, setting, instruments, prices, rows_per_slice, rows_per_batch
+):
     expected = [[]]
     for price in prices:
         if expected[-1] and max(expected[-1]) - min(expected[-1]) >= 40:
             expected.append([])
         expected[-1].append(price)
 
-    setting(SLICE_ROWS_SETTING, 70)
+    setting(SLICE_ROWS_SETTING, rows_per_slice)
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", rows_per_batch)
     trades = [trade(OPENING + timedelta(seconds=n), price) for n, price in enumerate(prices)]
     bars = bars_by_range(frame(spark, trades), instruments).orderBy("bar_no")
     assert bars.select("bar_no", "open", "high", "low", "close", "n_trades").collect() == [

@@ -1,5 +1,8 @@
 """Helpers for the Arrow batches that Spark hands to Python tasks."""
 
+from collections.abc import Iterator
+from itertools import pairwise, starmap
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +18,13 @@ def run_starts(batch: pa.RecordBatch, *keys: str) -> np.ndarray:
     return np.flatnonzero(changed)
 
 
+def runs(batch: pa.RecordBatch, *keys: str) -> Iterator[tuple[dict, slice]]:
+    """Each run of rows with equal, non-null ``keys``: the keys' values and the run's rows."""
+    starts = run_starts(batch, *keys)
+    rows = starmap(slice, pairwise([*starts.tolist(), batch.num_rows]))
+    return zip(batch.select(list(keys)).take(starts).to_pylist(), rows, strict=True)
+
+
 def flatten(lists: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """For every element of a list column, its row number and its value."""
     rows = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())

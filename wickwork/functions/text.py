@@ -11,7 +11,7 @@ from wickwork.functions.prices import PRICE_TYPE
 
 _INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 _DECIMAL_PATTERN = r"^[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)\z"
-_QUOTED_FIELD_PATTERN = r'(?<=^|,)(?:"[^"]*+")++'
+_FIELD_PATTERN = r'((?:"[^"]*+")++|[^,]*+),'
 
 
 def parse_integer(text: str, sql_type: str = "BIGINT") -> Column:
@@ -24,11 +24,22 @@ def parse_price(text: str) -> Column:
     return _cast_if_matching(text, _DECIMAL_PATTERN, PRICE_TYPE)
 
 
-def count_fields(line: str) -> Column:
-    """Number of fields in a CSV line; commas inside a quoted field do not separate."""
-    unquoted = f"""if(contains({line}, '"'),
-                      regexp_replace({line}, r'{_QUOTED_FIELD_PATTERN}', ''), {line})"""
-    return F.expr(f"size(split({unquoted}, ','))")
+def split_csv(line: str) -> Column:
+    """The fields of a CSV line, still in their quotes. Commas inside quotes do not separate."""
+    return F.expr(
+        f"""if(contains({line}, '"'),
+               regexp_extract_all(concat({line}, ','), r'{_FIELD_PATTERN}'), split({line}, ','))"""
+    )
+
+
+def field_at(fields: str, index: int) -> Column:
+    """The text of one of `split_csv`'s fields, counted from 0; null if it is empty or missing."""
+    field = f"get({fields}, {index})"
+    inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
+    return F.expr(
+        f"""CASE WHEN {field} IN ('', '""') THEN NULL
+                 WHEN {field} LIKE '"%"' THEN {inner} ELSE {field} END"""
+    )
 
 
 def csv_field(text: str) -> Column:

@@ -7,7 +7,7 @@ from wickwork.operators.quality import with_verdict
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.tables import TRADE_SCHEMA
-from wickwork.sources.trade_files import stream_trade_lines
+from wickwork.sources.trade_files import stream_trade_files
 from wickwork.sources.workspace import cached
 from wickwork.streaming.running import finish, start_batches
 
@@ -32,7 +32,7 @@ class TradeIngest:
 
     def load(self, folder: str, files_per_batch: int | None = None) -> None:
         """Load the folder's files whose names are new, after finishing a load that was stopped."""
-        lines = with_verdict(stream_trade_lines(self.spark, folder, files_per_batch))
+        lines = with_verdict(stream_trade_files(self.spark, folder, files_per_batch))
         finish(start_batches(lines, self._store, self.accepted.progress_path))
 
     def counts(self) -> DataFrame:

@@ -13,9 +13,11 @@ from wickwork.operators.smoothing import with_step
 from wickwork.operators.trades import positively_priced, timed
 from wickwork.sources.workspace import materialize
 
-_VOLUME_FEATURES = ("season", "scaled_season", "last_hour", "recent", "long_run")
+_VOLUME_FEATURES = ("season", "scaled_season", "last_hour", "market_last_hour", "habit")
 # Pulls the weights toward the seasonal baseline while there are only few hours to learn from.
 _VOLUME_RIDGE = 20.0
+# A mean surprise counts this many extra zeros, so that a few hours cannot make it large.
+_CAUTION = 8
 
 
 def forecast_daily_ranges(trades: DataFrame, holdout_from: date, days: int = 5) -> DataFrame:
@@ -48,9 +50,20 @@ def forecast_hourly_volumes(trades: DataFrame, holdout_from: date) -> DataFrame:
     """Each holdout hour's ``actual`` and ``predicted`` value of ``ln(1 + volume)``.
 
     The baseline is the symbol's usual level plus the usual deviation at that time of day. A ridge
-    regression corrects it by how far the symbol's earlier hours were off their baseline. Nothing
-    from the forecast hour or later is used. Symbols first seen in the holdout get no forecast.
+    regression corrects it by how far earlier hours were off their baseline. Nothing from the
+    forecast hour or later is used. Symbols first seen in the holdout get no forecast.
     """
+    cases = materialize(_with_earlier_surprises(_hours_with_baseline(trades, holdout_from)))
+    model = fit_least_squares(cases.where("teaches"), "surprise", _VOLUME_FEATURES, _VOLUME_RIDGE)
+    # Rounding hides the last digits, which depend on the order in which Spark adds.
+    predicted = F.round(F.expr("level + season") + score_or_null(model), 6)
+    return cases.where("NOT teaches").select(
+        "symbol", "candle_start", "actual", predicted.alias("predicted")
+    )
+
+
+def _hours_with_baseline(trades: DataFrame, holdout_from: date) -> DataFrame:
+    """Each traded hour's ``actual``, split into ``level``, ``season`` and ``surprise``."""
     level = F.avg(F.expr("if(teaches, actual, NULL)")).over(Window.partitionBy("symbol"))
     hours = materialize(
         time_candles(timed(trades), HOUR_MS, total_volume())
@@ -62,27 +75,28 @@ def forecast_hourly_volumes(trades: DataFrame, holdout_from: date) -> DataFrame:
     )
     # At most 24 rows, so safe to broadcast.
     seasons = hours.where("teaches").groupBy("hour").agg(F.expr("avg(actual - level) AS season"))
-
-    earlier = "PARTITION BY symbol ORDER BY candle_start"
-    cases = (
+    return (
         hours.join(F.broadcast(seasons), "hour", "left")
         .fillna({"season": 0.0})
-        .selectExpr("*", "actual - level - season AS surprise")
-        .selectExpr(
-            "*",
-            "season * level AS scaled_season",
-            f"""if(candle_start - lag(candle_start) OVER ({earlier}) = INTERVAL 1 HOUR,
-                   lag(surprise) OVER ({earlier}), 0) AS last_hour""",
-            *(
-                f"""coalesce(sum(surprise / {n}) OVER (
-                        {earlier} ROWS BETWEEN {n} PRECEDING AND 1 PRECEDING), 0) AS {name}"""
-                for name, n in (("recent", 6), ("long_run", 36))
-            ),
-        )
+        .selectExpr("*", "actual - level - season AS surprise", "season * level AS scaled_season")
     )
-    model = fit_least_squares(cases.where("teaches"), "surprise", _VOLUME_FEATURES, _VOLUME_RIDGE)
-    # Rounding hides the last digits, which depend on the order in which Spark adds.
-    predicted = F.round(F.expr("level + season") + score_or_null(model), 6)
-    return cases.where("NOT teaches").select(
-        "symbol", "candle_start", "actual", predicted.alias("predicted")
+
+
+def _with_earlier_surprises(hours: DataFrame) -> DataFrame:
+    """Add the last hour's surprise, own and market-wide, and the own ones at this time of day."""
+    market = hours.groupBy(F.expr("candle_start + INTERVAL 1 HOUR AS candle_start")).agg(
+        F.expr(f"sum(surprise) / (count(*) + {_CAUTION}) AS market_last_hour")
+    )
+    follows = F.lag("candle_start").over(series()) == F.expr("candle_start - INTERVAL 1 HOUR")
+    earlier_days = (
+        Window.partitionBy("symbol", "hour")
+        .orderBy("candle_start")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    total, count = (how("surprise").over(earlier_days) for how in (F.sum, F.count))
+    return (
+        hours.join(market, "candle_start", "left")
+        .withColumn("last_hour", F.when(follows, F.lag("surprise").over(series())))
+        .withColumn("habit", total / (count + _CAUTION))
+        .fillna(0.0, _VOLUME_FEATURES)
     )

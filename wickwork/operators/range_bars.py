@@ -9,12 +9,16 @@ crowded day takes three steps:
 2. Following these lists from slice to slice gives every slice's true starting state (`_chain`).
 3. Each slice cuts its bars (`_cut_bars`), and the pieces of bars that span slices are merged.
 
-A day that fits one slice needs only the last step. Prices are whole ten-thousandths throughout.
+A day that fits one slice needs only the last step. No step holds more than one batch of trades.
+Prices are whole ten-thousandths throughout.
 """
 
+from bisect import bisect_left
 from collections import deque
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
@@ -22,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.batches import run_starts
+from wickwork.batches import runs
 from wickwork.functions.prices import from_units, to_units
 from wickwork.operators.candles import OHLC
 from wickwork.operators.instruments import with_ticks
@@ -38,11 +42,16 @@ _ORDER = ("moment", "deal_id", "units")
 class _OpenBar(NamedTuple):
     """The bar that the next trade will join. Without trades, its low lies far above its high."""
 
-    bar_no: int = 1
+    bars_before: int = 0
     high: int = -(2**60)
     low: int = 2**60
 
 
+# The high and the low of a stretch of trades up to some place, followed by the fields of the bar
+# that is open at its end if the inherited bar ends at that place.
+_Outcome = list[int]
+
+
 def bars_by_range(trades: DataFrame, instruments: DataFrame, ticks_per_bar: int = 40) -> DataFrame:
     """Bars per symbol and date, each ending with the trade that stretches it to the range.
 
@@ -52,16 +61,10 @@ def bars_by_range(trades: DataFrame, instruments: DataFrame, ticks_per_bar: int
     ticks = with_ticks(with_trade_date(priced(trades)), instruments, span=ticks_per_bar).select(
         *_DAY, "moment", "deal_id", to_units("price").alias("units"), "span"
     )
-    pieces = (
-        _with_starting_state(cut_into_slices(ticks, _DAY, _ORDER))
-        .repartition(*_SLICE)
-        .sortWithinPartitions(*_SLICE, *_ORDER)
-        .select(*_SLICE, "moment", "units", "span", *_OpenBar._fields)
-        .mapInArrow(
-            _cut_bars,
-            f"""{_SLICE_SCHEMA}, bar_no BIGINT, position BIGINT, first_moment TIMESTAMP_NTZ,
-                open BIGINT, high BIGINT, low BIGINT, close BIGINT, n_trades BIGINT, span BIGINT""",
-        )
+    pieces = _in_slice_order(_with_starting_state(cut_into_slices(ticks, _DAY, _ORDER))).mapInArrow(
+        _cut_bars,
+        f"""{_SLICE_SCHEMA}, bar_no BIGINT, position BIGINT, first_moment TIMESTAMP_NTZ,
+            open BIGINT, high BIGINT, low BIGINT, close BIGINT, n_trades BIGINT, span BIGINT""",
     )
     bars = pieces.groupBy(*_DAY, "bar_no").agg(
         F.expr("min(first_moment) AS first_moment"),
@@ -82,34 +85,45 @@ def bars_by_range(trades: DataFrame, instruments: DataFrame, ticks_per_bar: int
     )
 
 
+def _in_slice_order(ticks: DataFrame) -> DataFrame:
+    ordered = ticks.repartition(*_SLICE).sortWithinPartitions(*_SLICE, *_ORDER)
+    return ordered.drop("deal_id", "crowded")
+
+
 def _with_starting_state(slices: Slices) -> DataFrame:
     """Add the fields of the bar that is open when the row's slice begins."""
     fresh = _OpenBar()._asdict()
     if not slices.any_crowded:
         return slices.rows.withColumns({name: F.lit(value) for name, value in fresh.items()})
     states = (
-        slices.rows.where("crowded")
-        .groupBy(*_SLICE)
-        .applyInArrow(
-            _list_outcomes, f"{_SLICE_SCHEMA}, span BIGINT, outcomes ARRAY<ARRAY<BIGINT>>"
-        )
+        _in_slice_order(slices.rows.where("crowded"))
+        .mapInArrow(_list_outcomes, f"{_SLICE_SCHEMA}, span BIGINT, outcomes ARRAY<ARRAY<BIGINT>>")
         .repartition(*_DAY)
         .sortWithinPartitions(*_SLICE)
-        .mapInArrow(_chain, f"{_SLICE_SCHEMA}, bar_no BIGINT, high BIGINT, low BIGINT")
+        .mapInArrow(_chain, f"{_SLICE_SCHEMA}, bars_before BIGINT, high BIGINT, low BIGINT")
     )
     return slices.attach(states).rows.fillna(fresh)
 
 
-def _list_outcomes(trades: pa.Table) -> pa.Table:
-    """For each place where an inherited bar could end: the extremes so far, and what follows."""
-    in_order = trades.sort_by([(name, "ascending") for name in _ORDER], null_placement="at_start")
-    prices = in_order["units"].to_numpy()
-    next_starts = _next_starts(prices.tolist(), trades["span"][0].as_py())
+def _list_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Reduce each slice of sorted trades to its outcomes."""
+    stretches = (
+        (head, batch[rows]) for batch in batches for head, rows in runs(batch, *_SLICE, "span")
+    )
+    for head, parts in groupby(stretches, itemgetter(0)):
+        span, listed = head["span"], []
+        for _, trades in parts:
+            listed.append(_outcomes(trades["units"].to_numpy(), span))
+        outcomes = pa.array([reduce(partial(_followed_by, span=span), listed)])
+        yield trades.select(list(head))[:1].append_column("outcomes", outcomes)
+
 
+def _outcomes(prices: np.ndarray, span: int) -> list[_Outcome]:
+    """The outcome for each place among the prices where an inherited bar could end."""
+    next_starts = _next_starts(prices.tolist(), span)
     # From a fresh start at each row: the number of bars completed, and where the last one starts.
     n_bars, last_start = [0] * (len(prices) + 1), list(range(len(prices) + 1))
-    for start in reversed(range(len(next_starts))):
-        following = next_starts[start]
+    for start, following in reversed(list(enumerate(next_starts))):
         n_bars[start], last_start[start] = n_bars[following] + 1, last_start[following]
     high_from = np.maximum.accumulate(np.append(prices, _OpenBar().high)[::-1])[::-1]
     low_from = np.minimum.accumulate(np.append(prices, _OpenBar().low)[::-1])[::-1]
@@ -121,7 +135,7 @@ def _list_outcomes(trades: pa.Table) -> pa.Table:
     for row in np.flatnonzero(np.diff(highs - lows, prepend=-1)):
         completed, rest = n_bars[row + 1] + 1, last_start[row + 1]
         outcomes.append([highs[row], lows[row], completed, high_from[rest], low_from[rest]])
-    return trades.select([*_SLICE, "span"])[:1].append_column("outcomes", pa.array([outcomes]))
+    return outcomes
 
 
 def _next_starts(prices: list[int], span: int) -> list[int]:
@@ -141,6 +155,29 @@ def _next_starts(prices: list[int], span: int) -> list[int]:
     return next_starts
 
 
+def _followed_by(first: list[_Outcome], second: list[_Outcome], span: int) -> list[_Outcome]:
+    """The outcomes of two consecutive stretches taken as one."""
+    joined = [[high, low, *_after(_OpenBar(*bar), second, span)] for high, low, *bar in first]
+    top, bottom, *_ = first[-1]
+    if top - bottom < span:
+        joined += [
+            [max(high, top), min(low, bottom), *bar]
+            for high, low, *bar in second
+            if high > top or low < bottom
+        ]
+    return joined
+
+
+def _after(bar: _OpenBar, outcomes: list[_Outcome], span: int) -> _OpenBar:
+    """The bar that is open after a stretch of trades that began with ``bar`` open."""
+    end = bisect_left(outcomes, span, key=lambda at: max(bar.high, at[0]) - min(bar.low, at[1]))
+    if end == len(outcomes):
+        high, low, *_ = outcomes[-1]
+        return _OpenBar(bar.bars_before, max(bar.high, high), min(bar.low, low))
+    *_, completed, high, low = outcomes[end]
+    return _OpenBar(bar.bars_before + completed, high, low)
+
+
 def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pass the open bar from each slice of a day to the next."""
     day, bar = None, _OpenBar()
@@ -150,34 +187,24 @@ def _chain(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if (summary["symbol"], summary["trade_date"]) != day:
                 day, bar = (summary["symbol"], summary["trade_date"]), _OpenBar()
             states.append(bar)
-            bar = _after_slice(bar, summary["outcomes"], summary["span"])
+            bar = _after(bar, summary["outcomes"], summary["span"])
         columns = [*(batch[name] for name in _SLICE), *np.transpose(states)]
         yield pa.record_batch(columns, [*_SLICE, *_OpenBar._fields])
 
 
-def _after_slice(bar: _OpenBar, outcomes: list[list[int]], span: int) -> _OpenBar:
-    for high, low, n_bars, final_high, final_low in outcomes:
-        bar = _OpenBar(bar.bar_no, max(bar.high, high), min(bar.low, low))
-        if bar.high - bar.low >= span:
-            return _OpenBar(bar.bar_no + n_bars, final_high, final_low)
-    return bar
-
-
 def _cut_bars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Reduce sorted trades to one row for each bar, slice and batch."""
     current, bar, position = None, _OpenBar(), 0
     for batch in batches:
-        prices, spans = batch["units"].to_numpy(), batch["span"].to_numpy()
-        starts = run_starts(batch, *_SLICE)
-        heads = batch.select([*_SLICE, *_OpenBar._fields]).take(starts).to_pylist()
+        prices = batch["units"].to_numpy()
         firsts, numbers = [], []
-        for head, (start, stop) in zip(heads, pairwise([*starts, len(prices)]), strict=True):
+        for head, rows in runs(batch, *_SLICE, "span", *_OpenBar._fields):
             if head != current:
                 current, bar = head, _OpenBar(*(head[name] for name in _OpenBar._fields))
-            ends, after = _bar_ends(prices[start:stop].tolist(), int(spans[start]), bar)
-            begun = [start + end for end in (0, *ends) if start + end < stop]
+            ends, after = _bar_ends(prices[rows].tolist(), head["span"], bar)
+            begun = [rows.start + end for end in (0, *ends) if rows.start + end < rows.stop]
             firsts += begun
-            numbers += range(bar.bar_no, bar.bar_no + len(begun))
+            numbers += range(bar.bars_before + 1, bar.bars_before + 1 + len(begun))
             bar = after
 
         bounds = np.array([*firsts, len(prices)])
@@ -210,4 +237,4 @@ def _bar_ends(prices: list[int], span: int, bar: _OpenBar) -> tuple[list[int], _
         if high - low >= span:
             ends.append(count)
             _, high, low = _OpenBar()
-    return ends, _OpenBar(bar.bar_no + len(ends), high, low)
+    return ends, _OpenBar(bar.bars_before + len(ends), high, low)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions import clock
 from wickwork.functions.prices import round_price
+from wickwork.functions.text import field_at, split_csv
 from wickwork.operators.candles import (
     OHLC,
     build_candles,
@@ -22,18 +23,20 @@ from wickwork.operators.trades import (
 )
 from wickwork.parameters import DEFAULT_PARAMETERS, CandleParameters
 from wickwork.plans import sql_parts as sql
-from wickwork.sources.tables import read_table, read_trades
-from wickwork.sources.trade_files import split_fields
+from wickwork.sources.tables import TRADE_FIELDS, read_table, read_trades
 
 SEVEN_MINUTES_MS = 7 * clock.MINUTE_MS
 
 
 def parse_trade_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The time field of every archived line and what it is read as, to trace unreadable times."""
-    lines = read_table(spark, data_dir, "trade_lines").select(
-        "file_name", "line_no", split_fields("line_text")["moment"].alias("moment_text")
+    text = field_at("fields", TRADE_FIELDS.index("moment"))
+    return (
+        read_table(spark, data_dir, "trade_lines")
+        .withColumn("fields", split_csv("line_text"))
+        .select("file_name", "line_no", text.alias("moment_text"))
+        .withColumn("moment", clock.parse_moment("moment_text"))
     )
-    return lines.withColumn("moment", clock.parse_moment("moment_text"))
 
 
 PARSE_TRADE_TIME_SQL = f"""

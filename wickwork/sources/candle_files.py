@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wickwork.functions.prices import PUBLISHED_PRICE_TYPE
 from wickwork.functions.text import csv_field
 from wickwork.sources.location import Location
-from wickwork.sources.named_files import empty_folder, write_named_files
+from wickwork.sources.named_files import empty_folder, escape_name, write_named_files
 
 _PRICES = ("open", "high", "low", "close")
 _SCHEMA = "symbol STRING, moment STRING, " + ", ".join(
@@ -38,12 +38,13 @@ def write_candle_files(
     return write_named_files(lines, folder, suffix=".csv")
 
 
-def read_candle_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The rows of all ``*.csv`` files in a folder, with ``moment`` left as text."""
+def read_candle_files(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
+    """The rows of a folder's candle files, or of one symbol's file, with ``moment`` as text."""
+    pattern = f"{'*' if symbol is None else escape_name(symbol)}.csv"
     # Multi-line parsing cannot split a file, so it is used only if a symbol holds a line break.
     multi_line = bool(Location(spark, folder).names("*%0[AD]*"))
     reader = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SMALL_BUFFERS)
-    candles = reader.csv(str(folder), multiLine=multi_line, pathGlobFilter="*.csv")
+    candles = reader.csv(str(folder), multiLine=multi_line, pathGlobFilter=pattern)
     return candles.fillna("", ["symbol", "moment"])
 
 

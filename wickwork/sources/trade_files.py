@@ -10,51 +10,51 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wickwork.functions.clock import parse_moment
-from wickwork.functions.text import count_fields, parse_integer, parse_price, percent_decode
+from wickwork.functions.text import field_at, parse_integer, parse_price, percent_decode, split_csv
 from wickwork.sources.named_files import write_named_files
 from wickwork.sources.tables import TRADE_FIELDS
 
-_TEXT_SCHEMA = ", ".join(f"{field} STRING" for field in TRADE_FIELDS)
-_QUOTING = {"escape": '"'}
+# Spark's CSV reader skips headers and blank lines, also in files that it splits. With no quoting
+# and a separator that no line can hold, it returns the other lines whole. Fields are split
+# afterwards, because the reader fails the job on a single line with too many commas.
+_WHOLE_LINES = {"header": True, "sep": "\r\r", "quote": "", "inputBufferSize": 512, "maxColumns": 8}
+_LINE_SCHEMA = "line_text STRING"
 _LINES_PER_SECTION = 100_000
 
 
 def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
     """The typed trades of a file, folder or glob. Fails at once if nothing is there."""
-    return _typed(spark.read.schema(_TEXT_SCHEMA).options(**_QUOTING).csv(str(path), header=True))
+    lines = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(str(path))
+    return parse_trade_lines(lines).selectExpr(*TRADE_FIELDS)
 
 
 def stream_trade_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The typed trades of the files that arrive in a folder, as a stream."""
-    reader = watch_folder(spark, files_per_batch).schema(_TEXT_SCHEMA).options(**_QUOTING)
-    return _typed(reader.csv(str(folder), header=True))
-
-
-def stream_trade_lines(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Like `stream_trade_files`, with ``file_name``, ``line_text`` and ``n_fields`` as well.
+    """The parsed lines of the files that arrive in a folder, each with its ``file_name``.
 
     A file counts as read by its name alone, whichever folder it turns up in.
     """
-    # The CSV reader skips headers and blank lines. With no quoting and a separator that cannot
-    # occur inside a line, it returns the other lines whole.
-    reader = watch_folder(spark, files_per_batch).schema("line_text STRING")
-    lines = reader.option("fileNameOnly", True).csv(str(folder), header=True, sep="\r\r", quote="")
-    described = lines.select(
-        percent_decode("_metadata.file_name").alias("file_name"),
-        "line_text",
-        count_fields("line_text").alias("n_fields"),
-        F.inline(F.array(split_fields("line_text"))),
-    )
-    return _typed(described)
+    reader = watch_folder(spark, files_per_batch).options(**_WHOLE_LINES, fileNameOnly=True)
+    lines = reader.schema(_LINE_SCHEMA).csv(str(folder))
+    return parse_trade_lines(lines.withColumn("file_name", percent_decode("_metadata.file_name")))
 
 
-def split_fields(line: str) -> Column:
-    """A line's eight fields as a struct of texts."""
-    return F.from_csv(line, _TEXT_SCHEMA, _QUOTING)
+def parse_trade_lines(lines: DataFrame) -> DataFrame:
+    """Add the eight typed fields of each ``line_text``, and ``n_fields``, how many it has."""
+    texts = lines.withColumn("fields", _computed_once(split_csv("line_text"))).withColumns(
+        {name: field_at("fields", index) for index, name in enumerate(TRADE_FIELDS)}
+    )
+    typed = texts.withColumn("moment", _computed_once(parse_moment("moment"))).withColumns(
+        {
+            "deal_id": parse_integer("deal_id"),
+            "price": parse_price("price"),
+            "volume": parse_integer("volume", "INT"),
+            "open_pos": parse_integer("open_pos", "INT"),
+            "n_fields": F.size("fields"),
+        }
+    )
+    return typed.drop("fields")
 
 
 def watch_folder(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
@@ -74,15 +74,7 @@ def restore_trade_files(lines: DataFrame, folder: str) -> int:
     return write_named_files(numbered, folder)
 
 
-def _typed(fields: DataFrame) -> DataFrame:
-    # The one-element explode keeps later time filters above the parser. Pushed below it, each of
-    # their comparisons would parse the text again.
-    timed = fields.withColumn("moment", F.explode(F.array(parse_moment("moment"))))
-    return timed.withColumns(
-        {
-            "deal_id": parse_integer("deal_id"),
-            "price": parse_price("price"),
-            "volume": parse_integer("volume", "INT"),
-            "open_pos": parse_integer("open_pos", "INT"),
-        }
-    )
+def _computed_once(value: Column) -> Column:
+    # Spark would push later filters below a plain column and repeat its work in each comparison.
+    # It cannot do that to the output of an explode.
+    return F.explode(F.array(value))
