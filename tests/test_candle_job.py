@@ -6,8 +6,16 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException, PythonException
 
-from tests.made_up import HEADER, config_xml
-from wickwork import CandleParameters, InvalidParameters, read_candle_files, run_candle_job
+from tests.made_up import HEADER, config_xml, frame, trade
+from wickwork import (
+    CandleParameters,
+    InvalidParameters,
+    build_candles,
+    format_candles,
+    read_candle_files,
+    run_candle_job,
+    write_candle_files,
+)
 
 # Made-up trades, out of order, with ties at both ends of a candle and trades on every edge.
 CLEAN_TRADES = """
@@ -142,6 +150,12 @@ def test_one_symbol_is_read_back_from_its_own_file(spark, tmp_path):
     assert read_candle_files(spark, output, "never traded").isEmpty()
 
 
+def test_candles_without_a_symbol_are_not_lost_when_written_directly(spark, tmp_path):
+    nameless = build_candles(frame(spark, [trade("10:00", 5, symbol=None)]))
+    write_candle_files(format_candles(nameless), tmp_path)
+    assert content(tmp_path) == {"%.csv": ",20191202100000000,5.0,5.0,5.0,5.0\n"}
+
+
 def test_parameters_come_from_an_xml_file(spark, tmp_path, trades):
     config = tmp_path / "config.xml"
     config.write_text(config_xml(width=420_000))
@@ -177,6 +191,8 @@ def test_bad_arguments_fail_before_the_output_is_touched(spark, tmp_path, trades
         run_candle_job(spark, trades, tmp_path / "absent.xml", used_output, clean=True)
     with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
         run_candle_job(spark, tmp_path / "absent.csv", None, used_output, clean=True)
+    with pytest.raises(ValueError, match="take the input away"):
+        run_candle_job(spark, used_output / "AAA1.csv", None, used_output, clean=True)
     assert content(used_output) == before
 
 

@@ -5,8 +5,8 @@ difference.
 """
 
 import argparse
-import inspect
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -133,5 +133,4 @@ def _run(options: argparse.Namespace) -> None:
 
 def _plans(options: argparse.Namespace) -> None:
     """List the ready-made plans."""
-    for name, plan in catalog().items():
-        print(f"{name:28}{inspect.getdoc(plan).splitlines()[0]}")
+    sys.stdout.write("".join(f"{name:28}{plan.__doc__}\n" for name, plan in catalog().items()))

@@ -34,6 +34,8 @@ def run_candle_job(
     If a run stops half way, every file is whole, either old or new. Run it again to finish.
     """
     parameters = load_parameters(spark, config)
+    if clean and f"{Location(spark, input_path)}/".startswith(f"{Location(spark, output_dir)}/"):
+        raise ValueError(f"cleaning {output_dir} would take the input away")
     candles = published_candles(read_trade_files(spark, input_path), parameters)
     started = time.monotonic()
     n_files = write_candle_files(candles, output_dir, clean=clean, sort=sort)

@@ -70,7 +70,8 @@ def in_dates(date_from: date, date_to: date, time_column: str = "moment") -> Col
 def in_hours(time_from: time, time_to: time | None) -> Column:
     """Whether a trade's minute of the day lies in ``[time_from, time_to)``."""
     first, end = minutes_since_midnight(time_from), minutes_since_midnight(time_to)
-    return minute_of_day("moment").between(first, end - 1)
+    # One comparison instead of two, since Spark would work out the minute again for each.
+    return F.pmod(minute_of_day("moment") - first, minutes_since_midnight(None)) < end - first
 
 
 def minutes_since_midnight(bound: time | None) -> int:

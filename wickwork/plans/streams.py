@@ -23,7 +23,7 @@ from wickwork.streaming.correction_matches import CorrectionMatches
 from wickwork.streaming.distinct_trades import DistinctTrades
 from wickwork.streaming.feeds import correction_feed, replay, trade_feed
 from wickwork.streaming.live_candles import LiveCandles
-from wickwork.streaming.running import finish, session_for_state, stop_after_first_batch
+from wickwork.streaming.running import finish, run_one_batch, session_for_state
 from wickwork.streaming.ticker_board import TickerBoard
 
 _FILE_BATCHES = 3
@@ -44,7 +44,7 @@ def stream_candle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     files_per_batch = math.ceil(len(Location(spark, inbox).names()) / _FILE_BATCHES)
     job = LiveCandles(spark, scratch_folder(spark, "live-candles"))
     trades = stream_trade_files(spark, inbox, files_per_batch)
-    stop_after_first_batch(job.start(trades, every="1 hour"))
+    run_one_batch(lambda every: job.start(trades, every))
     finish(job.start(trades))
     return job.read()
 

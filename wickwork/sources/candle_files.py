@@ -22,14 +22,17 @@ def write_candle_files(
 ) -> int:
     """Write formatted candles as one ``<symbol>.csv`` each, and return the number of files.
 
-    Characters that are unsafe in a path are percent-encoded in the name. The files of these symbols
-    are replaced whole. Other files stay, unless ``clean`` asks to empty the folder first. With
-    ``sort``, each file ascends by moment. A busy symbol is spread over the cluster day by day.
+    Characters that are unsafe in a path are percent-encoded in the name, and candles without a
+    symbol go to ``%.csv``. The files of these symbols are replaced whole. Other files stay, unless
+    ``clean`` asks to empty the folder first. With ``sort``, each file ascends by moment.
+
+    A busy symbol is spread over the cluster day by day. What one task finally copies is set by the
+    calendar: at most some 20 MB for each day of quarter-second candles.
     """
     if clean:
         empty_folder(candles.sparkSession, folder)
     prices = [F.expr(f"coalesce(CAST({price} AS STRING), '')") for price in _PRICES]
-    lines = candles.select(
+    lines = candles.fillna("", ["symbol", "moment"]).select(
         F.expr("symbol AS name"),
         F.expr("substr(moment, 1, 8) AS section"),
         F.expr(f"{'moment' if sort else 0} AS position"),

@@ -42,7 +42,8 @@ class StoredTable:
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
-        self._versions = Location(spark, f"{path}/_versions")
+        newest = Location(spark, f"{path}/_versions").last_name("*.json")
+        self._known_version = int(newest.removesuffix(".json")) if newest else 0
 
     @property
     def progress_path(self) -> str:
@@ -131,7 +132,7 @@ class StoredTable:
             folders[name] = [*folders.get(name, ()), revision] if keep_old_rows else [revision]
         if batch_id is not None:
             version["last_batch"] = batch_id
-        (self._versions / f"{version['number']:010d}.json").create_text(json.dumps(version))
+        self._version_file(version["number"]).create_text(json.dumps(version))
 
     def _read_folders(self, folders: dict[str, list[str]], wanted: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{part}/{name}" for name in wanted for part in folders.get(name, ())]
@@ -141,10 +142,17 @@ class StoredTable:
         return self._own_columns(reader.parquet(*paths))
 
     def _current(self) -> dict:
-        latest = self._versions.last_name("*.json")
-        if latest is None:
+        # A stream leaves many versions behind, so look for the next one instead of listing all.
+        number = self._known_version
+        while self._version_file(number + 1).exists():
+            number += 1
+        self._known_version = number
+        if number == 0:
             return {"number": 0, "last_batch": None, "folders": {}}
-        return json.loads((self._versions / latest).read_bytes())
+        return json.loads(self._version_file(number).read_bytes())
+
+    def _version_file(self, number: int) -> Location:
+        return Location(self.spark, f"{self.path}/_versions/{number:010d}.json")
 
     def _own_columns(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.schema.names)

@@ -49,8 +49,9 @@ def finish(queries: StreamingQuery | list[StreamingQuery]) -> None:
             query.stop()
 
 
-def stop_after_first_batch(query: StreamingQuery) -> None:
-    """Stop a query as soon as it has saved some progress."""
+def run_one_batch(start: Callable[[str], StreamingQuery]) -> None:
+    """Start a job by ``start(every)``, let it save one batch, and stop it before the next."""
+    query = start("36500 days")
     try:
         while query.lastProgress is None and not query.awaitTermination(timeout=0.05):
             pass
