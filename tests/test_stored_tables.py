@@ -62,6 +62,16 @@ class TestStoredTable:
         assert len(table.read().inputFiles()) == 3
         assert table.has_batch(1)
 
+    def test_a_writer_clears_away_its_own_old_folders_and_no_others(self, spark, table):
+        inherited = set(Path(table.path).glob("revision=*"))
+        writer = StoredTable(spark, table.path, table.schema.toDDL(), "part", retention_seconds=0)
+        for number in range(4):
+            writer.replace(spark.sql(f"SELECT 1 AS part, '{number}' AS value"), [2, None])
+        left = set(Path(table.path).glob("revision=*"))
+        assert inherited < left
+        assert len(left - inherited) == 2
+        assert bag(table.read()) == Counter([(1, "3")])
+
     def test_a_failed_update_changes_nothing(self, spark, table):
         before = bag(table.read())
         value = "if(id < 8, 'x', raise_error('no')) AS value"

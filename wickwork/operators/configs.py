@@ -42,12 +42,13 @@ def resolve_configs(configs: DataFrame) -> DataFrame:
 def candles_per_config(trades: DataFrame, resolved: DataFrame) -> DataFrame:
     """The published candles of every valid config, labelled by ``config_name``.
 
-    Daily hours are whole minutes, so all configs whose width is too share one set of one-minute
-    candles. Only the other configs need every trade for themselves.
+    Configs whose width is a whole number of minutes share one set of one-minute candles. Only the
+    other configs need every trade for themselves.
     """
     configs = resolved.where("is_valid AND date_from < date_to AND time_from < time_to").selectExpr(
         "*", f"least(width_ms, {DAY_MS}) % {MINUTE_MS} = 0 AS whole_minutes"
     )
+    # The empty first piece gives the result its columns even if no config selects anything.
     pieces = [_matched(single_trade_candles(trades), configs).limit(0)]
     spans = configs.groupBy("whole_minutes").agg(F.min("date_from"), F.max("date_to")).collect()
     for whole_minutes, date_from, date_to in spans:

@@ -71,10 +71,9 @@ def current_symbols(renames: DataFrame) -> DataFrame:
     one among them that was never renamed, or all run into a loop.
     """
     families = connected_components(renames, "old_symbol", "new_symbol")
-    ends = families.join(renames.selectExpr("old_symbol AS node"), "node", "anti")
-    return families.selectExpr("component", "node AS symbol").join(
-        ends.selectExpr("component", "node AS current_symbol"), "component"
-    ).drop("component")
+    never_renamed = families.join(renames.selectExpr("old_symbol AS node"), "node", "anti")
+    ends = never_renamed.withColumnRenamed("node", "current_symbol")
+    return families.join(ends, "component").selectExpr("node AS symbol", "current_symbol")
 
 
 def daily_candles_by_current_symbol(trades: DataFrame, renames: DataFrame) -> DataFrame:

@@ -7,19 +7,20 @@ folders now making up each partition::
     <table>/revision=<id>/trade_date=2019-12-02/part-*.parquet
     <table>/_versions/0000000007.json
 
-An update that stops before its list appears has changed nothing. Superseded folders are never
-deleted; `StoredTable.superseded` names them for whoever looks after retention.
+An update that stops before its list appears has changed nothing. A long-running writer clears away
+its own folders once they have been out of use for a while. It never deletes those of another run;
+`StoredTable.superseded` names them for whoever looks after the table.
 """
 
 import json
-import uuid
+import time
 from collections.abc import Callable, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wickwork.sources.location import Location
+from wickwork.sources.location import Location, OwnFolder
 from wickwork.sources.tables import PARQUET_OPTIONS
 from wickwork.sources.workspace import cached
 
@@ -32,16 +33,25 @@ class StoredTable:
     """A table divided by one date or integer column, with one writer at a time.
 
     An update may carry a ``batch_id``. Batches come in ascending order, and one that is already in
-    the table is skipped, so a job can be repeated after a stop.
+    the table is skipped, so a job can be repeated after a stop. A reader has at least
+    ``retention_seconds`` to finish after its version has been replaced.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, partition_by: str = "trade_date"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        partition_by: str = "trade_date",
+        retention_seconds: float = 6 * 3600,
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
+        self.retention_seconds = retention_seconds
+        # The folders written by this object, by name, each with the last time it was seen in use.
+        self._own_revisions: dict[str, tuple[OwnFolder, float]] = {}
         newest = Location(spark, f"{path}/_versions").last_name("*.json")
         self._known_version = int(newest.removesuffix(".json")) if newest else 0
 
@@ -119,13 +129,15 @@ class StoredTable:
             return
         version = self._current()
         version["number"] += 1
-        revision = f"revision={version['number']}_{uuid.uuid4().hex[:12]}"
+        target = OwnFolder(self.spark, self.path, f"revision={version['number']}_")
+        revision = target.name
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = self._own_columns(rows).hint("rebalance", self.partition_by)
         writer = balanced.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
-        writer.parquet(f"{self.path}/{revision}")
+        writer.mode("append").parquet(str(target))
 
         folders = version["folders"]
+        in_use = {revision}.union(*folders.values())
         for partition in emptied:
             folders.pop(self._folder_name(partition), None)
         for name in self._folders_in(revision):
@@ -133,6 +145,16 @@ class StoredTable:
         if batch_id is not None:
             version["last_batch"] = batch_id
         self._version_file(version["number"]).create_text(json.dumps(version))
+        self._own_revisions[revision] = target, time.monotonic()
+        self._clear_own_revisions(in_use)
+
+    def _clear_own_revisions(self, in_use: set[str]) -> None:
+        now = time.monotonic()
+        for name, (folder, last_used) in list(self._own_revisions.items()):
+            if name in in_use:
+                self._own_revisions[name] = folder, now
+            elif now - last_used >= self.retention_seconds and folder.discard():
+                del self._own_revisions[name]
 
     def _read_folders(self, folders: dict[str, list[str]], wanted: Iterable[str]) -> DataFrame:
         paths = [f"{self.path}/{part}/{name}" for name in wanted for part in folders.get(name, ())]
