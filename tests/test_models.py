@@ -67,6 +67,10 @@ class TestTradeSides:
         setting(SLICE_ROWS_SETTING, 60)
         assert Counter(plans.trade_direction_model(spark, data_dir).collect()) == Counter(whole)
 
+    def test_all_deliveries_of_a_trade_get_the_same_side(self, spark, awkward_dir):
+        sides = plans.trade_direction_model(spark, awkward_dir).drop("direction").distinct()
+        assert sides.count() == sides.drop("predicted").distinct().count()
+
     def test_never_looks_at_later_directions(self, spark, sample_dir):
         trades = read_trades(spark, sample_dir)
         hidden = trades.withColumn("direction", F.expr("if(year(moment) < 2020, direction, NULL)"))

@@ -7,7 +7,13 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from wickwork.operators import slicing
-from wickwork.operators.slicing import SLICE_ROWS_SETTING, Frame, Total, cut_into_slices
+from wickwork.operators.slicing import (
+    SLICE_ROWS_SETTING,
+    Frame,
+    Total,
+    cut_into_slices,
+    set_apart_crowded,
+)
 
 N_ROWS = 6000
 
@@ -63,6 +69,23 @@ def test_totals_equal_those_of_a_plain_window(setting, rows, rows_per_slice):
     assert as_bag(numbered) == as_bag(rows.selectExpr("key", "place", row_number))
 
 
+def test_the_last_value_is_carried_over_slices_that_have_none(setting, rows):
+    setting(SLICE_ROWS_SETTING, 40)
+    rare = Total("last", "if(place % 500 = 0, -place, NULL)", Frame.UP_TO_LAST_TIE)
+    sliced = cut_into_slices(rows, ["key"], ["place"]).with_totals(latest=rare).rows
+    plain = f"last({rare.expression}, true) OVER (PARTITION BY key ORDER BY place)"
+    assert as_bag(sliced) == as_bag(rows.selectExpr("*", plain))
+
+
+def test_crowded_groups_are_set_apart_whole(setting, rows):
+    assert set_apart_crowded(rows, ["key"])[1] is None
+    setting(SLICE_ROWS_SETTING, 100)
+    quiet, crowded = set_apart_crowded(rows, ["key"])
+    assert as_bag(quiet) + as_bag(crowded) == as_bag(rows)
+    assert crowded.select("key").distinct().count() == 1
+    assert quiet.select("key").intersect(crowded.select("key")).isEmpty()
+
+
 @pytest.mark.parametrize(("rows_per_slice", "reach"), [(8, 20), (150, 3)])
 def test_neighbours_are_found_across_slices(setting, rows, rows_per_slice, reach):
     def around(window):

@@ -66,27 +66,32 @@ def predict_trade_sides(trades: DataFrame, holdout_from: date) -> DataFrame:
 
 
 def _with_clues(trades: DataFrame) -> DataFrame:
-    """Add ``tick``, the sign of the last price change, and the signs of the clues as one number."""
+    """Add ``tick``, the sign of the last price change, and the signs of the clues as one number.
+
+    All deliveries of a trade take the clues of the first, so they get the same side.
+    """
 
     def neighbours(window: WindowSpec) -> dict[str, Column]:
-        return {
+        quotes = {
             f"{column}_{side}_{step}": shift(column, step).over(window)
             for column in ("micros", "units")
             for side, shift in (("back", F.lag), ("ahead", F.lead))
             for step in range(1, _REACH + 1)
         }
+        return {**quotes, "deal_back_1": F.lag("deal_id").over(window)}
 
+    is_repeat = "micros = micros_back_1 AND deal_id <=> deal_back_1 AND units = units_back_1"
+    signs = " + ".join(f"{3**n} * nvl(INT(sign({clue})), 0)" for n, clue in enumerate(_CLUES))
     ticks = trades.withColumns({"micros": epoch_micros("moment"), "units": to_units("price")})
-    # The direction only puts otherwise equal trades in a fixed order, so that reruns agree.
     tape = (
-        cut_into_slices(ticks, ["symbol"], [*TRADE_ORDER, "direction"])
+        cut_into_slices(ticks, ["symbol"], TRADE_ORDER)
         .with_neighbours(_REACH, neighbours)
-        .with_totals(change=Total("last", "nullif(units - units_back_1, 0)", Frame.UP_TO_LAST_TIE))
-    )
-    digits = (f"{3**place} * nvl(INT(sign({clue})), 0)" for place, clue in enumerate(_CLUES))
-    return tape.rows.selectExpr(
-        *trades.columns, "if(change < 0, -1, 1) AS tick", f"{' + '.join(digits)} AS clues"
+        .with_totals(
+            change=Total("last", "nullif(units - units_back_1, 0)", Frame.UP_TO_LAST_TIE),
+            clues=Total("last", f"if({is_repeat}, NULL, {signs})", Frame.UP_TO_LAST_TIE),
+        )
     )
+    return tape.rows.selectExpr(*trades.columns, "if(change < 0, -1, 1) AS tick", "clues")
 
 
 def predict_next_candles(
