@@ -90,7 +90,7 @@ def trades(tmp_path) -> str:
 def used_output(tmp_path) -> Path:
     folder = tmp_path / "output"
     folder.mkdir()
-    for name in ("AAA1.csv", "CCC3.csv", "notes.txt"):
+    for name in ("AAA1.csv", "CCC3.csv", "notes 10:30.txt"):
         (folder / name).write_text("old\n")
     return folder
 
@@ -170,7 +170,7 @@ def test_running_without_a_parameter_file_warns(spark, tmp_path, trades, caplog)
 
 def test_only_the_files_of_symbols_with_new_candles_are_replaced(spark, trades, used_output):
     run_candle_job(spark, trades, output_dir=used_output, sort=True)
-    untouched = {"CCC3.csv": "old\n", "notes.txt": "old\n"}
+    untouched = {"CCC3.csv": "old\n", "notes 10:30.txt": "old\n"}
     assert content(used_output) == as_files(DEFAULT_CANDLES) | untouched
 
 

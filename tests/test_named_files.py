@@ -48,6 +48,13 @@ def test_the_folder_may_have_an_unusual_name(spark, tmp_path):
     assert {path.name: path.read_text() for path in folder.iterdir()} == {"a%2Fb": "text\n"}
 
 
+def test_the_folder_may_lie_behind_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.test.link./data", tmp_path.as_uri())
+    lines = spark.sql("SELECT 'a' AS name, '' AS section, 0 AS position, 'text' AS line")
+    write_named_files(lines, "viewfs://test/data/output")
+    assert [path.read_text() for path in (tmp_path / "output").iterdir()] == ["text\n"]
+
+
 def test_plain_names_are_kept():
     assert escape_name("Si-3.20_b") == "Si-3.20_b"
 

@@ -15,7 +15,8 @@ from wickwork.streaming.running import finish, start_batches
 class TradeIngest:
     """``accepted`` trades by trade date and a ``quarantine`` by load, under one folder.
 
-    Every line after a file's header ends up in exactly one of the two, unless it is blank.
+    Every line after a file's header ends up in exactly one of the two, unless it is blank. Files
+    are accounted for by name, so different files need different names, even in different folders.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -32,7 +33,7 @@ class TradeIngest:
 
     def load(self, folder: str, files_per_batch: int | None = None) -> None:
         """Load the folder's files whose names are new, after finishing a load that was stopped."""
-        lines = with_verdict(stream_trade_files(self.spark, folder, files_per_batch))
+        lines = with_verdict(stream_trade_files(self.spark, folder, files_per_batch, by_name=True))
         finish(start_batches(lines, self._store, self.accepted.progress_path))
 
     def counts(self) -> DataFrame:

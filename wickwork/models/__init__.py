@@ -1,5 +1,5 @@
 """Statistical models of trades and candles.
 
-Features are built and summed by Spark. Only parameters and statistics of a fixed size are ever
+Features are built and summed by Spark. Only summaries and samples of bounded size are ever
 collected. Models with a ``holdout_from`` date learn from the time before it and score the rest.
 """

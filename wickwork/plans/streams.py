@@ -41,7 +41,7 @@ def _replay_trades(
 def stream_candle_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep formatted candles current while trade files arrive in a folder."""
     inbox = restored_trade_files(spark, data_dir)
-    files_per_batch = math.ceil(len(Location(spark, inbox).names()) / _FILE_BATCHES)
+    files_per_batch = math.ceil(Location(spark, inbox).count() / _FILE_BATCHES)
     job = LiveCandles(spark, scratch_folder(spark, "live-candles"))
     trades = stream_trade_files(spark, inbox, files_per_batch)
     run_one_batch(lambda every: job.start(trades, every))

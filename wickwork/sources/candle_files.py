@@ -45,7 +45,7 @@ def read_candle_files(spark: SparkSession, folder: str, symbol: str | None = Non
     """The rows of a folder's candle files, or of one symbol's file, with ``moment`` as text."""
     pattern = f"{'*' if symbol is None else escape_name(symbol)}.csv"
     # Multi-line parsing cannot split a file, so it is used only if a symbol holds a line break.
-    multi_line = bool(Location(spark, folder).names("*%0[AD]*"))
+    multi_line = Location(spark, folder).count("*%0[AD]*") > 0
     reader = spark.read.schema(_SCHEMA).options(**_DIALECT, **_SMALL_BUFFERS)
     candles = reader.csv(str(folder), multiLine=multi_line, pathGlobFilter=pattern)
     return candles.fillna("", ["symbol", "moment"])

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import uuid
 from collections.abc import Sequence
 
@@ -29,18 +28,21 @@ class Location:
         """The last part of the path."""
         return self._path.getName()
 
+    def physical_uri(self) -> str:
+        """Where an existing path really lies, behind any of Hadoop's mount tables."""
+        return self._files.resolvePath(self._path).toString()
+
     def exists(self) -> bool:
         """Whether the path names a file or a folder."""
         return self._files.exists(self._path)
 
     def names(self, pattern: str = "*") -> list[str]:
         """Sorted names of the folder's entries that match a glob; none if there is no folder."""
-        return [entry.getPath().getName() for entry in self._entries(pattern)]
+        return sorted(entry.getPath().getName() for entry in self._entries(pattern))
 
-    def last_name(self, pattern: str = "*") -> str | None:
-        """The last of `names`, without fetching the others."""
-        entries = self._entries(pattern)
-        return entries[-1].getPath().getName() if entries else None
+    def count(self, pattern: str = "*") -> int:
+        """The number of `names`, without fetching them one by one."""
+        return len(self._entries(pattern))
 
     def make_folder(self) -> None:
         """Create the folder and its parents, unless they exist."""
@@ -76,8 +78,10 @@ class Location:
         draft.move_to(self)
 
     def _entries(self, pattern: str) -> Sequence:
-        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(self))
-        return self._files.globStatus(Location(self._spark, f"{literal}/{pattern}")._path) or ()
+        if not self.exists():
+            return ()
+        matching = getattr(self._spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern)
+        return self._files.listStatus(self._path, matching)
 
 
 class OwnFolder(Location):

@@ -51,13 +51,14 @@ def write_named_files(lines: DataFrame, folder: str, suffix: str = "") -> int:
 
     staging = OwnFolder(spark, folder, STAGING_PREFIX)
     try:
+        uri = staging.physical_uri()
         ranges = (
             lines.selectExpr("name", "section", "position", r"concat(line, '\n') AS line")
             .repartition("name", "section")
             .sortWithinPartitions("name", "section", "position")
             .drop("position")
             .mapInArrow(
-                partial(_spool, staging=str(staging)),
+                partial(_spool, staging=uri),
                 "name STRING, section STRING, spool STRING, start BIGINT, stop BIGINT",
             )
         )
@@ -65,7 +66,7 @@ def write_named_files(lines: DataFrame, folder: str, suffix: str = "") -> int:
         written = (
             ranges.repartition(spark.sparkContext.defaultParallelism, "name")
             .sortWithinPartitions("name", "section", "start")
-            .mapInArrow(partial(_assemble, staging=str(staging), suffix=suffix), "n_files BIGINT")
+            .mapInArrow(partial(_assemble, staging=uri, suffix=suffix), "n_files BIGINT")
         )
         return sum(task.n_files for task in written.collect())
     finally:
@@ -75,7 +76,7 @@ def write_named_files(lines: DataFrame, folder: str, suffix: str = "") -> int:
 def empty_folder(spark: SparkSession, folder: str) -> None:
     """Leave the folder empty. What it held is kept under ``<folder>.retired``, not deleted."""
     target = Location(spark, folder)
-    if target.last_name() is not None:
+    if target.count() > 0:
         _retire(spark, target, target)
     target.make_folder()
 

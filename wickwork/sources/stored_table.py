@@ -52,8 +52,8 @@ class StoredTable:
         self.retention_seconds = retention_seconds
         # The folders written by this object, by name, each with the last time it was seen in use.
         self._own_revisions: dict[str, tuple[OwnFolder, float]] = {}
-        newest = Location(spark, f"{path}/_versions").last_name("*.json")
-        self._known_version = int(newest.removesuffix(".json")) if newest else 0
+        versions = Location(spark, f"{path}/_versions").names("*.json")
+        self._known_version = int(versions[-1].removesuffix(".json")) if versions else 0
 
     @property
     def progress_path(self) -> str:

@@ -29,13 +29,13 @@ def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_trade_files(
-    spark: SparkSession, folder: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, files_per_batch: int | None = None, *, by_name: bool = False
 ) -> DataFrame:
     """The parsed lines of the files that arrive in a folder, each with its ``file_name``.
 
-    A file counts as read by its name alone, whichever folder it turns up in.
+    A file is known by its path, or with ``by_name`` by its name alone, wherever it turns up.
     """
-    reader = watch_folder(spark, files_per_batch).options(**_WHOLE_LINES, fileNameOnly=True)
+    reader = watch_folder(spark, files_per_batch).options(**_WHOLE_LINES, fileNameOnly=by_name)
     lines = reader.schema(_LINE_SCHEMA).csv(str(folder))
     return parse_trade_lines(lines.withColumn("file_name", percent_decode("_metadata.file_name")))
 
