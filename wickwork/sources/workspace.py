@@ -4,8 +4,9 @@ Whatever lies there outlives the loss of any executor.
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +43,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def written(rows: DataFrame, label: str) -> DataFrame:
+    """Compute the rows once into a Parquet table that lasts as long as the application.
+
+    Unlike a checkpoint, the table is compressed, has a known size and is read column by column.
+    """
+    return _write_and_read(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def scratch_tables(spark: SparkSession, label: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function like `written` whose tables last only to the end of the block."""
+    folder = OwnFolder(spark, shared_folder(spark), f"{label}-")
+    numbers = count()
+    try:
+        yield lambda rows: _write_and_read(rows, f"{folder}/{next(numbers)}")
+    finally:
+        folder.discard()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the actions of a block; lost parts are recomputed."""
@@ -50,3 +70,8 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def _write_and_read(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
