@@ -43,6 +43,7 @@ def test_the_article_is_found_in_any_layout(layout):
 def test_references_and_white_space():
     html = "<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#8364;5 &lt;b&gt; &amp;lt; <a href=x>now</a> &am</p>"
     assert extract_main_text(html) == "Fish & chips €5 <b> &lt; now &am"
+    assert extract_main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 
 
 def test_commas_decide_and_the_first_wins_a_tie():

@@ -1,6 +1,7 @@
 """The ready-made runs and the pipeline, on the sample corpus and on planted cases."""
 
 import hashlib
+from pathlib import Path
 
 import duckdb
 import pyarrow.parquet as pq
@@ -30,11 +31,14 @@ def sample_texts(sample_dir) -> list[str]:
     ],
     ids=["licences", "secrets"],
 )
-def test_plans_agree_with_their_sql(spark, sample_dir, plan, statement):
+def test_plans_agree_with_their_sql(spark, sample_dir, setting, plan, statement):
+    # The larger sample, in batches of the usual size, makes tasks cut a batch into many chunks.
+    setting("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    data_dir = str(Path(sample_dir).with_name("sf0.1"))
     with duckdb.connect() as database:
-        database.read_parquet(f"{sample_dir}/documents.parquet").create_view("documents")
+        database.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
         wanted = database.sql(statement).to_arrow_table()
-    assert_same_tables(plan(spark, sample_dir).select(*wanted.column_names).toArrow(), wanted)
+    assert_same_tables(plan(spark, data_dir).select(*wanted.column_names).toArrow(), wanted)
 
 
 def test_the_digest_covers_the_spans_of_known_forms(spark, sample_dir):

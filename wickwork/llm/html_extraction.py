@@ -56,6 +56,8 @@ _CONTENT_NAME = re.compile(r"article|content|entry|main|post|story|text|body")
 _DESCRIPTIVE_NAME = re.compile(r"has|with|without|no|tag|category")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Python refuses to read a number of thousands of digits. Eight are already beyond all characters.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 _SHARES_BY_LEVEL = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
 _FULL_PARAGRAPH_CHARS = 25
@@ -169,7 +171,7 @@ class _Page(HTMLParser):
         self.elements, self.blocks = [_Element("", None)], []
         self._stack = [_Open("", self.elements[0], False, False, False)]
         self._n_open, self._texts, self._n_link_chars = Counter(), [], 0
-        self.feed(html)
+        self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_block()
 

@@ -34,13 +34,14 @@ def map_texts(
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.LargeStringArray]:
     """Consecutive slices of bounded size, with nulls made empty. A longer text comes alone."""
-    texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    offsets, _ = utf8_bytes(texts)
+    offsets, data = utf8_bytes(pc.fill_null(texts.cast(pa.large_string()), ""))
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1
         stop = min(max(fitting, start + 1), start + CHUNK_ROWS)
-        yield texts[start:stop]
+        # Not a plain slice: Arrow's if_else garbles strings that do not start their buffer.
+        bounds = offsets[start : stop + 1]
+        yield from_utf8_bytes(bounds - bounds[0], data[bounds[0] : bounds[-1]])
         start = stop
 
 
