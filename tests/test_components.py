@@ -16,9 +16,8 @@ def _graphs() -> dict[str, list[tuple[int, int]]]:
     }
 
 
-@pytest.mark.parametrize("edges_for_one_task", [0, 10_000], ids=["in passes", "in one task"])
 @pytest.mark.parametrize("name", _graphs())
-def test_each_node_gets_the_least_node_it_can_reach(spark, name, edges_for_one_task):
+def test_each_node_gets_the_least_node_it_can_reach(spark, name):
     edges = _graphs()[name]
     families = {}
     for one, other in edges:
@@ -27,5 +26,5 @@ def test_each_node_gets_the_least_node_it_can_reach(spark, name, edges_for_one_t
             families.update(dict.fromkeys(family, family))
 
     table = spark.createDataFrame(edges, "a INT, b INT")
-    found = connected_components(table, "a", "b", edges_for_one_task).collect()
+    found = connected_components(table, "a", "b").collect()
     assert sorted(found) == sorted((node, min(family)) for node, family in families.items())

@@ -1,39 +1,28 @@
 """Connected components of a graph given as a table of edges.
 
-A large graph is flattened into stars by the alternating algorithm of Kiveris et al., "Connected
-Components in MapReduce and Beyond" (2014), which takes few passes even on long chains. Once a count
-shows that few enough edges are left, one task finishes with union-find.
+The graph is flattened into stars by the alternating algorithm of Kiveris et al., "Connected
+Components in MapReduce and Beyond" (2014), which takes few passes even on long chains. Every step
+is an aggregate or a join, so no task ever holds a whole component.
 """
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.sources.workspace import materialize
 
-EDGES_FOR_ONE_TASK = 200_000
-
 
-def connected_components(
-    edges: DataFrame, source: str, target: str, edges_for_one_task: int = EDGES_FOR_ONE_TASK
-) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Each ``node`` that is linked to another, with the least node of its ``component``."""
     links = materialize(_as_links(edges, source, target))
-    while (n_links := links.count()) > edges_for_one_task:
-        if _are_stars(links, n_links):
-            centres = links.selectExpr("lesser AS node", "lesser AS component").distinct()
-            return links.selectExpr("greater AS node", "lesser AS component").union(centres)
+    while not _are_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    node_type = links.schema["lesser"].dataType.simpleString()
-    return links.coalesce(1).mapInArrow(_union_find, f"node {node_type}, component {node_type}")
+    centres = links.selectExpr("lesser AS node", "lesser AS component").distinct()
+    return links.selectExpr("greater AS node", "lesser AS component").union(centres)
 
 
 def _as_links(edges: DataFrame, source: str, target: str) -> DataFrame:
-    return edges.where(f"{source} != {target}").selectExpr(
-        f"greatest({source}, {target}) AS greater", f"least({source}, {target}) AS lesser"
-    )
+    ends = f"greatest({source}, {target}) AS greater", f"least({source}, {target}) AS lesser"
+    return edges.where(f"{source} != {target}").selectExpr(*ends).distinct()
 
 
 def _with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
@@ -46,7 +35,7 @@ def _with_least_neighbour(links: DataFrame, of: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to its least neighbour."""
-    return _as_links(_with_least_neighbour(links, "lesser"), "greater", "least").distinct()
+    return _as_links(_with_least_neighbour(links, "lesser"), "greater", "least")
 
 
 def _small_star(links: DataFrame) -> DataFrame:
@@ -54,31 +43,11 @@ def _small_star(links: DataFrame) -> DataFrame:
     both_ends = _with_least_neighbour(links, "greater").selectExpr(
         "explode(array(greater, lesser)) AS node", "least"
     )
-    return _as_links(both_ends, "node", "least").distinct()
-
-
-def _are_stars(links: DataFrame, n_links: int) -> bool:
-    """Whether every node points to one centre only, and no centre points anywhere."""
-    leaves = links.select("greater").subtract(links.select("lesser").distinct())
-    return leaves.count() == n_links
-
-
-def _union_find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    parents = {}
+    return _as_links(both_ends, "node", "least")
 
-    def root(node):
-        while (parent := parents.setdefault(node, node)) != node:
-            parents[node] = parents[parent]
-            node = parent
-        return node
 
-    node_type = None
-    for batch in batches:
-        node_type = batch["lesser"].type
-        for pair in zip(batch["greater"].to_pylist(), batch["lesser"].to_pylist(), strict=True):
-            lesser, greater = sorted(map(root, pair))
-            parents[greater] = lesser
-    if parents:
-        nodes = list(parents)
-        components = pa.array([root(node) for node in nodes], node_type)
-        yield pa.record_batch({"node": pa.array(nodes, node_type), "component": components})
+def _are_stars(links: DataFrame) -> bool:
+    """Whether every node that has a lesser neighbour has no other neighbour."""
+    ends = links.selectExpr("stack(2, greater, true, lesser, false) AS (node, is_greater)")
+    nodes = ends.groupBy("node").agg(F.expr("any(is_greater) AND count(*) > 1 AS is_inner"))
+    return nodes.where("is_inner").count() == 0
