@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from wickwork.llm.texts import Words, plain, split_words
 
 # A word is looked at whole (None), and by its first letters, which inflected forms share.
-STEMS = None, 6, 4
+STEMS = None, 6, 5, 4
 
 _TYPOGRAPHY = "¡¿«»‹›“”„‘’‚…–—·\N{NO-BREAK SPACE}"
 
