@@ -21,7 +21,7 @@ TEXT = st.lists(st.sampled_from([*PARTS, "<|endoftext|>"]) | st.text(max_size=3)
 
 @pytest.fixture(scope="module")
 def forgetful_encoder(tokenizer) -> Encoder:
-    return Encoder(tokenizer.to_str(), max_words=50)
+    return Encoder(tokenizer.to_str(), max_bytes=2000)
 
 
 @settings(max_examples=500, deadline=None)

@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 CHUNK_ROWS = 4096
 
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
@@ -34,7 +34,8 @@ def map_texts(
 
 def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.LargeStringArray]:
     """Consecutive slices of bounded size, with nulls made empty. A longer text comes alone."""
-    offsets, data = utf8_bytes(pc.fill_null(texts.cast(pa.large_string()), ""))
+    filled = pc.fill_null(texts, "") if texts.null_count else texts
+    offsets, data = utf8_bytes(filled.cast(pa.large_string()))
     start = 0
     while start < len(texts):
         fitting = np.searchsorted(offsets, offsets[start] + max_bytes, "right") - 1
@@ -43,6 +44,9 @@ def chunks(texts: pa.Array, max_bytes: int = CHUNK_BYTES) -> Iterator[pa.LargeSt
         bounds = offsets[start : stop + 1]
         yield from_utf8_bytes(bounds - bounds[0], data[bounds[0] : bounds[-1]])
         start = stop
+    # Workers live on between tasks, next to a JVM that may need the memory by then.
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def utf8_bytes(texts: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:

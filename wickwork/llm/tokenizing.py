@@ -4,20 +4,22 @@ import json
 import os
 import re
 from collections.abc import Callable
-from itertools import batched, chain, count, repeat
+from itertools import batched, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from wickwork.llm.texts import from_utf8_bytes, offsets_of, utf8_bytes
+from wickwork.llm.texts import from_utf8_bytes, hash_strings, offsets_of, utf8_bytes
 from wickwork.sources.location import Location
 
 ID_TYPE = np.dtype("<u4")
 # The more text is encoded at once, the more of its words are repeats.
-ENCODING_BYTES = 6 << 20
+ENCODING_BYTES = 3 << 20
 
+_SLOT_BITS = 22
 _WORDS_PER_RUN = 64
 _RUNS_PER_CALL = 16
 
@@ -32,17 +34,17 @@ class Encoder:
 
     A byte-level tokenizer never merges a visible character with white space after it, nor a letter
     with a full stop or comma. So texts can be cut there into words, of which the library need see
-    each only once. The ids of up to ``max_words`` words are remembered. Any other kind of tokenizer
-    is given the texts whole.
+    each only once. Words and their ids are remembered up to ``max_bytes``. Any other kind of
+    tokenizer is given the texts whole.
     """
 
-    def __init__(self, definition: str, max_words: int = 1_300_000) -> None:
+    def __init__(self, definition: str, max_bytes: int = 56 << 20) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
         self._ends_visibly = _visible_endings()
-        self._max_words = max_words
+        self._max_bytes = max_bytes
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -78,15 +80,16 @@ class Encoder:
         return is_cut
 
     def _ids_of(self, words: pa.LargeStringArray) -> pa.LargeListArray:
-        if len(self._places) > self._max_words or self._n_bytes > 32 * self._max_words:
+        if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
-        spellings = words.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-        places = np.fromiter(map(self._places.get, spellings, repeat(-1)), np.int64, len(words))
-        if len(new := np.flatnonzero(places < 0)):
-            places[new] = len(self._places) + np.arange(len(new))
-            self._places.update(zip(spellings[new], count(len(self._places))))
+        # A slot names the latest word that hashed to it, so a hit is confirmed by its spelling.
+        slots = (hash_strings(words) >> (64 - _SLOT_BITS)).view(np.int64)
+        places = self._places[slots]
+        is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
+        if len(new := np.flatnonzero(is_new)):
+            places[new] = self._places[slots[new]] = len(self._words) + np.arange(len(new))
             self._learn(words.take(new))
-        return self._known.take(places)
+        return self._ids.take(places)
 
     def _learn(self, words: pa.LargeStringArray) -> None:
         # The library is faster on running text, so words stay joined wherever that is safe.
@@ -97,17 +100,17 @@ class Encoder:
         encoded = map(self._encode_runs, batched(runs, _RUNS_PER_CALL))
         ids = np.fromiter(chain.from_iterable(encoded), ID_TYPE)
         offsets = np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets)
-        self._known = pa.concat_arrays([self._known, pa.LargeListArray.from_arrays(offsets, ids)])
-        self._n_bytes += len(data)
+        self._ids = _extended(self._ids, pa.LargeListArray.from_arrays(offsets, ids))
+        self._words = _extended(self._words, words)
 
     def _encode_runs(self, runs: tuple[str, ...]) -> list[int]:
         options = {"is_pretokenized": True, "add_special_tokens": False}
         return self._tokenizer.encode_batch_fast([list(runs)], **options)[0].ids
 
     def _forget(self) -> None:
-        self._places: dict[bytes, int] = {}
-        self._known = pa.array([], pa.large_list(pa.uint32()))
-        self._n_bytes = 0
+        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = pa.array([""], pa.large_string())
+        self._ids = pa.array([[]], pa.large_list(pa.uint32()))
 
 
 def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], Encoder]:
@@ -131,6 +134,11 @@ def id_strings(ids: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
     return pa.Array.from_buffers(pa.binary(), len(lengths), [None, offsets, data])
 
 
+def _extended(known: pa.Array, more: pa.Array) -> pa.Array:
+    # Arrow's own pool would hold on to every outgrown copy for a while.
+    return pa.concat_arrays([known, more], pa.system_memory_pool())
+
+
 def _token_bytes(definition: dict) -> np.ndarray | None:
     """How many bytes of text each id stands for, if the tokenizer is a plain byte-level one."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
