@@ -7,6 +7,11 @@ from pyspark.sql import SparkSession
 from tests import made_up
 
 
+def pytest_configure() -> None:
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
     """A local session in a zone with daylight saving, which no result may depend on."""

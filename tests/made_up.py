@@ -169,6 +169,7 @@ def _trade_lines(chance: random.Random, trades: list[dict]) -> list[dict]:
         "second file+%.csv": ["", "  ", "any,names", *map(line, trades[600:1500])],
         "_damaged.csv": [HEADER, *damaged, "X", ",,,,,,,", ",".join(sound * 2), "no, " * 3000],
         "endless.csv": [HEADER, ",".join(sound) + "," * 30_000, '"a",' * 30_000, '"' * 30_000],
+        "tabs.csv": [" ", "\t", ",".join(sound), "\t", " \x01 ", ",".join(sound)],
         "header_only.csv": [HEADER],
         "blank.csv": [" "],
     }

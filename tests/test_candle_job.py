@@ -13,9 +13,11 @@ from wickwork import (
     build_candles,
     format_candles,
     read_candle_files,
+    read_trade_files,
     run_candle_job,
     write_candle_files,
 )
+from wickwork.sources import named_files
 
 # Made-up trades, out of order, with ties at both ends of a candle and trades on every edge.
 CLEAN_TRADES = """
@@ -181,6 +183,49 @@ def test_cleaning_empties_the_folder_but_destroys_nothing(spark, tmp_path, trade
     assert [content(folder) for folder in (tmp_path / "output.retired").iterdir()] == [before]
 
 
+def test_cleaning_keeps_the_folder_itself_and_follows_a_link(spark, tmp_path, trades, used_output):
+    used_output.chmod(0o700)
+    before = used_output.stat()
+    link = tmp_path / "link"
+    link.symlink_to(used_output)
+    run_candle_job(spark, trades, output_dir=link, clean=True, sort=True)
+    assert link.is_symlink() and content(used_output) == as_files(DEFAULT_CANDLES)
+    assert used_output.stat()[:2] == (before.st_mode, before.st_ino)
+
+
+def test_old_files_are_hidden_inside_if_they_cannot_be_moved_out(spark, trades, used_output):
+    before = content(used_output)
+    used_output.with_name("output.retired").write_text("in the way")
+    run_candle_job(spark, trades, output_dir=used_output, clean=True)
+    assert [content(folder) for folder in (used_output / "_retired").iterdir()] == [before]
+    assert read_candle_files(spark, used_output).count() == len(DEFAULT_CANDLES.split())
+
+
+def test_a_failed_read_leaves_the_old_output(spark, tmp_path, used_output):
+    before = content(used_output)
+    broken = tmp_path / "trades.csv.gz"
+    broken.write_text("made up: not compressed at all")
+    with pytest.raises(Exception, match="trades.csv.gz"):
+        run_candle_job(spark, broken, output_dir=used_output, clean=True)
+    assert content(used_output) == before
+
+
+def test_only_spaces_make_a_line_blank_also_in_a_split_file(spark, tmp_path, setting):
+    setting("spark.sql.files.maxPartitionBytes", 200)
+    (tmp_path / "trades.csv").write_text("\n".join([" ", "\t", *CLEAN_TRADES, "", "\t"]))
+    found = read_trade_files(spark, tmp_path)
+    assert found.rdd.getNumPartitions() > 2
+    assert sorted(row.symbol for row in found.collect()) == ["\t"] + [t[:4] for t in CLEAN_TRADES]
+
+
+def test_a_run_that_never_tidies_up_leaves_no_spool_near_the_output(
+    spark, tmp_path, trades, monkeypatch
+):
+    monkeypatch.setattr(named_files, "_discard", lambda folder: None)
+    run_candle_job(spark, trades, output_dir=tmp_path / "output")
+    assert {path.suffix for path in tmp_path.rglob("*") if path.is_file()} == {".csv"}
+
+
 def test_bad_arguments_fail_before_the_output_is_touched(spark, tmp_path, trades, used_output):
     before = content(used_output)
     config = tmp_path / "config.xml"

@@ -55,7 +55,7 @@ def _parser() -> argparse.ArgumentParser:
     candles.add_argument(
         "--clean-output-dir",
         action="store_true",
-        help="empty the output folder first, by moving what it holds to <outdir>.retired",
+        help="once the input is read, move what the output folder holds to <outdir>.retired",
     )
     candles.add_argument("--sort-by-moment", action="store_true", help="order each file by time")
 

@@ -28,8 +28,8 @@ def run_candle_job(
     """Write ``<symbol>.csv`` for every symbol that has candles, and return the number of files.
 
     ``config`` is the path of an XML parameter file, or the parameters themselves. Invalid
-    parameters and a missing input raise before the output is touched. Files of other symbols stay
-    unless ``clean`` is set; ``sort`` orders each file by time.
+    parameters and a missing or unreadable input raise and leave the output as it was. Files of
+    other symbols stay unless ``clean`` is set; ``sort`` orders each file by time.
 
     If a run stops half way, every file is whole, either old or new. Run it again to finish.
     """

@@ -7,6 +7,7 @@ from wickwork.functions.clock import HOUR_MS
 from wickwork.operators.candles import OHLC, aggregate_candles
 from wickwork.operators.quality import with_spikes_marked
 from wickwork.operators.trades import with_candle_start
+from wickwork.sources.location import publish_folder
 from wickwork.sources.workspace import materialize
 
 
@@ -25,7 +26,7 @@ def filter_spikes(trades: DataFrame, quarantine_path: str, width_ms: int = HOUR_
     spikes = groups.where("spike IS NOT NULL").selectExpr(
         "symbol", "spike.*", "n_trades AS n_copies"
     )
-    spikes.write.parquet(str(quarantine_path))
+    publish_folder(trades.sparkSession, quarantine_path, spikes.write.parquet)
     return (
         groups.groupBy("symbol", "candle_start")
         .agg(

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from wickwork.functions.prices import PUBLISHED_PRICE_TYPE
 from wickwork.functions.text import csv_field
-from wickwork.sources.location import Location
-from wickwork.sources.named_files import empty_folder, escape_name, write_named_files
+from wickwork.sources.location import Location, publish_folder
+from wickwork.sources.named_files import escape_name, write_named_files
 
 _PRICES = ("open", "high", "low", "close")
 _SCHEMA = "symbol STRING, moment STRING, " + ", ".join(
@@ -24,13 +24,12 @@ def write_candle_files(
 
     Characters that are unsafe in a path are percent-encoded in the name, and candles without a
     symbol go to ``%.csv``. The files of these symbols are replaced whole. Other files stay, unless
-    ``clean`` asks to empty the folder first. With ``sort``, each file ascends by moment.
+    ``clean`` asks to empty the folder once the candles are computed. With ``sort``, each file
+    ascends by moment.
 
     A busy symbol is spread over the cluster day by day. What one task finally copies is set by the
     calendar: at most some 20 MB for each day of quarter-second candles.
     """
-    if clean:
-        empty_folder(candles.sparkSession, folder)
     prices = [F.expr(f"coalesce(CAST({price} AS STRING), '')") for price in _PRICES]
     lines = candles.fillna("", ["symbol", "moment"]).select(
         F.expr("symbol AS name"),
@@ -38,7 +37,7 @@ def write_candle_files(
         F.expr(f"{'moment' if sort else 0} AS position"),
         F.concat_ws(",", csv_field("symbol"), csv_field("moment"), *prices).alias("line"),
     )
-    return write_named_files(lines, folder, suffix=".csv")
+    return write_named_files(lines, folder, suffix=".csv", clean=clean)
 
 
 def read_candle_files(spark: SparkSession, folder: str, symbol: str | None = None) -> DataFrame:
@@ -54,7 +53,8 @@ def read_candle_files(spark: SparkSession, folder: str, symbol: str | None = Non
 def write_candle_sets(candles: DataFrame, folder: str, label: str) -> None:
     """Write formatted candles to a new folder, with a subfolder for each value of ``label``."""
     columns = candles.select(label, "symbol", "moment", *_PRICES)
-    columns.write.partitionBy(label).options(**_DIALECT).csv(str(folder))
+    writer = columns.write.partitionBy(label).options(**_DIALECT)
+    publish_folder(candles.sparkSession, folder, writer.csv)
 
 
 def read_candle_sets(spark: SparkSession, folder: str, label: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -99,3 +99,19 @@ class OwnFolder(Location):
     def discard_on_exit(self) -> None:
         """Delete the folder when the application ends."""
         self._files.deleteOnExit(self._path)
+
+
+def publish_folder(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Let ``write`` fill a draft, and rename that to a path that is still free.
+
+    The folder appears whole or not at all, so a run that stops can be repeated as it was.
+    """
+    target = Location(spark, path)
+    if target.exists():
+        raise FileExistsError(f"{target} exists already")
+    draft = OwnFolder(spark, str(target).rpartition("/")[0], "_draft-")
+    try:
+        write(f"{draft}/rows")
+        (draft / "rows").move_to(target)
+    finally:
+        draft.discard()

@@ -2,8 +2,9 @@
 
 Spark's writers choose their own file names and need one task for each whole file. Here the lines
 are shuffled by *section* of a file, so the largest file is sorted and encoded by many tasks, each
-of which appends its sections to a spool file. A second stage copies every file's byte ranges
-together and renames the result into place, so a file is either complete or not there.
+of which appends its sections to a spool file in the shared scratch folder. A second stage copies
+every file's byte ranges together and renames the result into place, so a file is either complete
+or not there.
 
 Every task attempt writes under names of its own and the spools stay until the end, so lost and
 repeated tasks do no harm. Tasks reach the folder through ``pyarrow.fs``.
@@ -14,6 +15,7 @@ import logging
 import time
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack
 from datetime import UTC, datetime
 from functools import lru_cache, partial
 from itertools import groupby
@@ -23,62 +25,62 @@ from urllib.parse import quote
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from wickwork.batches import run_starts
-from wickwork.sources.location import Location, OwnFolder
+from wickwork.sources.location import OwnFolder
+from wickwork.sources.workspace import materialize, shared_folder
 
 log = logging.getLogger(__name__)
 
 STAGING_PREFIX = "_staging-"
+_RETIRED_INSIDE = "_retired"
 _MAX_NAME_LENGTH = 200
 _COPY_BYTES = 8 << 20
 _OPEN_SPOOLS = 64
 _DISCARD_SECONDS = 10
 
 
-def write_named_files(lines: DataFrame, folder: str, suffix: str = "") -> int:
+def write_named_files(
+    lines: DataFrame, folder: str, suffix: str = "", *, clean: bool = False
+) -> int:
     """Write ``(name, section, position, line)`` rows and return the number of files.
 
     A file holds the lines of one ``name``, ordered by the text ``section`` and then by
     ``position``. A section is sorted by one task, so it should be of bounded size. Files of the
     same names are replaced and all others are left alone. One run at a time may write to a folder.
+
+    With ``clean``, the folder's entries are moved to ``<folder>.retired`` once all lines have been
+    computed, so a failure up to then changes nothing. The folder itself always stays.
     """
     spark = lines.sparkSession
-    target = Location(spark, folder)
-    for name in target.names(f"{STAGING_PREFIX}*"):
-        _retire(spark, target / name, target)
-
-    staging = OwnFolder(spark, folder, STAGING_PREFIX)
-    try:
-        uri = staging.physical_uri()
+    with ExitStack() as at_end:
+        spools = OwnFolder(spark, shared_folder(spark), "spools-")
+        at_end.callback(_discard, spools)
         ranges = (
             lines.selectExpr("name", "section", "position", r"concat(line, '\n') AS line")
             .repartition("name", "section")
             .sortWithinPartitions("name", "section", "position")
             .drop("position")
             .mapInArrow(
-                partial(_spool, staging=uri),
+                partial(_spool, spools=spools.physical_uri()),
                 "name STRING, section STRING, spool STRING, start BIGINT, stop BIGINT",
             )
         )
+        if clean:
+            ranges = materialize(ranges)
+
+        staging = OwnFolder(spark, folder, STAGING_PREFIX)
+        at_end.callback(_discard, staging)
+        _retire_beside(staging, prefix="" if clean else STAGING_PREFIX)
+        folders = {"spools": spools.physical_uri(), "staging": staging.physical_uri()}
         # The ranges are few but stand for many bytes, so their partitions must not be coalesced.
         written = (
             ranges.repartition(spark.sparkContext.defaultParallelism, "name")
             .sortWithinPartitions("name", "section", "start")
-            .mapInArrow(partial(_assemble, staging=uri, suffix=suffix), "n_files BIGINT")
+            .mapInArrow(partial(_assemble, suffix=suffix, **folders), "n_files BIGINT")
         )
         return sum(task.n_files for task in written.collect())
-    finally:
-        _discard(staging)
-
-
-def empty_folder(spark: SparkSession, folder: str) -> None:
-    """Leave the folder empty. What it held is kept under ``<folder>.retired``, not deleted."""
-    target = Location(spark, folder)
-    if target.count() > 0:
-        _retire(spark, target, target)
-    target.make_folder()
 
 
 def escape_name(name: str) -> str:
@@ -91,19 +93,35 @@ def escape_name(name: str) -> str:
     return escaped
 
 
-def _retire(spark: SparkSession, content: Location, folder: Location) -> None:
+def _retire_beside(staging: OwnFolder, prefix: str) -> None:
+    """Move the other entries of the staging folder's parent that start with a prefix out of it."""
+    files, own = _open_folder(staging.physical_uri())
+    folder = own.rpartition("/")[0]
+    names = {entry.base_name for entry in files.get_file_info(fs.FileSelector(folder))}
+    left = [name for name in names - {staging.name, _RETIRED_INSIDE} if name.startswith(prefix)]
     stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    retired = Location(spark, f"{folder}.retired/{stamp}")
-    content.move_to(retired)
-    log.info("Moved %s to %s", content, retired)
 
+    def move_to(retired: str) -> None:
+        files.create_dir(retired)
+        log.info("Moving %d entries of %s to %s", len(left), folder, retired)
+        while left:
+            files.move(f"{folder}/{left[-1]}", f"{retired}/{left[-1]}")
+            left.pop()
+
+    if left:
+        try:
+            move_to(f"{folder}.retired/{stamp}")
+        except OSError:
+            # Nothing can be moved out of a mount point or a bucket's root. Readers skip this name.
+            move_to(f"{folder}/{_RETIRED_INSIDE}/{stamp}")
 
-def _discard(staging: OwnFolder) -> None:
+
+def _discard(folder: OwnFolder) -> None:
     # After a failure, tasks that are still being cancelled may add files for a moment.
     deadline = time.monotonic() + _DISCARD_SECONDS
-    while not staging.discard():
+    while not folder.discard():
         if time.monotonic() > deadline:
-            log.warning("Could not remove %s", staging)
+            log.warning("Could not remove %s", folder)
             return
         time.sleep(0.1)
 
@@ -115,9 +133,9 @@ def _open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(rest, '/:@')}")
 
 
-def _spool(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.RecordBatch]:
+def _spool(batches: Iterable[pa.RecordBatch], spools: str) -> Iterator[pa.RecordBatch]:
     """Append a task's sorted lines to one file and yield the byte range of each section."""
-    files, folder = _open_folder(staging)
+    files, folder = _open_folder(spools)
     spool = f"{uuid.uuid4().hex}.spool"
     size = 0
     with files.open_output_stream(f"{folder}/{spool}") as output:
@@ -141,11 +159,12 @@ def _spool(batches: Iterable[pa.RecordBatch], staging: str) -> Iterator[pa.Recor
 
 
 def _assemble(
-    batches: Iterable[pa.RecordBatch], staging: str, suffix: str
+    batches: Iterable[pa.RecordBatch], spools: str, staging: str, suffix: str
 ) -> Iterator[pa.RecordBatch]:
     """Copy each file's byte ranges together and publish it."""
     files, folder = _open_folder(staging)
-    open_spool = lru_cache(_OPEN_SPOOLS)(lambda spool: files.open_input_file(f"{folder}/{spool}"))
+    shared, source = _open_folder(spools)
+    open_spool = lru_cache(_OPEN_SPOOLS)(lambda spool: shared.open_input_file(f"{source}/{spool}"))
     ranges = (row for batch in batches for row in batch.to_pylist())
     n_files = 0
     for name, parts in groupby(ranges, itemgetter("name")):

@@ -5,6 +5,10 @@ whatever its names. Fields bind by position and extra ones are ignored. An empty
 unreadable field is null and spoils no other.
 """
 
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -14,18 +18,12 @@ from wickwork.functions.text import field_at, parse_integer, parse_price, percen
 from wickwork.sources.named_files import write_named_files
 from wickwork.sources.tables import TRADE_FIELDS
 
-# Spark's CSV reader skips headers and blank lines, also in files that it splits. With no quoting
-# and a separator that no line can hold, it returns the other lines whole. Fields are split
-# afterwards, because the reader fails the job on a single line with too many commas.
-_WHOLE_LINES = {"header": True, "sep": "\r\r", "quote": "", "inputBufferSize": 512, "maxColumns": 8}
-_LINE_SCHEMA = "line_text STRING"
 _LINES_PER_SECTION = 100_000
 
 
 def read_trade_files(spark: SparkSession, path: str) -> DataFrame:
     """The typed trades of a file, folder or glob. Fails at once if nothing is there."""
-    lines = spark.read.schema(_LINE_SCHEMA).options(**_WHOLE_LINES).csv(str(path))
-    return parse_trade_lines(lines).selectExpr(*TRADE_FIELDS)
+    return parse_trade_lines(_after_headers(spark.read.text(str(path)))).selectExpr(*TRADE_FIELDS)
 
 
 def stream_trade_files(
@@ -35,9 +33,9 @@ def stream_trade_files(
 
     A file is known by its path, or with ``by_name`` by its name alone, wherever it turns up.
     """
-    reader = watch_folder(spark, files_per_batch).options(**_WHOLE_LINES, fileNameOnly=by_name)
-    lines = reader.schema(_LINE_SCHEMA).csv(str(folder))
-    return parse_trade_lines(lines.withColumn("file_name", percent_decode("_metadata.file_name")))
+    text = watch_folder(spark, files_per_batch).options(fileNameOnly=by_name).text(str(folder))
+    file_name = percent_decode("_metadata.file_name").alias("file_name")
+    return parse_trade_lines(_after_headers(text, file_name))
 
 
 def parse_trade_lines(lines: DataFrame) -> DataFrame:
@@ -74,6 +72,30 @@ def restore_trade_files(lines: DataFrame, folder: str) -> int:
     return write_named_files(numbered, folder)
 
 
+def _after_headers(text: DataFrame, *kept: Column) -> DataFrame:
+    """Every ``line_text`` but the blank ones and the headers, which lie in a file's first split.
+
+    Spark's CSV reader would also skip lines of tabs or control characters, and fail the job on a
+    line with too many commas. Its text reader does neither, but gives no line numbers.
+    """
+    lines = text.where("trim(value) != ''").select(
+        F.expr("make_valid_utf8(value) AS line_text"),
+        *kept,
+        F.expr("if(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS head"),
+    )
+    return lines.mapInArrow(_drop_headers, lines.drop("head").schema.toNullable())
+
+
+def _drop_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    previous = 0
+    for batch in batches:
+        heads = np.append(previous, batch["head"].to_numpy())
+        is_header = (heads[1:] != heads[:-1]) & (heads[1:] != 0)
+        previous = heads[-1]
+        lines = batch.drop_columns("head")
+        yield lines.filter(~is_header) if is_header.any() else lines
+
+
 def _computed_once(value: Column) -> Column:
     # Spark would push later filters below a plain column and repeat its work in each comparison.
     # It cannot do that to the output of an explode.
