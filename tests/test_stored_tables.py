@@ -62,6 +62,18 @@ class TestStoredTable:
         assert len(table.read().inputFiles()) == 3
         assert table.has_batch(1)
 
+    def test_compacting_leaves_compacted_files_alone_and_a_vacuum_frees_the_old(self, spark, table):
+        def add_and_compact() -> set[str]:
+            table.append(spark.sql("VALUES (1, 'more') AS t(part, value)"))
+            table.compact(max_folders=1)
+            return set(table.read([1]).inputFiles())
+
+        first, _, third = (add_and_compact() for _ in range(3))
+        assert first < third and len(third) == 2
+        table.vacuum()
+        assert len(list(Path(table.path).glob("revision=*"))) == 3
+        assert bag(table.read([1])) == Counter({(1, "a"): 1, (1, "more"): 3})
+
     def test_a_writer_clears_away_its_own_old_folders_and_no_others(self, spark, table):
         inherited = set(Path(table.path).glob("revision=*"))
         writer = StoredTable(spark, table.path, table.schema.toDDL(), "part", retention_seconds=0)
@@ -133,13 +145,34 @@ class TestCandleStore:
         closes = [(MONDAY, 5), (TUESDAY, 2), (THURSDAY, 9)]
         assert bag(store.candles(), "trade_date", "close") == Counter(closes)
 
+    def test_a_stopped_restatement_is_repeated_and_touches_one_candle(
+        self, spark, store, tmp_path, monkeypatch
+    ):
+        other = trade("2019-12-03 15:00", 1, deal_id=9)
+        store.apply_batch(frame(spark, [other]), batch_id=2)
+        corrections = frame(spark, [correction(1, 3, "cancel")], "trade_corrections")
+        arguments = frame(spark, [*self.HISTORY, other]), corrections, tmp_path / "changes"
+        with monkeypatch.context() as stopping, pytest.raises(TypeError):
+            stopping.setattr(store.table, "append", None)
+            store.restate(*arguments)
+        for _ in range(2):
+            assert bag(store.restate(*arguments), "change", "close") == Counter([("updated", 6)])
+        assert store.table.read().where("rebuilt").count() == 1
+
+        store.apply_batch(frame(spark, [trade("2019-12-03 10:35", 3)]), batch_id=3)
+        tuesday = store.candles().where(F.col("trade_date") == TUESDAY)
+        found = bag(tuesday, "high", "close", "n_trades", "first_batch", "last_batch", "rebuilt")
+        assert found == Counter([(6, 3, 2, 1, 3, True), (1, 1, 1, 2, 2, False)])
+
 
 def test_corrections_may_be_merged_in_any_order_and_again(spark, tmp_path, awkward_dir):
     store = TradeStore(spark, tmp_path)
     store.load(read_trades(spark, awkward_dir))
     corrections = read_table(spark, awkward_dir, "trade_corrections")
     for share in range(3):
+        version = store.table.version()
         store.merge_corrections(corrections.where(f"correction_id % 3 = {share}"))
+        assert store.table.version() == version
     files = sorted(store.trades().inputFiles())
     store.merge_corrections(corrections)
     assert sorted(store.trades().inputFiles()) == files
@@ -147,6 +180,12 @@ def test_corrections_may_be_merged_in_any_order_and_again(spark, tmp_path, awkwa
     merged = store.trades().select("symbol", "moment", "deal_id", "price", "volume", "amended")
     assert_matches_sql(merged, TRADE_CORRECTIONS_MERGE_SQL, awkward_dir)
 
+    store.compact()
+    assert set(bag(store.pending.read(), "deal_id")) == {(12345,)}
+    store.merge_corrections(corrections.where("correction_id % 3 = 0"))
+    compacted = store.trades().select(*merged.columns)
+    assert_matches_sql(compacted, TRADE_CORRECTIONS_MERGE_SQL, awkward_dir)
+
 
 class TestIngest:
     # Made-up lines: a sound one, and one with a mistyped price.

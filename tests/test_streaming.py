@@ -4,6 +4,7 @@ from decimal import Decimal
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.made_up import at, frame, trade
@@ -14,7 +15,7 @@ from wickwork.streaming.alerts import PriceBandAlerts
 from wickwork.streaming.bursts import BurstCandles
 from wickwork.streaming.closed_candles import ClosedCandles
 from wickwork.streaming.correction_matches import CorrectionMatches
-from wickwork.streaming.distinct_trades import DistinctTrades
+from wickwork.streaming.distinct_trades import DistinctTrades, with_minute
 from wickwork.streaming.feeds import correction_feed, replay, trade_feed
 from wickwork.streaming.live_candles import LiveCandles
 from wickwork.streaming.running import finish
@@ -122,7 +123,9 @@ def test_a_correction_is_unmatched_only_when_its_time_has_run_out(spark, tmp_pat
         feed.deliver(frame(spark, trades), at(until))
         corrections.deliver(frame(spark, issued, "trade_corrections"), at(until))
         finish(job.start(feed.stream(), corrections.stream()))
-        return {row.deal_id: row.matched for row in job.read().collect()}
+        rows = spark.read.parquet(job.path).collect()
+        assert len(rows) == len({row.deal_id for row in rows})
+        return {row.deal_id: row.matched for row in rows}
 
     issued = [{"correction_id": n, "deal_id": n, "issued_at": at("10:00")} for n in (0, 1)]
     assert deliver_both([], issued, until="10:30") == {}
@@ -130,6 +133,27 @@ def test_a_correction_is_unmatched_only_when_its_time_has_run_out(spark, tmp_pat
     assert deliver_both([], [], until="13:00") == {0: False, 1: True}
 
 
+@pytest.mark.parametrize("job_class", [LiveCandles, BurstCandles, DistinctTrades])
+def test_one_more_trade_writes_one_row(spark, tmp_path, deliver, job_class):
+    job = job_class(spark, tmp_path / "job")
+    deliver(job, [trade(f"{hour}:00", symbol=name) for hour in range(10, 18) for name in "AB"])
+    before = set(job.read().inputFiles())
+    deliver(job, [trade("12:00:01", 2)])
+    after = set(job.read().inputFiles())
+    assert before < after and spark.read.parquet(*after - before).count() == 1
+
+
+def test_one_more_trade_is_not_checked_against_its_whole_date(spark, tmp_path):
+    job = DistinctTrades(spark, tmp_path / "job")
+    day = frame(spark, [trade("00:00")]).selectExpr("*", "explode(sequence(0, 86399)) AS second")
+    moments = day.withColumn("moment", F.expr("moment + INTERVAL 1 SECOND * (second * 7 % 86400)"))
+    job.table.append(with_minute(moments))
+    near = job.stored_near(frame(spark, [trade("12:00:30")]))
+    assert len(near.collect()) == 60
+    scan = near._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 86_400 / 3
+
+
 def test_a_job_can_keep_running(spark, tmp_path, feed):
     job = DistinctTrades(spark, tmp_path / "job")
     query = job.start(feed.stream(), every="100 milliseconds")

@@ -2,10 +2,11 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickwork.operators.candles import (
+    MERGEABLE,
     MERGEABLE_SCHEMA,
     OHLC,
     merge_candles,
@@ -13,20 +14,28 @@ from wickwork.operators.candles import (
     with_open_and_close,
 )
 from wickwork.operators.corrections import corrected_trades, final_corrections
-from wickwork.operators.trades import priced, timed, with_trade_date, within_dates
+from wickwork.operators.trades import (
+    priced,
+    timed,
+    with_candle_start,
+    with_trade_date,
+    within_dates,
+)
+from wickwork.sources.location import Location, publish_folder
 from wickwork.sources.stored_table import StoredTable
-from wickwork.sources.workspace import cached
+from wickwork.sources.workspace import cached, scratch_tables
 
-_KEY = ["symbol", "candle_start"]
+_KEY = ["symbol", "candle_start", "trade_date"]
 _SCHEMA = f"""symbol STRING, candle_start TIMESTAMP_NTZ, {MERGEABLE_SCHEMA},
-              first_batch INT, last_batch INT, rebuilt BOOLEAN, trade_date DATE"""
+              first_batch INT, last_batch INT, rebuilt BOOLEAN, update_no BIGINT, trade_date DATE"""
 
 
 class CandleStore:
-    """Candles of one width, divided by date. Every update rewrites only the dates it touches.
+    """Candles of one width, divided by date. An update writes only the candles that it touches.
 
-    A stored candle keeps its opening and closing trade, so a late trade can be merged into it
-    without the trades that came before.
+    The table holds *parts* of candles, each with its opening and closing trade, which are merged
+    when they are read and from time to time in the files. A ``rebuilt`` part takes the place of all
+    earlier ones.
     """
 
     def __init__(self, spark: SparkSession, path: str, width_ms: int) -> None:
@@ -35,7 +44,7 @@ class CandleStore:
 
     def candles(self) -> DataFrame:
         """The candles, with the batches that touched them and whether they were ``rebuilt``."""
-        return with_open_and_close(self.table.read())
+        return _merge(self.table.read()).where("n_trades > 0")
 
     def apply_batch(self, trades: DataFrame, batch_id: int) -> None:
         """Insert and update the candles of a batch of trades.
@@ -43,42 +52,68 @@ class CandleStore:
         Batch ids must ascend. One that was applied before is skipped, so after a stop all batches
         can simply be offered again.
         """
-        self.table.upsert(self._candles_of(trades, batch_id), _merge, batch_id)
+        self.table.append(self._candles_of(trades, batch_id), batch_id)
+        self.table.compact(merge=_merge)
 
     def backfill(self, history: DataFrame, date_from: date, date_to: date) -> None:
         """Rebuild the dates in ``[date_from, date_to)`` from the full trade history."""
         dates = [date_from + timedelta(days) for days in range((date_to - date_from).days)]
         self.table.replace(self._candles_of(within_dates(history, date_from, date_to)), dates)
 
-    def restate(self, history: DataFrame, corrections: DataFrame, changes_path: str) -> DataFrame:
-        """Rebuild, from their priced trades, the dates that corrections touch; return the changes.
+    def restate(
+        self, history: DataFrame, corrections: DataFrame, changes_path: str, number: int = 1
+    ) -> DataFrame:
+        """Rebuild, from their priced trades, the candles of corrected deals; return the changes.
 
         ``history`` holds the uncorrected trades and ``corrections`` all corrections so far. The
-        changes are published to a new folder before the table moves on, so a stop cannot lose them.
+        changes are published as ``restatement=<number>`` before the table moves on, so a stop cannot
+        lose them. Repeating a call finishes it if need be, and returns the same changes.
         """
-        concerned = timed(history).join(final_corrections(corrections), "deal_id", "semi")
-        dates = self.table.partitions_of(with_trade_date(concerned))
-        corrected = priced(corrected_trades(_on_dates(history, dates), corrections))
-        with cached(self._candles_of(corrected)) as restated:
-            changes = _changes(self.table.read(dates), restated)
-            changes.write.parquet(str(changes_path))
-            self.table.replace(restated, dates)
-        return self.table.spark.read.schema(changes.schema).parquet(str(changes_path))
+        spark = self.table.spark
+        published = f"{changes_path}/restatement={number}"
+        with scratch_tables(spark, "restatement") as store:
+            concerned = timed(history).join(final_corrections(corrections), "deal_id", "semi")
+            keys = store(self._with_keys(concerned).select(*_KEY).distinct())
+            dates = self.table.partitions_of(keys)
+            trades = self._with_keys(_on_dates(history, dates)).join(keys, _KEY, "semi")
+            before = _merge(self.table.read(dates).join(keys, _KEY, "semi"))
+            after = self._candles_of(priced(corrected_trades(trades, corrections)))
+            with cached(_differences(before, after)) as differing:
+                changes = _changes(differing)
+                if not Location(spark, published).exists():
+                    publish_folder(spark, published, changes.write.parquet)
+                if not differing.isEmpty():
+                    self.table.append(self._as_parts(differing.select(*_KEY, "new.*")))
+        return spark.read.schema(changes.schema).parquet(published)
+
+    def _with_keys(self, trades: DataFrame) -> DataFrame:
+        return with_trade_date(with_candle_start(trades, self.width_ms))
 
     def _candles_of(self, trades: DataFrame, batch_id: int | None = None) -> DataFrame:
+        candles = with_trade_date(time_candles(trades, self.width_ms), "candle_start")
+        return self._as_parts(candles, batch_id)
+
+    def _as_parts(self, candles: DataFrame, batch_id: int | None = None) -> DataFrame:
         batch = F.lit(batch_id).cast("int")
         origin = {"first_batch": batch, "last_batch": batch, "rebuilt": F.lit(batch_id is None)}
-        candles = with_trade_date(time_candles(trades, self.width_ms), "candle_start")
+        origin["update_no"] = F.lit(self.table.version() + 1).cast("long")
         return candles.withColumns(origin).selectExpr(*self.table.schema.names)
 
 
 def _merge(parts: DataFrame) -> DataFrame:
+    """One part for each candle. That of a candle which has lost all its trades is null."""
+    last_rebuilt = F.expr("max(if(rebuilt, update_no, NULL))").over(Window.partitionBy(*_KEY))
+    counts = F.zeroifnull("update_no") >= F.zeroifnull("last_rebuilt")
+    current = parts.withColumn("last_rebuilt", last_rebuilt).withColumns(
+        {name: F.when(counts, F.col(name)) for name in MERGEABLE}
+    )
     return merge_candles(
-        parts,
-        [*_KEY, "trade_date"],
+        current,
+        _KEY,
         F.expr("min(first_batch) AS first_batch"),
         F.expr("max(last_batch) AS last_batch"),
         F.expr("bool_or(rebuilt) AS rebuilt"),
+        F.expr("max(update_no) AS update_no"),
     )
 
 
@@ -89,16 +124,22 @@ def _on_dates(trades: DataFrame, dates: list[date]) -> DataFrame:
     return spanned.where(f"DATE(moment) IN ({', '.join(f"DATE '{day}'" for day in dates)})")
 
 
-def _changes(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Candles that were inserted, deleted or updated, with their new prices."""
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The candles whose ``old`` and ``new`` states differ. That of a missing candle is null."""
     old, new = (
-        with_open_and_close(candles).selectExpr(*_KEY, f"struct({', '.join(OHLC)}) AS {name}")
+        candles.where("n_trades > 0").select(*_KEY, F.struct(*MERGEABLE).alias(name))
         for name, candles in (("old", before), ("new", after))
     )
+    return old.join(new, _KEY, "full").where("old IS DISTINCT FROM new")
+
+
+def _changes(differing: DataFrame) -> DataFrame:
+    """Candles that were inserted, deleted or updated in price, with their new prices."""
     change = """CASE WHEN old IS NULL THEN 'inserted'
                      WHEN new IS NULL THEN 'deleted' ELSE 'updated' END"""
+    old_prices = "array(old.opening.price, old.high, old.low, old.closing.price)"
     return (
-        old.join(new, _KEY, "full")
-        .where("old IS DISTINCT FROM new")
-        .selectExpr(*_KEY, f"{change} AS change", "new.*")
+        with_open_and_close(differing.selectExpr("*", "new.*"))
+        .where(f"{old_prices} IS DISTINCT FROM array({', '.join(OHLC)})")
+        .selectExpr("symbol", "candle_start", f"{change} AS change", *OHLC)
     )

@@ -16,10 +16,14 @@ from wickwork.sources.tables import SCHEMAS, TRADE_FIELDS
 _SCHEMA = f"""{SCHEMAS["trades"]}, amended BOOLEAN, cancelled BOOLEAN,
               original_price DECIMAL(15,4), original_volume INT, correction {CORRECTION_TYPE},
               trade_date DATE"""
+_PENDING_SCHEMA = f"deal_id BIGINT, correction {CORRECTION_TYPE}, issue_year INT"
 
 
 class TradeStore:
-    """Trades divided by date.
+    """Trades divided by date, and the corrections that are not yet written into their files.
+
+    A merge only adds to the ``pending`` corrections, which every read applies, so it costs what it
+    changes. `compact` writes them into the trades when they have become many.
 
     A row remembers its original values and the correction in force, and a cancelled row stays on as
     a hidden marker. So corrections may come in any number of merges, in any order and repeatedly,
@@ -28,10 +32,11 @@ class TradeStore:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = StoredTable(spark, path, _SCHEMA)
+        self.pending = StoredTable(spark, f"{path}/pending", _PENDING_SCHEMA, "issue_year")
 
     def trades(self) -> DataFrame:
         """The trades as corrected so far, with ``amended``."""
-        remaining = self.table.read().where("NOT cancelled")
+        remaining = self._corrected(self.table.read()).where("NOT cancelled")
         return remaining.selectExpr(*TRADE_FIELDS, "received_at", "amended")
 
     def load(self, trades: DataFrame, batch_id: int | None = None) -> None:
@@ -42,17 +47,32 @@ class TradeStore:
         self.table.append(with_correction_applied(uncorrected), batch_id)
 
     def merge_corrections(self, corrections: DataFrame) -> None:
-        """Delete and update trades, rewriting only the dates on which something changes."""
-        incoming = final_corrections(corrections).withColumnRenamed("correction", "incoming")
-        outdated = (
-            self.table.read()
-            .join(incoming, "deal_id")
-            .where("correction IS NULL OR correction < incoming")
+        """Delete and update trades, without reading or writing any of them."""
+        news = (
+            final_corrections(corrections)
+            .join(self._latest_pending(), "deal_id", "left")
+            .where("pending IS NULL OR pending < correction")
+        )
+        self.pending.append(news.withColumn("issue_year", F.year("correction.issued_at")))
+        self.pending.compact()
+
+    def compact(self) -> None:
+        """Rewrite the dates that pending corrections change. Those of unknown deals keep waiting."""
+        stored = self.table.read()
+        outdated = stored.join(self._latest_pending(), "deal_id").where(
+            "correction IS NULL OR correction < pending"
         )
         if dates := self.table.partitions_of(outdated):
-            merged = (
-                self.table.read(dates)
-                .join(incoming, "deal_id", "left")
-                .withColumn("correction", F.greatest("correction", "incoming"))
-            )
-            self.table.replace(with_correction_applied(merged))
+            self.table.replace(self._corrected(self.table.read(dates)))
+        waiting = self.pending.read()
+        unknown = waiting.join(stored.select("deal_id").distinct(), "deal_id", "anti")
+        self.pending.replace(unknown, self.pending.partitions_of(waiting))
+
+    def _latest_pending(self) -> DataFrame:
+        latest = final_corrections(self.pending.read().select("deal_id", "correction.*"))
+        return latest.withColumnRenamed("correction", "pending")
+
+    def _corrected(self, stored: DataFrame) -> DataFrame:
+        matched = stored.join(self._latest_pending(), "deal_id", "left")
+        latest = matched.withColumn("correction", F.greatest("correction", "pending"))
+        return with_correction_applied(latest)

@@ -22,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from wickwork.sources.location import Location, OwnFolder
 from wickwork.sources.tables import PARQUET_OPTIONS
-from wickwork.sources.workspace import cached
 
 Partition = date | int | None
 
@@ -34,7 +33,8 @@ class StoredTable:
 
     An update may carry a ``batch_id``. Batches come in ascending order, and one that is already in
     the table is skipped, so a job can be repeated after a stop. A reader has at least
-    ``retention_seconds`` to finish after its version has been replaced.
+    ``retention_seconds`` to finish after its version has been replaced. Files are ordered by
+    ``sort_by``, so that a filter on those columns can skip most of a file.
     """
 
     def __init__(
@@ -44,12 +44,14 @@ class StoredTable:
         schema: str,
         partition_by: str = "trade_date",
         retention_seconds: float = 6 * 3600,
+        sort_by: Iterable[str] = (),
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.schema = StructType.fromDDL(schema)
         self.partition_by = partition_by
         self.retention_seconds = retention_seconds
+        self.sort_by = tuple(sort_by)
         # The folders written by this object, by name, each with the last time it was seen in use.
         self._own_revisions: dict[str, tuple[OwnFolder, float]] = {}
         versions = Location(spark, f"{path}/_versions").names("*.json")
@@ -60,6 +62,10 @@ class StoredTable:
         """Where a stream into this table saves its progress, so that both count batches alike."""
         return f"{self.path}/_progress"
 
+    def version(self) -> int:
+        """The number of updates so far."""
+        return self._current()["number"]
+
     def has_batch(self, batch_id: int | None) -> bool:
         """Whether this batch is in the table."""
         last_batch = self._current()["last_batch"]
@@ -81,32 +87,38 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows to their partitions."""
-        self._update(rows, batch_id, keep_old_rows=True, emptied=())
+        self._update(rows, batch_id, keep_old_rows=True, dropped={})
 
     def replace(
         self, rows: DataFrame, partitions: Iterable[Partition] = (), batch_id: int | None = None
     ) -> None:
         """Replace the partitions that the rows fall in, and empty the rest of ``partitions``."""
-        self._update(rows, batch_id, keep_old_rows=False, emptied=partitions)
+        folders = self._current()["folders"]
+        emptied = {name: folders.get(name, []) for name in map(self._folder_name, partitions)}
+        self._update(rows, batch_id, keep_old_rows=False, dropped=emptied)
 
-    def upsert(
-        self, rows: DataFrame, merge: Callable[[DataFrame], DataFrame], batch_id: int
+    def compact(
+        self, max_folders: int = 16, merge: Callable[[DataFrame], DataFrame] = lambda rows: rows
     ) -> None:
-        """Rewrite the partitions that the rows fall in as ``merge(stored rows + new rows)``."""
-        if self.has_batch(batch_id):
-            return
-        if self.is_empty():
-            self.replace(merge(self._own_columns(rows)), batch_id=batch_id)
-            return
-        with cached(self._own_columns(rows)) as new:
-            stored = self.read(self.partitions_of(new))
-            self.replace(merge(stored.unionByName(new)), batch_id=batch_id)
+        """Where a partition has over so many folders of one generation, ``merge`` them into one.
 
-    def compact(self, max_folders: int = 32) -> None:
-        """Rewrite the partitions that appends have scattered over more than so many folders."""
-        folders = self._current()["folders"]
-        if scattered := [name for name, parts in folders.items() if len(parts) > max_folders]:
-            self.replace(self._read_folders(folders, scattered))
+        That one is of the next generation, so a row is rewritten only a few times, however many
+        appends follow. The folders that are merged are always consecutive updates.
+        """
+        version = self._current()
+        generations = version.get("generations", {})
+        for generation in sorted({0, *generations.values()}):
+            peers = {
+                name: [part for part in parts if generations.get(part, 0) == generation]
+                for name, parts in version["folders"].items()
+            }
+            if due := {name: parts for name, parts in peers.items() if len(parts) > max_folders}:
+                rows = merge(self._read_folders(due, due))
+                self._update(rows, None, keep_old_rows=True, dropped=due, generation=generation + 1)
+
+    def vacuum(self) -> None:
+        """Delete this writer's own folders that are out of use, without waiting for readers."""
+        self._clear_own_revisions(set().union(*self._current()["folders"].values()), 0)
 
     def superseded(self) -> list[str]:
         """Folders that the current version does not use, left by earlier or failed updates."""
@@ -123,7 +135,8 @@ class StoredTable:
         rows: DataFrame,
         batch_id: int | None,
         keep_old_rows: bool,
-        emptied: Iterable[Partition],
+        dropped: dict[str, list[str]],
+        generation: int = 0,
     ) -> None:
         if self.has_batch(batch_id):
             return
@@ -133,27 +146,31 @@ class StoredTable:
         revision = target.name
         # Rebalancing gives a small partition one file and splits a large one over many tasks.
         balanced = self._own_columns(rows).hint("rebalance", self.partition_by)
-        writer = balanced.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
+        ordered = balanced.sortWithinPartitions(self.partition_by, *self.sort_by)
+        writer = ordered.write.partitionBy(self.partition_by).options(**PARQUET_OPTIONS)
         writer.mode("append").parquet(str(target))
 
         folders = version["folders"]
         in_use = {revision}.union(*folders.values())
-        for partition in emptied:
-            folders.pop(self._folder_name(partition), None)
+        for name, parts in dropped.items():
+            if rest := [part for part in folders.pop(name, ()) if part not in parts]:
+                folders[name] = rest
+        generations = version.get("generations", {}) | {revision: generation}
+        version["generations"] = {part: n for part in in_use if (n := generations.get(part))}
         for name in self._folders_in(revision):
             folders[name] = [*folders.get(name, ()), revision] if keep_old_rows else [revision]
         if batch_id is not None:
             version["last_batch"] = batch_id
         self._version_file(version["number"]).create_text(json.dumps(version))
         self._own_revisions[revision] = target, time.monotonic()
-        self._clear_own_revisions(in_use)
+        self._clear_own_revisions(in_use, self.retention_seconds)
 
-    def _clear_own_revisions(self, in_use: set[str]) -> None:
+    def _clear_own_revisions(self, in_use: set[str], after_seconds: float) -> None:
         now = time.monotonic()
         for name, (folder, last_used) in list(self._own_revisions.items()):
             if name in in_use:
                 self._own_revisions[name] = folder, now
-            elif now - last_used >= self.retention_seconds and folder.discard():
+            elif now - last_used >= after_seconds and folder.discard():
                 del self._own_revisions[name]
 
     def _read_folders(self, folders: dict[str, list[str]], wanted: Iterable[str]) -> DataFrame:

@@ -17,7 +17,8 @@ class BurstCandles:
     """No trade is too late, and a late one may join two bursts.
 
     Trades in a bucket no wider than the silence are always in the same burst, so a batch is first
-    reduced to such candles. Bursts are stored cut at midnight and joined when they are read.
+    reduced to such candles. Its bursts are appended, cut at midnight, and are joined with the
+    others when they are read or compacted.
     """
 
     def __init__(self, spark: SparkSession, path: str, silence_ms: int = MINUTE_MS) -> None:
@@ -36,7 +37,9 @@ class BurstCandles:
 
     def _update(self, batch: DataFrame, batch_id: int) -> None:
         pieces = with_trade_date(time_candles(batch, self.silence_ms), "candle_start")
-        self.table.upsert(pieces, partial(self._joined, keys=["symbol", "trade_date"]), batch_id)
+        join_within_days = partial(self._joined, keys=["symbol", "trade_date"])
+        self.table.append(join_within_days(pieces), batch_id)
+        self.table.compact(merge=join_within_days)
 
     def _joined(self, pieces: DataFrame, keys: list[str]) -> DataFrame:
         in_order = Window.partitionBy(*keys).orderBy("began")

@@ -5,7 +5,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.clock import as_instant
-from wickwork.streaming.running import start_appending
+from wickwork.sources.location import Location, publish_folder
+from wickwork.sources.workspace import cached
+from wickwork.streaming.running import start_batches
 
 _CORRECTION = ["correction_id", "deal_id", "kind"]
 
@@ -16,7 +18,8 @@ class CorrectionMatches:
     This is a stream-stream outer join; watermarks clear what can no longer match. Both feeds must
     be in the order of their clocks. So that a deal with a flood of copies does not land in one
     task, trades are spread over ``lanes`` and every correction looks in all of them. That number
-    must stay the same for the life of the folder.
+    must stay the same for the life of the folder. Read the feeds through `session_for_state`, so
+    that the day of trades that waits for corrections is kept off the heap.
     """
 
     def __init__(
@@ -36,10 +39,10 @@ class CorrectionMatches:
     def start(
         self, trade_feed: DataFrame, correction_feed: DataFrame, every: str | None = None
     ) -> StreamingQuery:
-        """Append matches as they are found, and a lane's miss once its time has run out."""
+        """Append matches as they are found, and a correction's miss once its time has run out."""
         trades = _watermarked(trade_feed, "received_at", "received").selectExpr(
             "deal_id AS traded_id",
-            f"pmod(hash(received_at, spark_partition_id()), {self.lanes}) AS trade_lane",
+            f"pmod(hash(received_at, symbol, price), {self.lanes}) AS trade_lane",
             "symbol",
             "price",
             "received_at",
@@ -63,19 +66,24 @@ class CorrectionMatches:
         outcomes = corrections.join(trades, matches, "left").selectExpr(
             *_CORRECTION, "traded_id IS NOT NULL AS matched", "symbol", "price", "received_at"
         )
-        return start_appending(outcomes, self.path, every)
+        return start_batches(outcomes, self._publish, f"{self.path}/_progress", every)
 
     def read(self) -> DataFrame:
-        """One row per match, and one for each correction that has missed in every lane."""
-        outcomes = self.spark.read.parquet(self.path)
-        unmatched = (
-            outcomes.where("NOT matched")
-            .groupBy(*outcomes.columns)
-            .agg(F.expr("count(*) AS misses"))
-            .where(f"misses = {self.lanes}")
-            .drop("misses")
-        )
-        return outcomes.where("matched").unionByName(unmatched)
+        """One row per match, and one for each correction without any."""
+        return self.spark.read.parquet(self.path).drop("batch")
+
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        folder = f"{self.path}/batch={batch_id}"
+        if Location(self.spark, folder).exists():
+            # A repeated batch must still run, to bring the join's state up to date.
+            batch.write.format("noop").mode("append").save()
+            return
+        with cached(batch) as outcomes:
+            # A correction's time runs out in all lanes at once, so its misses are in one batch.
+            misses = outcomes.where("NOT matched").groupBy(*outcomes.columns).count()
+            unmatched = misses.where(f"count = {self.lanes}").drop("count")
+            rows = outcomes.where("matched").unionByName(unmatched).hint("rebalance")
+            publish_folder(self.spark, folder, rows.write.parquet)
 
 
 def _watermarked(feed: DataFrame, clock: str, event_time: str) -> DataFrame:

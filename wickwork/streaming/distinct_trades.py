@@ -1,52 +1,67 @@
 """Passing each trade on exactly once, however long after the first delivery a copy comes."""
 
-import pyarrow.compute as pc
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwork.functions.clock import minute_of_day
+from wickwork.functions.clock import DAY_MS, MINUTE_MS, minute_of_day
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.tables import TRADE_FIELDS, TRADE_SCHEMA
 from wickwork.streaming.running import start_batches
 
+_MAX_RANGES = 32
+_DAY_MINUTES = DAY_MS // MINUTE_MS
+
 
 class DistinctTrades:
     """Rows equal in all eight trade fields are one trade; null equals null.
 
     Copies share their moment, so a batch is checked against the stored trades of its minutes only.
+    Files are ordered by the number of the minute, which lets the scan skip the rest. Spark would
+    not hand a filter on the zone-free moment itself to Parquet.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = StoredTable(spark, path, f"{TRADE_SCHEMA}, trade_date DATE")
+        schema = f"{TRADE_SCHEMA}, minute BIGINT, trade_date DATE"
+        self.table = StoredTable(spark, path, schema, sort_by=["minute"])
 
     def start(self, feed: DataFrame, every: str | None = None) -> StreamingQuery:
         """Append every trade when it is first seen."""
-        trades = with_trade_date(feed.where(~F.col("heartbeat")).select(*TRADE_FIELDS))
+        trades = with_minute(feed.where(~F.col("heartbeat")).select(*TRADE_FIELDS))
         return start_batches(trades, self._append_new, self.table.progress_path, every)
 
     def read(self) -> DataFrame:
         """The distinct trades so far."""
-        return self.table.read().drop("trade_date")
+        return self.table.read().drop("minute", "trade_date")
+
+    def stored_near(self, trades: DataFrame) -> DataFrame:
+        """The stored trades in a few ranges of time that cover all the minutes of these trades."""
+        if self.table.is_empty():
+            return self.table.read()
+        # No more rows than the calendar has minutes.
+        touched = with_minute(trades).select("minute").distinct().toArrow()[0]
+        minutes = np.sort(touched.drop_null().to_numpy())
+        dates = np.unique(minutes // _DAY_MINUTES).astype("datetime64[D]").tolist()
+        longest_gaps = np.sort(np.argsort(np.diff(minutes))[1 - _MAX_RANGES :])
+        runs = filter(len, np.split(minutes, longest_gaps + 1))
+        ranges = ["minute IS NULL", *(f"minute >= {r[0]} AND minute <= {r[-1]}" for r in runs)]
+        return self.table.read(dates + [None] * touched.null_count).where(" OR ".join(ranges))
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
         # Unlike an anti-join, grouping combines a flood of copies before the shuffle.
         trades = (
             batch.selectExpr("*", "false AS seen")
-            .unionByName(self._stored_near(batch).selectExpr("*", "true AS seen"))
+            .unionByName(self.stored_near(batch).selectExpr("*", "true AS seen"))
             .groupBy(*batch.columns)
             .agg(F.expr("bool_or(seen) AS seen"))
         )
         self.table.append(trades.where("NOT seen"), batch_id)
         self.table.compact()
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        if self.table.is_empty():
-            return self.table.read()
-        minute = F.struct("trade_date", minute_of_day("moment").alias("of_day"))
-        # No more rows than the calendar has minutes. Collecting them tells Spark their true size.
-        touched = batch.select(minute.alias("minute")).distinct().toArrow()
-        dates = pc.struct_field(touched["minute"], "trade_date").unique().to_pylist()
-        minutes = batch.sparkSession.createDataFrame(touched)
-        return self.table.read(dates).join(minutes, minute == F.col("minute"), "semi")
+
+def with_minute(trades: DataFrame) -> DataFrame:
+    """Add ``trade_date`` and ``minute``, counted from the start of 1970."""
+    minute = F.unix_date("trade_date").cast("long") * _DAY_MINUTES + minute_of_day("moment")
+    return with_trade_date(trades).withColumn("minute", minute)

@@ -6,15 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STATE_OFF_THE_HEAP = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def session_for_state(spark: SparkSession) -> SparkSession:
-    """A copy of the session with no more shuffle partitions than cores, to read streams with.
+    """A copy of the session to read streams with, which keeps their state in RocksDB.
 
-    Spark never merges the partitions of a stateful query, and each one writes files in every batch.
+    It has no more shuffle partitions than cores: Spark never merges those of a stateful query, and
+    each one writes files in every batch.
     """
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
+    for name, value in (_STATE_OFF_THE_HEAP | spark.conf.getAll).items():
         if session.conf.isModifiable(name):
             session.conf.set(name, value)
     configured = int(spark.conf.get(_PARTITIONS_SETTING))
