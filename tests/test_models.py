@@ -239,11 +239,19 @@ class TestClusters:
         found = as_pandas(clusters.cluster_profiles(self.profile_frame(spark, profiles)), "symbol")
         assert np.sum(found.distance**2) == pytest.approx(best)
 
-    def test_a_small_sample_is_refined_over_all_symbols(self, spark):
+    def test_scattered_profiles_settle(self, spark):
         profiles = np.random.default_rng(4).dirichlet(np.full(24, 0.1), size=300)
-        found = clusters.cluster_profiles(self.profile_frame(spark, profiles), sample_size=10)
+        found = clusters.cluster_profiles(self.profile_frame(spark, profiles))
         self.assert_settled(as_pandas(found, "symbol"), profiles)
 
+    def test_a_small_distant_cluster_is_found_among_thousands_of_symbols(self, spark):
+        random = np.random.default_rng(4)
+        sizes = 3000, 3000, 2000, 3
+        planted = [random.dirichlet(1 + 1000 * np.eye(24)[n], size) for n, size in enumerate(sizes)]
+        found = clusters.cluster_profiles(self.profile_frame(spark, np.vstack(planted)))
+        least = sum(group.var(axis=0).sum() * len(group) for group in planted)
+        assert found.selectExpr("sum(distance * distance)").first()[0] <= 1.25 * least
+
     def test_there_are_no_more_clusters_than_distinct_profiles(self, spark):
         profiles = np.eye(24)[[3, 5, 3, 3, 5, 3]]
         found = as_pandas(clusters.cluster_profiles(self.profile_frame(spark, profiles)), "symbol")
@@ -263,15 +271,14 @@ class TestFactors:
         np.testing.assert_allclose(vectors.T @ vectors, np.eye(len(values)), atol=1e-7)
         np.testing.assert_allclose(matrix @ vectors, vectors * values, atol=1e-7)
 
-    @pytest.mark.parametrize("hours_for_one_pass", [0, factors.HOURS_FOR_ONE_PASS])
-    def test_equal_those_of_the_full_correlation_matrix(self, spark, data_dir, hours_for_one_pass):
+    def test_equal_those_of_the_full_correlation_matrix(self, spark, data_dir):
         kept = query(
             data_dir,
             f"SELECT * FROM {sql.HOURLY_RETURNS} QUALIFY count(*) OVER (PARTITION BY symbol) >= 20",
         )
         wide = kept.pivot(index="candle_start", columns="symbol", values="r").fillna(0)
         returns = hourly_returns(read_trades(spark, data_dir))
-        found = factors.principal_factors(returns, hours_for_one_pass=hours_for_one_pass)
+        found = factors.principal_factors(returns)
         self.assert_leading_eigenvectors(found, wide.loc[:, wide.nunique() > 1])
 
     @pytest.mark.parametrize("scales", [[1], [1, -2], [1, 2, 3, -1]])
@@ -303,8 +310,21 @@ class TestRegimes:
         hours = query(data_dir, f"FROM {sql.candles(3_600_000, sql.POSITIVE)} ORDER BY 1, 2")
         found = as_pandas(plans.market_regimes(spark, data_dir), "symbol", "candle_start")
         assert list(found.candle_start) == list(hours.candle_start)
-        assert set(found.regime) == {"calm", "trending", "turbulent"}
-        assert found.confidence.between(0.33, 1).all()
+        is_first = ~found.symbol.duplicated()
+        assert set(found.regime[is_first]) == {"unknown"}
+        assert found.confidence[is_first].isna().all()
+        assert set(found.regime[~is_first]) == {"calm", "trending", "turbulent"}
+        assert found.confidence[~is_first].between(0.33, 1).all()
+
+    def test_the_fit_is_finished_or_else_refused(self, spark, sample_dir):
+        hours = regimes.describe_hours(read_trades(spark, sample_dir))
+        usual, further = (
+            as_pandas(regimes.label_regimes(hours, **options), "symbol", "candle_start").regime
+            for options in ({}, {"tolerance": 1e-8})
+        )
+        assert np.mean(usual != further) < 0.01
+        with pytest.raises(RuntimeError, match="did not settle"):
+            regimes.label_regimes(hours, max_passes=2)
 
 
 class TestUnusualCandles:
@@ -330,8 +350,15 @@ class TestUnusualCandles:
             (trades[3000]["moment"], "open_interest_change", True),
         }
 
-    def test_few_candles_are_unusual_and_thin_symbols_get_no_score(self, spark, data_dir):
+    def test_few_candles_are_unusual_and_all_are_scored(self, spark, data_dir):
         found = as_pandas(plans.unusual_candles(spark, data_dir), "symbol", "candle_start")
-        enough = found.groupby("symbol").symbol.transform("size") >= 30
-        assert np.array_equal(np.isfinite(found.score), enough)
+        assert found.groupby("symbol").size().min() == 1
+        assert np.isfinite(found.score).all()
         assert 0 < found.is_unusual.mean() < 0.05
+
+    def test_a_thin_symbol_is_judged_by_the_market(self, spark):
+        start = datetime(2019, 12, 2)
+        trades = [trade(start + timedelta(minutes=5 * n), volume=5 + n % 3) for n in range(500)]
+        trades += [trade(f"1{n}:00", symbol="THIN", volume=v) for n, v in enumerate([6, 90_000, 5])]
+        scored = anomalies.score_candles(anomalies.describe_candles(frame(spark, trades)))
+        assert scored.where("is_unusual").select("symbol", "volume").collect() == [("THIN", 90_000)]

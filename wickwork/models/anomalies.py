@@ -9,9 +9,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.batches import to_matrix
 from wickwork.functions.clock import FIVE_MINUTES_MS
 from wickwork.operators.candles import series, time_candles, total_volume
 from wickwork.operators.trades import SIDE, TRADED_VOLUME, priced
+from wickwork.sources.workspace import materialize
 
 FEATURES = ("price_range", "volume", "order_flow", "open_interest_change")
 
@@ -45,47 +47,49 @@ def describe_candles(trades: DataFrame, width_ms: int = FIVE_MINUTES_MS) -> Data
     )
 
 
-def score_candles(described: DataFrame, threshold: float = 5.0, min_candles: int = 30) -> DataFrame:
+def score_candles(
+    described: DataFrame, threshold: float = 5.0, prior_candles: int = 10
+) -> DataFrame:
     """Add ``score``, ``is_unusual`` and ``main_cause``, the feature that is farthest from normal.
 
-    Symbols with too few candles to learn from get no score. A task holds one symbol's candles, a
-    number that the calendar bounds.
+    Every candle is scored. What is normal for the whole market counts like ``prior_candles`` of a
+    symbol's own, so it decides for a thin symbol and hardly matters for a busy one. A task holds
+    one symbol's candles, a number that the calendar bounds.
     """
+    # The features, with the long tails of the unbounded ones drawn in.
+    evened = _compressed(FEATURES[0]), "log1p(volume)", "order_flow", _compressed(FEATURES[3])
+    points = materialize(described.selectExpr("*", f"array({', '.join(evened)}) AS point"))
+    moments = (f"{of}(point[{n}])" for of in ("avg", "var_pop") for n in range(len(FEATURES)))
+    market = np.array(points.selectExpr(*moments).first(), float).reshape(2, -1).round(9)
 
     def score_symbol(candles: pa.Table) -> pa.Table:
         candles = candles.sort_by("candle_start")
-        if candles.num_rows < min_candles:
-            scores = pa.nulls(candles.num_rows, pa.float64())
-            causes = pa.nulls(candles.num_rows, pa.string())
-        else:
-            distances, deviations = _robust_distances(_evened_out(candles))
-            scores = pa.array(distances)
-            causes = pa.array(FEATURES).take(np.abs(deviations).argmax(axis=1))
-        return candles.append_column("score", scores).append_column("main_cause", causes)
+        scores, deviations = _robust_distances(to_matrix(candles["point"]), *market, prior_candles)
+        causes = pa.array(FEATURES).take(np.abs(deviations).argmax(axis=1))
+        scored = candles.drop_columns("point").append_column("score", pa.array(scores))
+        return scored.append_column("main_cause", causes)
 
     schema = f"{described.schema.toNullable().toDDL()}, score DOUBLE, main_cause STRING"
-    scored = described.groupBy("symbol").applyInArrow(score_symbol, schema)
-    return scored.selectExpr("*", f"(score > {threshold}) IS TRUE AS is_unusual")
+    scored = points.groupBy("symbol").applyInArrow(score_symbol, schema)
+    return scored.selectExpr("*", f"score > {threshold} AS is_unusual")
 
 
-def _evened_out(candles: pa.Table) -> np.ndarray:
-    """The features, with the long tails of the unbounded ones drawn in."""
-    price_range, volume, flow, change = (candles[name].to_numpy() for name in FEATURES)
-    return np.column_stack([_compressed(price_range), np.log1p(volume), flow, _compressed(change)])
+def _compressed(feature: str) -> str:
+    usual_size = f"median(nullif(abs({feature}), 0)) OVER (PARTITION BY symbol)"
+    return f"sign({feature}) * asinh(abs({feature}) / coalesce({usual_size}, 1))"
 
 
-def _compressed(values: np.ndarray) -> np.ndarray:
-    sizes = np.abs(values[values != 0])
-    return np.arcsinh(values / (np.median(sizes) if len(sizes) else 1))
-
-
-def _robust_distances(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _robust_distances(
+    points: np.ndarray, prior_mean: np.ndarray, prior_variance: np.ndarray, prior_weight: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Distances and standardised deviations, refitted without the farthest points."""
     normal = np.ones(len(points), dtype=bool)
     for _ in range(_TRIMMING_PASSES):
-        spread = np.maximum(points[normal].std(axis=0), _MIN_SPREAD)
-        deviations = (points - points[normal].mean(axis=0)) / spread
-        correlation = deviations[normal].T @ deviations[normal] / normal.sum()
+        weight = normal.sum() + prior_weight
+        offsets = points - (points[normal].sum(axis=0) + prior_weight * prior_mean) / weight
+        variance = ((offsets[normal] ** 2).sum(axis=0) + prior_weight * prior_variance) / weight
+        deviations = offsets / np.maximum(np.sqrt(variance), _MIN_SPREAD)
+        correlation = deviations[normal].T @ deviations[normal] / weight
         np.fill_diagonal(correlation, 1 + _SHRINKAGE)
         distances = np.sqrt((deviations @ np.linalg.inv(correlation) * deviations).sum(axis=1))
         normal = distances <= np.quantile(distances, _NORMAL_SHARE)

@@ -1,23 +1,28 @@
 """Grouping symbols by the hours of the day in which they trade, with k-means.
 
-One run of k-means can settle far from the best division. So many starts compete on a bounded
-sample, and the winner is refined over all symbols with Spark until its centres stand still.
+One run of k-means can settle far from the best division. So many starts compete, all advancing
+together in each pass over all symbols, and the winner is refined until its centres stand still.
 """
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickwork.batches import to_matrix
+from wickwork.batches import from_matrix, to_matrix
 from wickwork.operators.trades import timed
 from wickwork.sources.workspace import materialize
 
-SEED_SAMPLE_SIZE = 5_000
-
 _HOURS = range(24)
-_STARTS = 40
+_STARTS = 128
 _MAX_PASSES = 100
 _STILL = 1e-3
+_LEAST_GAIN = 0.01
+# Sums are kept in whole multiples of this, so that they do not depend on the order of the rows.
+_UNIT = 2.0**-36
 
 
 def hourly_profiles(trades: DataFrame, min_trades: int = 50) -> DataFrame:
@@ -33,28 +38,17 @@ def hourly_profiles(trades: DataFrame, min_trades: int = 50) -> DataFrame:
     )
 
 
-def cluster_profiles(
-    profiles: DataFrame, n_clusters: int = 4, sample_size: int = SEED_SAMPLE_SIZE
-) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, n_clusters: int = 4) -> DataFrame:
     """Each symbol's ``cluster`` and its ``distance`` from that cluster's mean profile.
 
     Clusters are numbered from 1 in the order of their least symbol. There are fewer than
     ``n_clusters`` only if there are fewer distinct profiles.
     """
     profiles = materialize(profiles)
-    # Distinct profiles are drawn, a much repeated one with a greater chance.
-    sample = (
-        profiles.groupBy("profile")
-        .agg(F.expr("count(*) AS weight"))
-        .orderBy(F.expr(f"pmod(xxhash64(profile), {2**50}) / weight"))
-        .limit(sample_size)
-        .toArrow()
-    )
-    if sample.num_rows == 0:
+    if profiles.isEmpty():
         return profiles.selectExpr("symbol", "n_trades", "1 AS cluster", "0D AS distance")
 
-    points, weights = to_matrix(sample["profile"]), sample["weight"].to_numpy()
-    centres = _best_start(points, weights, min(n_clusters, len(points)))
+    centres = _best_start(profiles, _drawn_starts(profiles, n_clusters))
     for _ in range(_MAX_PASSES):
         assigned = profiles.withColumn("distances", _distances(centres)).selectExpr(
             "*", "INT(array_position(distances, array_min(distances))) - 1 AS nearest"
@@ -97,29 +91,61 @@ def _summarise(assigned: DataFrame) -> tuple[np.ndarray, list[str]]:
     return np.array([row.mean for row in clusters]), [row.least_symbol for row in clusters]
 
 
-def _best_start(points: np.ndarray, weights: np.ndarray, n_clusters: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    runs = [_k_means(points, weights, n_clusters, random) for _ in range(_STARTS)]
-    return min(runs, key=lambda centres: weights @ _squares(points, centres).min(axis=1))
+def _drawn_starts(profiles: DataFrame, n_clusters: int) -> np.ndarray:
+    """Centres by start and cluster, each drawn from all profiles as k-means++ draws it."""
+    centres = np.zeros((_STARTS, 0, len(_HOURS)))
+    for turn in range(n_clusters):
+        draw = f"-ln((pmod(xxhash64(symbol, {turn}, start), {2**50}) + 1) / {2**50 + 1})"
+        draws = f"transform(sequence(1, {_STARTS}), start -> {draw}) AS draws"
+        drawn = (
+            profiles.selectExpr("profile", draws)
+            .mapInArrow(partial(_race, centres=centres), "start BIGINT, entry ARRAY<DOUBLE>")
+            .groupBy("start")
+            .agg(F.min("entry").alias("entry"))
+        )
+        winners = to_matrix(drawn.toArrow().sort_by("start")["entry"])
+        if np.isinf(winners[:, 0]).any():
+            break
+        centres = np.concatenate([centres, winners[:, None, 1:]], axis=1)
+    return centres
+
 
+def _race(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each start, the least draw over squared distance, followed by the profile that has it."""
+    for batch in batches:
+        points, times = to_matrix(batch["profile"]), to_matrix(batch["draws"]).T
+        if centres.size:
+            with np.errstate(divide="ignore"):
+                times = times / [_squares(points, own).min(axis=1) for own in centres]
+        entries = np.column_stack([times.min(axis=1), points[times.argmin(axis=1)]])
+        yield pa.record_batch({"start": np.arange(_STARTS), "entry": from_matrix(entries)})
 
-def _k_means(
-    points: np.ndarray, weights: np.ndarray, n_clusters: int, random: np.random.Generator
-) -> np.ndarray:
-    """Lloyd's algorithm from a k-means++ start."""
-    centres, chances = points[:0], weights
-    for _ in range(n_clusters):
-        centres = np.vstack([centres, random.choice(points, p=chances / chances.sum())])
-        chances = weights * _squares(points, centres).min(axis=1)
+
+def _best_start(profiles: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Run Lloyd's algorithm from all starts while any of them gains much, and pick the best."""
+    costs = np.full(len(centres), np.inf)
     for _ in range(_MAX_PASSES):
-        nearest = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
-        members = weights * (nearest == np.arange(n_clusters)[:, None])
-        sizes = members.sum(axis=1, keepdims=True)
-        means = np.where(sizes > 0, members @ points / np.maximum(sizes, 1), centres)
-        if np.array_equal(means, centres):
+        add_up = partial(_add_up, centres=centres)
+        per_task = profiles.select("profile").mapInArrow(add_up, "totals ARRAY<BIGINT>").toArrow()
+        totals = to_matrix(per_task["totals"]).sum(axis=0).reshape(*centres.shape[:2], -1)
+        sizes, squares, sums = totals[..., :1], totals[..., 1], totals[..., 2:]
+        centres = np.where(sizes > 0, sums / np.maximum(sizes, 1), centres)
+        before, costs = costs, squares.sum(axis=1)
+        if np.all(costs >= (1 - _LEAST_GAIN) * before):
             break
-        centres = means
-    return centres
+    return centres[costs.argmin()]
+
+
+def _add_up(batches: Iterable[pa.RecordBatch], centres: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """For each start and cluster: the number, squared distances and sum of the nearest profiles."""
+    totals = np.zeros((*centres.shape[:2], 2 + len(_HOURS)), np.int64)
+    for batch in batches:
+        points = to_matrix(batch["profile"])
+        for own, total in zip(centres, totals, strict=True):
+            squares = _squares(points, own)
+            terms = np.column_stack([np.ones(len(points)), squares.min(axis=1), points])
+            np.add.at(total, squares.argmin(axis=1), np.rint(terms / _UNIT).astype(np.int64))
+    yield pa.record_batch({"totals": [totals.ravel()]})
 
 
 def _squares(points: np.ndarray, centres: np.ndarray) -> np.ndarray:

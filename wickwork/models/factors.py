@@ -2,7 +2,7 @@
 
 With each symbol's returns centred and scaled to unit length as a row of ``Z``, the correlation
 matrix is ``Z Z'``. It has a row for every symbol and is never built: its eigenvectors follow from
-those of ``Z' Z``, whose size depends only on the number of hours.
+the leading singular vectors of ``Z``, which MLlib finds with the rows spread over the cluster.
 """
 
 from collections.abc import Iterable, Iterator
@@ -20,20 +20,12 @@ from wickwork.batches import flatten, from_matrix, to_matrix
 from wickwork.operators.returns import return_vectors
 from wickwork.sources.workspace import materialize
 
-# Up to this many hours Z'Z is summed in one pass and collected; beyond it, it is never formed.
-HOURS_FOR_ONE_PASS = 2_000
-
 _NEGLIGIBLE = 1e-9
 _SYMBOLS_AT_ONCE = 256
 _SCHEMA = "symbol STRING, factor INT, loading DOUBLE, variance_share DOUBLE"
 
 
-def principal_factors(
-    returns: DataFrame,
-    n_factors: int = 3,
-    min_returns: int = 20,
-    hours_for_one_pass: int = HOURS_FOR_ONE_PASS,
-) -> DataFrame:
+def principal_factors(returns: DataFrame, n_factors: int = 3, min_returns: int = 20) -> DataFrame:
     """Each symbol's ``loading`` on the leading factors, and their ``variance_share``.
 
     An hour without a return counts as 0. Symbols with too few returns or constant ones are left
@@ -52,9 +44,7 @@ def principal_factors(
 
     scaled = varying.mapInArrow(partial(_scale, hours=hours), "symbol STRING, row ARRAY<DOUBLE>")
     n_factors = min(n_factors, n_symbols)
-    variances, directions = _leading_directions(
-        scaled, (n_symbols, len(hours)), n_factors, len(hours) <= hours_for_one_pass
-    )
+    variances, directions = _leading_directions(scaled, (n_symbols, len(hours)), n_factors)
     weights = np.zeros((len(hours), n_factors))
     weights[:, : len(variances)] = directions / np.sqrt(variances)
     shares = np.pad(variances, (0, n_factors - len(variances))) / n_symbols
@@ -63,16 +53,12 @@ def principal_factors(
 
 
 def _leading_directions(
-    scaled: DataFrame, shape: tuple[int, int], count: int, in_one_pass: bool
+    scaled: DataFrame, shape: tuple[int, int], count: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The greatest eigenvalues of Z'Z that are not zero, and their eigenvectors as columns."""
     rows = MLUtils.convertVectorColumnsFromML(scaled.select(array_to_vector("row").alias("row")))
-    if in_one_pass:
-        values, vectors = np.linalg.eigh(RowMatrix(rows, *shape).computeGramianMatrix().toArray())
-        values, vectors = values[::-1][:count], vectors[:, ::-1][:, :count]
-    else:
-        decomposition = RowMatrix(materialize(rows), *shape).computeSVD(count)
-        values, vectors = decomposition.s.toArray() ** 2, decomposition.V.toArray()
+    decomposition = RowMatrix(materialize(rows), *shape).computeSVD(count)
+    values, vectors = decomposition.s.toArray() ** 2, decomposition.V.toArray()
     real = values > _NEGLIGIBLE * values[0]
     # An eigenvector's sign is arbitrary; fixing it makes reruns agree.
     signs = np.where(vectors.max(axis=0) >= -vectors.min(axis=0), 1, -1)

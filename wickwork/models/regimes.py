@@ -4,8 +4,9 @@ An hour is described by the symbol's last few returns: their ``volatility``, as
 is usual for the symbol, and their ``trend``, the net move as a share of all movement. Each regime
 has its own normal distribution of the two, and regimes tend to last.
 
-The model is fitted by Baum-Welch. A sequence is one symbol's week, so at most 168 hours. In each
-pass the tasks sum expected counts over their sequences, and only those sums are collected.
+The model is fitted by Baum-Welch. A sequence is one symbol's hours, which the calendar bounds. In
+each pass the tasks sum expected counts over their sequences, and only those sums are collected.
+Plain passes creep towards the fit, so the next model is extrapolated from the last few.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from wickwork.sources.workspace import materialize
 
 _FEATURES = ("volatility", "trend")
 _MIN_VARIANCE = 0.01
+_PASSES_REMEMBERED = 6
+_SYMBOLS_AT_ONCE = 256
 # Keeps the log of a motionless stretch finite.
 _VOLATILITY_FLOOR = 0.1
 _SCHEMA = """symbol STRING, candle_start TIMESTAMP_NTZ, volatility DOUBLE, trend DOUBLE,
@@ -34,42 +37,64 @@ _SCHEMA = """symbol STRING, candle_start TIMESTAMP_NTZ, volatility DOUBLE, trend
 
 
 def describe_hours(trades: DataFrame, lookback: int = 6) -> DataFrame:
-    """Each traded hour's ``volatility`` and ``trend``; null until there are enough returns."""
+    """Each traded hour's ``volatility`` and ``trend``.
+
+    Early hours get their volatility from the returns so far. A symbol's first hour has none, and
+    the trend is null until there are ``lookback`` returns, since fewer would always look like one.
+    """
     recent = series().rowsBetween(1 - lookback, 0)
     measured = (
         with_step(time_candles(positively_priced(trades), HOUR_MS))
         .withColumn("before", F.lag("close").over(series()))
         .withColumn("move", log_return("close", "before"))
-        .withColumns({"net": F.sum("move").over(recent), "path": F.sum(F.abs("move")).over(recent)})
-        .withColumn("path", F.expr(f"if(step >= {lookback}, path, NULL)"))
+        .withColumns({"net": F.avg("move").over(recent), "path": F.avg(F.abs("move")).over(recent)})
         .withColumn("usual", F.expr("median(nullif(path, 0))").over(Window.partitionBy("symbol")))
     )
     return measured.selectExpr(
         "symbol",
         "candle_start",
         f"ln(if(path = 0, 0, path / usual) + {_VOLATILITY_FLOOR}) AS volatility",
-        "if(path = 0, 0, abs(net) / path) AS trend",
+        f"if(step < {lookback}, NULL, if(path = 0, 0, abs(net) / path)) AS trend",
     )
 
 
-def label_regimes(hours: DataFrame, max_passes: int = 12, tolerance: float = 0.02) -> DataFrame:
+def label_regimes(hours: DataFrame, max_passes: int = 500, tolerance: float = 1e-6) -> DataFrame:
     """Add each described hour's most likely ``regime`` and its probability, ``confidence``.
 
-    Fitting stops once no mean or transition probability moves by more than ``tolerance``. Labels
-    use the whole week, so they describe the past and are no trading signal.
+    An hour without any feature is "unknown" and has no confidence. Fitting goes on until the log
+    likelihood per hour gains less than ``tolerance`` and the model stands still, and raises if that
+    takes over ``max_passes``. Labels use later hours too, so they are no trading signal.
     """
-    weeks = materialize(
-        hours.groupBy("symbol", F.expr("trunc(DATE(candle_start), 'WEEK') AS week")).agg(
-            F.sort_array(F.collect_list(F.struct("candle_start", *_FEATURES))).alias("hours")
-        )
-    )
-    model = _Model.first_guess()
+    in_order = F.sort_array(F.collect_list(F.struct("candle_start", *_FEATURES)))
+    histories = materialize(hours.groupBy("symbol").agg(in_order.alias("hours")))
+    model, best, steps = _Model.first_guess(), -np.inf, []
     for _ in range(max_passes):
-        per_task = weeks.mapInArrow(model.count, "counts ARRAY<DOUBLE>").collect()
-        previous, model = model, model.refitted([row.counts for row in per_task])
-        if model.distance_from(previous) <= tolerance:
-            break
-    return weeks.mapInArrow(model.label, _SCHEMA)
+        counted = histories.mapInArrow(model.count, "counts ARRAY<DOUBLE>, fit DOUBLE, n BIGINT")
+        tasks = counted.collect()
+        fit = sum(task.fit for task in tasks) / max(sum(task.n for task in tasks), 1)
+        if len(steps) > 1 and not fit >= best - tolerance:
+            model, steps = steps[-1][1], []
+            continue
+        refitted = model.refitted([task.counts for task in tasks])
+        if fit - best < tolerance and refitted.distance_from(model) < 100 * tolerance:
+            return histories.mapInArrow(refitted.label, _SCHEMA)
+        best, steps = fit, [*steps, (model, refitted)][-_PASSES_REMEMBERED:]
+        model = _extrapolated(steps)
+    raise RuntimeError(f"the regimes did not settle in {max_passes} passes")
+
+
+def _extrapolated(steps: list[tuple[_Model, _Model]]) -> _Model:
+    """Anderson's mix of some passes' results: the one in which their changes cancel best."""
+    before, after = (np.array([step[side].as_vector() for step in steps]) for side in (0, 1))
+    weights = np.linalg.lstsq(np.diff(after - before, axis=0).T, (after - before)[-1], 1e-6)[0]
+    mixed, last = after[-1] - weights @ np.diff(after, axis=0), steps[-1][1]
+    start, transitions, means, variances = np.hsplit(mixed.reshape(3, -1), [1, 4, 6])
+    return _Model(
+        start=_normalised(np.maximum(start.T, last.start / 4))[0],
+        transitions=_normalised(np.maximum(transitions, last.transitions / 4)),
+        means=means,
+        variances=np.maximum(variances, _MIN_VARIANCE),
+    )
 
 
 @dataclass(frozen=True)
@@ -90,16 +115,20 @@ class _Model:
             variances=np.tile([0.15, 0.04], (3, 1)),
         )
 
+    def as_vector(self) -> np.ndarray:
+        return np.column_stack([self.start, self.transitions, self.means, self.variances]).ravel()
+
     def count(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """One row of expected starts, transitions, and feature counts, sums and squared sums."""
-        total = np.zeros_like(self._as_counts())
-        for batch in batches:
+        """One row: expected starts, transitions and moments, the log likelihood, and the hours."""
+        total, fit, n_hours = np.zeros_like(self._as_counts()), 0.0, 0
+        for batch in _in_parts(batches):
             features, filled = _padded(batch)
-            regimes, transitions = self._posteriors(features, filled)
+            regimes, transitions, fits = self._posteriors(features, filled)
+            fit, n_hours = fit + fits[filled].sum(), n_hours + filled.sum()
             seen, values = np.isfinite(features[filled]), np.nan_to_num(features[filled])
             moments = regimes[filled].T @ np.hstack([seen, values, values**2])
             total += np.column_stack([regimes[:, 0].sum(axis=0), transitions, moments])
-        yield pa.record_batch({"counts": [total.ravel()]})
+        yield pa.record_batch({"counts": [total.ravel()], "fit": [fit], "n": [n_hours]})
 
     def refitted(self, counts: list[list[float]]) -> _Model:
         """The model that fits the counts. This one adds an observation, so no regime dies out."""
@@ -122,17 +151,18 @@ class _Model:
         trending = self.means[:, 1].argmax()
         calm, turbulent = (regime for regime in self.means[:, 0].argsort() if regime != trending)
         meaning = {calm: "calm", trending: "trending", turbulent: "turbulent"}
-        names = pa.array([meaning[regime] for regime in sorted(meaning)])
-        for batch in batches:
+        names = pa.array([meaning[regime] for regime in sorted(meaning)] + ["unknown"])
+        for batch in _in_parts(batches):
             features, filled = _padded(batch)
+            blank = np.isnan(features[filled]).all(axis=1)
             regimes = self._posteriors(features, filled)[0][filled]
             hours = batch["hours"].flatten()
             yield pa.record_batch(
                 {
                     "symbol": batch["symbol"].take(np.nonzero(filled)[0]),
                     **{name: hours.field(name) for name in ("candle_start", *_FEATURES)},
-                    "regime": names.take(regimes.argmax(axis=1)),
-                    "confidence": regimes.max(axis=1).round(6),
+                    "regime": names.take(np.where(blank, len(meaning), regimes.argmax(axis=1))),
+                    "confidence": pa.array(regimes.max(axis=1).round(6), mask=blank),
                 }
             )
 
@@ -140,19 +170,18 @@ class _Model:
         moments = [np.ones_like(self.means), self.means, self.variances + self.means**2]
         return np.column_stack([self.start, self.transitions, *moments])
 
-    def _posteriors(
-        self, features: np.ndarray, filled: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Forward-backward: regime probabilities by sequence and hour, and expected transitions."""
+    def _posteriors(self, features: np.ndarray, filled: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Forward-backward: regime probabilities, expected transitions and log likelihoods."""
         misfit = (features[:, :, None] - self.means) ** 2 / self.variances + np.log(self.variances)
         misfit = np.nansum(misfit, axis=3)
         likelihood = np.exp((misfit.min(axis=2, keepdims=True) - misfit) / 2)
 
-        forward = np.empty_like(likelihood)
-        forward[:, 0] = _normalised(self.start * likelihood[:, 0])
-        for hour in range(1, forward.shape[1]):
-            expected = forward[:, hour - 1] @ self.transitions
-            forward[:, hour] = _normalised(expected * likelihood[:, hour])
+        forward, fits, expected = np.empty_like(likelihood), -misfit.min(axis=2) / 2, self.start
+        for hour in range(forward.shape[1]):
+            joint = expected * likelihood[:, hour]
+            forward[:, hour] = _normalised(joint)
+            fits[:, hour] += np.log(joint.sum(axis=1))
+            expected = forward[:, hour] @ self.transitions
 
         regimes, transitions = forward.copy(), np.zeros_like(self.transitions)
         for hour in range(forward.shape[1] - 1, 0, -1):
@@ -160,7 +189,15 @@ class _Model:
             surprise = regimes[:, hour] / (before @ self.transitions)
             regimes[:, hour - 1] = before * (surprise @ self.transitions.T)
             transitions += self.transitions * (before.T @ (surprise * filled[:, hour, None]))
-        return regimes, transitions
+        return regimes, transitions, fits
+
+
+def _in_parts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A few sequences of similar length at a time, so that padding them costs little."""
+    for batch in batches:
+        order = np.argsort(batch["hours"].value_lengths().to_numpy(), stable=True)
+        for start in range(0, batch.num_rows, _SYMBOLS_AT_ONCE):
+            yield batch.take(order[start : start + _SYMBOLS_AT_ONCE])
 
 
 def _padded(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:

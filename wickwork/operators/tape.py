@@ -171,11 +171,12 @@ def time_weighted_prices(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFram
     )
 
 
-def bounce_spreads(trades: DataFrame, min_pairs: int = 20) -> DataFrame:
+def bounce_spreads(trades: DataFrame) -> DataFrame:
     """Roll's estimate of each day's bid-ask ``spread``, from trade prices alone.
 
     Prices bounce between bid and ask, so consecutive changes tend to cancel. The spread is twice
-    the root of minus their mean product, and null where that mean is not negative.
+    the root of minus their mean product, and null where that mean is not negative. Every traded day
+    is returned; ``n_pairs`` says how many products its estimate rests on.
     """
 
     def consecutive_changes(window: WindowSpec) -> dict[str, Column]:
@@ -188,7 +189,6 @@ def bounce_spreads(trades: DataFrame, min_pairs: int = 20) -> DataFrame:
         .rows.selectExpr("*", "DOUBLE(units - before) * (after - units) AS product")
         .groupBy("symbol", "trade_date")
         .agg(F.expr("count(product) AS n_pairs"), F.expr("avg(product) AS mean"))
-        .where(f"n_pairs >= {min_pairs}")
         .selectExpr(
             "* EXCEPT (mean)", f"if(mean < 0, 2 * sqrt(-mean) / {UNITS_PER_POINT}, NULL) AS spread"
         )

@@ -99,7 +99,7 @@ DAILY_SPREAD_ESTIMATE_SQL = f"""
                     AS product
           FROM {sql.PRICED}
           WINDOW w AS (PARTITION BY symbol, moment::DATE ORDER BY {sql.TRADE_ORDER}))
-    GROUP BY 1, 2 HAVING n_pairs >= 20"""
+    GROUP BY 1, 2"""
 
 
 def volume_profile(spark: SparkSession, data_dir: str) -> DataFrame:
