@@ -9,7 +9,7 @@ import pytest
 from wickwork import published_candles, read_trade_files
 from wickwork.operators.candle_kinds import nested_candles
 from wickwork.operators.corrections import corrected_trades
-from wickwork.plans import candles, charts, quality, stages
+from wickwork.plans import candles, charts, estimates, quality, stages
 from wickwork.sources.tables import read_table, read_trades
 
 
@@ -60,7 +60,8 @@ def test_series_work_adds_one_shuffle_of_candles_and_stays_in_the_jvm(spark, sam
 
 def test_layered_results_share_one_scan(spark, sample_dir):
     widths = nested_candles(read_trades(spark, sample_dir))
-    for rows in (widths, quality.deal_id_gaps(spark, sample_dir)):
+    large = estimates.approx_large_trades(spark, sample_dir)
+    for rows in (widths, large, quality.deal_id_gaps(spark, sample_dir)):
         assert executed_plan(rows).count("FileScan") == 1
 
 

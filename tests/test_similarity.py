@@ -7,9 +7,9 @@ import numpy as np
 import pytest
 
 from tests.comparing import assert_matches_sql, connect
-from wickwork.operators.correlation import correlations
+from wickwork.operators.correlation import correlations, with_partner_blocks
 from wickwork.operators.returns import hourly_returns
-from wickwork.operators.similarity import nearest_earlier_days
+from wickwork.operators.similarity import day_shapes, nearest_earlier_days
 from wickwork.plans import sql_parts as sql
 from wickwork.plans.market import RETURN_CORRELATIONS_SQL, similar_trading_days
 from wickwork.sources.tables import read_trades
@@ -43,7 +43,13 @@ def test_similar_days_are_the_true_nearest(spark, data_dir):
         f"""SELECT symbol, moment::DATE, [{path}] FROM {sql.POSITIVE}
             WHERE {sql.DEFAULT_HOURS} GROUP BY 1, 2 HAVING count(*) >= 20"""
     )
-    assert_true_neighbours(similar_trading_days(spark, data_dir), days.fetchall())
+    exact = nearest_earlier_days(day_shapes(read_trades(spark, data_dir)), reach=1)
+    assert_true_neighbours(exact, days.fetchall())
+
+    fifth = {row[:2]: row.distance for row in exact.orderBy("place").collect()}
+    found = similar_trading_days(spark, data_dir).collect()
+    assert len(found) == exact.count()
+    assert np.mean([row.distance <= fifth[row[:2]] for row in found]) > 0.98
 
 
 def test_the_search_stays_exact_with_small_cells_and_a_flood_of_equal_shapes(spark):
@@ -55,7 +61,33 @@ def test_the_search_stays_exact_with_small_cells_and_a_flood_of_equal_shapes(spa
         for number, shape in enumerate(shapes)
     ]
     table = spark.createDataFrame(days, "symbol STRING, trade_date DATE, shape ARRAY<DOUBLE>")
-    assert_true_neighbours(nearest_earlier_days(table, days_per_cell=20), days)
+    assert_true_neighbours(nearest_earlier_days(table, days_per_cell=20, reach=1), days)
+
+
+def test_the_shorter_reach_finds_nearly_all_true_neighbours(spark):
+    random = np.random.default_rng(5)
+    shapes = random.normal(size=(20_000, 8)).cumsum(axis=1)
+    dates = random.integers(200, size=len(shapes))
+    days = [
+        (str(n), date(2019, 1, 1) + timedelta(int(dates[n])), shape.tolist())
+        for n, shape in enumerate(shapes)
+    ]
+    table = spark.createDataFrame(days, "symbol STRING, trade_date DATE, shape ARRAY<DOUBLE>")
+    right = []
+    for row in nearest_earlier_days(table).where("INT(symbol) < 400").collect():
+        own = int(row.symbol)
+        distances = np.linalg.norm(shapes[dates < dates[own]] - shapes[own], axis=1)
+        right.append(row.distance <= np.partition(distances, 4)[4] + 1e-9)
+    assert len(right) == 5 * np.count_nonzero(dates[:400]) and np.mean(right) > 0.95
+
+
+def test_symbols_meet_only_the_blocks_of_their_own_time(spark):
+    vectors = spark.range(2000).selectExpr(
+        "STRING(id) AS symbol",
+        "transform(sequence(id, id + 29), hour -> hour * 3600000000) AS hours",
+        "array_repeat(0D, 30) AS returns",
+    )
+    assert 2000 < with_partner_blocks(vectors, min_hours=10, symbols_per_block=50).count() < 4000
 
 
 def test_correlations_do_not_depend_on_the_blocks(spark, data_dir):

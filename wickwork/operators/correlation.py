@@ -1,8 +1,9 @@
 """Correlations between the hourly returns of all symbols, by blocked matrix products.
 
 Joining returns on the hour would shuffle a row for every pair of symbols in every hour. Instead the
-symbols are dealt into blocks of fixed size, and one task multiplies the return matrices of two
-blocks. A pair exists only as a finished result.
+symbols are dealt into blocks by when they began to trade, and one task multiplies the return
+matrices of two blocks. A symbol is sent only to the blocks in whose time it has enough returns, so
+the work grows with the pairs that lived at the same time. A pair exists only as a finished result.
 """
 
 import math
@@ -13,11 +14,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickwork.batches import flatten
+from wickwork.functions.clock import HOUR_MS
 from wickwork.operators.components import connected_components
 from wickwork.operators.returns import return_vectors
 from wickwork.sources.workspace import materialize
 
-SYMBOLS_PER_BLOCK = 128
+SYMBOLS_PER_BLOCK = 512
+# Blocks are smaller where histories are so long that their matrix would have more entries.
+_ENTRIES_PER_BLOCK = 2_000_000
 # A variance below this share of its sum of squares has lost digits and is computed again.
 _CANCELLATION = 1e-4
 _PAIR_SCHEMA = "one STRING, other STRING, n_hours BIGINT, correlation DOUBLE"
@@ -48,6 +52,30 @@ def correlated_groups(returns: DataFrame, above: float = 0.7, min_hours: int = 2
     return members.join(sizes, "group_symbol").selectExpr("symbol", "group_symbol", "group_size")
 
 
+def with_partner_blocks(
+    vectors: DataFrame, min_hours: int, symbols_per_block: int = SYMBOLS_PER_BLOCK
+) -> DataFrame:
+    """Each symbol with its ``block``, once for every ``partner`` block that it can pair with."""
+    eligible = vectors.where(f"size(returns) >= {min_hours}")
+    lifetime = f"(array_max(hours) - hours[0]) DIV {1000 * HOUR_MS} + 1"
+    n_symbols, longest = eligible.selectExpr("count(*)", f"nvl(max({lifetime}), 1)").first()
+    block_size = min(symbols_per_block, math.ceil(_ENTRIES_PER_BLOCK / longest))
+    n_blocks = max(math.ceil(n_symbols / block_size), 1)
+
+    # The hash, which is less than an hour, lets a cut fall among symbols that began together.
+    began = F.expr(f"hours[0] + pmod(xxhash64(symbol), {1000 * HOUR_MS})")
+    shares = [number / n_blocks for number in range(n_blocks)]
+    cuts = eligible.select(began.alias("began")).approxQuantile("began", shares, 0.1 / n_blocks)
+    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut <= began)
+    blocked = eligible.withColumn("block", F.size(passed))
+    spans = blocked.groupBy("block").agg(F.expr("min(hours[0])"), F.max(F.array_max("hours")))
+    partners = F.filter(
+        F.lit([list(span) for span in spans.collect()]).cast("array<array<bigint>>"),
+        lambda span: F.size(F.filter("hours", lambda h: h.between(span[1], span[2]))) >= min_hours,
+    )
+    return blocked.withColumn("partner", F.explode(F.transform(partners, lambda span: span[0])))
+
+
 def _correlate(
     vectors: DataFrame, min_hours: int, above: float | None, symbols_per_block: int
 ) -> DataFrame:
@@ -63,14 +91,8 @@ def _correlate(
             }
         )
 
-    eligible = vectors.where(f"size(returns) >= {min_hours}")
-    n_blocks = max(math.ceil(eligible.count() / symbols_per_block), 1)
     return (
-        eligible.selectExpr(
-            "*",
-            f"pmod(xxhash64(symbol), {n_blocks}) AS block",
-            f"explode(sequence(0, {n_blocks - 1})) AS partner",
-        )
+        with_partner_blocks(vectors, min_hours, symbols_per_block)
         .withColumn("row_block", F.least("block", "partner"))
         .withColumn("col_block", F.greatest("block", "partner"))
         .groupBy("row_block", "col_block")

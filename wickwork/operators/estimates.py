@@ -46,14 +46,18 @@ def feed_delays(trades: DataFrame) -> DataFrame:
 
 
 def large_trades(trades: DataFrame, quantile: float = 0.99) -> DataFrame:
-    """Each symbol's estimated size ``threshold`` and the exact count and volume above it."""
+    """Each symbol's size ``threshold`` and the count and volume of its trades above it.
+
+    All come from one histogram of sizes, which tasks reduce their trades to before the shuffle.
+    """
     sized = trades.where("symbol IS NOT NULL AND volume > 0").selectExpr("symbol", "volume AS size")
-    thresholds = sized.groupBy("symbol").agg(
-        F.expr(f"percentile_approx(size, {quantile}, {QUANTILE_ACCURACY}) AS threshold")
-    )
-    histogram = sized.groupBy("symbol", "size").agg(F.expr("count(*) AS n"))
+    of_symbol = "PARTITION BY symbol"
+    share = f"sum(n) OVER ({of_symbol} ORDER BY size) / sum(n) OVER ({of_symbol})"
     return (
-        histogram.join(thresholds, "symbol")
+        sized.groupBy("symbol", "size")
+        .agg(F.expr("count(*) AS n"))
+        .selectExpr("*", f"{share} >= {quantile} AS reached")
+        .selectExpr("*", f"min(if(reached, size, NULL)) OVER ({of_symbol}) AS threshold")
         .groupBy("symbol")
         .agg(
             F.expr("sum(n) AS n_trades"),

@@ -14,7 +14,6 @@ Prices are whole ten-thousandths throughout.
 """
 
 from bisect import bisect_left
-from collections import deque
 from collections.abc import Iterable, Iterator
 from functools import partial, reduce
 from itertools import groupby
@@ -37,6 +36,7 @@ _DAY = ("symbol", "trade_date")
 _SLICE = (*_DAY, "slice")
 _SLICE_SCHEMA = "symbol STRING, trade_date DATE, slice INT"
 _ORDER = ("moment", "deal_id", "units")
+_FIRST_STRETCH = 128
 
 
 class _OpenBar(NamedTuple):
@@ -120,16 +120,17 @@ def _list_outcomes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _outcomes(prices: np.ndarray, span: int) -> list[_Outcome]:
     """The outcome for each place among the prices where an inherited bar could end."""
-    next_starts = _next_starts(prices.tolist(), span)
+    next_starts = _next_starts(prices, span)
     # From a fresh start at each row: the number of bars completed, and where the last one starts.
-    n_bars, last_start = [0] * (len(prices) + 1), list(range(len(prices) + 1))
-    for start, following in reversed(list(enumerate(next_starts))):
-        n_bars[start], last_start[start] = n_bars[following] + 1, last_start[following]
+    last_start = np.append(next_starts, np.arange(len(next_starts), len(prices) + 1))
+    n_bars = (np.arange(len(last_start)) < len(next_starts)).astype(np.int64)
+    while (further := n_bars[last_start]).any():
+        n_bars, last_start = n_bars + further, last_start[last_start]
     high_from = np.maximum.accumulate(np.append(prices, _OpenBar().high)[::-1])[::-1]
     low_from = np.minimum.accumulate(np.append(prices, _OpenBar().low)[::-1])[::-1]
 
     # An inherited bar is at least as wide as a fresh one, so it ends no later.
-    head = prices[: next_starts[0]] if next_starts else prices
+    head = prices[: next_starts[0]] if len(next_starts) else prices
     highs, lows = np.maximum.accumulate(head), np.minimum.accumulate(head)
     outcomes = []
     for row in np.flatnonzero(np.diff(highs - lows, prepend=-1)):
@@ -138,21 +139,23 @@ def _outcomes(prices: np.ndarray, span: int) -> list[_Outcome]:
     return outcomes
 
 
-def _next_starts(prices: list[int], span: int) -> list[int]:
-    """For a bar started at each row, where the next one starts; as far as such bars complete."""
-    next_starts = []
-    peaks, troughs = deque(), deque()
-    for row, price in enumerate(prices):
-        while peaks and prices[peaks[-1]] <= price:
-            peaks.pop()
-        while troughs and prices[troughs[-1]] >= price:
-            troughs.pop()
-        peaks.append(row)
-        troughs.append(row)
-        while prices[peaks[0]] - prices[troughs[0]] >= span:
-            oldest = (peaks if peaks[0] < troughs[0] else troughs).popleft()
-            next_starts += [row + 1] * (oldest + 1 - len(next_starts))
-    return next_starts
+def _next_starts(prices: np.ndarray, span: int) -> np.ndarray:
+    """For a bar started at each row, where the next one starts; as far as such bars complete.
+
+    All bars grow at once, by stretches of halving length, as long as they stay below the span.
+    """
+    stretches = [(1, prices, prices)]
+    while 2 * stretches[-1][0] <= len(prices):
+        n, highs, lows = stretches[-1]
+        doubled = np.maximum(highs[:-n], highs[n:]), np.minimum(lows[:-n], lows[n:])
+        stretches.append((2 * n, *doubled))
+    ends, high, low = np.arange(len(prices)), prices, prices
+    for n, highs, lows in reversed(stretches):
+        top = np.maximum(high, highs.take(ends, mode="clip"))
+        bottom = np.minimum(low, lows.take(ends, mode="clip"))
+        fits = (ends < len(highs)) & (top - bottom < span)
+        ends, high, low = ends + n * fits, np.where(fits, top, high), np.where(fits, bottom, low)
+    return ends[ends < len(prices)] + 1
 
 
 def _followed_by(first: list[_Outcome], second: list[_Outcome], span: int) -> list[_Outcome]:
@@ -201,7 +204,7 @@ def _cut_bars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for head, rows in runs(batch, *_SLICE, "span", *_OpenBar._fields):
             if head != current:
                 current, bar = head, _OpenBar(*(head[name] for name in _OpenBar._fields))
-            ends, after = _bar_ends(prices[rows].tolist(), head["span"], bar)
+            ends, after = _bar_ends(prices[rows], head["span"], bar)
             begun = [rows.start + end for end in (0, *ends) if rows.start + end < rows.stop]
             firsts += begun
             numbers += range(bar.bars_before + 1, bar.bars_before + 1 + len(begun))
@@ -226,15 +229,20 @@ def _cut_bars(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         position += len(prices)
 
 
-def _bar_ends(prices: list[int], span: int, bar: _OpenBar) -> tuple[list[int], _OpenBar]:
-    """After how many of the prices a bar ends, and the bar that is left open."""
-    ends = []
+def _bar_ends(prices: np.ndarray, span: int, bar: _OpenBar) -> tuple[list[int], _OpenBar]:
+    """After how many of the prices a bar ends, and the bar that is left open.
+
+    A bar's end is looked for in whole stretches of prices, each twice as long as the one before.
+    """
+    ends, done, length = [], 0, _FIRST_STRETCH
     _, high, low = bar
-    for count, price in enumerate(prices, start=1):
-        if low <= price <= high:
-            continue
-        high, low = max(high, price), min(low, price)
-        if high - low >= span:
-            ends.append(count)
-            _, high, low = _OpenBar()
+    while done < len(prices):
+        stretch = prices[done : done + length]
+        highs = np.maximum(np.maximum.accumulate(stretch), high)
+        lows = np.minimum(np.minimum.accumulate(stretch), low)
+        if (below := int((highs - lows).searchsorted(span))) < len(stretch):
+            done, length, (_, high, low) = done + below + 1, _FIRST_STRETCH, _OpenBar()
+            ends.append(done)
+        else:
+            done, length, high, low = done + length, 2 * length, highs[-1], lows[-1]
     return ends, _OpenBar(bar.bars_before + len(ends), high, low)

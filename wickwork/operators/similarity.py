@@ -2,8 +2,8 @@
 
 A k-d tree, grown on a sample, divides the days into cells of similar shapes. A day first looks in
 its own cell, which gives a radius that its true neighbours must lie within. It then visits only
-the cells that this radius reaches. No candidate is passed over, so the search is exact, up to
-distances that differ by less than 1e-9.
+the cells that reach well into this radius. Those that merely graze it are most of all cells in a
+large table and hardly ever hold a neighbour.
 """
 
 from __future__ import annotations
@@ -63,9 +63,13 @@ def day_shapes(
 
 
 def nearest_earlier_days(
-    shapes: DataFrame, count: int = 5, days_per_cell: int = DAYS_PER_CELL
+    shapes: DataFrame, count: int = 5, days_per_cell: int = DAYS_PER_CELL, reach: float = 0.5
 ) -> DataFrame:
-    """For each day, the ``count`` days on earlier dates with the least Euclidean distance."""
+    """For each day, ``count`` days on earlier dates at the least Euclidean distances found.
+
+    A day visits the cells within ``reach`` times its radius. With a half, over 95% of the matches
+    are among the true nearest. With 1 all are, up to distances that differ by less than 1e-9.
+    """
     days = materialize(
         shapes.selectExpr(
             "symbol",
@@ -96,9 +100,8 @@ def nearest_earlier_days(
         .applyInArrow(add_radius, f"{_PLACED_SCHEMA}, radius DOUBLE")
     )
     first_dates = dict(placed.groupBy("cell").agg(F.min("trade_date")).collect())
-    probes = placed.mapInArrow(
-        partial(tree.visit, first_dates=first_dates), f"{_DAY_SCHEMA}, radius DOUBLE, cell BIGINT"
-    )
+    visit = partial(tree.visit, first_dates=first_dates, reach=reach)
+    probes = placed.mapInArrow(visit, f"{_DAY_SCHEMA}, radius DOUBLE, cell BIGINT")
     members = placed.drop("position", "radius")
     place = """row_number() OVER (PARTITION BY symbol, trade_date
                                   ORDER BY distance, match_date, match_symbol) AS place"""
@@ -165,13 +168,14 @@ class _Tree:
             yield placed.append_column("cell", pa.array(cells))
 
     def visit(
-        self, batches: Iterable[pa.RecordBatch], first_dates: dict[int, date]
+        self, batches: Iterable[pa.RecordBatch], first_dates: dict[int, date], reach: float
     ) -> Iterator[pa.RecordBatch]:
-        """Repeat each day for every cell within its radius that holds an earlier day."""
+        """Repeat each day for every cell within its reach that holds an earlier day."""
         for batch in batches:
             dates = batch["trade_date"].to_numpy(zero_copy_only=False)
             probes = batch.select(["symbol", "trade_date", "shape", "radius"])
-            for cell, rows in self._reach(to_matrix(batch["position"]), batch["radius"].to_numpy()):
+            radii = reach * batch["radius"].to_numpy()
+            for cell, rows in self._reach(to_matrix(batch["position"]), radii):
                 later = rows[dates[rows] > np.datetime64(first_dates.get(cell))]
                 if len(later):
                     yield probes.take(later).append_column("cell", pa.repeat(cell, len(later)))
