@@ -36,6 +36,7 @@ from wickwork.operators.trades import (
     with_trade_date,
     within_hours,
 )
+from wickwork.sources.workspace import written
 
 CHART_WIDTHS_MS = (MINUTE_MS, FIVE_MINUTES_MS, 15 * MINUTE_MS, HOUR_MS, DAY_MS)
 
@@ -165,6 +166,26 @@ def session_candles(trades: DataFrame, sessions: DataFrame) -> DataFrame:
     return candles.selectExpr(*keys, *OHLC, "n_trades", "volume")
 
 
+def booking_date_candles(trades: DataFrame, sessions: DataFrame) -> DataFrame:
+    """One candle per symbol and booking date: the earliest among the sessions a trade lies in.
+
+    The calendar is first cut into stretches that do not overlap, so no trade is joined twice.
+    """
+    edges = sessions.selectExpr("explode(array(opens_at, closes_at)) AS edge").distinct()
+    stretches = edges.selectExpr("edge", "lead(edge) OVER (ORDER BY edge) AS next_edge")
+    booked = (
+        with_session(stretches, sessions, "edge")
+        .groupBy("edge", "next_edge")
+        .agg(F.min("trade_date"))
+        .toDF("opens_at", "closes_at", "trade_date")
+    )
+    keys = ["symbol", "trade_date"]
+    # Once it is a table, Spark knows the calendar's size and need not shuffle the trades.
+    in_session = with_session(priced(trades), written(booked, "calendar"))
+    candles = aggregate_candles(in_session, keys, total_volume())
+    return candles.selectExpr(*keys, "first_moment", "last_moment", *OHLC, "n_trades", "volume")
+
+
 def roll_up_published(candles: DataFrame) -> DataFrame:
     """Daily, weekly and monthly candles from published ones, whose trades may be long gone.
 

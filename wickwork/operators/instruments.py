@@ -7,10 +7,12 @@ beyond that.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickwork.functions.clock import HOUR_MS
 from wickwork.functions.prices import to_units
-from wickwork.operators.candles import OHLC, daily_candles, merge_candles
+from wickwork.operators.candles import OHLC, aggregate_candles, daily_candles, merge_candles
 from wickwork.operators.components import connected_components
-from wickwork.operators.trades import priced
+from wickwork.operators.slicing import Total, cut_into_slices
+from wickwork.operators.trades import priced, with_candle_start, with_trade_date
 
 
 def futures(instruments: DataFrame) -> DataFrame:
@@ -64,6 +66,38 @@ def continuous_series(trades: DataFrame, instruments: DataFrame) -> DataFrame:
     )
 
 
+def spread_candles(trades: DataFrame, instruments: DataFrame, width_ms: int = HOUR_MS) -> DataFrame:
+    """Candles of how far each future's price lies above that of the one expiring before it.
+
+    There is a point whenever either trades, once both have on that date. Their latest prices are
+    carried along the day, in slices if the pair is crowded.
+    """
+    by_expiry = Window.partitionBy("underlying").orderBy("expiry", "symbol")
+    pair = ["underlying", "near_symbol", "far_symbol"]
+    legs = (
+        futures(instruments)
+        .where("expiry IS NOT NULL")
+        .select("underlying", "symbol", F.lead("symbol").over(by_expiry))
+        .toDF(*pair)
+        .where("far_symbol IS NOT NULL")
+        .selectExpr("*", "explode(array(near_symbol, far_symbol)) AS symbol")
+    )
+    last_prices = (
+        F.expr(f"max(if(symbol = {leg}_symbol, struct(deal_id, price), NULL)).price AS {leg}_now")
+        for leg in ("near", "far")
+    )
+    traded = with_trade_date(priced(trades)).join(legs, "symbol")
+    moments = traded.groupBy(*pair, "trade_date", "moment").agg(*last_prices)
+    days = cut_into_slices(moments, [*pair, "trade_date"], ["moment"], distinct=True)
+    points = (
+        days.with_totals(near=Total("last", "near_now"), far=Total("last", "far_now"))
+        .rows.selectExpr(*pair, "moment", "0 AS deal_id", "CAST(far - near AS DECIMAL(38,4)) price")
+        .where("price IS NOT NULL")
+    )
+    candles = aggregate_candles(with_candle_start(points, width_ms), [*pair, "candle_start"])
+    return candles.selectExpr(*pair, "candle_start", *OHLC, "n_trades AS n_points")
+
+
 def current_symbols(renames: DataFrame) -> DataFrame:
     """Each ``symbol`` whose chain of renames ends, with the ``current_symbol`` it ends in.
 

@@ -115,6 +115,47 @@ CANDLES_BY_SESSION_SQL = f"""
     GROUP BY 1, 2, 3, 4"""
 
 
+def candles_by_booking_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily candles by booking date, where an evening session opens the next trading day."""
+    sessions = read_table(spark, data_dir, "trading_sessions")
+    return candle_kinds.booking_date_candles(read_trades(spark, data_dir), sessions)
+
+
+CANDLES_BY_BOOKING_DATE_SQL = f"""
+    SELECT symbol, trade_date, min(moment) AS first_moment, max(moment) AS last_moment, {sql.OHLC},
+           count(*) AS n_trades, sum({sql.VOLUME})::BIGINT AS volume
+    FROM (SELECT *, (SELECT min(trade_date) FROM trading_sessions
+                     WHERE opens_at <= moment AND moment < closes_at) AS trade_date
+          FROM {sql.PRICED})
+    WHERE trade_date IS NOT NULL GROUP BY 1, 2"""
+
+
+def calendar_spread_candles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly candles of the price difference between neighbouring futures of an underlying."""
+    listed = read_table(spark, data_dir, "instruments")
+    return instruments.spread_candles(read_trades(spark, data_dir), listed)
+
+
+CALENDAR_SPREAD_CANDLES_SQL = f"""
+    WITH pairs AS (
+        SELECT underlying, symbol AS near_symbol,
+               lead(symbol) OVER (PARTITION BY underlying ORDER BY expiry, symbol) AS far_symbol
+        FROM instruments WHERE kind = 'future' AND expiry IS NOT NULL),
+    prices AS (
+        SELECT symbol, moment, moment::DATE AS day, last(price ORDER BY {sql.TRADE_ORDER}) AS price
+        FROM {sql.PRICED} GROUP BY 1, 2),
+    points AS (
+        SELECT m.*, (f.price - n.price)::DECIMAL(38,4) AS gap
+        FROM (SELECT DISTINCT pairs.*, moment, day
+              FROM pairs, unnest([near_symbol, far_symbol]) legs(leg), prices WHERE symbol = leg) m
+        ASOF JOIN prices n ON n.symbol = near_symbol AND n.day = m.day AND m.moment >= n.moment
+        ASOF JOIN prices f ON f.symbol = far_symbol AND f.day = m.day AND m.moment >= f.moment)
+    SELECT underlying, near_symbol, far_symbol, date_trunc('hour', moment) AS candle_start,
+           arg_min(gap, moment) AS open, max(gap) AS high, min(gap) AS low,
+           arg_max(gap, moment) AS close, count(*) AS n_points
+    FROM points GROUP BY 1, 2, 3, 4"""
+
+
 def candles_sliding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Overlapping fifteen-minute candles that advance every five minutes."""
     return candle_kinds.sliding_candles(read_trades(spark, data_dir))

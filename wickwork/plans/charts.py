@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.clock import FIVE_MINUTES_MS, HOUR_MS
-from wickwork.operators import indicators, signals
+from wickwork.operators import backtests, indicators, signals
 from wickwork.operators.candles import spread_by_symbol, time_candles, total_volume
 from wickwork.operators.trades import positively_priced, priced
 from wickwork.plans import sql_parts as sql
@@ -216,3 +216,42 @@ def _crossover_sql(fast: int, slow: int) -> str:
 CROSSOVER_SIGNAL_RESULTS_SQL = " UNION ALL ".join(
     _crossover_sql(fast, slow) for fast in (3, 5, 10) for slow in (20, 50)
 )
+
+
+def stop_target_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buy at each five-minute close, and see whether a 1% stop or target is reached first."""
+    return backtests.stop_or_target(read_trades(spark, data_dir))
+
+
+STOP_TARGET_BACKTEST_SQL = f"""
+    WITH later AS (
+        SELECT c.symbol, candle_start, close AS entry_price, moment, price,
+               CASE WHEN price * 100::HUGEINT >= close * 101::HUGEINT THEN 'target'
+                    WHEN price * 100::HUGEINT <= close * 99::HUGEINT THEN 'stop'
+                    ELSE 'day_end' END AS outcome,
+               row_number() OVER (PARTITION BY c.symbol, candle_start ORDER BY {sql.TRADE_ORDER}) n
+        FROM {sql.candles(FIVE_MINUTES_MS, sql.POSITIVE)} c JOIN {sql.POSITIVE} t
+          ON t.symbol = c.symbol AND moment::DATE = candle_start::DATE
+         AND moment >= candle_start + INTERVAL 5 MINUTE)
+    SELECT symbol, candle_start, entry_price, outcome, moment AS exit_moment, price AS exit_price,
+           (price - entry_price)::DECIMAL(15,4) AS points
+    FROM later
+    QUALIFY row_number() OVER (PARTITION BY symbol, candle_start
+                               ORDER BY outcome = 'day_end', if(outcome = 'day_end', -n, n)) = 1"""
+
+
+def value_at_risk_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each hour's 95% value at risk and expected shortfall, and whether it lost more."""
+    return backtests.value_at_risk(chart_candles(spark, data_dir, HOUR_MS))
+
+
+VALUE_AT_RISK_BACKTEST_SQL = f"""
+    SELECT symbol, candle_start, side, loss, worst[5] AS value_at_risk,
+           list_avg(worst) AS expected_shortfall, loss > worst[5] AS breached
+    FROM (SELECT *, CASE WHEN count(*) OVER w = 100
+                         THEN list_reverse_sort(list(loss) OVER w)[:5] END AS worst
+          FROM (SELECT symbol, candle_start, unnest(['long', 'short']) AS side,
+                       unnest([before - close, close - before])::DECIMAL(38,4) AS loss
+                FROM {sql.numbered(HOUR_MS)} WHERE n > 1)
+          WINDOW w AS (PARTITION BY symbol, side ORDER BY candle_start
+                       ROWS BETWEEN 100 PRECEDING AND 1 PRECEDING))"""

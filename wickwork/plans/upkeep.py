@@ -6,6 +6,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from wickwork.functions.clock import FIVE_MINUTES_MS, HOUR_MS
+from wickwork.jobs.candle_history import CandleHistory
 from wickwork.jobs.candle_store import CandleStore
 from wickwork.jobs.trade_store import TradeStore
 from wickwork.operators.candles import OHLC
@@ -86,3 +87,39 @@ CANDLES_DATE_BACKFILL_SQL = f"""
     FROM (SELECT *, moment >= DATE '2019-12-09' AND moment < DATE '2019-12-21' AS rebuilt
           FROM {sql.PRICED})
     WHERE rebuilt OR received_at::DATE <= moment::DATE GROUP BY symbol, candle_start, rebuilt"""
+
+
+def candle_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of each five-minute candle with the time in which it was known."""
+    history = CandleHistory(spark, scratch_folder(spark, "candle-history"), FIVE_MINUTES_MS)
+    history.rebuild(read_trades(spark, data_dir), read_table(spark, data_dir, "trade_corrections"))
+    return history.versions()
+
+
+CANDLE_VERSIONS_SQL = f"""
+    WITH t AS (
+        SELECT DISTINCT symbol, {sql.bucket(FIVE_MINUTES_MS)} AS candle_start, moment, deal_id,
+               price, received_at
+        FROM trades WHERE symbol IS NOT NULL AND moment IS NOT NULL),
+    c AS (
+        SELECT * FROM trade_corrections WHERE kind IN ('cancel', 'amend')
+        QUALIFY row_number() OVER (PARTITION BY deal_id, issued_at ORDER BY -correction_id) = 1),
+    instants AS (
+        SELECT symbol, candle_start, received_at AS instant FROM t
+        UNION SELECT symbol, candle_start, issued_at FROM t JOIN c USING (deal_id)),
+    known AS (
+        SELECT symbol, candle_start, instant, moment, k.deal_id, coalesce(new_price, price) AS price
+        FROM (FROM instants JOIN t USING (symbol, candle_start) WHERE received_at <= instant) k
+        ASOF LEFT JOIN c ON k.deal_id = c.deal_id AND instant >= issued_at
+        WHERE kind IS DISTINCT FROM 'cancel'),
+    changes AS (
+        SELECT *, [open, high, low, close] AS prices
+        FROM instants LEFT JOIN (
+            SELECT symbol, candle_start, instant, {sql.OHLC} FROM known
+            WHERE price IS NOT NULL GROUP BY 1, 2, 3) USING (symbol, candle_start, instant)
+        QUALIFY prices IS DISTINCT FROM
+                lag(prices) OVER (PARTITION BY symbol, candle_start ORDER BY instant))
+    SELECT symbol, candle_start, instant AS valid_from,
+           lead(instant) OVER (PARTITION BY symbol, candle_start ORDER BY instant) AS valid_to,
+           open, high, low, close
+    FROM changes QUALIFY open IS NOT NULL"""
