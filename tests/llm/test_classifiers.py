@@ -101,7 +101,8 @@ def test_labels_teach_words_that_no_list_has(spark):
 
 def test_a_much_copied_text_does_not_bring_in_all_its_words(spark):
     original = " ".join(f"{number}rare" for number in range(100, 160))
-    toxic = [f"{original} zorblat {n}" for n in range(30)] + [sprinkled(n, SLANG) for n in range(20)]
+    toxic = [f"{original} zorblat {n}" for n in range(30)]
+    toxic += [sprinkled(n, SLANG) for n in range(20)]
     rows = [(text, 1.0) for text in toxic] + [(prose(60, n), 0.0) for n in range(100, 400)]
     words = induce_lexicons(spark.createDataFrame(rows, "text STRING, label DOUBLE"))[0].terms
     assert words[0] == "zorblat" and sum(word.endswith("rare") for word in words) <= 1

@@ -72,7 +72,7 @@ def test_masks_that_could_miss_an_overlap_are_refused():
 
 def test_odd_rows(spark, odd, nothing):
     texts = [row[1] for row in odd_rows()]
-    rows = [(0, None), (1, ""), (None, texts[3][-200:]), (3, texts[4]), (3, texts[4]), (4, texts[7])]
+    rows = [(0, None), (1, ""), (None, texts[3][-200:]), *[(3, texts[4])] * 2, (4, texts[7])]
     items = benchmark(spark, rows)
     report = contamination_report(odd, items)
     assert report.count() == 9

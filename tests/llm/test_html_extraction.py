@@ -11,7 +11,7 @@ SECOND = "By noon, the water had begun to fall, and people, at last, could start
 CHATTER = "Well, I think, honestly, that this is, by far, the longest, best remark, ever made. " * 5
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 LINES = ["Flood", FIRST, "No.", SECOND]
-LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, number {n}</a>' for n in "123")
+LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, no. {n}</a>' for n in "123")
 
 LAYOUTS = {
     "semantic tags": f"""<html><head><title>T</title><style>p {{}}</style></head><body>
@@ -41,7 +41,8 @@ def test_the_article_is_found_in_any_layout(layout):
 
 
 def test_references_and_white_space():
-    html = "<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#8364;5 &lt;b&gt; &amp;lt; <a href=x>now</a> &am</p>"
+    html = "<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#8364;5 &lt;b&gt; &amp;lt; "
+    html += "<a href=x>now</a> &am</p>"
     assert extract_main_text(html) == "Fish & chips €5 <b> &lt; now &am"
     assert extract_main_text(f"&#{'0' * 5000}65;&#{'9' * 5000};") == "A\N{REPLACEMENT CHARACTER}"
 

@@ -77,5 +77,6 @@ def test_odd_rows(spark, odd, nothing):
         (None, 76, None, 0, True),
     ]
     long_copy = documents(spark, [(9, changed(prose(400_000, "long"), [0, 9]))], clashing=True)
-    assert listed(drop_near_duplicates(odd.union(unnamed).union(long_copy))) == listed(odd.distinct())
+    kept = drop_near_duplicates(odd.union(unnamed).union(long_copy))
+    assert listed(kept) == listed(odd.distinct())
     assert listed(drop_near_duplicates(nothing)) == []

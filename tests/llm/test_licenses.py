@@ -11,7 +11,7 @@ STATEMENTS = {
     "Released under the MIT License.": ["mit"],
     "Licensed under the Apache\n * License, Version 2.0": ["apache", "apache-2.0"],
     "GNU General Public License, version 3.": ["gpl", "gpl-3.0"],
-    "the GNU General Public License as published by the Free Software Foundation; either version 2": [
+    "GNU General Public License as published by the Free Software Foundation; either version 2": [
         "gpl",
         "gpl-2.0",
     ],

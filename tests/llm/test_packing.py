@@ -72,7 +72,7 @@ def test_odd_rows(odd, nothing):
     rows = place_pieces(cut_pieces(odd)).collect()
     assert max(filled(rows)) == 1024
     firsts = [row for row in rows if row.start == 0]
-    assert Counter(row.doc_id for row in firsts) == {5: 3, **dict.fromkeys([1, 2, 3, 4, -7, None], 1)}
+    assert Counter(row.doc_id for row in firsts) == Counter([1, 2, 3, 4, 5, 5, 5, -7, None])
     assert sum(filled(rows)) == sum(row.doc_tokens for row in firsts)
     assert {bytes(row.ids) for row in rows if row.doc_id in (1, 2)} == {bytes(4)}
     assert listed(place_pieces(cut_pieces(nothing))) == []

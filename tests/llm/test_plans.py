@@ -1,9 +1,11 @@
 """The ready-made runs and the pipeline, on the sample corpus and on planted cases."""
 
 import hashlib
+import zlib
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -57,14 +59,16 @@ def test_similar_documents_are_those_of_brute_force(spark, sample_dir, sample_te
     [(plans.quality_scores, "quality", 0.97), (plans.toxicity_scores, "toxic", 0.92)],
 )
 def test_held_out_accuracy(spark, sample_dir, plan, label, accuracy):
-    labelled = plan(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id")
+    labels = read_corpus_table(spark, sample_dir, "labels")
+    labelled = plan(spark, sample_dir).join(labels, "doc_id")
     right = labelled.where("held_out").selectExpr(f"avg(CAST(predicted = {label} AS INT))")
     assert right.first()[0] >= accuracy
 
 
 def test_files_and_packs_hold_the_same_ids(spark, sample_dir, sample_texts, tokenizer):
     index = plans.token_file_index(spark, sample_dir).orderBy("doc_id").collect()
-    assert [row.n_tokens - 1 for row in index] == list(map(len, tokenizer.encode_batch(sample_texts)))
+    wanted = [np.array([*own.ids, 0], "<u4") for own in tokenizer.encode_batch(sample_texts)]
+    assert [row[2:] for row in index] == [(len(ids), zlib.crc32(ids)) for ids in wanted]
     pieces = plans.packed_pieces(spark, sample_dir).collect()
     sizes = filled(pieces)
     assert sum(sizes) == index[-1].start + index[-1].n_tokens > 0.98 * 1024 * len(sizes)

@@ -25,10 +25,11 @@ def test_incremental_entropy_equals_the_definition(candidate, window):
 
 
 PARTS = ["PassWord", "token", "api_key", "ſecret", "=", ":", " ", '"', "ab", "é", HEX[:12], "AKIA"]
+PARTS += ["token=", ACCESS[4:12], ACCESS]
 
 
 @settings(max_examples=400)
-@given(st.lists(st.sampled_from([*PARTS, "token=", ACCESS[4:12], ACCESS]), max_size=14).map("".join))
+@given(st.lists(st.sampled_from(PARTS), max_size=14).map("".join))
 def test_known_forms_are_the_leftmost_matches_that_are_long_enough(text):
     assign = r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     wanted = [("assign", *m.span()) for m in re.finditer(assign, text) if len(m[2]) >= 6]
