@@ -66,8 +66,8 @@ class CandleStore:
         """Rebuild, from their priced trades, the candles of corrected deals; return the changes.
 
         ``history`` holds the uncorrected trades and ``corrections`` all corrections so far. The
-        changes are published as ``restatement=<number>`` before the table moves on, so a stop cannot
-        lose them. Repeating a call finishes it if need be, and returns the same changes.
+        changes are published as ``restatement=<number>`` before the table moves on, so a stop
+        cannot lose them. Repeating a call finishes it if need be, and returns the same changes.
         """
         spark = self.table.spark
         published = f"{changes_path}/restatement={number}"

@@ -57,7 +57,7 @@ class TradeStore:
         self.pending.compact()
 
     def compact(self) -> None:
-        """Rewrite the dates that pending corrections change. Those of unknown deals keep waiting."""
+        """Rewrite the dates that pending corrections change. Those of unknown deals wait on."""
         stored = self.table.read()
         outdated = stored.join(self._latest_pending(), "deal_id").where(
             "correction IS NULL OR correction < pending"
