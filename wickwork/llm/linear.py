@@ -103,19 +103,19 @@ class Ftrl:
         self, examples: list[Example], labels: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """The slots with non-zero weights, and those, after one update after another."""
-        pulls, squares = np.zeros(_BIAS + 1), np.zeros(_BIAS + 1)
+        pulls, squares = np.zeros((2, _BIAS + 1), np.float32)
         shuffler = np.random.default_rng(0)
         for _ in range(max(self.epochs, math.ceil(self.min_updates / len(examples)))):
             for number in shuffler.permutation(len(examples)):
                 slots, values = examples[number]
-                pull, square = pulls[slots], squares[slots]
+                pull, square = pulls[slots].astype(float), squares[slots].astype(float)
                 weights = self._leader(pull, square)
                 gradient = (0.5 + 0.5 * math.tanh(weights @ values / 2) - labels[number]) * values
                 squares[slots] = grown = square + gradient**2
                 slowdown = (np.sqrt(grown) - np.sqrt(square)) / self.alpha
                 pulls[slots] = pull + gradient - slowdown * weights
         slots = np.flatnonzero((pulls > self.l1) | (pulls < -self.l1))
-        return slots, self._leader(pulls[slots], squares[slots])
+        return slots, self._leader(pulls[slots].astype(float), squares[slots])
 
     def _leader(self, pull: np.ndarray, square: np.ndarray) -> np.ndarray:
         beyond_penalty = pull - pull.clip(-self.l1, self.l1)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickwork.llm.texts import chunks, offsets_of
-from wickwork.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Encoder, id_strings, shared_encoder
+from wickwork.llm.tokenizing import CACHE_BYTES, ID_TYPE, Encoder, id_strings, shared_encoder
 from wickwork.sources.workspace import written
 
 _PIECE = "doc_id BIGINT, start BIGINT, length BIGINT, doc_tokens BIGINT, ids BINARY"
@@ -41,15 +41,21 @@ class Pattern(NamedTuple):
 
 
 def cut_pieces(
-    documents: DataFrame, capacity: int = 1024, tokenizer_path: str | None = None, end_id: int = 0
+    documents: DataFrame,
+    capacity: int = 1024,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    cache_bytes: int = CACHE_BYTES,
 ) -> DataFrame:
     """Tokenize each document, end it with ``end_id`` and cut it after every ``capacity`` ids.
 
     A piece has ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``,
     and ``ids`` as little-endian unsigned 32-bit integers. An empty or null text gives the end id
     alone. Repeated rows give repeated pieces, null ids stay null, and other columns are ignored.
+
+    ``cache_bytes`` trades memory for speed: a worker needs about three times as much.
     """
-    encoder = shared_encoder(documents.sparkSession, tokenizer_path)
+    encoder = shared_encoder(documents.sparkSession, tokenizer_path, cache_bytes)
     cut = partial(_cut, encoder=encoder, capacity=capacity, end_id=end_id)
     return documents.selectExpr("CAST(doc_id AS BIGINT)", "text").mapInArrow(cut, _PIECE)
 
@@ -162,7 +168,7 @@ def _cut(
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         doc_ids = batch["doc_id"]
-        for texts in chunks(batch["text"], ENCODING_BYTES):
+        for texts in chunks(batch["text"], encoder().chunk_bytes):
             ids, doc_tokens = encoder().encode(texts, end_id)
             n_pieces = -(-doc_tokens // capacity)
             rows = np.repeat(np.arange(len(texts)), n_pieces)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from wickwork.llm.range_coder import decode_block, encode_block
 from wickwork.llm.texts import chunks, offsets_of
-from wickwork.llm.tokenizing import ENCODING_BYTES, ID_TYPE, Encoder, id_strings, shared_encoder
+from wickwork.llm.tokenizing import ID_TYPE, Encoder, id_strings, shared_encoder
 
 _BLOCK = """block_start BIGINT, n_ids BIGINT, doc_ids ARRAY<BIGINT>, lengths ARRAY<BIGINT>,
             code BINARY"""
@@ -97,7 +97,7 @@ def _encode_shard(
     doc_ids, lengths, ids, start = [], np.zeros(0, np.int64), np.zeros(0, ID_TYPE), 0
     for batch in batches:
         doc_ids += batch["doc_id"].to_pylist()
-        for texts in chunks(batch["text"], ENCODING_BYTES):
+        for texts in chunks(batch["text"], encoder().chunk_bytes):
             new_ids, new_lengths = encoder().encode(texts, end_id)
             ids, lengths = np.append(ids, new_ids), np.append(lengths, new_lengths)
             while len(ids) >= block_ids:

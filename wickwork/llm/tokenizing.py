@@ -16,10 +16,8 @@ from wickwork.llm.texts import from_utf8_bytes, hash_strings, offsets_of, utf8_b
 from wickwork.sources.location import Location
 
 ID_TYPE = np.dtype("<u4")
-# The more text is encoded at once, the more of its words are repeats.
-ENCODING_BYTES = 3 << 20
+CACHE_BYTES = 56 << 20
 
-_SLOT_BITS = 22
 _WORDS_PER_RUN = 64
 _RUNS_PER_CALL = 16
 
@@ -38,13 +36,16 @@ class Encoder:
     tokenizer is given the texts whole.
     """
 
-    def __init__(self, definition: str, max_bytes: int = 56 << 20) -> None:
+    def __init__(self, definition: str, max_bytes: int = CACHE_BYTES) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(json.loads(definition))
         self._ends_visibly = _visible_endings()
         self._max_bytes = max_bytes
+        self._slot_bits = (max_bytes // 16).bit_length()
+        # The more text is encoded at once, the more of its words are repeats.
+        self.chunk_bytes = max_bytes // 18
         self._forget()
 
     def encode(self, texts: pa.LargeStringArray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +84,7 @@ class Encoder:
         if self._words.nbytes + self._ids.nbytes > self._max_bytes:
             self._forget()
         # A slot names the latest word that hashed to it, so a hit is confirmed by its spelling.
-        slots = (hash_strings(words) >> (64 - _SLOT_BITS)).view(np.int64)
+        slots = (hash_strings(words) >> (64 - self._slot_bits)).view(np.int64)
         places = self._places[slots]
         is_new = pc.not_equal(self._words.take(places), words).to_numpy(zero_copy_only=False)
         if len(new := np.flatnonzero(is_new)):
@@ -108,12 +109,14 @@ class Encoder:
         return self._tokenizer.encode_batch_fast([list(runs)], **options)[0].ids
 
     def _forget(self) -> None:
-        self._places = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._places = np.zeros(1 << self._slot_bits, np.int32)
         self._words = pa.array([""], pa.large_string())
         self._ids = pa.array([[]], pa.large_list(pa.uint32()))
 
 
-def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[[], Encoder]:
+def shared_encoder(
+    spark: SparkSession, tokenizer_path: str | None, cache_bytes: int = CACHE_BYTES
+) -> Callable[[], Encoder]:
     """A function by which tasks get an `Encoder`. Executors need not be able to read the file."""
     definition = Location(spark, tokenizer_path or default_tokenizer_path()).read_bytes().decode()
     shared = spark.sparkContext.broadcast({"definition": definition})
@@ -121,7 +124,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None) -> Callable[
     def encoder() -> Encoder:
         # A worker keeps its copy of a broadcast between tasks, and with it the words it has seen.
         if "encoder" not in shared.value:
-            shared.value["encoder"] = Encoder(shared.value["definition"])
+            shared.value["encoder"] = Encoder(shared.value["definition"], cache_bytes)
         return shared.value["encoder"]
 
     return encoder
