@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with
 ``benchmark`` tables. All but the last return the documents that go on, with all their columns,
 whatever those are called. In every stage a null text counts as empty, texts are read whole, a row
 with a null or repeated id is a document like any other, and an empty table gives an empty result.
+
+Unless the session has chosen a size for Arrow batches, the stages set one that suits long texts.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,15 +19,19 @@ from wickwork.llm.quality_classifier import keep_good, train_quality_classifier
 from wickwork.llm.secret_scan import redact_secrets
 from wickwork.sources.workspace import written
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def reject_junk(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what a classifier trained on the labelled documents accepts; all, if there are none."""
+    _bound_batches(spark)
     model = train_quality_classifier(docs, training_labels(spark, sf_dir, "quality"))
     return keep_good(docs, model)
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the least id of each group whose five-word shingles are 80% alike, and only once."""
+    _bound_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -36,12 +42,16 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace secrets by a mark and correct ``n_chars``. Documents without any are untouched."""
+    _bound_batches(spark)
     return redact_secrets(docs, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Tokenize, and return each piece's ids and their checksum with its place in a sequence."""
-    return place_pieces(cut_pieces(docs)).withColumn("ids_crc32", F.crc32("ids"))
+    _bound_batches(spark)
+    # By now the join has filled the executors' heaps, which leaves Python little room.
+    pieces = cut_pieces(docs, cache_bytes=12 << 20)
+    return place_pieces(pieces).withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
@@ -59,3 +69,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = written(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def _bound_batches(spark: SparkSession) -> None:
+    # Ten thousand texts are tens of megabytes, which both the JVM and Python hold twice per task.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
