@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from tests.llm.made_up import changed, documents, listed, prose
+from wickwork.llm import jaccard_join
 from wickwork.llm.jaccard_join import drop_near_duplicates, similarity_groups
 from wickwork.llm.shingles import Similarity
 
@@ -54,6 +55,34 @@ def test_groups_and_links_are_those_of_brute_force(spark, similarity, block_sets
     assert all(row.is_first == (row.doc_id == row.component_id) for row in rows)
 
 
+@pytest.mark.parametrize(
+    ("similarity", "block_sets"), [(Similarity(), 7), (Similarity(1, 0.7), 3)]
+)
+def test_clans_leave_the_groups_of_brute_force(spark, similarity, block_sets):
+    texts = tangled_texts()
+    kept = drop_near_duplicates(documents(spark, texts), similarity, block_sets)
+    firsts = {(group,) for _, _, group, _ in brute_force(texts, similarity)}
+    assert sorted(map(tuple, kept.select("doc_id").collect())) == sorted(firsts)
+
+
+def test_near_copies_are_dropped_without_comparing_all_their_blocks(spark, monkeypatch):
+    original, n_visits, link = prose(300, "crowd"), [], jaccard_join._link
+
+    def counting_link(ranked, visits, similarity):
+        n_visits.append(visits.count())
+        return link(ranked, visits, similarity)
+
+    monkeypatch.setattr(jaccard_join, "_link", counting_link)
+    copies = [changed(original, [number % 300], number) for number in range(600)]
+    # Too far from the original, but linked to it through one other text.
+    bridge = changed(original, range(10, 60, 10), "far")
+    texts = [changed(bridge, range(100, 150, 10), "far"), bridge, *copies]
+    kept = drop_near_duplicates(documents(spark, texts), block_sets=10)
+    assert [row.doc_id for row in kept.collect()] == [0]
+    # Counting all links, each of the texts would visit some sixty blocks.
+    assert n_visits[0] < 3 * len(texts)
+
+
 def test_each_further_order_removes_candidates():
     chance = np.random.default_rng(0)
     tokens = np.concatenate([np.sort(chance.permutation(200)[:30]) for _ in range(100)])

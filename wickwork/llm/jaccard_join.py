@@ -10,8 +10,11 @@ Similarity Join", 2013). Each step below works on less than the one before.
 4. Sets are gathered in blocks of bounded size. A set visits each block whose prefixes meet its own.
 5. A task takes a pair of blocks, intersects the filters of all orders and verifies what is left.
 
-No step emits pairs, and a large group of near copies is spread over many tasks. Its links are all
-counted, so the work on that one group still grows with the square of its number of blocks.
+No step emits pairs, and a large group of near copies is spread over many tasks. Counting all its
+links takes every pair of its blocks. Deduplication needs no counts, so before step 4 it sends one
+typical set, the *anchor*, to each of those blocks. The sets connected with it there form its *clan*
+and are never compared with each other again. The work on a clan is in proportion to its size, and
+the groups are the same, because all other sets are still compared with every member.
 """
 
 from collections.abc import Callable
@@ -28,6 +31,7 @@ from wickwork.sources.workspace import scratch_tables, written
 BLOCK_SETS = 512
 
 _BLOCK_TOKENS = 1 << 19
+_NO_CLAN = -1
 _FIRST_ROW = "min(struct(doc_id IS NULL AS unnamed, doc_id, text_key)) AS first"
 _IS_FIRST = "first IS NULL OR (first.doc_id <=> doc_id AND first.text_key = text_key) AS is_first"
 
@@ -48,6 +52,22 @@ def similarity_groups(
     A null text or one without words has no shingles and no links. Repeated rows are linked with
     each other, and all come back. A null id is greater than any other. Other columns are ignored.
     """
+    return _join(documents, similarity, block_sets, count_links=True)
+
+
+def drop_near_duplicates(
+    documents: DataFrame, similarity: Similarity = Similarity(), block_sets: int = BLOCK_SETS
+) -> DataFrame:
+    """Keep one row of each of the `similarity_groups`: the first. Texts without words all stay."""
+    grouped = _join(documents, similarity, block_sets, count_links=False).where("n_links > 0")
+    firsts = among(documents, grouped.where("is_first")).dropDuplicates(["doc_id", "text"])
+    return without(documents, grouped).union(firsts)
+
+
+def _join(
+    documents: DataFrame, similarity: Similarity, block_sets: int, count_links: bool
+) -> DataFrame:
+    """The `similarity_groups`. Without ``count_links``, ``n_links`` only tells none from some."""
     with scratch_tables(documents.sparkSession, "jaccard") as store:
         outlines = store(
             documents.select("doc_id", text_key(), similarity.outline("text").alias("outline"))
@@ -61,8 +81,16 @@ def similarity_groups(
 
         suspects = store(_with_shared_probes(sets, probes))
         ranked = store(_rarest_first(_whole_sets(documents, suspects, similarity), store))
-        linked = store(_link(ranked, _visits(ranked, block_sets, store), similarity))
-        groups = store(_groups(sets, linked, store))
+        entries = store(_prefix_entries(ranked, store))
+        homes = store(_homes(entries))
+        if count_links:
+            linked = _link(ranked, _visits(entries, homes, block_sets, store), similarity)
+        else:
+            followers = _in_blocks(store(_followers(entries, homes, block_sets)), block_sets, store)
+            clans = store(_clans(ranked, followers, similarity))
+            visits = _visits(entries, store(_rehoused(homes, clans)), block_sets, store)
+            linked = _link(ranked, visits, similarity).union(clans)
+        groups = store(_groups(sets, store(linked), store))
         rows = outlines.join(groups, "digest", "left").selectExpr(
             "doc_id",
             "size AS n_shingles",
@@ -74,13 +102,6 @@ def similarity_groups(
         return written(rows, "groups")
 
 
-def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """Keep one row of each of the `similarity_groups`: the first. Texts without words all stay."""
-    grouped = similarity_groups(documents, similarity).where("n_links > 0")
-    firsts = among(documents, grouped.where("is_first")).dropDuplicates(["doc_id", "text"])
-    return without(documents, grouped).union(firsts)
-
-
 def _with_shared_probes(sets: DataFrame, probes: DataFrame) -> DataFrame:
     """The sets that share enough of their probe, each with the key of one of its documents."""
     private = (
@@ -131,26 +152,86 @@ def _rarest_first(whole_sets: DataFrame, store: Store) -> DataFrame:
     )
 
 
-def _visits(ranked: DataFrame, block_sets: int, store: Store) -> DataFrame:
-    """Each set with its ``block``, once for every block (``host``) where it may find a partner."""
+def _prefix_entries(ranked: DataFrame, store: Store) -> DataFrame:
+    """Each set with each ``token`` where its prefix may meet another, held by ``n_sets`` in all."""
     entries = ranked.selectExpr("set_id", "size", "n_early", "posexplode(prefix) AS (place, token)")
     entries = entries.selectExpr("set_id", "size", "token", "place < n_early AS early")
-    tally = F.count("*").alias("n_sets"), F.max("early").alias("any_early")
-    meetings = store(entries.groupBy("token").agg(*tally).where("n_sets > 1 AND any_early"))
-    entries = store(entries.join(meetings.drop("any_early"), "token"))
+    meetings = store(_tally(entries, "token").where("n_sets > 1 AND any_early"))
+    return entries.join(meetings.drop("any_early"), "token")
+
 
-    # Near copies have the same most popular prefix token, so few blocks hold them all.
-    popular = F.expr("max(struct(n_sets, token)).token AS home")
-    homes = store(entries.groupBy("set_id", "size").agg(popular))
+def _tally(entries: DataFrame, *keys: str) -> DataFrame:
+    return entries.groupBy(*keys).agg(F.count("*").alias("n_sets"), F.expr("any(early) any_early"))
+
+
+def _homes(entries: DataFrame) -> DataFrame:
+    """Each set's ``home``: its most popular prefix token, which most of its near copies share."""
+    return entries.groupBy("set_id", "size").agg(
+        F.expr("max(struct(n_sets, token)).token AS home"),
+        F.expr("sum(n_sets) / size AS typicality"),
+        F.lit(_NO_CLAN).cast("long").alias("clan"),
+    )
+
+
+def _in_blocks(homes: DataFrame, block_sets: int, store: Store) -> DataFrame:
+    """Deal the sets of each ``home`` to as few blocks of bounded size as will hold them."""
     n_blocks = f"ceil(greatest(count(*) / {block_sets}, sum(size) / {_BLOCK_TOKENS})) AS n_blocks"
-    blocks = homes.join(store(homes.groupBy("home").agg(F.expr(n_blocks))), "home").selectExpr(
-        "set_id", "xxhash64(home, pmod(xxhash64(set_id), n_blocks)) AS block"
+    block = F.expr("xxhash64(home, pmod(xxhash64(set_id), n_blocks))")
+    sized = homes.join(store(homes.groupBy("home").agg(F.expr(n_blocks))), "home")
+    return sized.withColumn("block", block)
+
+
+def _followers(entries: DataFrame, homes: DataFrame, block_sets: int) -> DataFrame:
+    """The sets whose home token is in more prefixes than a block holds, with its anchor as home.
+
+    The anchor is the most typical set with that token, so the homes of one group tend to share it.
+    """
+    holders = entries.where(F.col("n_sets") > block_sets).join(homes.drop("home"), "set_id")
+    anchor = F.expr("max(struct(typicality, set_id)).set_id AS anchor")
+    anchors = holders.groupBy(F.col("token").alias("home")).agg(anchor)
+    # Rebalancing makes the join shuffle this side afresh, which lets Spark split a crowded home.
+    followers = homes.join(anchors.hint("rebalance"), "home")
+    return followers.selectExpr("set_id", "size", "anchor AS home")
+
+
+def _clans(ranked: DataFrame, followers: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers that links within their own block connect with their anchor, the ``root``."""
+
+    def link_to_anchor(tile: pa.Table) -> pa.Table:
+        return similarity.link_to_anchor(tile)
+
+    with_anchor = "stack(2, set_id, true, home, false) AS (set_id, is_resident)"
+    present = (
+        followers.selectExpr("block", "home AS anchor", with_anchor)
+        .groupBy("block", "anchor", "set_id")
+        .agg(F.max("is_resident").alias("is_resident"))
+        .join(ranked.select("set_id", "size", "n_copies", "shared"), "set_id")
+    )
+    return present.groupBy("block", "anchor").applyInArrow(link_to_anchor, LINKED_SCHEMA)
+
+
+def _rehoused(homes: DataFrame, clans: DataFrame) -> DataFrame:
+    """Give each clan a home of its own, so that no other set shares its blocks."""
+    return homes.join(clans, "set_id", "left").selectExpr(
+        "set_id", "size", "coalesce(root, home) AS home", "coalesce(root, clan) AS clan"
     )
 
+
+def _visits(entries: DataFrame, homes: DataFrame, block_sets: int, store: Store) -> DataFrame:
+    """Each set with its ``block``, once for every block (``host``) where it may find a partner.
+
+    A member of a clan visits no block of that clan.
+    """
+    blocks = _in_blocks(homes, block_sets, store).select("set_id", "clan", "block")
     placed = store(entries.select("set_id", "token", "early").join(blocks, "set_id"))
-    hosts = store(placed.groupBy("token", F.col("block").alias("host")).agg(*tally))
+    hosts = store(_tally(placed, "token", "clan", "block"))
+    clans = hosts.where(F.col("clan") != _NO_CLAN).select("token", "clan").distinct()
+    hosts = hosts.withColumnsRenamed({"clan": "host_clan", "block": "host"})
+    foreign = hosts.join(clans, "token").where("clan != host_clan")
+    open_hosts = hosts.withColumn("clan", F.lit(_NO_CLAN)).unionByName(foreign)
     promising = "(early OR any_early) AND (host != block OR n_sets > 1)"
-    return placed.join(hosts, "token").where(promising).select("set_id", "block", "host").distinct()
+    visits = placed.join(open_hosts, ["token", "clan"]).where(promising)
+    return visits.select("set_id", "block", "host").distinct()
 
 
 def _link(ranked: DataFrame, visits: DataFrame, similarity: Similarity) -> DataFrame:

@@ -122,6 +122,15 @@ class Similarity:
         roots = set_ids[_least_connected(len(sizes), one, other)]
         return pa.table({"set_id": set_ids, "root": roots, "n_links": n_links}).filter(n_links > 0)
 
+    def link_to_anchor(self, tile: pa.Table) -> pa.Table:
+        """Like `link_tile` for one block, but only the residents connected with its ``anchor``."""
+        linked, anchor = self.link_tile(tile), tile["anchor"][0]
+        anchors_root = linked.filter(pc.field("set_id") == anchor)["root"]
+        residents = tile.filter(tile["is_resident"])["set_id"]
+        clan = linked.filter(np.isin(linked["root"], anchors_root))
+        clan = clan.filter(np.isin(clan["set_id"], residents))
+        return clan.set_column(1, "root", pa.repeat(anchor, len(clan)))
+
     def candidates(
         self, rows: np.ndarray, tokens: np.ndarray, sizes: np.ndarray, blocks: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
