@@ -73,5 +73,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _bound_batches(spark: SparkSession) -> None:
     # Ten thousand texts are tens of megabytes, which both the JVM and Python hold twice per task.
+    # Buffers for two megabytes still come from the JVM's pool, which reuses them.
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")

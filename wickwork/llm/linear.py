@@ -8,6 +8,7 @@ averaged.
 import math
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -91,12 +92,13 @@ class Ftrl:
         n_shards = max(1, math.ceil(examples.count() / self.shard_examples))
 
         def learn(shard: pa.Table) -> pa.Table:
-            return self._learn_shard(shard.sort_by("key"), featurize)
+            return self._learn_shard(shard, featurize)
 
         keyed = examples.selectExpr("text", "CAST(label AS DOUBLE)", "xxhash64(text) AS key")
         shards = keyed.withColumn("shard", F.pmod("key", F.lit(n_shards))).groupBy("shard")
         learnt = shards.applyInArrow(learn, "slot BIGINT, weight DOUBLE")
-        mean = learnt.groupBy("slot").agg(F.sum("weight") / n_shards).toArrow()
+        weight = (F.sum("weight") / n_shards).cast("float")
+        mean = learnt.groupBy(F.col("slot").cast("int")).agg(weight).toArrow()
         return LinearModel(featurize, *(column.to_numpy() for column in mean.columns))
 
     def follow_the_leader(
@@ -122,8 +124,10 @@ class Ftrl:
         return -beyond_penalty / ((self.beta + np.sqrt(square)) / self.alpha + self.l2)
 
     def _learn_shard(self, shard: pa.Table, featurize: Featurizer) -> pa.Table:
-        examples = _examples(shard["text"].combine_chunks(), featurize)
-        labels = shard["label"].to_numpy()
+        # The examples are put in order, rather than the texts, which would have to be copied.
+        order = np.argsort(shard["key"].to_numpy())
+        examples = _examples(shard["text"], featurize)
+        examples, labels = [examples[at] for at in order], shard["label"].to_numpy()[order]
         if self.evidence_only:
             scale = _evidence(examples, labels)
             scaled = ((slots, values * scale[slots]) for slots, values in examples)
@@ -149,10 +153,10 @@ def labelled_texts(
     return texts.join(F.broadcast(picked), "doc_id").groupBy("text").agg(mean)
 
 
-def _examples(texts: pa.Array, featurize: Featurizer) -> list[Example]:
+def _examples(texts: pa.ChunkedArray, featurize: Featurizer) -> list[Example]:
     """The slots and values of each text, after those of the bias."""
     examples = []
-    for chunk in chunks(texts):
+    for chunk in chain.from_iterable(map(chunks, texts.chunks)):
         rows, slots, values = featurize(chunk)
         starts = np.searchsorted(rows, np.arange(len(chunk)))
         cuts = (starts + np.arange(len(chunk)))[1:]
