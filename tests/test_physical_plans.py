@@ -58,6 +58,10 @@ def test_series_work_adds_one_shuffle_of_candles_and_stays_in_the_jvm(spark, sam
     assert "Python" not in executed and "Arrow" not in executed
 
 
+def test_the_fast_and_slow_averages_share_a_window(spark, sample_dir):
+    assert executed_plan(charts.macd_lines(spark, sample_dir)).count("- Window ") == 6
+
+
 def test_layered_results_share_one_scan(spark, sample_dir):
     widths = nested_candles(read_trades(spark, sample_dir))
     large = estimates.approx_large_trades(spark, sample_dir)

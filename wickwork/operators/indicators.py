@@ -11,7 +11,7 @@ from wickwork.functions.prices import UNITS_PER_POINT, price_ratio, to_units
 from wickwork.operators.candles import series
 from wickwork.operators.smoothing import (
     with_decaying_sums,
-    with_exponential_average,
+    with_exponential_averages,
     with_step,
     with_wilder_average,
 )
@@ -39,10 +39,9 @@ def bands(candles: DataFrame, length: int = 20, deviations: float = 2.0) -> Data
 
 def macd(candles: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """A fast and a slow exponential average of closes, their difference, and its average."""
-    lines = with_exponential_average(with_step(candles), fast, ema_fast="close")
-    lines = with_exponential_average(lines, slow, ema_slow="close")
+    lines = with_exponential_averages(with_step(candles), "close", ema_fast=fast, ema_slow=slow)
     lines = lines.selectExpr("*", "ema_fast - ema_slow AS macd")
-    return with_exponential_average(lines, signal, signal="macd").selectExpr(
+    return with_exponential_averages(lines, "macd", signal=signal).selectExpr(
         "symbol", "candle_start", "close", "ema_fast", "ema_slow", "macd", "signal"
     )
 

@@ -26,37 +26,17 @@ def with_step(candles: DataFrame, time_column: str = "candle_start") -> DataFram
 
 def with_decaying_sums(candles: DataFrame, decay: float, **inflows: str) -> DataFrame:
     """Add the recurrence for each named SQL expression. The candles need their ``step``."""
-    if not 0 < decay < 1:
-        raise ValueError(f"the decay must lie between 0 and 1, not {decay}")
-    length = math.ceil(math.log(_DECAY_OVER_BLOCK) / math.log(decay))
-    weight = f"pow({decay!r}D, step % {length})"
-    so_far = "ORDER BY candle_start ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    in_blocks = candles.selectExpr(
-        "*",
-        *(
-            f"""{weight} * sum(({inflow}) / {weight})
-                OVER (PARTITION BY symbol, step DIV {length} {so_far} CURRENT ROW) AS {name}"""
-            for name, inflow in inflows.items()
-        ),
-    )
-    carried = {
-        name: f"""last(if(step % {length} = {length - 1}, {name}, NULL), true)
-                  OVER (PARTITION BY symbol {so_far} 1 PRECEDING)"""
-        for name in inflows
-    }
-    return in_blocks.withColumns(
-        {
-            name: F.expr(f"{name} + {decay!r}D * {weight} * coalesce({carry}, 0)")
-            for name, carry in carried.items()
-        }
-    )
+    return _with_recurrences(candles, {name: (decay, inflow) for name, inflow in inflows.items()})
 
 
-def with_exponential_average(candles: DataFrame, span: int, **values: str) -> DataFrame:
+def with_exponential_averages(candles: DataFrame, value: str, **spans: int) -> DataFrame:
     """Add averages that start at the first value and move ``2 / (span + 1)`` toward each next."""
-    share = 2 / (span + 1)
-    inflows = {name: f"({value}) * if(step = 0, 1D, {share!r}D)" for name, value in values.items()}
-    return with_decaying_sums(candles, 1 - share, **inflows)
+    shares = {name: 2 / (span + 1) for name, span in spans.items()}
+    recurrences = {
+        name: (1 - share, f"({value}) * if(step = 0, 1D, {share!r}D)")
+        for name, share in shares.items()
+    }
+    return _with_recurrences(candles, recurrences)
 
 
 def with_wilder_average(
@@ -78,3 +58,22 @@ def with_wilder_average(
     return averaged.withColumns(
         {name: F.expr(f"if(step >= {seeded}, {name}, NULL)") for name in values}
     )
+
+
+def _with_recurrences(candles: DataFrame, recurrences: dict[str, tuple[float, str]]) -> DataFrame:
+    """Add a column for each decay and inflow. One window carries them all from block to block."""
+    so_far = "ORDER BY candle_start ROWS BETWEEN UNBOUNDED PRECEDING AND"
+    in_blocks, completed = [], {}
+    for name, (decay, inflow) in recurrences.items():
+        if not 0 < decay < 1:
+            raise ValueError(f"the decay must lie between 0 and 1, not {decay}")
+        length = math.ceil(math.log(_DECAY_OVER_BLOCK) / math.log(decay))
+        weight = f"pow({decay!r}D, step % {length})"
+        in_blocks.append(
+            f"""{weight} * sum(({inflow}) / {weight})
+                OVER (PARTITION BY symbol, step DIV {length} {so_far} CURRENT ROW) AS {name}"""
+        )
+        carry = f"""last(if(step % {length} = {length - 1}, {name}, NULL), true)
+                    OVER (PARTITION BY symbol {so_far} 1 PRECEDING)"""
+        completed[name] = F.expr(f"{name} + {decay!r}D * {weight} * coalesce({carry}, 0)")
+    return candles.selectExpr("*", *in_blocks).withColumns(completed)
