@@ -12,6 +12,9 @@ CHATTER = "Well, I think, honestly, that this is, by far, the longest, best rema
 STORY = f"<h1>Flood</h1><p>{FIRST}</p><p>No.</p><p>{SECOND}</p>"
 LINES = ["Flood", FIRST, "No.", SECOND]
 LINKS = "".join(f'<li><a href="/{n}">Another story, with a long title, no. {n}</a>' for n in "123")
+SIGNED = f'<div class="k2"><div><a href="/u">Sam</a></div><p>{CHATTER}</p></div>'
+DATED = f"<li><p>{CHATTER}</p><p>Kim, <time>yesterday</time></p></li>"
+INTRODUCED = f"<div><b>Alex</b> wrote:<p>{CHATTER}</p></div>"
 
 LAYOUTS = {
     "semantic tags": f"""<html><head><title>T</title><style>p {{}}</style></head><body>
@@ -32,6 +35,12 @@ LAYOUTS = {
     "wrapped in a form": f"<body><form><div class='menu'>Home</div><div>{STORY}</div></form>",
     "line breaks": f"<div class=menu>Home</div><div>{'<br><br>'.join(LINES)}</div>",
     "unclosed tags": f"<ARTICLE><h1>Flood<p><b>{FIRST}<br><p>No.<p><i>{SECOND}</article>Bye",
+    "unnamed comments": f'<div class="k0">{STORY}</div><div><h3>9 replies</h3>{SIGNED * 9}</div>',
+    "comments inside": f"<article>{STORY}<section><h2>Views</h2><ol>{DATED * 2}</ol></section>",
+    "comments beside paragraphs": f"<div>{STORY}{INTRODUCED * 3}</div>",
+    "comments with replies": f"""<div>{STORY}</div><div>{SIGNED}
+        <div class="k2 odd"><p>Jo, 2020-03-01</p><p>{CHATTER}</p>{SIGNED * 2}</div></div>""",
+    "one marked comment": f'<div>{STORY}<div itemprop="comment"><p>{CHATTER}</p></div></div>',
 }
 
 
@@ -40,6 +49,29 @@ def test_the_article_is_found_in_any_layout(layout):
     assert extract_main_text(LAYOUTS[layout]).split("\n") == LINES
 
 
+@pytest.mark.parametrize(
+    ("part", "lines"),
+    [
+        (f"<section><h2><a href=x>2020-03-01</a></h2><p>{FIRST}</section>", ["2020-03-01", FIRST]),
+        (f"<blockquote><p>{FIRST}<p><cite>Sam</cite></blockquote>", [FIRST, "Sam"]),
+        (f"<table><tr><td>10:30<td>{FIRST}<tr><td>10:30<td>{FIRST}</table>", ["10:30", FIRST] * 2),
+        (f"<div><p>See <a href=x>the map</a>.<p>{FIRST}</div>", ["See the map.", FIRST]),
+        (f"<div><p>You will need:<p>{FIRST}</div>", ["You will need:", FIRST]),
+    ],
+    ids=["sections", "quotations", "tables", "short sentences", "steps"],
+)
+def test_repeated_parts_of_an_article_are_not_a_thread(part, lines):
+    assert extract_main_text(f"<div>{STORY}{part * 3}</div>").split("\n") == LINES + lines * 3
+
+
+def test_a_thread_stays_if_it_is_the_text_or_the_text_goes_on_after_it():
+    remarks = ["Alex wrote:", CHATTER.strip()] * 2
+    alone = f"<article><h1>Flood</h1>{INTRODUCED * 2}</article>"
+    assert extract_main_text(alone).split("\n") == ["Flood", *remarks]
+    quoted = f"<article><p>{FIRST}</p><div>{INTRODUCED * 2}</div><p>{SECOND}</p></article>"
+    assert extract_main_text(quoted).split("\n") == [FIRST, *remarks, SECOND]
+
+
 def test_references_and_white_space():
     html = "<p> Fish &amp;\n\t<b>ch</b>ips&nbsp;&#8364;5 &lt;b&gt; &amp;lt; "
     html += "<a href=x>now</a> &am</p>"

@@ -6,12 +6,14 @@ best container is kept, with those of its siblings that look like more of the sa
 
 *Furniture* is what tags, roles or class names mark as menus, adverts, comments and the like. It
 earns nothing and is never kept, unless it turns out to be wrapped around the article itself.
+Comments that nothing marks are known by their shape: a *thread* of signed remarks after the text.
 """
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,7 +44,8 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
 }
 _FURNITURE_ROLES = set(
-    "navigation banner contentinfo complementary dialog alertdialog alert search menu".split()
+    """navigation banner contentinfo complementary dialog alertdialog alert search menu
+    comment""".split()
 )
 _FURNITURE_NAME = re.compile(
     r"ads?|adv|adsense|adsbygoogle|advert\w*|sponsor\w*|promo\w*|banner|\w*nav|navbar|navigation"
@@ -58,9 +61,17 @@ _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 # Python refuses to read a number of thousands of digits. Eight are already beyond all characters.
 _DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# Who spoke or when: "Sam wrote:" in four languages, "2 days ago", a date or a time of day.
+_BYLINE = re.compile(
+    r"\b(?:says|said|wrote|writes|replied|sagt|schrieb|dit|écrit|dice|escribió) ?:?$|\bago\b"
+    r"|\d\d?[./-]\d\d?[./-]\d\d|\d:\d\d",
+    re.IGNORECASE,
+)
+_REMARK_TAGS = {"div", "li", "article", "section"}
 
 _SHARES_BY_LEVEL = 1, 1 / 2, 1 / 6, 1 / 9, 1 / 12
 _FULL_PARAGRAPH_CHARS = 25
+_MAX_BYLINE_CHARS = 60
 _SIBLING_SHARE = 0.2
 _MIN_SIBLING_POINTS = 10
 
@@ -93,6 +104,7 @@ def extract_main_text(html: str) -> str:
     """The `main_text` of one page."""
     page = _Page(html)
     _settle_furniture(page)
+    _mark_threads(page)
     blocks = [block for block in page.blocks if not block.element.is_furniture]
     _add_up(page.elements, blocks)
     for block in blocks:
@@ -151,6 +163,17 @@ class _Block(NamedTuple):
     points: float
     n_chars: int
     n_link_chars: int
+    has_signature: bool
+
+    def is_byline(self) -> bool:
+        is_sentence = self.n_chars > _MAX_BYLINE_CHARS or self.text.endswith(tuple(".!?。"))
+        if is_sentence or self.element.tag in _HEADINGS:
+            return False
+        return self.has_signature or self.n_link_chars > 0 or bool(_BYLINE.search(self.text))
+
+    def is_prose(self) -> bool:
+        is_full = self.n_chars - self.n_link_chars >= _FULL_PARAGRAPH_CHARS
+        return is_full and self.element.tag not in _HEADINGS and not self.is_byline()
 
 
 class _Open(NamedTuple):
@@ -170,7 +193,8 @@ class _Page(HTMLParser):
         super().__init__()
         self.elements, self.blocks = [_Element("", None)], []
         self._stack = [_Open("", self.elements[0], False, False, False)]
-        self._n_open, self._texts, self._n_link_chars = Counter(), [], 0
+        self._n_open = Counter()
+        self._texts, self._n_link_chars, self._has_signature = [], 0, False
         self.feed(_DECIMAL_REFERENCE.sub(r"&#\1", html))
         self.close()
         self._end_block()
@@ -187,7 +211,7 @@ class _Page(HTMLParser):
 
         _, element, is_unseen, is_link, in_article = self._stack[-1]
         given = {name: value or "" for name, value in attrs}
-        names = _name_parts(f"{given.get('class', '')} {given.get('id', '')}")
+        names = _name_parts(" ".join(given.get(name, "") for name in ("class", "id", "itemprop")))
         role = given.get("role")
         is_furniture = role in _FURNITURE_ROLES or any(map(_FURNITURE_NAME.fullmatch, names))
         if tag in _BLOCKS:
@@ -202,6 +226,7 @@ class _Page(HTMLParser):
         is_link |= tag == "a" and "href" in given
         self._stack.append(_Open(tag, element, is_unseen, is_link, in_article or tag == "article"))
         self._n_open[tag] += 1
+        self._has_signature |= tag in ("time", "cite")
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _HEADINGS and self._stack[-1].element.tag in _HEADINGS:
@@ -237,8 +262,9 @@ class _Page(HTMLParser):
             earned = 1 + sum(map(text.count, ",，、،")) + min(len(text) / 100, 3)
             points = earned * min(len(text) / _FULL_PARAGRAPH_CHARS, 1)
             sizes = len(text) - len(words) + 1, self._n_link_chars
-            self.blocks.append(_Block(self._stack[-1].element, text, points, *sizes))
-        self._texts, self._n_link_chars = [], 0
+            element = self._stack[-1].element
+            self.blocks.append(_Block(element, text, points, *sizes, self._has_signature))
+        self._texts, self._n_link_chars, self._has_signature = [], 0, False
 
 
 def _name_parts(names: str) -> list[str]:
@@ -275,6 +301,55 @@ def _settle_furniture(page: _Page) -> None:
         element.is_furniture |= element.parent.is_furniture
 
 
+def _mark_threads(page: _Page) -> None:
+    """Mark two or more sibling remarks as furniture, if they follow the text that they are about.
+
+    A remark opens or closes with a byline. A wrapper that adds no prose goes with its thread.
+    """
+    blocks = [block for block in page.blocks if not block.element.is_furniture]
+    is_byline = list(map(_Block.is_byline, blocks))
+    if sum(is_byline) < 2:
+        return
+    spans, threads = _spans(page.elements, blocks), defaultdict(list)
+    for element in page.elements:
+        span = spans.get(element, ())
+        if element.tag in _REMARK_TAGS and len(span) > 1 and not element.is_main:
+            if is_byline[span[0]] or is_byline[span[-1]]:
+                threads[element.parent, element.tag, *element.classes.split()[:1]].append(element)
+
+    prose_before = list(accumulate(map(_Block.is_prose, blocks), initial=0))
+    titles_before = list(accumulate((block.element.tag == "h1" for block in blocks), initial=0))
+    for thread in threads.values():
+        start, stop = spans[thread[0]].start, spans[thread[-1]].stop
+        if len(thread) < 2 or not prose_before[start]:
+            continue
+        while prose_before[spans[thread[0].parent].start] == prose_before[start]:
+            thread = [thread[0].parent]
+        around, begins = spans[thread[0].parent], spans[thread[0]].start
+        goes_on = stop < around.stop and blocks[stop].element.parent is thread[0].parent
+        goes_on = goes_on and blocks[stop].element.tag == "p" and blocks[stop].is_prose()
+        for element in thread:
+            element.is_furniture |= titles_before[begins] == titles_before[-1] and not goes_on
+    for element in page.elements[1:]:
+        element.is_furniture |= element.parent.is_furniture
+
+
+def _spans(elements: list[_Element], blocks: list[_Block]) -> dict[_Element, range]:
+    """For each element with text, the numbers of the blocks in it."""
+    spans = {}
+
+    def widen(element: _Element, more: range) -> None:
+        known = spans.get(element, more)
+        spans[element] = range(min(known.start, more.start), max(known.stop, more.stop))
+
+    for number, block in enumerate(blocks):
+        widen(block.element, range(number, number + 1))
+    for element in reversed(elements[1:]):
+        if element in spans:
+            widen(element.parent, spans[element])
+    return spans
+
+
 def _add_up(elements: list[_Element], blocks: list[_Block]) -> None:
     for block in blocks:
         block.element.points += block.points
