@@ -1,7 +1,8 @@
 """Scoring toxicity by weak supervision.
 
 1. Many lexicons and patterns vote on every document. Some are written by hand; others are induced
-   from a few labelled documents, which brings in languages and slang that nobody listed.
+   from a few labelled documents, which brings in languages and slang that nobody listed. The last
+   are their *companions*: words that keep turning up in the training texts that the others flag.
 2. A `label_model` learns from the votes on the whole corpus how accurate and how correlated the
    voters are, and turns a document's votes into a probability.
 3. A linear classifier learns from those probabilities. It alone gives the scores, so it also picks
@@ -14,6 +15,7 @@ from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -43,12 +45,28 @@ from wickwork.llm.voters import (
 from wickwork.sources.workspace import cached
 
 # There are at most 2 ** MAX_VOTERS patterns of votes to fit on, however large the corpus is.
-MAX_VOTERS = 22
+MAX_VOTERS = 24
 
 _LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=1.0, l2=1.0, shard_examples=5000, evidence_only=True)
 _MAX_CANDIDATES = 10_000
-_MIN_PRECISION = 0.85
-_TERMS_PER_TEXT = 2
+_COMPANION_PASSES = 2
+
+
+class _Bar(NamedTuple):
+    """What it takes for a term to enter a lexicon."""
+
+    stems: tuple[int | None, ...]
+    precision: float
+    """The least share of its texts that are toxic."""
+    odds: float
+    """Chance would give it so many toxic texts at most once in so many times."""
+    terms_per_text: int
+    """How many terms one toxic text can vouch for."""
+
+
+_FOR_LABELS = _Bar(STEMS, precision=0.85, odds=2000, terms_per_text=2)
+# Voters miss many toxic texts, so a telling word is also found in texts that they take for clean.
+_FOR_GUESSES = _Bar((None,), precision=0.35, odds=50_000, terms_per_text=10)
 
 
 @dataclass(frozen=True)
@@ -73,74 +91,99 @@ def train_toxicity_model(
     """Learn from the documents' texts and any ``labels`` (``doc_id``, and ``label`` 1 for toxic).
 
     Votes are counted over all rows, repeated ones too. ``max_examples`` bounds the labelled ids
-    that are used, and the distinct texts that the classifier learns from. Null ids and labels are
-    skipped, and contradicting labels are averaged. Without documents, every text scores 0.5.
+    that are used, and the distinct training texts from which companions and the classifier are
+    learnt. Null ids and labels are skipped, and contradicting labels are averaged. Without
+    documents, every text scores 0.5.
     """
     texts = documents.selectExpr("coalesce(text, '') AS text")
     if labels is None:
         labels = documents.selectExpr("doc_id", "0 AS label").limit(0)
-    with cached(labelled_texts(documents, labels, max_examples)) as labelled:
+    with (
+        cached(labelled_texts(documents, labels, max_examples)) as labelled,
+        cached(_distinct_sample(texts, max_examples)) as training,
+    ):
         voters = (*voters, *induce_lexicons(labelled))
+        voters = (*voters, *_companions(training, labelled, voters))
         label_model = _model_votes(texts, labelled, voters)
-
-    def posterior(chunk: pa.LargeStringArray) -> pa.Array:
-        return pa.array(label_model.posterior(cast_votes(chunk, voters)))
-
-    label = map_texts("text", posterior, pa.float64())
-    with cached(_distinct_sample(texts, max_examples).withColumn("label", label)) as examples:
+        examples = training.withColumn("label", _posterior(label_model, voters))
         return ToxicityModel(voters, label_model, _LEARNER.fit(examples, words_and_stems))
 
 
 def induce_lexicons(labelled: DataFrame) -> list[Lexicon]:
-    """Voters made of the words and stems that mark the toxic ones of some labelled texts.
+    """Voters made of the words and stems that mark the toxic ones of some labelled texts."""
+    lexicons = []
+    for stem, terms in _telling_terms(labelled, _FOR_LABELS):
+        name = f"induced stems of {stem}" if stem else "induced words"
+        lexicons += [Lexicon(name, terms, stem), Lexicon(f"{name}, twice", terms, stem, 2)]
+    return lexicons
+
+
+def words_and_stems(texts: pa.LargeStringArray) -> Features:
+    """Which words and stems each text holds. One insult weighs the same in a text of any length."""
+    words = read_words(texts)
+    rows, codes = _distinct_pairs(words.rows, words.codes)
+    hashes = [
+        hash_strings(stems_of(words.vocabulary, stem), seed=view)[codes]
+        for view, stem in enumerate(STEMS)
+    ]
+    rows, slots, counts = count_hashes(np.tile(rows, len(STEMS)), np.concatenate(hashes))
+    return Features(rows, slots, np.minimum(counts, 2))
+
+
+def _companions(training: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> list[Lexicon]:
+    """Voters made of the words that go with the texts which ``voters``, and then they too, flag."""
+    label_model, companions = _model_votes(training, labelled, voters), []
+    for _ in range(_COMPANION_PASSES):
+        guess = _posterior(label_model, voters, decisive=companions)
+        with cached(training.withColumn("label", guess)) as guessed:
+            companions = [
+                Lexicon(f"{min_hits} companions", terms, stem, min_hits)
+                for stem, terms in _telling_terms(guessed, _FOR_GUESSES)
+                for min_hits in (2, 3)
+            ]
+    return companions
+
+
+def _telling_terms(labelled: DataFrame, bar: _Bar) -> Iterator[tuple[int | None, list[str]]]:
+    """Each length of stem that has terms above the bar, with those terms.
 
     Terms are counted in Spark. The most telling are then taken greedily, each for the toxic texts
     that earlier terms do not explain, so that a much-copied text cannot bring in all its words.
     """
     n_texts, n_toxic = labelled.selectExpr("count(*)", "count_if(label > 0.5)").first()
     if n_toxic in (0, n_texts):
-        return []
-    # A term must mark so many toxic texts that chance would do it less than once in 2,000 times.
-    min_texts = max(2, math.ceil(math.log(2000) / math.log(n_texts / n_toxic)))
+        return
+    rate = n_toxic / n_texts
+    min_texts = max(2, math.ceil(-math.log(bar.odds) / math.log(rate)))
+    # The log likelihood ratio of a term's own rate of toxic texts against the common one.
+    surprise = f"""toxic * ln(greatest(toxic, 1) / (toxic + clean) / {rate}D)
+                   + clean * ln(greatest(clean, 1) / (toxic + clean) / {1 - rate}D)"""
+    count = partial(_count_terms, stems=bar.stems)
     candidates = (
-        labelled.mapInArrow(_count_terms, "view BIGINT, term STRING, toxic BIGINT, clean BIGINT")
+        labelled.mapInArrow(count, "view BIGINT, term STRING, toxic BIGINT, clean BIGINT")
         .groupBy("view", "term")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic >= {min_texts} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
+        .where(f"toxic >= {min_texts} AND toxic >= {max(bar.precision, rate)} * (toxic + clean)")
+        .where(F.expr(surprise) >= math.log(bar.odds))
         .orderBy(F.desc("toxic"), "view", "term")
         .limit(_MAX_CANDIDATES)
         .toArrow()
     )
-    find = partial(_find_candidates, candidates=candidates)
+    find = partial(_find_candidates, candidates=candidates, stems=bar.stems)
     held = labelled.where("label > 0.5").select(map_texts("text", find, pa.list_(pa.int64())))
     holders = defaultdict(list)
     for text, (numbers,) in enumerate(held.collect()):
         for number in numbers:
             holders[number].append(text)
 
-    lexicons = []
-    for view, stem in enumerate(STEMS):
+    for view, stem in enumerate(bar.stems):
         options = [
             (row["term"], row["clean"], np.array(holders[number]))
             for number, row in enumerate(candidates.to_pylist())
             if row["view"] == view
         ]
-        if terms := _cover(options, n_toxic, min_texts):
-            name = f"induced stems of {stem}" if stem else "induced words"
-            lexicons += [Lexicon(name, terms, stem), Lexicon(f"{name}, twice", terms, stem, 2)]
-    return lexicons
-
-
-def words_and_stems(texts: pa.LargeStringArray) -> Features:
-    """Which words and stems each text holds. One insult weighs the same in a text of any length."""
-    words = read_words(texts)
-    rows, codes = _distinct_pairs(words.rows, words.codes)
-    hashes = [
-        hash_strings(stems_of(words.vocabulary, stem), seed=view)[codes]
-        for view, stem in enumerate(STEMS)
-    ]
-    rows, slots, counts = count_hashes(np.tile(rows, len(STEMS)), np.concatenate(hashes))
-    return Features(rows, slots, np.minimum(counts, 2))
+        if terms := _cover(options, n_toxic, min_texts, bar):
+            yield stem, terms
 
 
 def _model_votes(texts: DataFrame, labelled: DataFrame, voters: Sequence[Voter]) -> LabelModel:
@@ -167,6 +210,18 @@ def _model_votes(texts: DataFrame, labelled: DataFrame, voters: Sequence[Voter])
     return fit_label_model(patterns[:, None] & bits > 0, weights, polarity, known)
 
 
+def _posterior(
+    label_model: LabelModel, voters: Sequence[Voter], decisive: Sequence[Voter] = ()
+) -> Column:
+    """What the model makes of the votes on ``text``, or 1 if a ``decisive`` voter votes."""
+
+    def compute(chunk: pa.LargeStringArray) -> pa.Array:
+        votes, decisions = np.hsplit(cast_votes(chunk, (*voters, *decisive)), [len(voters)])
+        return pa.array(np.maximum(label_model.posterior(votes), decisions.any(axis=1)))
+
+    return map_texts("text", compute, pa.float64())
+
+
 def _distinct_sample(texts: DataFrame, size: int) -> DataFrame:
     """The distinct texts with the least hashes. Only these texts are shuffled."""
     least = texts.selectExpr("xxhash64(text) AS key").distinct().orderBy("key").limit(size)
@@ -185,12 +240,14 @@ def _terms(words: Words, stem: int | None) -> tuple[pa.Array, np.ndarray, np.nda
     return terms.dictionary, *_distinct_pairs(words.rows, terms.indices.to_numpy()[words.codes])
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _count_terms(
+    batches: Iterable[pa.RecordBatch], stems: Sequence[int | None]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["label"].to_numpy() > 0.5
         for texts in chunks(batch["text"]):
             words = read_words(texts)
-            for view, stem in enumerate(STEMS):
+            for view, stem in enumerate(stems):
                 terms, rows, codes = _terms(words, stem)
                 yield pa.record_batch(
                     {
@@ -203,10 +260,12 @@ def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             is_toxic = is_toxic[len(texts) :]
 
 
-def _find_candidates(texts: pa.LargeStringArray, candidates: pa.Table) -> pa.Array:
+def _find_candidates(
+    texts: pa.LargeStringArray, candidates: pa.Table, stems: Sequence[int | None]
+) -> pa.Array:
     """For each text, the numbers of the candidates that it holds."""
     words, found = read_words(texts), [[] for _ in range(len(texts))]
-    for view, stem in enumerate(STEMS):
+    for view, stem in enumerate(stems):
         terms, rows, codes = _terms(words, stem)
         own = pc.if_else(pc.equal(candidates["view"], view), candidates["term"], None)
         numbers = pc.index_in(terms, own.combine_chunks()).fill_null(-1).to_numpy()[codes]
@@ -215,15 +274,17 @@ def _find_candidates(texts: pa.LargeStringArray, candidates: pa.Table) -> pa.Arr
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def _cover(options: list[tuple[str, int, np.ndarray]], n_toxic: int, min_texts: int) -> list[str]:
+def _cover(
+    options: list[tuple[str, int, np.ndarray]], n_toxic: int, min_texts: int, bar: _Bar
+) -> list[str]:
     """Pick from terms, each given with its number of clean texts and its toxic texts."""
-    wanted = np.full(n_toxic, _TERMS_PER_TEXT)
+    wanted = np.full(n_toxic, bar.terms_per_text)
     queue = sorted((clean - len(texts), term, clean, texts) for term, clean, texts in options)
     picked = []
     while queue:
         loss, term, clean, texts = heapq.heappop(queue)
         unexplained = np.count_nonzero(wanted[texts] > 0)
-        if unexplained < max(min_texts, _MIN_PRECISION * (unexplained + clean)):
+        if unexplained < max(min_texts, bar.precision * (unexplained + clean)):
             continue
         if clean - unexplained > loss:
             heapq.heappush(queue, (clean - unexplained, term, clean, texts))
