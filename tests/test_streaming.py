@@ -115,6 +115,24 @@ def test_the_latest_close_holds_for_days_that_the_history_lacks(spark, tmp_path,
     assert job.read().select("price", "side").collect() == [(Decimal("94.9999"), "below")]
 
 
+def test_alerts_split_a_busy_symbol_when_closes_cannot_be_broadcast(spark, tmp_path, setting, feed):
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    setting("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    job = PriceBandAlerts(spark, tmp_path / "job")
+    listed = frame(spark, [{"symbol": name, "kind": "future"} for name in "ABC"], "instruments")
+    closes = [trade(f"2019-12-0{day} 12:00", 100, name) for day in "23" for name in "ABC"]
+    job.store_closes(frame(spark, closes), listed)
+    prices = [("B", 90), ("C", 100), *(("A", price) for price in range(100, 400))]
+    for _ in range(4):
+        feed.deliver(frame(spark, [trade("2019-12-03 10:00", p, symbol=s) for s, p in prices]))
+
+    query = job.start(feed.stream())
+    finish(query)
+    assert dict(job.read().groupBy("symbol").count().collect()) == {"A": 4 * 294, "B": 4}
+    assert query._jsq.explainInternal(False).count("Join(skew=true)") == 2
+
+
 def test_a_correction_is_unmatched_only_when_its_time_has_run_out(spark, tmp_path, feed):
     job = CorrectionMatches(spark, tmp_path / "job")
     corrections = correction_feed(spark, tmp_path / "corrections")
