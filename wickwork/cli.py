@@ -81,7 +81,9 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def _session() -> SparkSession:
-    return SparkSession.builder.appName("wickwork").getOrCreate()
+    builder = SparkSession.builder.appName("wickwork")
+    # Spark then frees each of this run's checkpoints as soon as no DataFrame refers to it.
+    return builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
 
 
 def _candles(options: argparse.Namespace) -> None:
