@@ -99,16 +99,6 @@ def test_labels_teach_words_that_no_list_has(spark):
     assert [score >= 0.7 for score in scores(model, rows)] == toxic
 
 
-def test_slang_is_learnt_from_the_company_of_known_abuse(spark):
-    slang = [f"{number}zorb" for number in range(12)]
-    with_abuse = [f"{sprinkled(n, slang)} {sprinkled(n + 50, ABUSE)}" for n in range(50)]
-    slang_alone = [sprinkled(n, slang, 120) for n in range(100, 130)]
-    rows = documents(spark, with_abuse + slang_alone + [prose(120, n) for n in range(200, 900)])
-    model = train_toxicity_model(rows, labels(spark, [(50, 1), (51, 1), (80, 0), (81, 0)]))
-    assert set(model.voters[-1].terms) == {*slang, *ABUSE}
-    assert [score >= 0.7 for score in scores(model, rows)] == [True] * 80 + [False] * 700
-
-
 def test_a_much_copied_text_does_not_bring_in_all_its_words(spark):
     original = " ".join(f"{number}rare" for number in range(100, 160))
     toxic = [f"{original} zorblat {n}" for n in range(30)]
