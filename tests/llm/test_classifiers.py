@@ -2,6 +2,7 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.made_up import documents, listed, prose
@@ -9,6 +10,7 @@ from wickwork.llm.label_model import fit_label_model
 from wickwork.llm.linear import Ftrl, labelled_texts
 from wickwork.llm.quality_classifier import keep_good, train_quality_classifier
 from wickwork.llm.toxicity import induce_lexicons, train_toxicity_model
+from wickwork.llm.voters import STEMS, cast_votes
 
 # The junk, the abuse and the slang here are made up for the tests.
 ABUSE = ["idiot", "moron", "pathetic", "scum", "worthless"]
@@ -108,6 +110,27 @@ def test_a_much_copied_text_does_not_bring_in_all_its_words(spark):
     assert words[0] == "zorblat" and sum(word.endswith("rare") for word in words) <= 1
 
 
+def test_near_copies_of_a_very_long_text_do_not_crowd_out_rarer_terms(spark):
+    original = " ".join(f"{number}rare" for number in range(12_000))
+    toxic = [f"{original} copy{n}" for n in range(30)] + [sprinkled(n, SLANG) for n in range(20)]
+    rows = [(text, 1.0) for text in toxic] + [(prose(60, n), 0.0) for n in range(100, 400)]
+    lexicons = induce_lexicons(spark.createDataFrame(rows, "text STRING, label DOUBLE"))
+    votes = cast_votes(pa.array([text for text, _ in rows], pa.large_string()), lexicons[::2])
+    assert votes[30:50].sum(axis=0).tolist() == [20] * len(STEMS)
+    assert votes[:30].all() and not votes[50:].any()
+    assert sum(word.endswith("rare") for word in lexicons[0].terms) == 2
+
+
+@pytest.mark.parametrize("batch_terms", [3, 11])
+def test_lexicons_do_not_depend_on_the_size_of_a_batch(spark, batch_terms):
+    slang = [*SLANG, "grünk", "grunk", "évrak", "vexqu"]
+    rows = [(sprinkled(n, slang), float(n >= 3)) for n in range(60)]
+    rows += [(prose(60, n), 0.0) for n in range(100, 400)]
+    labelled = spark.createDataFrame(rows, "text STRING, label DOUBLE").coalesce(2)
+    at_once = induce_lexicons(labelled)
+    assert len(at_once[0].terms) > 3 and induce_lexicons(labelled, batch_terms) == at_once
+
+
 @pytest.mark.parametrize("train", [train_quality_classifier, train_toxicity_model])
 def test_odd_rows(spark, odd, nothing, train):
     known = labels(spark, [(1, 0), (2, None), (None, 1), (5, 1), (5, 1), (-7, 0)])

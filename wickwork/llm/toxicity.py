@@ -46,7 +46,7 @@ from wickwork.sources.workspace import cached
 MAX_VOTERS = 22
 
 _LEARNER = Ftrl(alpha=0.3, beta=1.0, l1=1.0, l2=1.0, shard_examples=5000, evidence_only=True)
-_MAX_CANDIDATES = 10_000
+_BATCH_TERMS = 10_000
 _MIN_PRECISION = 0.85
 _TERMS_PER_TEXT = 2
 
@@ -91,41 +91,39 @@ def train_toxicity_model(
         return ToxicityModel(voters, label_model, _LEARNER.fit(examples, words_and_stems))
 
 
-def induce_lexicons(labelled: DataFrame) -> list[Lexicon]:
+def induce_lexicons(labelled: DataFrame, batch_terms: int = _BATCH_TERMS) -> list[Lexicon]:
     """Voters made of the words and stems that mark the toxic ones of some labelled texts.
 
     Terms are counted in Spark. The most telling are then taken greedily, each for the toxic texts
     that earlier terms do not explain, so that a much-copied text cannot bring in all its words.
+
+    Every term competes. The best ``batch_terms`` are fetched and picked from while they beat all
+    the rest, which Spark then counts again. So the voters are the same for any size of batch.
     """
+    if batch_terms < 1:
+        raise ValueError("batch_terms must be at least 1")
     n_texts, n_toxic = labelled.selectExpr("count(*)", "count_if(label > 0.5)").first()
     if n_toxic in (0, n_texts):
         return []
     # A term must mark so many toxic texts that chance would do it less than once in 2,000 times.
     min_texts = max(2, math.ceil(math.log(2000) / math.log(n_texts / n_toxic)))
-    candidates = (
-        labelled.mapInArrow(_count_terms, "view BIGINT, term STRING, toxic BIGINT, clean BIGINT")
-        .groupBy("view", "term")
-        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
-        .where(f"toxic >= {min_texts} AND toxic >= {_MIN_PRECISION} * (toxic + clean)")
-        .orderBy(F.desc("toxic"), "view", "term")
-        .limit(_MAX_CANDIDATES)
-        .toArrow()
-    )
-    find = partial(_find_candidates, candidates=candidates)
-    held = labelled.where("label > 0.5").select(map_texts("text", find, pa.list_(pa.int64())))
-    holders = defaultdict(list)
-    for text, (numbers,) in enumerate(held.collect()):
-        for number in numbers:
-            holders[number].append(text)
+    toxic, clean = F.col("toxic"), F.col("clean")
+    qualifies = (toxic >= min_texts) & (toxic >= _MIN_PRECISION * (toxic + clean))
+    toxic_texts = labelled.where("label > 0.5")
+    picked = [[] for _ in STEMS]
+    with cached(_term_counts(labelled, picked).where(qualifies)) as candidates:
+        remaining = candidates
+        while batch := remaining.orderBy(clean - toxic, "term").limit(batch_terms).toArrow():
+            is_last = len(batch) < batch_terms
+            picked = _pick_from_batch(toxic_texts, batch, picked, min_texts, is_last)
+            if is_last:
+                break
+            recounted = _term_counts(toxic_texts, picked).drop("clean")
+            remaining = recounted.join(candidates.drop("toxic"), ["view", "term"]).where(qualifies)
 
     lexicons = []
-    for view, stem in enumerate(STEMS):
-        options = [
-            (row["term"], row["clean"], np.array(holders[number]))
-            for number, row in enumerate(candidates.to_pylist())
-            if row["view"] == view
-        ]
-        if terms := _cover(options, n_toxic, min_texts):
+    for stem, terms in zip(STEMS, picked, strict=True):
+        if terms:
             name = f"induced stems of {stem}" if stem else "induced words"
             lexicons += [Lexicon(name, terms, stem), Lexicon(f"{name}, twice", terms, stem, 2)]
     return lexicons
@@ -185,24 +183,70 @@ def _terms(words: Words, stem: int | None) -> tuple[pa.Array, np.ndarray, np.nda
     return terms.dictionary, *_distinct_pairs(words.rows, terms.indices.to_numpy()[words.codes])
 
 
-def _count_terms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _term_counts(labelled: DataFrame, picked: list[list[str]]) -> DataFrame:
+    """For each term not yet picked, its numbers of unexplained toxic texts and of clean texts."""
+    count = partial(_count_terms, picked=picked)
+    return (
+        labelled.mapInArrow(count, "view BIGINT, term STRING, toxic BIGINT, clean BIGINT")
+        .where("toxic + clean > 0")
+        .groupBy("view", "term")
+        .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+    )
+
+
+def _count_terms(
+    batches: Iterable[pa.RecordBatch], picked: list[list[str]]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         is_toxic = batch["label"].to_numpy() > 0.5
         for texts in chunks(batch["text"]):
             words = read_words(texts)
             for view, stem in enumerate(STEMS):
                 terms, rows, codes = _terms(words, stem)
+                listed = pc.is_in(terms, pa.array(picked[view], terms.type))
+                is_picked = listed.to_numpy(zero_copy_only=False)[codes]
+                unexplained = np.bincount(rows[is_picked], minlength=len(texts)) < _TERMS_PER_TEXT
+                is_wanted = is_toxic[rows] & unexplained[rows] & ~is_picked
                 yield pa.record_batch(
                     {
                         "view": np.full(len(terms), view),
                         "term": terms.cast(pa.string()),
-                        "toxic": np.bincount(codes[is_toxic[rows]], minlength=len(terms)),
+                        "toxic": np.bincount(codes[is_wanted], minlength=len(terms)),
                         "clean": np.bincount(codes[~is_toxic[rows]], minlength=len(terms)),
                     }
                 )
             is_toxic = is_toxic[len(texts) :]
 
 
+def _pick_from_batch(
+    toxic_texts: DataFrame, batch: pa.Table, picked: list[list[str]], min_texts: int, is_last: bool
+) -> list[list[str]]:
+    """Each view's picked terms, followed by those of a sorted batch that no later term can beat."""
+    offered = batch.to_pylist()
+    earlier = [{"view": view, "term": term} for view, terms in enumerate(picked) for term in terms]
+    sought = pa.Table.from_pylist(offered + earlier, batch.select(["view", "term"]).schema)
+    find = partial(_find_candidates, candidates=sought)
+    held = toxic_texts.select(map_texts("text", find, pa.list_(pa.int64()))).collect()
+    holders = defaultdict(list)
+    for text, (numbers,) in enumerate(held):
+        for number in numbers:
+            holders[number].append(text)
+
+    wanted = np.full((len(STEMS), len(held)), _TERMS_PER_TEXT)
+    for number, row in enumerate(earlier, len(offered)):
+        wanted[row["view"], holders[number]] -= 1
+    options = [[] for _ in STEMS]
+    for number, row in enumerate(offered):
+        options[row["view"]].append((row["term"], row["clean"], np.array(holders[number])))
+    # A term's loss only grows, so none outside the batch can get ahead of where the batch ends.
+    last = offered[-1]
+    bound = math.inf if is_last else last["clean"] - last["toxic"], last["term"]
+    return [
+        terms + _cover(options[view], wanted[view], min_texts, bound)
+        for view, terms in enumerate(picked)
+    ]
+
+
 def _find_candidates(texts: pa.LargeStringArray, candidates: pa.Table) -> pa.Array:
     """For each text, the numbers of the candidates that it holds."""
     words, found = read_words(texts), [[] for _ in range(len(texts))]
@@ -215,12 +259,20 @@ def _find_candidates(texts: pa.LargeStringArray, candidates: pa.Table) -> pa.Arr
     return pa.array(found, pa.list_(pa.int64()))
 
 
-def _cover(options: list[tuple[str, int, np.ndarray]], n_toxic: int, min_texts: int) -> list[str]:
-    """Pick from terms, each given with its number of clean texts and its toxic texts."""
-    wanted = np.full(n_toxic, _TERMS_PER_TEXT)
+def _cover(
+    options: list[tuple[str, int, np.ndarray]],
+    wanted: np.ndarray,
+    min_texts: int,
+    bound: tuple[float, str],
+) -> list[str]:
+    """Pick from terms, each given with its number of clean texts and its toxic texts.
+
+    ``wanted`` counts down the terms that each toxic text still needs. Picking ends when the best
+    loss and term that are left sort after ``bound``.
+    """
     queue = sorted((clean - len(texts), term, clean, texts) for term, clean, texts in options)
     picked = []
-    while queue:
+    while queue and queue[0][:2] <= bound:
         loss, term, clean, texts = heapq.heappop(queue)
         unexplained = np.count_nonzero(wanted[texts] > 0)
         if unexplained < max(min_texts, _MIN_PRECISION * (unexplained + clean)):
