@@ -151,6 +151,30 @@ def test_a_correction_is_unmatched_only_when_its_time_has_run_out(spark, tmp_pat
     assert deliver_both([], [], until="13:00") == {0: False, 1: True}
 
 
+def test_only_trades_that_a_later_correction_can_match_are_kept(spark, tmp_path, feed):
+    job = CorrectionMatches(spark, tmp_path / "job")
+    corrections = correction_feed(spark, tmp_path / "corrections")
+
+    def deliver_both(trades: list[dict], issued: list[dict], until: str) -> list[int]:
+        feed.deliver(frame(spark, trades), at(until))
+        corrections.deliver(frame(spark, issued, "trade_corrections"), at(until))
+        finish(query := job.start(feed.stream(), corrections.stream()))
+        stores = [store for batch in query.recentProgress for store in batch.stateOperators]
+        assert sum(store.numRowsUpdated for store in stores) == 0
+        return [row.deal_id for row in job.waiting.read().collect()]
+
+    noon = "2019-12-09 12:00"
+    week = [trade(f"2019-12-0{day} 12:00", deal_id=day) for day in range(2, 9)]
+    issued = [{"correction_id": n, "deal_id": n, "issued_at": at(noon)} for n in (7, 8)]
+    assert deliver_both(week, [], until=noon) == [8]
+    assert deliver_both([], issued, until=noon) == [8]
+    sent_again = trade("2019-12-09 13:00", 2, deal_id=8)
+    assert deliver_both([sent_again], issued, until="2019-12-11 12:00") == []
+    outcomes = job.read().select("deal_id", "matched", "price").collect()
+    assert sorted(outcomes) == [(7, False, None), (8, True, 1), (8, True, 2)]
+    assert job.pending.is_empty()
+
+
 @pytest.mark.parametrize("job_class", [LiveCandles, BurstCandles, DistinctTrades])
 def test_one_more_trade_writes_one_row(spark, tmp_path, deliver, job_class):
     job = job_class(spark, tmp_path / "job")

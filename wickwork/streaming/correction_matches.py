@@ -1,98 +1,157 @@
 """Matching the correction feed with the trade feed as both arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickwork.functions.clock import as_instant
+from wickwork.functions.clock import wall_clock
+from wickwork.functions.prices import PRICE_TYPE
+from wickwork.operators.trades import with_trade_date
 from wickwork.sources.location import Location, publish_folder
+from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.workspace import cached
 from wickwork.streaming.running import start_batches
 
-_CORRECTION = ["correction_id", "deal_id", "kind"]
+_CORRECTION = ["correction_id", "deal_id", "kind", "issued_at"]
+_TRADE = ["symbol", "price", "received_at"]
+_PENDING_SCHEMA = """correction_id BIGINT, deal_id BIGINT, kind STRING, issued_at TIMESTAMP_NTZ,
+                     matched BOOLEAN, trade_date DATE"""
+_WAITING_SCHEMA = f"""deal_id BIGINT, symbol STRING, price {PRICE_TYPE}, received_at TIMESTAMP_NTZ,
+                      trade_date DATE"""
 
 
 class CorrectionMatches:
     """A correction matches its deal's trades that arrive within some hours of its issue.
 
-    This is a stream-stream outer join; watermarks clear what can no longer match. Both feeds must
-    be in the order of their clocks. So that a deal with a flood of copies does not land in one
-    task, trades are spread over ``lanes`` and every correction looks in all of them. That number
-    must stay the same for the life of the folder. Read the feeds through `session_for_state`, so
-    that the day of trades that waits for corrections is kept off the heap.
+    Each batch of the two feeds is one ordinary join, in which Spark broadcasts few corrections and
+    splits a deal with a flood of copies. Only what a later batch can still match is kept, as
+    Parquet: the ``waiting`` trades and the ``pending`` corrections. A stream-stream join would put
+    every trade into a state store and take it out again, one row at a time.
+
+    Both feeds must be in the order of their clocks: a row is ignored if both had passed its time
+    by a second or more in earlier batches.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        hours_before: int = 24,
-        hours_after: int = 1,
-        lanes: int = 8,
+        self, spark: SparkSession, path: str, hours_before: int = 24, hours_after: int = 1
     ) -> None:
         self.spark = spark
         self.path = str(path)
         self.hours_before = hours_before
         self.hours_after = hours_after
-        self.lanes = lanes
+        self.waiting = StoredTable(spark, f"{path}/_state/trades", _WAITING_SCHEMA)
+        self.pending = StoredTable(spark, f"{path}/_state/corrections", _PENDING_SCHEMA)
 
     def start(
         self, trade_feed: DataFrame, correction_feed: DataFrame, every: str | None = None
     ) -> StreamingQuery:
         """Append matches as they are found, and a correction's miss once its time has run out."""
-        trades = _watermarked(trade_feed, "received_at", "received").selectExpr(
-            "deal_id AS traded_id",
-            f"pmod(hash(received_at, symbol, price), {self.lanes}) AS trade_lane",
-            "symbol",
-            "price",
-            "received_at",
-            "received",
-        )
-        corrections = (
-            _watermarked(correction_feed, "issued_at", "issued")
-            .select(*_CORRECTION, "issued_at", "issued")
-            .dropDuplicates(["correction_id", "issued"])
-            .selectExpr("*", f"explode(sequence(0, {self.lanes - 1})) AS lane")
+        both = trade_feed.select("deal_id", *_TRADE).unionByName(
+            correction_feed.select(*_CORRECTION), allowMissingColumns=True
         )
-        # The first range decides. The second tells Spark when to clear state; it is an hour wider
-        # because sums of watermarked times shift with the session's daylight saving.
-        matches = F.expr(
-            f"""deal_id = traded_id AND lane = trade_lane
-                AND received_at >= issued_at - INTERVAL {self.hours_before} HOURS
-                AND received_at <= issued_at + INTERVAL {self.hours_after} HOURS
-                AND received >= issued - INTERVAL {self.hours_before + 1} HOURS
-                AND received <= issued + INTERVAL {self.hours_after + 1} HOURS"""
-        )
-        outcomes = corrections.join(trades, matches, "left").selectExpr(
-            *_CORRECTION, "traded_id IS NOT NULL AS matched", "symbol", "price", "received_at"
-        )
-        return start_batches(outcomes, self._publish, f"{self.path}/_progress", every)
+        return start_batches(both, self._take_in, f"{self.path}/_progress", every)
 
     def read(self) -> DataFrame:
         """One row per match, and one for each correction without any."""
         return self.spark.read.parquet(self.path).drop("batch")
 
-    def _publish(self, batch: DataFrame, batch_id: int) -> None:
-        folder = f"{self.path}/batch={batch_id}"
-        if Location(self.spark, folder).exists():
-            # A repeated batch must still run, to bring the join's state up to date.
-            batch.write.format("noop").mode("append").save()
-            return
-        with cached(batch) as outcomes:
-            # A correction's time runs out in all lanes at once, so its misses are in one batch.
-            misses = outcomes.where("NOT matched").groupBy(*outcomes.columns).count()
-            unmatched = misses.where(f"count = {self.lanes}").drop("count")
-            rows = outcomes.where("matched").unionByName(unmatched).hint("rebalance")
-            publish_folder(self.spark, folder, rows.write.parquet)
-
-
-def _watermarked(feed: DataFrame, clock: str, event_time: str) -> DataFrame:
-    """The feed's rows that name a deal, after they and the heartbeats have moved the watermark."""
-    # Spark pushes filters below a watermark unless they mention its column, and the join adds one
-    # on the deal id. Either would drop the heartbeats before they count.
-    return (
-        feed.where("heartbeat OR deal_id IS NOT NULL")
-        .withColumns({"deal_id": F.expr("nvl(deal_id, 0)"), event_time: as_instant(clock)})
-        .withWatermark(event_time, "1 second")
-        .where(f"NOT heartbeat OR {event_time} IS NULL")
-    )
+    def _take_in(self, batch: DataFrame, batch_id: int) -> None:
+        before = self._clocks_after(batch_id - 1)
+        newest = batch.agg(F.max("received_at"), F.max("issued_at")).first()
+        clocks = [max(old, new or old) for old, new in zip(before, newest, strict=True)]
+        # Heartbeats name no deal; they only move the clocks.
+        named = batch.where("deal_id IS NOT NULL")
+        trades = named.where(F.col("received_at") > _watermark(before)).select("deal_id", *_TRADE)
+        issued = named.where(F.col("issued_at") > _watermark(before)).select(*_CORRECTION)
+        # The outcomes are saved first, then the corrections, then the trades. So a repeated batch
+        # finds the state that it had the first time for every step that is still to do.
+        if not self.pending.has_batch(batch_id):
+            with (
+                cached(self._with_pending(issued)) as corrections,
+                cached(self._matches(corrections, trades)) as matches,
+            ):
+                self._settle(corrections, matches, clocks, batch_id)
+        self._keep_waiting(trades, _watermark(clocks) - _hours(self.hours_before), batch_id)
+
+    def _with_pending(self, issued: DataFrame) -> DataFrame:
+        """These corrections and the pending ones, each once."""
+        pending = self.pending.read().selectExpr(*_CORRECTION, "matched", "false AS is_new")
+        return (
+            issued.selectExpr("*", "false AS matched", "true AS is_new")
+            .unionByName(pending)
+            .groupBy("correction_id", "issued_at")
+            .agg(F.expr("min(struct(is_new, matched, deal_id, kind)) AS earliest"))
+            .select("correction_id", "issued_at", "earliest.*")
+        )
+
+    def _matches(self, corrections: DataFrame, arrived: DataFrame) -> DataFrame:
+        """The matches in which the correction or the trade is new."""
+        trades = arrived.selectExpr("*", "true AS just_arrived")
+        # Counting also fills the cache, which tells Spark whether the corrections can be broadcast.
+        if corrections.where("is_new").count():
+            waiting = self.waiting.read().selectExpr(*arrived.columns, "false AS just_arrived")
+            trades = trades.unionByName(waiting)
+        issued = F.col("issued_at")
+        in_time = F.col("received_at").between(
+            issued - _hours(self.hours_before), issued + _hours(self.hours_after)
+        )
+        return (
+            trades.join(corrections, "deal_id")
+            .where(in_time & F.expr("is_new OR just_arrived"))
+            .selectExpr(*_CORRECTION, "true AS matched", *_TRADE)
+        )
+
+    def _settle(
+        self, corrections: DataFrame, matches: DataFrame, clocks: Sequence[datetime], batch_id: int
+    ) -> None:
+        """Publish the matches and the misses, and keep the corrections whose time is not up."""
+        marked = (
+            corrections.select(*_CORRECTION, "matched")
+            .unionByName(matches.drop(*_TRADE))
+            .groupBy(*_CORRECTION)
+            .agg(F.expr("bool_or(matched) AS matched"))
+        )
+        is_over = F.col("issued_at") + _hours(self.hours_after) <= _watermark(clocks)
+        misses = marked.where(is_over & ~F.col("matched"))
+        outcomes = matches.unionByName(misses, allowMissingColumns=True).drop("issued_at")
+
+        def write(draft: str) -> None:
+            outcomes.hint("rebalance").write.parquet(draft)
+            times = "\n".join(clock.isoformat() for clock in clocks)
+            Location(self.spark, f"{draft}/_clocks").create_text(times)
+
+        if not self._folder(batch_id).exists():
+            publish_folder(self.spark, str(self._folder(batch_id)), write)
+        still_open = with_trade_date(marked.where(~is_over), "issued_at")
+        self.pending.replace(still_open, self.pending.partitions_of(self.pending.read()), batch_id)
+
+    def _keep_waiting(self, trades: DataFrame, since: Column, batch_id: int) -> None:
+        """Add the trades that arrived after a time, and let go of the dates before it."""
+        recent = with_trade_date(trades.where(F.col("received_at") > since), "received_at")
+        self.waiting.append(recent, batch_id)
+        expired = self.waiting.read().where(F.col("trade_date") < since.cast("date"))
+        if dates := self.waiting.partitions_of(expired):
+            self.waiting.replace(expired.limit(0), dates)
+        self.waiting.compact()
+
+    def _clocks_after(self, batch_id: int) -> list[datetime]:
+        """How far the trade feed and the correction feed had come with a batch."""
+        if batch_id < 0:
+            return [datetime.min, datetime.min]
+        times = (self._folder(batch_id) / "_clocks").read_bytes().decode()
+        return [datetime.fromisoformat(time) for time in times.split()]
+
+    def _folder(self, batch_id: int) -> Location:
+        return Location(self.spark, f"{self.path}/batch={batch_id}")
+
+
+def _watermark(clocks: Sequence[datetime]) -> Column:
+    """The time up to which both feeds are complete."""
+    return wall_clock(min(clocks)) - F.expr("INTERVAL 1 SECOND")
+
+
+def _hours(count: int) -> Column:
+    return F.expr(f"INTERVAL {count} HOURS")
