@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 CORRECTION_TYPE = """STRUCT<issued_at: TIMESTAMP_NTZ, correction_id: BIGINT, kind: STRING,
                             new_price: DECIMAL(15,4), new_volume: INT>"""
 
+# Bounds the broadcast bitmap of corrected deals to a million words of 64 bits.
+_BITMAP_BITS = 2**26
+
 
 def final_corrections(corrections: DataFrame) -> DataFrame:
     """Each corrected ``deal_id`` with the ``correction`` that counts; later ones compare greater.
@@ -27,6 +30,20 @@ def final_corrections(corrections: DataFrame) -> DataFrame:
     )
 
 
+def with_maybe_corrected(trades: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Add ``maybe_corrected``, which is false only for trades that no correction names.
+
+    No trade is shuffled: deals are looked up by their hash in a bitmap of fixed size. That also
+    marks some others, about 1.5% for every million corrected deals, so an exact join must follow.
+    """
+    bit = f"pmod(xxhash64(BIGINT(deal_id)), {_BITMAP_BITS})"
+    word, mask = F.expr(f"{bit} DIV 64"), f"shiftleft(1L, INT({bit} % 64))"
+    bitmap = corrections.groupBy(word.alias("word")).agg(F.expr(f"bit_or({mask}) AS bits"))
+    looked_up = trades.withColumn("word", word).join(F.broadcast(bitmap), "word", "left")
+    is_marked = f"deal_id IS NOT NULL AND (nvl(bits, 0) & {mask}) != 0"
+    return looked_up.selectExpr(*trades.columns, f"{is_marked} AS maybe_corrected")
+
+
 def with_correction_applied(trades: DataFrame) -> DataFrame:
     """Set ``price``, ``volume``, ``amended`` and ``cancelled`` by each trade's ``correction``.
 

@@ -9,10 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.clock import wall_clock
 from wickwork.functions.prices import PRICE_TYPE
+from wickwork.operators.corrections import with_maybe_corrected
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.location import Location, publish_folder
 from wickwork.sources.stored_table import StoredTable
-from wickwork.sources.workspace import cached
+from wickwork.sources.workspace import scratch_tables
 from wickwork.streaming.running import start_batches
 
 _CORRECTION = ["correction_id", "deal_id", "kind", "issued_at"]
@@ -26,10 +27,11 @@ _WAITING_SCHEMA = f"""deal_id BIGINT, symbol STRING, price {PRICE_TYPE}, receive
 class CorrectionMatches:
     """A correction matches its deal's trades that arrive within some hours of its issue.
 
-    Each batch of the two feeds is one ordinary join, in which Spark broadcasts few corrections and
-    splits a deal with a flood of copies. Only what a later batch can still match is kept, as
-    Parquet: the ``waiting`` trades and the ``pending`` corrections. A stream-stream join would put
-    every trade into a state store and take it out again, one row at a time.
+    Each batch of the two feeds is one ordinary join of the corrections with the trades that they
+    may name, in which Spark broadcasts few corrections and splits a deal with a flood of copies.
+    Only what a later batch can still match is kept, as Parquet: the ``waiting`` trades and the
+    ``pending`` corrections. A stream-stream join would put every trade into a state store and take
+    it out again, one row at a time.
 
     Both feeds must be in the order of their clocks: a row is ignored if both had passed its time
     by a second or more in earlier batches.
@@ -60,21 +62,22 @@ class CorrectionMatches:
 
     def _take_in(self, batch: DataFrame, batch_id: int) -> None:
         before = self._clocks_after(batch_id - 1)
-        newest = batch.agg(F.max("received_at"), F.max("issued_at")).first()
-        clocks = [max(old, new or old) for old, new in zip(before, newest, strict=True)]
         # Heartbeats name no deal; they only move the clocks.
-        named = batch.where("deal_id IS NOT NULL")
-        trades = named.where(F.col("received_at") > _watermark(before)).select("deal_id", *_TRADE)
-        issued = named.where(F.col("issued_at") > _watermark(before)).select(*_CORRECTION)
+        named, start = F.isnotnull("deal_id"), _watermark(before)
+        trades = batch.where(named & (F.col("received_at") > start)).select("deal_id", *_TRADE)
         # The outcomes are saved first, then the corrections, then the trades. So a repeated batch
         # finds the state that it had the first time for every step that is still to do.
         if not self.pending.has_batch(batch_id):
-            with (
-                cached(self._with_pending(issued)) as corrections,
-                cached(self._matches(corrections, trades)) as matches,
-            ):
+            with scratch_tables(self.spark, "matches") as store:
+                news = store(_with_trades_folded(batch))
+                newest = news.agg(F.max("received_at"), F.max("issued_at")).first()
+                clocks = [max(old, new or old) for old, new in zip(before, newest, strict=True)]
+                issued = news.where(named & (F.col("issued_at") > start)).select(*_CORRECTION)
+                corrections = store(self._with_pending(issued))
+                matches = store(self._matches(corrections, trades))
                 self._settle(corrections, matches, clocks, batch_id)
-        self._keep_waiting(trades, _watermark(clocks) - _hours(self.hours_before), batch_id)
+        since = _watermark(self._clocks_after(batch_id)) - _hours(self.hours_before)
+        self._keep_waiting(trades, since, batch_id)
 
     def _with_pending(self, issued: DataFrame) -> DataFrame:
         """These corrections and the pending ones, each once."""
@@ -90,8 +93,7 @@ class CorrectionMatches:
     def _matches(self, corrections: DataFrame, arrived: DataFrame) -> DataFrame:
         """The matches in which the correction or the trade is new."""
         trades = arrived.selectExpr("*", "true AS just_arrived")
-        # Counting also fills the cache, which tells Spark whether the corrections can be broadcast.
-        if corrections.where("is_new").count():
+        if not corrections.where("is_new").isEmpty():
             waiting = self.waiting.read().selectExpr(*arrived.columns, "false AS just_arrived")
             trades = trades.unionByName(waiting)
         issued = F.col("issued_at")
@@ -99,7 +101,9 @@ class CorrectionMatches:
             issued - _hours(self.hours_before), issued + _hours(self.hours_after)
         )
         return (
-            trades.join(corrections, "deal_id")
+            with_maybe_corrected(trades, corrections)
+            .where("maybe_corrected")
+            .join(corrections, "deal_id")
             .where(in_time & F.expr("is_new OR just_arrived"))
             .selectExpr(*_CORRECTION, "true AS matched", *_TRADE)
         )
@@ -148,6 +152,16 @@ class CorrectionMatches:
         return Location(self.spark, f"{self.path}/batch={batch_id}")
 
 
+def _with_trades_folded(batch: DataFrame) -> DataFrame:
+    """A batch's corrections, and one row with the time of its last trade, from a single pass."""
+    corrected_deal = F.expr("nvl2(issued_at, deal_id, NULL)")
+    return (
+        batch.withColumn("deal_id", corrected_deal)
+        .groupBy(*_CORRECTION)
+        .agg(F.expr("max(received_at) AS received_at"))
+    )
+
+
 def _watermark(clocks: Sequence[datetime]) -> Column:
     """The time up to which both feeds are complete."""
     return wall_clock(min(clocks)) - F.expr("INTERVAL 1 SECOND")

@@ -1,6 +1,7 @@
 """Feeds of typed rows that arrive as Parquet deliveries in a folder, and replays of history."""
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 
@@ -15,6 +16,9 @@ from wickwork.sources.trade_files import watch_folder
 # Longer than any job waits for a late row, or for the candle of a trade dated far ahead.
 _END_OF_TIME = datetime(9000, 1, 1)
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+_MAX_OPEN_FILES = 8
+
 
 class Feed:
     """A folder of deliveries, in the order of their ``clock`` column.
@@ -53,7 +57,9 @@ class Feed:
         incoming = OwnFolder(self.spark, self.folder, "_delivery-")
         try:
             steps = self._with_heartbeats(rows, ends).withColumn("step", step)
-            steps.write.partitionBy("step").options(**PARQUET_OPTIONS).parquet(f"{incoming}/steps")
+            writer = steps.write.partitionBy("step").options(**PARQUET_OPTIONS)
+            with _several_open_files(rows.sparkSession):
+                writer.parquet(f"{incoming}/steps")
             for number in range(len(ends)):
                 visible = self.folder / f"{incoming.name.lstrip('_')}-{number}"
                 (incoming / f"steps/step={number}").move_to(visible)
@@ -70,6 +76,17 @@ class Feed:
         return marked.unionByName(heartbeats, allowMissingColumns=True)
 
 
+@contextmanager
+def _several_open_files(spark: SparkSession) -> Iterator[None]:
+    """Let a task write a few partitions side by side, instead of sorting all its rows first."""
+    before = spark.conf.get(_OPEN_FILES_SETTING)
+    spark.conf.set(_OPEN_FILES_SETTING, max(int(before), _MAX_OPEN_FILES))
+    try:
+        yield
+    finally:
+        spark.conf.set(_OPEN_FILES_SETTING, before)
+
+
 def trade_feed(spark: SparkSession, folder: str) -> Feed:
     """A feed of trades in order of arrival."""
     return Feed(spark, folder, SCHEMAS["trades"], "received_at")
