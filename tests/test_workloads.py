@@ -3,13 +3,20 @@
 import contextlib
 import io
 import re
+from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.comparing import assert_matches_sql
+from tests.made_up import trade, write_tables
+from wickwork.operators.instruments import spread_candles
+from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
+from wickwork.plans import candles
 from wickwork.streaming.correction_matches import CorrectionMatches
 
 N_TRADES = 30_000
+TASK_ROWS = 1_000
 
 
 @pytest.fixture
@@ -40,6 +47,12 @@ def corrections(trades) -> DataFrame:
     )
 
 
+@pytest.fixture(params=[300, 8_000], ids=["crowded", "uncrowded"])
+def small_tasks(request, setting) -> None:
+    setting(SLICE_ROWS_SETTING, request.param)
+    setting(TASK_ROWS_SETTING, TASK_ROWS)
+
+
 def final_plan(rows: DataFrame, mode: str = "simple") -> str:
     rows.collect()
     with contextlib.redirect_stdout(io.StringIO()) as printed:
@@ -53,6 +66,13 @@ def shuffled_rows(rows: DataFrame) -> float:
     return sum(map(float, counts))
 
 
+def window_tasks(rows: DataFrame) -> int:
+    """The number of tasks that ran the last window, or 1 if Spark was free to merge them."""
+    below = final_plan(rows).partition("- Window ")[2]
+    named = re.search(r"(\d+)\), REPARTITION_BY_NUM", re.search(r"- Exchange .*", below)[0])
+    return int(named[1]) if named else 1
+
+
 def test_matching_shuffles_only_trades_that_corrections_may_name(
     spark, setting, tmp_path, trades, corrections
 ):
@@ -62,3 +82,28 @@ def test_matching_shuffles_only_trades_that_corrections_may_name(
     matches = job._matches(corrections.selectExpr("*", "true AS is_new"), arrived)
     assert shuffled_rows(matches) < N_TRADES / 10
     assert sorted(row.deal_id for row in matches.collect()) == list(range(0, N_TRADES, 100))
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_spreads_are_shared_out_by_the_number_of_trades(spark, trades):
+    instruments = spark.range(300).selectExpr(
+        "concat('S', id) AS symbol",
+        "STRING(id DIV 2) AS underlying",
+        "'future' AS kind",
+        "DATE '2020-01-01' + INT(id) AS expiry",
+    )
+    assert window_tasks(spread_candles(trades, instruments)) > N_TRADES / TASK_ROWS / 2
+
+
+def test_a_moment_that_fills_many_slices_is_one_point_of_a_spread(spark, setting, tmp_path):
+    setting(SLICE_ROWS_SETTING, 16)
+    setting(TASK_ROWS_SETTING, 50)
+    flood = [trade("10:01", n * 7 % 31, "AB"[n % 2], deal_id=n % 50 or None) for n in range(300)]
+    others = [trade(f"10:0{n}", n, symbol) for n in (0, 2) for symbol in "ABC"]
+    listed = [
+        {"symbol": symbol, "underlying": "U", "kind": "future", "expiry": date(2020, 1, 1)}
+        for symbol in "ABC"
+    ]
+    folder = write_tables(tmp_path, {"trades": flood + others, "instruments": listed})
+    spreads = candles.calendar_spread_candles(spark, folder)
+    assert_matches_sql(spreads, candles.CALENDAR_SPREAD_CANDLES_SQL, folder)

@@ -11,8 +11,8 @@ from wickwork.functions.clock import HOUR_MS
 from wickwork.functions.prices import to_units
 from wickwork.operators.candles import OHLC, aggregate_candles, daily_candles, merge_candles
 from wickwork.operators.components import connected_components
-from wickwork.operators.slicing import Total, cut_into_slices
-from wickwork.operators.trades import priced, with_candle_start, with_trade_date
+from wickwork.operators.slicing import Frame, Total, cut_into_slices
+from wickwork.operators.trades import TRADE, priced, with_candle_start, with_trade_date
 
 
 def futures(instruments: DataFrame) -> DataFrame:
@@ -82,16 +82,18 @@ def spread_candles(trades: DataFrame, instruments: DataFrame, width_ms: int = HO
         .where("far_symbol IS NOT NULL")
         .selectExpr("*", "explode(array(near_symbol, far_symbol)) AS symbol")
     )
-    last_prices = (
-        F.expr(f"max(if(symbol = {leg}_symbol, struct(deal_id, price), NULL)).price AS {leg}_now")
-        for leg in ("near", "far")
-    )
     traded = with_trade_date(priced(trades)).join(legs, "symbol")
-    moments = traded.groupBy(*pair, "trade_date", "moment").agg(*last_prices)
-    days = cut_into_slices(moments, [*pair, "trade_date"], ["moment"], distinct=True)
+    sided = traded.selectExpr("*", *(f"symbol = {s}_symbol AS is_{s}" for s in ("near", "far")))
+    # All trades of a moment see the same two prices, and the first of them stands for the point.
+    carried = cut_into_slices(sided, [*pair, "trade_date"], ["moment"]).with_totals(
+        near=Total("max", f"if(is_near, {TRADE}, NULL)", Frame.UP_TO_LAST_TIE),
+        far=Total("max", f"if(is_far, {TRADE}, NULL)", Frame.UP_TO_LAST_TIE),
+        previous=Total("max", "moment", Frame.BEFORE_ROW),
+    )
+    gap = "CAST(far.price - near.price AS DECIMAL(38,4))"
     points = (
-        days.with_totals(near=Total("last", "near_now"), far=Total("last", "far_now"))
-        .rows.selectExpr(*pair, "moment", "0 AS deal_id", "CAST(far - near AS DECIMAL(38,4)) price")
+        carried.rows.where("previous IS DISTINCT FROM moment")
+        .selectExpr(*pair, "moment", "0 AS deal_id", f"{gap} AS price")
         .where("price IS NOT NULL")
     )
     candles = aggregate_candles(with_candle_start(points, width_ms), [*pair, "candle_start"])

@@ -5,25 +5,33 @@ instead looks at a bounded sample, cuts every crowded group into consecutive ran
 and runs the windows per range. What a slice needs from the others (earlier totals, neighbouring
 rows) is summarised in a few rows per slice and handed to it.
 
-The sample only decides where the cuts fall; results are the same for any cuts. Without a crowded
-group the plan is one plain window.
+The sample also tells how many rows there are, and so how many tasks share the slices. Spark would
+size these by compressed bytes, which leaves each with millions of trades to sort.
+
+The sample only decides how the work is divided; results are the same for any cuts. Without a
+crowded group the plan is one plain window.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from enum import Enum
 from typing import Literal, NamedTuple
 
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wickwork.sources.workspace import materialize
 
 SLICE_ROWS_SETTING = "spark.wickwork.sliceRows"
+TASK_ROWS_SETTING = "spark.wickwork.taskRows"
 
+_TASK_ROWS = 500_000
 _DRAWS_PER_SLICE = 8
 # Bounds the cuts, and with them every table that is broadcast here. Beyond it, slices grow.
 _MAX_CUTS = 65_536
@@ -32,6 +40,7 @@ _MAX_CUTS = 65_536
 class Frame(Enum):
     """The rows of its group that a row's total covers."""
 
+    BEFORE_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     UP_TO_ROW = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     UP_TO_LAST_TIE = "RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     WHOLE_GROUP = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -71,6 +80,7 @@ class Slices:
 
     The column ``crowded`` marks the rows of groups with several slices. `any_crowded` says whether
     there are such groups at all, and `split_ties` whether tied rows may lie in different slices.
+    `n_tasks` is the number of tasks for a window, or none if the rows are few.
     """
 
     rows: DataFrame
@@ -78,6 +88,7 @@ class Slices:
     order: tuple[str, ...]
     any_crowded: bool = False
     split_ties: bool = False
+    n_tasks: int | None = None
 
     @property
     def slice_keys(self) -> tuple[str, ...]:
@@ -89,6 +100,11 @@ class Slices:
         """The rows of one slice, in order."""
         return Window.partitionBy(*self.slice_keys).orderBy(*self.order)
 
+    def spread(self, rows: DataFrame) -> DataFrame:
+        """Shuffle rows of these slices for a `window`. Spark skips this if they lie so already."""
+        # Spark drops constants from a window's keys, so using them here would cost a shuffle.
+        return _spread(rows, self.slice_keys if self.any_crowded else self.keys, self.n_tasks)
+
     def attach(self, per_slice: DataFrame) -> Slices:
         """Add the columns of a table with at most one row per slice of the crowded groups."""
         return replace(self, rows=_look_up(self.rows, per_slice, [*self.keys, "slice"]))
@@ -100,7 +116,7 @@ class Slices:
             f"{total.over(total.expression, f'{in_slice} {total.frame.value}')} AS {name}"
             for name, total in totals.items()
         )
-        local = replace(self, rows=self.rows.selectExpr("*", *windowed))
+        local = replace(self, rows=self.spread(self.rows).selectExpr("*", *windowed))
         if not self.any_crowded:
             return local
 
@@ -177,19 +193,16 @@ def cut_into_slices(
     then sampled by their values, which Spark does before aggregating.
     """
     keys, order = tuple(keys), tuple(order)
-    drawn = _sample_crowded(rows, keys, order, distinct).selectExpr(
-        *keys,
-        f"filter(places, (place, i) -> i > 0 AND i % {_DRAWS_PER_SLICE} = 0) AS cuts",
-        "size(filter(cuts, (cut, i) -> cut = get(cuts, i + 1))) > 0 AS repeats",
-    )
-    found = drawn.toArrow()
+    found, schema, n_tasks = _sample_crowded(rows, keys, order, distinct)
     if found.num_rows == 0:
-        return Slices(rows.selectExpr("*", "false AS crowded", "0 AS slice"), keys, order)
+        whole = rows.selectExpr("*", "false AS crowded", "0 AS slice")
+        return Slices(whole, keys, order, n_tasks=n_tasks)
 
-    cuts = rows.sparkSession.createDataFrame(found, drawn.schema).drop("repeats")
+    cuts = rows.sparkSession.createDataFrame(found, schema).drop("repeats")
     most_cuts = pc.max(pc.list_value_length(found["cuts"])).as_py()
     if not pc.any(found["repeats"]).as_py():
-        return Slices(_search(rows, cuts, keys, order, most_cuts), keys, order, any_crowded=True)
+        sliced = _search(rows, cuts, keys, order, most_cuts)
+        return Slices(sliced, keys, order, any_crowded=True, n_tasks=n_tasks)
 
     # A cut drawn several times is a tie that fills several slices: a flood of copies, say. Its rows
     # are dealt out over those slices, and checkpointed so that every pass sees the same deal.
@@ -207,16 +220,15 @@ def cut_into_slices(
     )
     others = _search(_look_up(rows, ties, [*keys, *order], "anti"), cuts, keys, order, most_cuts)
     sliced = others.unionByName(materialize(dealt))
-    return Slices(sliced, keys, order, any_crowded=True, split_ties=True)
+    return Slices(sliced, keys, order, any_crowded=True, split_ties=True, n_tasks=n_tasks)
 
 
 def set_apart_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the crowded groups, if any."""
-    drawn = _sample_crowded(rows, keys, keys, distinct=False).drop("places")
-    found = drawn.toArrow()
+    found, schema, _ = _sample_crowded(rows, keys, keys, distinct=False)
     if found.num_rows == 0:
         return rows, None
-    crowded = rows.sparkSession.createDataFrame(found, drawn.schema)
+    crowded = rows.sparkSession.createDataFrame(found, schema).select(*keys)
     return _look_up(rows, crowded, keys, "anti"), _look_up(rows, crowded, keys, "semi")
 
 
@@ -228,21 +240,53 @@ def slice_rows(spark: SparkSession) -> int:
 
 def _sample_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool
-) -> DataFrame:
-    """Each group that seems to fill two slices or more, with its sampled ``places`` in order."""
+) -> tuple[pa.Table, StructType, int | None]:
+    """The groups that seem to fill two slices or more, their schema, and the tasks for all rows.
+
+    A group has its ``cuts`` in order, and ``repeats`` says whether any of them comes twice.
+    """
     by_value = f"pmod(xxhash64({', '.join([*keys, *order])}), {2**40}) / {2**40}"
-    return (
+    groups = (
         rows.selectExpr(*dict.fromkeys([*keys, *order]))
         .withColumn("draw", F.expr(by_value) if distinct else F.rand(seed=0))
         .where(f"draw < {_DRAWS_PER_SLICE} / {slice_rows(rows.sparkSession)}")
         .orderBy("draw")
         .limit(_MAX_CUTS * _DRAWS_PER_SLICE)
         .groupBy(*keys)
-        .agg(F.expr(f"sort_array(collect_list({_place(order)})) AS places"))
-        .where(f"size(places) >= {2 * _DRAWS_PER_SLICE}")
+        .agg(
+            F.expr(f"sort_array(collect_list({_place(order)})) AS places"),
+            F.expr("max(draw) AS last_draw"),
+        )
+        .selectExpr(
+            "*",
+            f"filter(places, (place, i) -> i > 0 AND i % {_DRAWS_PER_SLICE} = 0) AS cuts",
+            "size(filter(cuts, (cut, i) -> cut = get(cuts, i + 1))) > 0 AS repeats",
+        )
+    )
+    is_crowded = F.size("places") >= 2 * _DRAWS_PER_SLICE
+    summary = groups.agg(
+        F.collect_list(F.when(is_crowded, F.struct(*keys, "cuts", "repeats"))).alias("crowded"),
+        # The greatest draw is about the share of the rows that the sample holds.
+        F.expr("nvl(try_divide(sum(size(places)) - 1, max(last_draw)), 0) AS n_rows"),
+    )
+    found = summary.toArrow()
+    return (
+        pa.Table.from_struct_array(found["crowded"][0].values),
+        summary.schema["crowded"].dataType.elementType,
+        _tasks_for(rows.sparkSession, found["n_rows"][0].as_py()),
     )
 
 
+def _tasks_for(spark: SparkSession, n_rows: float) -> int | None:
+    needed = math.ceil(n_rows / int(spark.conf.get(TASK_ROWS_SETTING, None) or _TASK_ROWS))
+    return max(needed, spark.sparkContext.defaultParallelism) if needed > 1 else None
+
+
+def _spread(rows: DataFrame, keys: Sequence[str], n_tasks: int | None) -> DataFrame:
+    """Naming the number of partitions keeps Spark from merging them by size."""
+    return rows.repartition(n_tasks, *keys) if n_tasks else rows
+
+
 def _search(
     rows: DataFrame, cuts: DataFrame, keys: tuple[str, ...], order: tuple[str, ...], most_cuts: int
 ) -> DataFrame:
