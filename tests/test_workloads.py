@@ -9,10 +9,12 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.comparing import assert_matches_sql
-from tests.made_up import trade, write_tables
+from tests.made_up import at, trade, write_tables
+from wickwork.functions.clock import FIVE_MINUTES_MS
+from wickwork.jobs.candle_history import CandleHistory
 from wickwork.operators.instruments import spread_candles
 from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
-from wickwork.plans import candles
+from wickwork.plans import candles, upkeep
 from wickwork.streaming.correction_matches import CorrectionMatches
 
 N_TRADES = 30_000
@@ -107,3 +109,35 @@ def test_a_moment_that_fills_many_slices_is_one_point_of_a_spread(spark, setting
     folder = write_tables(tmp_path, {"trades": flood + others, "instruments": listed})
     spreads = candles.calendar_spread_candles(spark, folder)
     assert_matches_sql(spreads, candles.CALENDAR_SPREAD_CANDLES_SQL, folder)
+
+
+def test_uncorrected_trades_are_shuffled_once_and_never_stored_for_versions(
+    spark, setting, monkeypatch, tmp_path, trades, corrections
+):
+    def measure(versions: DataFrame) -> None:
+        stored = sum(spark.read.parquet(path).count() for path in versions.inputFiles())
+        work.append((stored, shuffled_rows(versions)))
+
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting(SLICE_ROWS_SETTING, 1_000)
+    setting(TASK_ROWS_SETTING, TASK_ROWS)
+    work = []
+    history = CandleHistory(spark, tmp_path / "history", FIVE_MINUTES_MS)
+    monkeypatch.setattr(history.table, "replace", measure)
+    history.rebuild(trades, corrections)
+    [(stored, shuffled)] = work
+    assert stored < N_TRADES / 10
+    assert shuffled < N_TRADES * 1.1
+
+
+def test_an_instant_that_fills_many_slices_starts_one_version(spark, setting, tmp_path):
+    setting(SLICE_ROWS_SETTING, 16)
+    setting(TASK_ROWS_SETTING, 50)
+    early = [trade(f"10:0{n}", 100 * n, deal_id=n) for n in (1, 2, 3)]
+    flood = [trade("10:02", n % 31, deal_id=10 + n, received_at=at("11:00")) for n in range(300)]
+    cancels = [
+        {"correction_id": deal, "deal_id": deal, "kind": "cancel", "issued_at": at(time)}
+        for deal, time in ((3, "10:30"), (2, "11:00"), (1, "11:30"), (309, "12:00"))
+    ]
+    folder = write_tables(tmp_path, {"trades": early + flood, "trade_corrections": cancels})
+    assert_matches_sql(upkeep.candle_versions(spark, folder), upkeep.CANDLE_VERSIONS_SQL, folder)

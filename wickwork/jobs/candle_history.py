@@ -2,6 +2,7 @@
 
 A trade counts at some price from one instant to another. Nearly all such *stays* never end, and
 give a running candle. The few that a correction ends are resolved apart and laid over that.
+Only trades that a correction may name are joined and stored; the others go straight to the window.
 """
 
 from dataclasses import replace
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from wickwork.functions.clock import wall_clock
 from wickwork.functions.prices import PRICE_TYPE
 from wickwork.operators.candles import OHLC
-from wickwork.operators.slicing import Total, cut_into_slices
+from wickwork.operators.corrections import with_maybe_corrected
+from wickwork.operators.slicing import Frame, Total, cut_into_slices
 from wickwork.operators.trades import TRADE, TRADE_ORDER, timed, with_candle_start, with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.workspace import scratch_tables
@@ -44,15 +46,18 @@ class CandleHistory:
 
     def rebuild(self, trades: DataFrame, corrections: DataFrame) -> None:
         """Replace the dates of these trades, which must be all the trades of those dates."""
+        corrections = corrections.where("kind IN ('cancel', 'amend')")
+        marked = with_maybe_corrected(with_candle_start(timed(trades), self.width_ms), corrections)
+        untouched = marked.where("NOT maybe_corrected AND price IS NOT NULL")
         with scratch_tables(self.table.spark, "versions") as store:
-            stays = store(_stays(with_candle_start(timed(trades), self.width_ms), corrections))
+            stays = store(_stays(marked.where("maybe_corrected"), corrections))
+            passing = store(_passing(stays.where("until IS NOT NULL")))
             events = (
-                stays.where("until IS NULL")
-                .unionByName(_passing(stays.where("until IS NOT NULL")), allowMissingColumns=True)
-                .groupBy(*_KEY, "since")
-                .agg(*_extremes(), F.max("passing").alias("passing"))
+                untouched.selectExpr(*_KEY, "received_at AS since", *TRADE_ORDER)
+                .unionByName(stays.where("until IS NULL").select(*_KEY, "since", "opening.*"))
+                .unionByName(passing, allowMissingColumns=True)
             )
-            self.table.replace(with_trade_date(_versions(store(events)), "candle_start"))
+            self.table.replace(with_trade_date(_versions(events), "candle_start"))
 
 
 def _extremes() -> list[Column]:
@@ -64,8 +69,7 @@ def _stays(trades: DataFrame, corrections: DataFrame) -> DataFrame:
     in_order = "OVER (PARTITION BY deal_id ORDER BY issued_at)"
     # A corrected deal has a phase for each correction, and one before the first.
     phases = (
-        corrections.where("kind IN ('cancel', 'amend')")
-        .groupBy("deal_id", "issued_at")
+        corrections.groupBy("deal_id", "issued_at")
         .agg(F.expr("max(struct(correction_id, kind, new_price)) AS last"))
         .selectExpr(
             "deal_id",
@@ -115,14 +119,20 @@ def _passing(stays: DataFrame) -> DataFrame:
         .join(runs, [*_KEY, "level", "run"], "left")
         .groupBy(*_KEY, "instant")
         .agg(*_extremes())
-        .select(*_KEY, F.col("instant").alias("since"), F.struct(*_EXTREMES).alias("passing"))
+        .withColumn("passing", F.struct("instant", *_EXTREMES))
+        .selectExpr(*_KEY, "instant AS since", "passing")
     )
 
 
 def _versions(events: DataFrame) -> DataFrame:
-    totals = {f"{name}_so_far": Total(extreme, name) for name, extreme in _EXTREMES.items()}
-    running = cut_into_slices(events, _KEY, ["since"], distinct=True).with_totals(
-        held=Total("last", "passing"), **totals
+    """All events of an instant see the same prices, so only the first can start a version."""
+    trade = f"nvl2(price, {TRADE}, NULL)"
+    running = cut_into_slices(events, _KEY, ["since"]).with_totals(
+        held=Total("max", "passing", Frame.UP_TO_LAST_TIE),
+        opening_so_far=Total("min", trade, Frame.UP_TO_LAST_TIE),
+        high_so_far=Total("max", "price", Frame.UP_TO_LAST_TIE),
+        low_so_far=Total("min", "price", Frame.UP_TO_LAST_TIE),
+        closing_so_far=Total("max", trade, Frame.UP_TO_LAST_TIE),
     )
     prices = """struct(least(opening_so_far, held.opening).price AS open,
                        greatest(high_so_far, held.high) AS high, least(low_so_far, held.low) AS low,
