@@ -13,6 +13,7 @@ from tests.made_up import at, trade, write_tables
 from wickwork.functions.clock import FIVE_MINUTES_MS
 from wickwork.jobs.candle_history import CandleHistory
 from wickwork.operators.instruments import spread_candles
+from wickwork.operators.quality import with_spikes_marked
 from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from wickwork.plans import candles, upkeep
 from wickwork.streaming.correction_matches import CorrectionMatches
@@ -141,3 +142,11 @@ def test_an_instant_that_fills_many_slices_starts_one_version(spark, setting, tm
     ]
     folder = write_tables(tmp_path, {"trades": early + flood, "trade_corrections": cancels})
     assert_matches_sql(upkeep.candle_versions(spark, folder), upkeep.CANDLE_VERSIONS_SQL, folder)
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_the_search_for_spikes_is_shared_out_by_the_number_of_trades(setting, trades):
+    marked = with_spikes_marked(trades)
+    assert window_tasks(marked) > N_TRADES / TASK_ROWS / 2
+    setting(SLICE_ROWS_SETTING, 10**9)
+    assert sorted(marked.collect()) == sorted(with_spikes_marked(trades).collect())

@@ -162,7 +162,7 @@ class Slices:
         read from a neighbour only what the order columns determine.
         """
         if not self.any_crowded:
-            return replace(self, rows=self.rows.withColumns(columns(self.window)))
+            return replace(self, rows=self.spread(self.rows).withColumns(columns(self.window)))
 
         own = self.rows.selectExpr("*", "slice AS home")
         at_edge = (
@@ -171,7 +171,7 @@ class Slices:
         )
         nearby = Window.partitionBy(*self.keys).orderBy("home", *self.order)
         lent = (
-            own.where("crowded")
+            self.spread(own.where("crowded"))
             .withColumn("at_edge", at_edge)
             .where("at_edge")
             .withColumn("borrowers", F.collect_set("home").over(nearby.rowsBetween(-reach, reach)))
@@ -180,7 +180,7 @@ class Slices:
             .drop("at_edge", "borrowers")
         )
         widened = Window.partitionBy(*self.slice_keys).orderBy("home", *self.order)
-        rows = own.unionByName(materialize(lent)).withColumns(columns(widened))
+        rows = self.spread(own.unionByName(materialize(lent))).withColumns(columns(widened))
         return replace(self, rows=rows.where("slice = home").drop("home"))
 
 
