@@ -12,6 +12,7 @@ from tests.comparing import assert_matches_sql
 from tests.made_up import at, trade, write_tables
 from wickwork.functions.clock import FIVE_MINUTES_MS
 from wickwork.jobs.candle_history import CandleHistory
+from wickwork.operators.bars import bars_by_trade_count, bars_by_turnover, bars_by_volume
 from wickwork.operators.instruments import spread_candles
 from wickwork.operators.quality import with_spikes_marked
 from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
@@ -150,3 +151,12 @@ def test_the_search_for_spikes_is_shared_out_by_the_number_of_trades(setting, tr
     assert window_tasks(marked) > N_TRADES / TASK_ROWS / 2
     setting(SLICE_ROWS_SETTING, 10**9)
     assert sorted(marked.collect()) == sorted(with_spikes_marked(trades).collect())
+
+
+@pytest.mark.usefixtures("small_tasks")
+@pytest.mark.parametrize("build", [bars_by_volume, bars_by_turnover, bars_by_trade_count])
+def test_bars_are_shared_out_by_the_number_of_trades(setting, trades, build):
+    bars = build(trades)
+    assert window_tasks(bars) > N_TRADES / TASK_ROWS / 2
+    setting(SLICE_ROWS_SETTING, 10**9)
+    assert sorted(bars.collect()) == sorted(build(trades).collect())

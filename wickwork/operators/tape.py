@@ -137,7 +137,8 @@ def time_weighted_prices(trades: DataFrame, width_ms: int = HOUR_MS) -> DataFram
     )
     slices = cut_into_slices(ticks, ["symbol", "candle_start"], TRADE_ORDER)
     spans = (
-        slices.rows.withColumn("next_micros", F.lead("micros").over(slices.window))
+        slices.spread(slices.rows)
+        .withColumn("next_micros", F.lead("micros").over(slices.window))
         .groupBy(*slices.slice_keys)
         .agg(
             F.expr("min(micros) AS first_micros"),
