@@ -7,6 +7,7 @@ from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tests.comparing import assert_matches_sql
 from tests.made_up import at, trade, write_tables
@@ -18,6 +19,7 @@ from wickwork.operators.quality import with_spikes_marked
 from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from wickwork.plans import candles, upkeep
 from wickwork.streaming.correction_matches import CorrectionMatches
+from wickwork.streaming.distinct_trades import DistinctTrades, with_minute
 
 N_TRADES = 30_000
 TASK_ROWS = 1_000
@@ -160,3 +162,23 @@ def test_bars_are_shared_out_by_the_number_of_trades(setting, trades, build):
     assert window_tasks(bars) > N_TRADES / TASK_ROWS / 2
     setting(SLICE_ROWS_SETTING, 10**9)
     assert sorted(bars.collect()) == sorted(build(trades).collect())
+
+
+@pytest.mark.parametrize("n_copies", [1, N_TRADES])
+def test_copies_are_dropped_in_small_tasks_and_floods_before_the_shuffle(
+    spark, setting, monkeypatch, tmp_path, trades, n_copies
+):
+    setting(SLICE_ROWS_SETTING, 300)
+    setting(TASK_ROWS_SETTING, TASK_ROWS)
+    job = DistinctTrades(spark, tmp_path / "job")
+    fresh = with_minute(trades.drop("received_at"))
+    job.table.append(fresh.where("deal_id < 10"))
+    copies = fresh.where("deal_id IN (9, 10)").crossJoin(spark.range(n_copies)).drop("id")
+    appended = []
+    monkeypatch.setattr(job.table, "append", lambda rows, _: appended.append(rows))
+    job._append_new(fresh.unionByName(copies), 0)
+    [new] = appended
+    assert sorted(row.deal_id for row in new.collect()) == list(range(10, N_TRADES))
+    assert shuffled_rows(new) < N_TRADES * 1.1
+    per_task = new.select(F.spark_partition_id().alias("task")).groupBy("task").count()
+    assert max(size for _, size in per_task.collect()) < 2 * TASK_ROWS

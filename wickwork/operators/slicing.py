@@ -224,12 +224,16 @@ def cut_into_slices(
 
 
 def set_apart_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit one task, and those of the crowded groups, if any."""
-    found, schema, _ = _sample_crowded(rows, keys, keys, distinct=False)
+    """The rows of the groups that fit one task, and those of the crowded groups, if any.
+
+    If the former are many, they come shuffled by their keys into tasks of bounded size.
+    """
+    found, schema, n_tasks = _sample_crowded(rows, keys, keys, distinct=False)
     if found.num_rows == 0:
-        return rows, None
+        return _spread(rows, keys, n_tasks), None
     crowded = rows.sparkSession.createDataFrame(found, schema).select(*keys)
-    return _look_up(rows, crowded, keys, "anti"), _look_up(rows, crowded, keys, "semi")
+    quiet = _look_up(rows, crowded, keys, "anti")
+    return _spread(quiet, keys, n_tasks), _look_up(rows, crowded, keys, "semi")
 
 
 def slice_rows(spark: SparkSession) -> int:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.clock import DAY_MS, MINUTE_MS, minute_of_day
+from wickwork.operators.slicing import set_apart_crowded
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.tables import TRADE_FIELDS, TRADE_SCHEMA
@@ -50,17 +51,22 @@ class DistinctTrades:
         return self.table.read(dates + [None] * touched.null_count).where(" OR ".join(ranges))
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        # Unlike an anti-join, grouping combines a flood of copies before the shuffle.
-        trades = (
-            batch.selectExpr("*", "false AS seen")
-            .unionByName(self.stored_near(batch).selectExpr("*", "true AS seen"))
-            .groupBy(*batch.columns)
-            .agg(F.expr("bool_or(seen) AS seen"))
-        )
-        self.table.append(trades.where("NOT seen"), batch_id)
+        stored = self.stored_near(batch).selectExpr("*", "true AS seen")
+        trades = batch.selectExpr("*", "false AS seen").unionByName(stored)
+        # Only floods of copies are grouped before the shuffle. For the other trades, that would
+        # save next to nothing and hold a whole split in memory.
+        quiet, floods = set_apart_crowded(trades, batch.columns)
+        new = _unseen(quiet) if floods is None else _unseen(quiet).unionByName(_unseen(floods))
+        self.table.append(new, batch_id)
         self.table.compact()
 
 
+def _unseen(trades: DataFrame) -> DataFrame:
+    """Once each, the trades of which no copy is ``seen``."""
+    copies = trades.groupBy(*trades.drop("seen").columns)
+    return copies.agg(F.expr("bool_or(seen) AS seen")).where("NOT seen")
+
+
 def with_minute(trades: DataFrame) -> DataFrame:
     """Add ``trade_date`` and ``minute``, counted from the start of 1970."""
     minute = F.unix_date("trade_date").cast("long") * _DAY_MINUTES + minute_of_day("moment")
