@@ -6,9 +6,10 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.comparing import assert_matches_sql
+from tests.comparing import assert_matches_sql, assert_same_tables
 from tests.made_up import at, frame, trade
 from wickwork.operators.candles import OHLC
+from wickwork.operators.slicing import SLICE_ROWS_SETTING
 from wickwork.plans import files, streams
 from wickwork.sources.tables import read_table, read_trades
 from wickwork.streaming.alerts import PriceBandAlerts
@@ -196,6 +197,31 @@ def test_one_more_trade_is_not_checked_against_its_whole_date(spark, tmp_path):
     assert scan.metrics().apply("numOutputRows").value() < 86_400 / 3
 
 
+def test_a_batch_is_read_only_once_before_its_copies_are_dropped(spark, tmp_path, feed):
+    job = DistinctTrades(spark, tmp_path / "job")
+    for prices in (range(100), range(50, 150)):
+        feed.deliver(frame(spark, [trade(f"10:{price % 60:02}", price) for price in prices]))
+        finish(query := job.start(feed.stream()))
+        # Spark counts a batch's rows again each time that they are read.
+        assert sum(batch.numInputRows for batch in query.recentProgress) == 2 * len(prices)
+    assert sorted(row.price for row in job.read().collect()) == list(range(150))
+
+
+@pytest.mark.parametrize("rows_per_slice", [8, 1_000], ids=["flooded", "quiet"])
+def test_odd_trades_are_passed_on_once_across_batches(
+    spark, tmp_path, setting, deliver, rows_per_slice
+):
+    setting(SLICE_ROWS_SETTING, rows_per_slice)
+    job = DistinctTrades(spark, tmp_path / "job")
+    # Made up for the test: null fields, blank symbols, and one deal id for different trades.
+    first = [trade(None, None, None), trade("10:00", 1, "", deal_id=7), trade("1899-12-31 12:00")]
+    later = [trade(None, 2), trade("10:00", 1, " ", deal_id=7), trade("10:00", 2, "", deal_id=7)]
+    for delivery in ([], first * 2, [], (first + later) * 20):
+        deliver(job, [row | {"received_at": at("11:00")} for row in delivery], "11:00")
+    expected = frame(spark, first + later).drop("received_at")
+    assert_same_tables(job.read().toArrow(), expected.toArrow())
+
+
 def test_a_job_can_keep_running(spark, tmp_path, feed):
     job = DistinctTrades(spark, tmp_path / "job")
     query = job.start(feed.stream(), every="100 milliseconds")

@@ -182,3 +182,18 @@ def test_copies_are_dropped_in_small_tasks_and_floods_before_the_shuffle(
     assert shuffled_rows(new) < N_TRADES * 1.1
     per_task = new.select(F.spark_partition_id().alias("task")).groupBy("task").count()
     assert max(size for _, size in per_task.collect()) < 2 * TASK_ROWS
+
+
+def test_a_few_late_trades_get_tasks_for_all_the_stored_trades_they_meet(
+    spark, setting, monkeypatch, tmp_path, trades
+):
+    setting(TASK_ROWS_SETTING, TASK_ROWS)
+    job = DistinctTrades(spark, tmp_path / "job")
+    fresh = with_minute(trades.drop("received_at"))
+    job.table.append(fresh.where("deal_id != 60"))
+    appended = []
+    monkeypatch.setattr(job.table, "append", lambda rows, _: appended.append(rows))
+    job._append_new(fresh.where("deal_id % 60 = 0"), 0)
+    [new] = appended
+    assert [row.deal_id for row in new.collect()] == [60]
+    assert new.rdd.getNumPartitions() >= N_TRADES / TASK_ROWS

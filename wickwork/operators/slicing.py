@@ -223,11 +223,17 @@ def cut_into_slices(
     return Slices(sliced, keys, order, any_crowded=True, split_ties=True, n_tasks=n_tasks)
 
 
-def set_apart_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def set_apart_crowded(
+    rows: DataFrame, keys: Sequence[str], *, n_quiet: int | None = None
+) -> tuple[DataFrame, DataFrame | None]:
     """The rows of the groups that fit one task, and those of the crowded groups, if any.
 
-    If the former are many, they come shuffled by their keys into tasks of bounded size.
+    If the former are many, they come shuffled by their keys into tasks of bounded size. A caller
+    who knows that no group is crowded saves the sampling job by passing the number of rows as
+    ``n_quiet``.
     """
+    if n_quiet is not None:
+        return _spread(rows, keys, _tasks_for(rows.sparkSession, n_quiet)), None
     found, schema, n_tasks = _sample_crowded(rows, keys, keys, distinct=False)
     if found.num_rows == 0:
         return _spread(rows, keys, n_tasks), None
@@ -242,6 +248,11 @@ def slice_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(SLICE_ROWS_SETTING, None) or by_cores)
 
 
+def counts_as_crowded(spark: SparkSession, n_rows: int) -> bool:
+    """Whether a group of so many rows fills two slices or more."""
+    return n_rows >= 2 * slice_rows(spark)
+
+
 def _sample_crowded(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], distinct: bool
 ) -> tuple[pa.Table, StructType, int | None]:

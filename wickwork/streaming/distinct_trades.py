@@ -1,12 +1,13 @@
 """Passing each trade on exactly once, however long after the first delivery a copy comes."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickwork.functions.clock import DAY_MS, MINUTE_MS, minute_of_day
-from wickwork.operators.slicing import set_apart_crowded
+from wickwork.operators.slicing import counts_as_crowded, set_apart_crowded
 from wickwork.operators.trades import with_trade_date
 from wickwork.sources.stored_table import StoredTable
 from wickwork.sources.tables import TRADE_FIELDS, TRADE_SCHEMA
@@ -37,12 +38,16 @@ class DistinctTrades:
         """The distinct trades so far."""
         return self.table.read().drop("minute", "trade_date")
 
-    def stored_near(self, trades: DataFrame) -> DataFrame:
-        """The stored trades in a few ranges of time that cover all the minutes of these trades."""
+    def stored_near(self, trades: DataFrame, per_minute: pa.Table | None = None) -> DataFrame:
+        """The stored trades in a few ranges of time that cover all the minutes of these trades.
+
+        The trades are read once, unless their counts ``per_minute`` are given.
+        """
         if self.table.is_empty():
             return self.table.read()
-        # No more rows than the calendar has minutes.
-        touched = with_minute(trades).select("minute").distinct().toArrow()[0]
+        if per_minute is None:
+            per_minute = _count_per_minute(with_minute(trades))
+        touched = per_minute["minute"]
         minutes = np.sort(touched.drop_null().to_numpy())
         dates = np.unique(minutes // _DAY_MINUTES).astype("datetime64[D]").tolist()
         longest_gaps = np.sort(np.argsort(np.diff(minutes))[1 - _MAX_RANGES :])
@@ -51,16 +56,33 @@ class DistinctTrades:
         return self.table.read(dates + [None] * touched.null_count).where(" OR ".join(ranges))
 
     def _append_new(self, batch: DataFrame, batch_id: int) -> None:
-        stored = self.stored_near(batch).selectExpr("*", "true AS seen")
+        # An empty table has no minutes to look up, so the first batch is only sampled.
+        per_minute = None if self.table.is_empty() else _count_per_minute(batch)
+        stored = self.stored_near(batch, per_minute).selectExpr("*", "true AS seen")
+        n_quiet = None if per_minute is None else _count_unless_flooded(per_minute, stored)
         trades = batch.selectExpr("*", "false AS seen").unionByName(stored)
         # Only floods of copies are grouped before the shuffle. For the other trades, that would
         # save next to nothing and hold a whole split in memory.
-        quiet, floods = set_apart_crowded(trades, batch.columns)
+        quiet, floods = set_apart_crowded(trades, batch.columns, n_quiet=n_quiet)
         new = _unseen(quiet) if floods is None else _unseen(quiet).unionByName(_unseen(floods))
         self.table.append(new, batch_id)
         self.table.compact()
 
 
+def _count_per_minute(trades: DataFrame) -> pa.Table:
+    """Each ``minute`` with its ``count`` of trades: no more rows than the calendar has minutes."""
+    return trades.groupBy("minute").count().toArrow()
+
+
+def _count_unless_flooded(per_minute: pa.Table, stored: DataFrame) -> int | None:
+    """The number of new and stored trades, or none if a minute is busy enough to hold a flood."""
+    counts = per_minute["count"].to_numpy()
+    if counts_as_crowded(stored.sparkSession, counts.max(initial=0)):
+        return None
+    # A few late trades may meet many stored ones, so those count towards the tasks too.
+    return int(counts.sum()) + stored.count()
+
+
 def _unseen(trades: DataFrame) -> DataFrame:
     """Once each, the trades of which no copy is ``seen``."""
     copies = trades.groupBy(*trades.drop("seen").columns)
