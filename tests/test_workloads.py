@@ -15,7 +15,7 @@ from wickwork.functions.clock import FIVE_MINUTES_MS
 from wickwork.jobs.candle_history import CandleHistory
 from wickwork.operators.bars import bars_by_trade_count, bars_by_turnover, bars_by_volume
 from wickwork.operators.instruments import spread_candles
-from wickwork.operators.quality import with_spikes_marked
+from wickwork.operators.quality import missing_deal_ranges, with_spikes_marked
 from wickwork.operators.slicing import SLICE_ROWS_SETTING, TASK_ROWS_SETTING
 from wickwork.plans import candles, upkeep
 from wickwork.streaming.correction_matches import CorrectionMatches
@@ -197,3 +197,19 @@ def test_a_few_late_trades_get_tasks_for_all_the_stored_trades_they_meet(
     [new] = appended
     assert [row.deal_id for row in new.collect()] == [60]
     assert new.rdd.getNumPartitions() >= N_TRADES / TASK_ROWS
+
+
+@pytest.mark.parametrize("n_copies", [1, N_TRADES])
+def test_the_search_for_gaps_shuffles_spans_instead_of_deals(spark, trades, n_copies):
+    copies = trades.where("deal_id = 499").crossJoin(spark.range(n_copies)).drop("id")
+    gaps = missing_deal_ranges(trades.where("deal_id % 500 != 0").unionByName(copies))
+    assert shuffled_rows(gaps) < N_TRADES / 10
+    assert sorted(gap[:2] for gap in gaps.collect()) == [(n, n) for n in range(500, N_TRADES, 500)]
+
+
+def test_deals_in_no_order_are_shuffled_once_in_the_search_for_gaps(trades):
+    scattered = trades.withColumn("deal_id", F.expr(f"deal_id * 7919 % {N_TRADES}"))
+    gaps = missing_deal_ranges(scattered.where("deal_id != 500"))
+    # The shuffle is counted for each of its two readers.
+    assert shuffled_rows(gaps) < N_TRADES * 2.1
+    assert [gap[:2] for gap in gaps.collect()] == [(500, 500)]

@@ -1,7 +1,10 @@
 """Finding, counting and removing what is wrong in trades and in published candles."""
 
+from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -23,7 +26,8 @@ from wickwork.sources.tables import TRADE_FIELDS
 
 # Of deliveries that arrive together, the greatest by these fields is taken as the latest.
 _DELIVERY_ORDER = "moment, price, volume, open_pos, symbol, trade_system, direction"
-_ID_BITS_PER_LEVEL = 16
+# The first blocks are small, so that a much repeated range of ids is spread over many tasks.
+_ID_BITS_PER_LEVEL = (8, 8, 16, 16, 16)
 
 
 def with_verdict(lines: DataFrame) -> DataFrame:
@@ -81,32 +85,37 @@ def latest_deliveries(trades: DataFrame) -> DataFrame:
 def missing_deal_ranges(trades: DataFrame) -> DataFrame:
     """Runs of deal numbers that never arrived, with the times of the deals on either side.
 
-    Instead of sorting all ids in one window, neighbours are compared within blocks of 65,536 ids.
-    Each block then shrinks to its two ends, and the blocks are compared in the same way, until all
-    64 bits are used up.
+    Ids shrink to spans of consecutive numbers where they are read, since only the ends of a span
+    can lie next to a gap. Instead of sorting all spans in one window, they are compared within
+    blocks of ids. Each block then shrinks to one span, and the blocks are compared in the same way,
+    until all 64 bits are used up.
     """
-    spans = (
-        trades.where("deal_id IS NOT NULL")
-        .groupBy(F.expr("deal_id AS block"))
-        .agg(F.expr("min(moment) AS first_moment"), F.expr("max(moment) AS last_moment"))
-        .selectExpr("*", "block AS first_id", "block AS last_id")
-    )
-    before = F.lag(F.expr("struct(last_id, last_moment)")).over(
-        Window.partitionBy("block").orderBy("first_id")
-    )
+    deals = trades.where("deal_id IS NOT NULL").select("deal_id", "moment")
+    number, time = (sql_type for _, sql_type in deals.dtypes)
+    schema = f"first_id {number}, first_moment {time}, last_id {number}, last_moment {time}"
+    spans = deals.mapInArrow(_consecutive_spans, schema).withColumn("block", F.col("first_id"))
+    # Spans of different batches may overlap, so a gap starts where all the earlier ones have ended.
+    earlier = (
+        Window.partitionBy("block")
+        .orderBy("first_id", F.asc_nulls_last("first_moment"))
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    before = F.expr("max(struct(last_id, last_moment))").over(earlier)
+    start = "struct(first_id, first_moment IS NULL, first_moment)"
     neighbours = []
-    for _ in range(64 // _ID_BITS_PER_LEVEL):
-        spans = spans.withColumn("block", F.shiftrightunsigned("block", _ID_BITS_PER_LEVEL))
+    for bits in _ID_BITS_PER_LEVEL:
+        # The window and the grouping share this shuffle.
+        spans = spans.withColumn("block", F.shiftrightunsigned("block", bits)).repartition("block")
         neighbours.append(spans.withColumn("before", before))
         spans = spans.groupBy("block").agg(
-            F.expr("min_by(first_moment, first_id) AS first_moment"),
-            F.expr("max_by(last_moment, last_id) AS last_moment"),
+            F.expr(f"min_by(first_moment, {start}) AS first_moment"),
+            F.expr("max_by(last_moment, struct(last_id, last_moment)) AS last_moment"),
             F.expr("min(first_id) AS first_id"),
             F.expr("max(last_id) AS last_id"),
         )
     return (
         reduce(DataFrame.unionByName, neighbours)
-        .where("before.last_id + 1 < first_id")
+        .where("try_add(before.last_id, 1) < first_id")
         .selectExpr(
             "before.last_id + 1 AS gap_from",
             "first_id - 1 AS gap_to",
@@ -116,6 +125,23 @@ def missing_deal_ranges(trades: DataFrame) -> DataFrame:
     )
 
 
+def _consecutive_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each batch's spans of consecutive deal ids, cut so that none leaves its block."""
+    for batch in filter(len, batches):
+        copies = pa.table(batch).group_by("deal_id", use_threads=False)
+        deals = copies.aggregate([("moment", "min"), ("moment", "max")]).sort_by("deal_id")
+        ids = deals["deal_id"].to_numpy()
+        breaks = (np.diff(ids) != 1) | (np.diff(ids >> _ID_BITS_PER_LEVEL[0]) != 0)
+        first, last = deals.filter(np.append(True, breaks)), deals.filter(np.append(breaks, True))
+        spans = {
+            "first_id": first["deal_id"],
+            "first_moment": first["moment_min"],
+            "last_id": last["deal_id"],
+            "last_moment": last["moment_max"],
+        }
+        yield from pa.table(spans).to_batches()
+
+
 def silences(trades: DataFrame, sessions: DataFrame, longer_than_ms: int = MINUTE_MS) -> DataFrame:
     """Stretches of a session in which nothing arrived from the feed, for any symbol.
 
